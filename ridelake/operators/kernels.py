@@ -1,0 +1,66 @@
+"""The few numeric steps that run in Python, each on one bounded group inside a Spark task.
+
+This module imports nothing else of the library and is sent along with the tasks, so executors need
+only numpy and pandas.
+"""
+
+from __future__ import annotations
+
+import heapq
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def settle_sums(inflow: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The values at which each node holds its inflow plus the weighted values of its predecessors.
+
+    The inflow is positive and a node's outgoing weights add up to less than 1.
+    """
+    values = step = inflow
+    while (step > 1e-15 * values).any():
+        step = np.bincount(dst, step[src] * weight, len(inflow))
+        values = values + step
+    return values
+
+
+def settle_minima(start: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Each node's least start value plus path weight over all nodes that reach it (Dijkstra's method)."""
+    by_source = np.argsort(src)
+    bounds = np.searchsorted(src[by_source], np.arange(len(start) + 1)).tolist()
+    links = list(zip(dst[by_source].tolist(), weight[by_source].tolist()))
+    best = start.tolist()
+    queue = sorted(zip(best, range(len(best))))
+    while queue:
+        value, node = heapq.heappop(queue)
+        if value == best[node]:
+            for neighbour, cost in links[bounds[node] : bounds[node + 1]]:
+                if value + cost < best[neighbour]:
+                    best[neighbour] = value + cost
+                    heapq.heappush(queue, (value + cost, neighbour))
+    return np.array(best, dtype=np.int64)
+
+
+def fit_margins(seed: np.ndarray, row_totals: np.ndarray, column_totals: np.ndarray, max_steps: int = 1000) -> np.ndarray:
+    """Scale the rows and columns of a positive matrix until they add up to totals with an equal sum.
+
+    Alternate scaling alone crawls when the matrix nearly falls into blocks, so each sweep is followed
+    by a damped Newton step on the logarithms of the row factors.
+    """
+    flow = seed.astype(float)
+    for _ in range(max_steps):
+        flow *= (row_totals / flow.sum(axis=1))[:, None]
+        flow *= column_totals / flow.sum(axis=0)
+        row_sums = flow.sum(axis=1)
+        if np.allclose(row_sums, row_totals, rtol=1e-13, atol=0):
+            return flow
+        scale = np.sqrt(row_sums)
+        coupling = flow / scale[:, None] / np.sqrt(column_totals)
+        curvature = np.eye(len(flow)) - coupling @ coupling.T
+        step = np.linalg.lstsq(curvature, (row_totals - row_sums) / scale, rcond=1e-13)[0] / scale
+        flow *= np.exp(step / max(1.0, np.abs(step).max()))[:, None]
+        flow *= column_totals / flow.sum(axis=0)
+    raise ArithmeticError(f"The margins did not fit within {max_steps} steps.")
