@@ -19,9 +19,9 @@ from ridelake.operators.joins import lookup
 from ridelake.operators.sequences import label_runs
 from ridelake.plans.core.cleaning import load_clean
 from ridelake.plans.fleet.runs import BUS_TIMELINE, HAS_DIRECTION, same_run
+from ridelake.session import store
 from ridelake.sources.feeds import GPS, MAX_PLAUSIBLE_SPEED_KMH
 from ridelake.sources.schemas import read_input
-from ridelake.sources.tables import store
 
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_KM * 1000)
 

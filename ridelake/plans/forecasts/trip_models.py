@@ -1,73 +1,64 @@
 """How long a trip will take, and how likely a departure is to be late.
 
-Both are linear models on hashed features with a ridge penalty. A line or pair of stops with little
-history therefore stays near the general rule, and an unknown one follows it. Trips with equal
-features are merged into one weighted row before fitting.
+Trips with equal features are merged into one weighted example before fitting, so the training trips
+are read once and the fit costs the same for any number of them.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel, Predictor
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.functions import ColumnLike
 from ridelake.functions.geo import ON_EARTH, great_circle_km
-from ridelake.functions.labels import MODES, day_period
-from ridelake.functions.time import is_weekend
+from ridelake.operators.additive import LOG_ODDS, fit_additive
 from ridelake.operators.joins import lookup
 from ridelake.plans.forecasts import FIRST_HELD_OUT_DAY
 from ridelake.plans.trips.punctuality import IS_ON_TIME, load_trip_delays
 from ridelake.plans.weather.effects import LONGEST_TRIP_MINUTES, PLAUSIBLE_DURATION
 from ridelake.plans.weather.hours import load_weather, with_weather
-from ridelake.session import materialize
+from ridelake.session import materialize, store
 from ridelake.sources.schemas import read_input
 
 logger = logging.getLogger(__name__)
 
-_HASHED_FEATURES = 1 << 16
-_MAX_ITERATIONS = 30
+# The terms of each model in the order fitted, with the number of trips at which an effect counts half.
+# Where the distance is unknown the pair of stops must stand in for it, so it is trusted much sooner.
+DURATION_TERMS = {"hour": 10, "rain": 10, "line": 5, "located_pair": 3, "unlocated_pair": 0.3}
+LATENESS_TERMS = {"line": 10, "hour": 30, "rain": 30}
 
 
 def predict_durations(trips: DataFrame, stops: DataFrame, weather: DataFrame, first_held_out_day: date) -> DataFrame:
     """The plausible trips from a day on, each with ``predicted_min`` and its mode's mean as ``baseline_min``.
 
-    The model is fitted to the logarithm of the duration, since rain and rush hour stretch a trip in
-    proportion to its length. Without earlier trips there are no rows.
+    The first guess is a power law in the straight distance, per mode. Effects add to its logarithm,
+    since rain and rush hour stretch a trip in proportion. Without earlier trips there are no rows.
     """
-    known = with_weather(trips.where(f"departure_ts IS NOT NULL AND {PLAUSIBLE_DURATION}"), weather, how="left")
-    for end in ("origin", "dest"):
-        places = stops.where(ON_EARTH).selectExpr(f"stop_id AS {end}_stop_id", f"lat AS {end}_lat", f"lon AS {end}_lon")
-        known = lookup(known, places, [f"{end}_stop_id"], salt_by=["trip_id"])
-    known = known.withColumn("km", great_circle_km("origin_lat", "origin_lon", "dest_lat", "dest_lon"))
-    features = {
-        **{f"distance_{mode}": F.expr(f"CASE WHEN modal = '{mode}' THEN 5 * ln((km + 0.2) / 3) END") for mode in MODES},
-        "mode": _category("modal", F.expr("km IS NULL")),
-        "time": _category("modal", F.hour("departure_ts"), is_weekend(F.col("departure_ts").cast("date"))),
-        "rain": _category("modal", "is_rain"),
-        "line": _category("line_id"),
-        "stops": _category(F.least("origin_stop_id", "dest_stop_id"), F.greatest("origin_stop_id", "dest_stop_id")),
-    }
-    training, held_out = _split(known.withColumns(features), first_held_out_day)
-    means = training.rollup("modal").agg(F.avg("duration_min"), F.count("*"), F.grouping("modal").alias("overall"))
-    means = materialize(means.toDF("modal", "mean", "trips", "overall"))
-    overall = means.where("overall = 1").first()
-    if overall is None:
+    training, held_out = _split(_with_duration_features(trips, stops, weather), first_held_out_day)
+    examples = materialize(
+        training.groupBy("modal", "log_km", *DURATION_TERMS).agg(
+            F.expr("avg(ln(duration_min)) AS label"), F.expr("count(*) AS weight"), F.expr("sum(duration_min) AS minutes")
+        )
+    )
+    overall_mean = examples.selectExpr("sum(minutes) / sum(weight)").first()[0]
+    if overall_mean is None:
         return held_out.limit(0).withColumns({"baseline_min": F.lit(0.0), "predicted_min": F.lit(0.0)})
-
-    examples = training.groupBy(*features).agg(F.expr("avg(ln(duration_min)) AS label"), F.expr("count(*) AS weight"))
-    model = _fit(LinearRegression(solver="l-bfgs", regParam=1 / overall.trips), features, examples)
-    minutes = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(float(LONGEST_TRIP_MINUTES)))
-    return lookup(model.transform(held_out), means.where("overall = 0"), ["modal"], salt_by=["trip_id"]).withColumns(
-        {"baseline_min": F.coalesce("mean", F.lit(overall.mean)), "predicted_min": minutes}
+    modes = store(_distance_laws(examples), "distance-laws")
+
+    def with_guess(rows: DataFrame) -> DataFrame:
+        guess = f"coalesce(level + slope * (log_km - usual_log_km), mean_label, ln({overall_mean}))"
+        return lookup(rows, modes, ["modal"], salt_by=list(DURATION_TERMS)).withColumn("guess", F.expr(guess))
+
+    predicted = fit_additive(with_guess(examples), DURATION_TERMS).predict(with_guess(held_out), ["trip_id"])
+    return predicted.withColumns(
+        {
+            "baseline_min": F.coalesce("mean_minutes", F.lit(overall_mean)),
+            "predicted_min": F.expr(f"least(greatest(exp(prediction), 1), {LONGEST_TRIP_MINUTES})"),
+        }
     )
 
 
@@ -84,29 +75,24 @@ def score_lateness(delays: DataFrame, weather: DataFrame, first_held_out_day: da
     The risk rests only on what is known beforehand: the line, the slot and the weather at the slot.
     """
     scheduled = delays.where("delay_minutes IS NOT NULL").withColumn("is_late", F.expr(f"NOT ({IS_ON_TIME})"))
-    hour = F.hour("scheduled_ts")
-    features = {
-        "line": _category("line_id"),
-        "hour": _category(hour),
-        "period": _category(day_period(hour), is_weekend(F.col("scheduled_ts").cast("date"))),
-        "rain": _category("is_rain"),
-    }
-    known = with_weather(scheduled, weather, at="scheduled_ts", how="left").withColumns(features)
+    known = with_weather(scheduled, weather, at="scheduled_ts", how="left").withColumns(
+        {"line": F.col("line_id"), "hour": F.hour("scheduled_ts"), "rain": F.col("is_rain")}
+    )
     training, held_out = _split(known, first_held_out_day)
-    examples = materialize(training.groupBy(*features, F.expr("double(is_late) AS label")).agg(F.expr("count(*) AS weight")))
-    trips, late = examples.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
-    if late in (0, trips):
-        # With a single outcome there is nothing to tell apart; Laplace's rule still gives a probability.
-        return held_out.withColumn("risk", F.lit((late + 1) / (trips + 2)))
-    model = _fit(LogisticRegression(regParam=1.5 / trips), features, examples)
-    return model.transform(held_out).withColumn("risk", vector_to_array("probability")[1])
+    examples = materialize(
+        training.groupBy(*LATENESS_TERMS).agg(F.expr("avg(int(is_late)) AS label"), F.expr("count(*) AS weight"))
+    )
+    # One imagined trip of each outcome keeps the rate strictly between 0 and 1.
+    rate = F.lit(examples.selectExpr("coalesce((sum(weight * label) + 1) / (sum(weight) + 2), 0.5)").first()[0])
+    model = fit_additive(examples.withColumn("guess", rate), LATENESS_TERMS, LOG_ODDS)
+    return model.predict(held_out.withColumn("guess", rate), ["trip_id"]).withColumnRenamed("prediction", "risk")
 
 
 def area_under_curve(scores: DataFrame) -> float | None:
     """The area under the ROC curve of ``risk`` for ``is_late``; None unless both outcomes occur."""
-    outcomes = materialize(scores.groupBy("risk", F.expr("double(is_late) AS label")).count())
-    if outcomes.select("label").distinct().count() < 2:
+    if not scores.selectExpr("bool_or(is_late) AND bool_or(NOT is_late)").first()[0]:
         return None
+    outcomes = scores.groupBy("risk", F.expr("double(is_late) AS label")).count()
     return BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count", numBins=0).evaluate(outcomes)
 
 
@@ -127,17 +113,51 @@ def late_departure_risk(spark: SparkSession, data_dir: str, first_held_out_day:
     return scores
 
 
-def _category(*parts: Column | str) -> Column:
-    """One text per combination of values, which the hasher turns into an indicator."""
+def _with_duration_features(trips: DataFrame, stops: DataFrame, weather: DataFrame) -> DataFrame:
+    known = with_weather(trips.where(f"departure_ts IS NOT NULL AND {PLAUSIBLE_DURATION}"), weather, how="left")
+    for end in ("origin", "dest"):
+        places = stops.where(ON_EARTH).selectExpr(f"stop_id AS {end}_stop_id", f"struct(lat, lon) AS {end}")
+        known = lookup(known, places, [f"{end}_stop_id"], salt_by=["trip_id"])
+    # Boarding and alighting take time even over no distance; half a kilometre stands for that.
+    log_km = F.log(great_circle_km("origin.lat", "origin.lon", "dest.lat", "dest.lon") + 0.5)
+    pair = _category("modal", F.sort_array(F.array("origin_stop_id", "dest_stop_id")))
+    return known.withColumn("log_km", log_km).withColumns(
+        {
+            "hour": _category("modal", F.hour("departure_ts")),
+            "rain": _category("modal", "is_rain"),
+            "line": F.col("line_id"),
+            "located_pair": F.when(F.expr("log_km IS NOT NULL"), pair),
+            "unlocated_pair": F.when(F.expr("log_km IS NULL AND origin_stop_id || dest_stop_id IS NOT NULL"), pair),
+        }
+    )
+
+
+def _distance_laws(examples: DataFrame) -> DataFrame:
+    """Per mode: its means, and the least-squares line of log duration on log distance where that is known."""
+
+    def located_mean(value: str) -> str:
+        return f"sum(weight * {value}) FILTER (WHERE located) / sum(weight) FILTER (WHERE located)"
+
+    # The small ridge keeps the slope sane when all distances are about the same.
+    spread = f"{located_mean('log_km * log_km')} - usual_log_km * usual_log_km + 1 / sum(weight)"
+    return (
+        examples.withColumn("located", F.expr("log_km IS NOT NULL"))
+        .groupBy("modal")
+        .agg(
+            F.expr("sum(minutes) / sum(weight) AS mean_minutes"),
+            F.expr("sum(weight * label) / sum(weight) AS mean_label"),
+            F.expr(f"{located_mean('log_km')} AS usual_log_km"),
+            F.expr(f"{located_mean('label')} AS level"),
+            F.expr(f"({located_mean('log_km * label')} - usual_log_km * level) / ({spread}) AS slope"),
+        )
+    )
+
+
+def _category(*parts: ColumnLike) -> Column:
+    """One non-null text per combination of values."""
     return F.struct(*parts).cast("string")
 
 
 def _split(trips: DataFrame, first_held_out_day: date) -> tuple[DataFrame, DataFrame]:
     is_training = F.expr(f"trip_date < DATE '{first_held_out_day}'")
     return trips.where(is_training), trips.where(~is_training)
-
-
-def _fit(estimator: Predictor, features: Mapping[str, Column], examples: DataFrame) -> PipelineModel:
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    estimator.setParams(weightCol="weight", standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4)
-    return Pipeline(stages=[hasher, estimator]).fit(examples)

@@ -22,11 +22,6 @@ def publish(rows: DataFrame, name: str, gold_dir: str | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write an intermediate result to the shared folder. Unlike a checkpoint, it then has a known size."""
-    return publish(rows, "rows", new_folder(rows.sparkSession, purpose))
-
-
 @dataclass(frozen=True)
 class Table:
     """A Snappy Parquet table with declared columns. It takes one writer at a time.
