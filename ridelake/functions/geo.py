@@ -29,7 +29,10 @@ def grid_cell(degrees: ColumnLike, cells_per_degree: int) -> Column:
 
 
 def hilbert_index(lat_name: str, lon_name: str, bits: int = 20) -> Column:
-    """A position's place along a Hilbert curve over the globe. Close numbers are close on the map."""
+    """A position's place along a Hilbert curve. Close numbers are close on the map.
+
+    Both axes span 360 degrees, so that the cells are square.
+    """
     last_cell = (1 << bits) - 1
     start = f"struct(bigint(({lon_name} + 180) / 360 * {last_cell}) AS x, bigint(({lat_name} + 180) / 360 * {last_cell}) AS y, 0L AS index)"
     # Each bit picks a quadrant, inside which the curve repeats mirrored (southern ones) or unchanged.

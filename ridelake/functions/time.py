@@ -23,16 +23,30 @@ _ISO_8601 = (
 def parse_instant(column_name: str) -> Column:
     """The instant that an ISO 8601 date and time names, or null for any other text.
 
-    Text without an offset is UTC. Spark's own cast is laxer (it takes bare dates and zone names) and
-    reads such text in the session's zone, so the shape is checked and the offset applied here.
+    Text without an offset is UTC, and digits beyond microseconds are cut off. Spark's own cast is laxer
+    (it takes bare dates and zone names), reads such text in the session's zone and is slower, so the
+    shape is checked here and the instant added up from its fixed places.
     """
     text = f"`{column_name}`"
-    sign = f"substring({text}, -6, 1)"
-    suffix_length = f"CASE WHEN endswith({text}, 'Z') THEN 1 WHEN {sign} IN ('+', '-') THEN 6 ELSE 0 END"
-    wall_clock = f"try_cast(substring({text}, 1, octet_length({text}) - {suffix_length}) AS timestamp_ntz)"
-    offset = f"make_dt_interval(0, try_cast(substring({text}, -5, 2) AS int), try_cast(right({text}, 2) AS int))"
-    to_utc = f"CASE {sign} WHEN '+' THEN -{offset} WHEN '-' THEN {offset} ELSE make_dt_interval() END"
-    return F.when(F.col(text).rlike(_ISO_8601), as_instant(F.expr(f"{wall_clock} + {to_utc}")))
+    end = f"octet_length({text})"
+
+    def two_digits(place: int | str) -> str:
+        return f"try_cast(substring({text}, {place}, 2) AS int)"
+
+    clock = f"{two_digits(12)} * 3600 + {two_digits(15)} * 60 + {two_digits(18)}"
+    offset = f"({two_digits(f'{end} - 4')} * 3600 + {two_digits(f'{end} - 1')} * 60)"
+    ahead_of_utc = (
+        f"CASE WHEN endswith({text}, 'Z') OR endswith({text}, '+00:00') THEN 0"
+        f" WHEN substring({text}, {end} - 5, 1) = '-' THEN -{offset} WHEN contains({text}, '+') THEN {offset} ELSE 0 END"
+    )
+    fraction = (
+        f"CASE WHEN NOT contains({text}, '.') THEN '0'"
+        f" WHEN {end} >= 32 THEN substring({text}, 21, 6)"
+        rf" ELSE rpad(regexp_extract({text}, r'\.(\d+)'), 6, '0') END"
+    )
+    seconds = f"unix_date(try_cast({text} AS date)) * {DAY_SECONDS}L + {clock} - {ahead_of_utc}"
+    instant = f"timestamp_micros(({seconds}) * {SECOND_MICROS} + try_cast({fraction} AS int))"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_8601}' THEN {instant} END")
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -46,6 +60,12 @@ def as_instant(zoneless: ColumnLike) -> Column:
     return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
 
 
+def as_zoneless(instant: ColumnLike) -> Column:
+    """An instant as the ``timestamp_ntz`` that a UTC clock shows."""
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return wall_clock(datetime(1970, 1, 1)) + since_epoch
+
+
 def time_slot(instant: ColumnLike, seconds: int) -> Column:
     """The number of the slot of this length, counted from the epoch, that holds the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.jobs import Lake
+from ridelake.functions.time import parse_instant, utc_date
 from ridelake.jobs.gold import KPIS, Mart
 from ridelake.jobs.silver import ready_to_store, write_silver_day
 from ridelake.operators.joins import same_key
 from ridelake.plans.core.cleaning import LINEAGE, arrival_order, first_copies, silver_table
-from ridelake.session import concurrently, materialize
+from ridelake.session import concurrently, materialize, materialize_and_measure
 from ridelake.sources.feeds import GPS, Feed
+from ridelake.sources.files import RunLog
 from ridelake.sources.tables import Table
 
 
@@ -29,8 +30,10 @@ class MergedLoad:
     """Its records that are the first copy over all history, with the ``reason`` of those rejected."""
 
 
-def merge_load(records: DataFrame, feed: Feed, silver_dir: str, load_no: int, vehicles: DataFrame | None = None) -> MergedLoad:
-    """Merge newly landed records into Silver, deduplicating against all history.
+def merge_load(
+    records: DataFrame, feed: Feed, silver_dir: str, load_no: int, vehicles: DataFrame | None = None
+) -> MergedLoad:
+    """Merge newly landed records into a Silver table that earlier merges built, deduplicating over all of them.
 
     Silver remembers the keys that it holds, and a small side table those whose first copy was
     rejected. A record whose key is new is appended. Partitions are rewritten only in the rare case that
@@ -39,48 +42,44 @@ def merge_load(records: DataFrame, feed: Feed, silver_dir: str, load_no: int, ve
     """
     spark = records.sparkSession
     silver, rejected = silver_table(spark, silver_dir, feed), _rejected_keys(spark, silver_dir, feed)
-    key = _stored_key(feed)
-    place = F.struct(*arrival_order(records))
-    load = materialize(first_copies(records, feed).withColumn("load_no", F.lit(load_no)))
-    days, lowest, highest = load.agg(F.collect_set("data").cast("array<string>"), F.min(key[-1]), F.max(key[-1])).first()
-
-    def stored_keys(table: Table) -> DataFrame:
-        """Only what can match: the load's dates if the key fixes the date, and its range of keys."""
-        return table.read(days if "timestamp" in feed.key else None).where(F.col(key[-1]).between(lowest, highest))
-
-    held = stored_keys(silver).select(*key, place.alias("_held"), F.expr("data AS _held_day"))
-    blocking = stored_keys(rejected).groupBy(*key).agg(F.min(place).alias("_blocking"))
-    firsts = materialize(
-        load.join(held, key, "left")
-        .join(blocking, key, "left")
-        .withColumn("_rival", F.least("_held", "_blocking"))
-        .where(F.col("_rival").isNull() | (place <= F.col("_rival")))
-    )
-    new = firsts.where(~place.eqNullSafe(F.col("_rival")))
-    displaced = new.where("_held IS NOT NULL").select(*key, F.expr("_held_day AS data"))
-    vacated_days = silver.remove(displaced, key)
-    concurrently(
-        spark,
-        partial(silver.append, ready_to_store(new.where("reason IS NULL"), feed, vehicles)),
-        partial(rejected.append, new.where("reason IS NOT NULL")),
+    firsts, (days, vacated_days, any_valid, any_rejected) = materialize_and_measure(
+        _firsts_over_history(records, feed, silver, rejected).withColumn("load_no", F.lit(load_no)),
+        silver.partitions_seen(),
+        F.collect_set("displaces_day").cast("array<string>"),
+        F.expr("bool_or(is_new AND reason IS NULL)"),
+        F.expr("bool_or(is_new AND reason IS NOT NULL)"),
     )
-    return MergedLoad(sorted({*days, *vacated_days}), firsts.select(*load.columns))
-
-
-def refresh_mart(mart: Mart, records: DataFrame, lake: Lake, load_no: int, vehicles: DataFrame | None = None) -> list[str]:
+    # Once a displaced row is gone nothing else shows that its day changed, so that is noted first.
+    vacated = RunLog(spark, f"{silver_dir}/_runs/{feed.name}/{load_no}")
+    if vacated_days:
+        vacated.append(days=vacated_days)
+        displaced = firsts.where("displaces_day IS NOT NULL").withColumn("data", F.col("displaces_day"))
+        silver.upsert(displaced.withColumn("is_retired", F.lit(True)), _stored_key(feed))
+
+    appends = []
+    if any_valid:
+        valid = firsts.where("is_new AND reason IS NULL")
+        appends.append(partial(silver.append, ready_to_store(valid, feed, vehicles)))
+    if any_rejected:
+        appends.append(partial(rejected.append, firsts.where("is_new AND reason IS NOT NULL")))
+    concurrently(spark, *appends)
+    return MergedLoad(sorted(set(days).union(*(entry["days"] for entry in vacated.entries()))), firsts)
+
+
+def refresh_mart(mart: Mart, records: DataFrame, silver_dir: str, gold_dir: str, load_no: int, vehicles: DataFrame | None = None) -> list[str]:
     """Merge a load into Silver and rebuild the days of a mart that it touches. Returns those days."""
-    days = merge_load(records, mart.feed, lake.silver, load_no, vehicles).days
-    mart.rebuild(records.sparkSession, lake.silver, lake.gold, days)
+    days = merge_load(records, mart.feed, silver_dir, load_no, vehicles).days
+    mart.rebuild(records.sparkSession, silver_dir, gold_dir, days)
     return days
 
 
-def refresh_kpis(records: DataFrame, lake: Lake, load_no: int, vehicles: DataFrame | None = None) -> DataFrame:
+def refresh_kpis(records: DataFrame, silver_dir: str, gold_dir: str, load_no: int, vehicles: DataFrame | None = None) -> DataFrame:
     """Refresh the KPI mart and return it with ``leituras_antes``: each row's readings before, null if new."""
     spark = records.sparkSession
     key = ["data", "linha", "tipo_veiculo"]
-    before = materialize(KPIS.read(spark, lake.gold).selectExpr(*key, "total_leituras AS leituras_antes"))
-    refresh_mart(KPIS, records, lake, load_no, vehicles)
-    after = KPIS.read(spark, lake.gold).alias("after")
+    before = materialize(KPIS.read(spark, gold_dir).selectExpr(*key, "total_leituras AS leituras_antes"))
+    refresh_mart(KPIS, records, silver_dir, gold_dir, load_no, vehicles)
+    after = KPIS.read(spark, gold_dir).alias("after")
     return after.join(before.alias("before"), same_key("after", "before", key), "left").select("after.*", "leituras_antes")
 
 
@@ -97,6 +96,31 @@ def reprocess_gps_day(records: DataFrame, day: date, silver_dir: str, vehicles:
     return before.join(after, "data", "full").fillna(0, ["rows_before", "rows_after", "vehicles_after"])
 
 
+def _firsts_over_history(records: DataFrame, feed: Feed, silver: Table, rejected: Table) -> DataFrame:
+    """The load's first copies that no stored copy precedes.
+
+    ``is_new`` is false for one that is itself stored already, and ``displaces_day`` is the partition
+    of a later copy that Silver holds in its place.
+    """
+    load = first_copies(records, feed)
+    if not (silver.exists() or rejected.exists()):
+        return load.withColumns({"is_new": F.lit(True), "displaces_day": F.lit(None).cast("date")})
+
+    # Only stored keys that can match are read: those in the load's range, and of its dates if a key has one.
+    key, place = _stored_key(feed), F.struct(*arrival_order(records))
+    dates = F.collect_set(utc_date(parse_instant("timestamp"))) if "timestamp" in feed.key else F.lit(None)
+    days, lowest, highest = records.agg(dates.cast("array<string>"), F.min(feed.key[-1]), F.max(feed.key[-1])).first()
+    held, blocking = (table.read(days).where(F.col(key[-1]).between(lowest, highest)) for table in (silver, rejected))
+    return (
+        load.join(held.select(*key, place.alias("_held"), F.expr("data AS _held_day")), key, "left")
+        .join(blocking.groupBy(*key).agg(F.min(place).alias("_blocking")), key, "left")
+        .withColumn("_rival", F.least("_held", "_blocking"))
+        .where(F.col("_rival").isNull() | (place <= F.col("_rival")))
+        .withColumn("is_new", ~place.eqNullSafe(F.col("_rival")))
+        .select(*load.columns, "is_new", F.expr("CASE WHEN is_new THEN _held_day END AS displaces_day"))
+    )
+
+
 def _stored_key(feed: Feed) -> list[str]:
     """A feed's key under Silver's names, where the timestamp as sent is ``raw_timestamp``."""
     return ["raw_timestamp" if name == "timestamp" else name for name in feed.key]

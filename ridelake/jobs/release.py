@@ -12,7 +12,7 @@ from ridelake.functions.time import utc_date
 from ridelake.jobs.gold import DEMAND, KPIS, Mart
 from ridelake.operators.checks import run_checks
 from ridelake.operators.frames import union_all
-from ridelake.plans.core.staging import load_staged_gps, load_staged_taps
+from ridelake.plans.core.staging import load_both_for_reuse
 from ridelake.plans.quality.data_tests import MODEL_CHECKS
 from ridelake.session import concurrently, materialize, new_folder
 
@@ -59,5 +59,5 @@ def release_days(mart: Mart, staged: DataFrame, gold_dir: str) -> DataFrame:
 def gated_publish(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Publish each day of both marts only if its data tests pass, and report every release."""
     gold_dir = gold_dir or new_folder(spark, "gold")
-    releases = [(KPIS, load_staged_gps(spark, data_dir)), (DEMAND, load_staged_taps(spark, data_dir))]
+    releases = zip((KPIS, DEMAND), load_both_for_reuse(spark, data_dir))
     return union_all(concurrently(spark, *(partial(release_days, mart, staged, gold_dir) for mart, staged in releases)))

@@ -16,7 +16,7 @@ from ridelake.operators.checks import Check
 from ridelake.operators.dedup import keep_first
 from ridelake.operators.frames import cached
 from ridelake.plans.quality.data_tests import TRIP_ESSENTIALS, TRIP_LENGTHS
-from ridelake.session import concurrently, materialize, new_folder
+from ridelake.session import concurrently, new_folder
 from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import INPUT_TABLES, TRIP_FIELDS, Columns, read_input
 from ridelake.sources.tables import Table
@@ -110,23 +110,21 @@ def merge_changes(changes: DataFrame, silver_dir: str) -> None:
     spark = changes.sparkSession
     table = trips_table(spark, silver_dir)
     judged = changes.withColumn("reason", _first_broken(TRIP_ESSENTIALS))
-
-    def apply_valid() -> None:
-        stored = table.read().selectExpr("trip_id", "trip_date AS stored_date", "change_id AS stored_change")
-        winners = materialize(
-            keep_first(judged.where("reason IS NULL"), ["trip_id"], [F.desc("change_id")])
-            .join(stored, "trip_id", "left")
-            .where("stored_change IS NULL OR stored_change < change_id")
-            .withColumn("action", F.expr("IF(stored_date IS NULL, 'inserted', 'updated')"))
-        )
-        moved_away = winners.where("stored_date != trip_date").selectExpr("trip_id", "stored_date AS trip_date")
-        table.upsert(_stamped(winners), ["trip_id"], retired=moved_away)
-
-    def set_invalid_aside() -> None:
-        invalid = materialize(judged.where("reason IS NOT NULL").distinct())
-        _quarantine(spark, silver_dir, "trip_changes", INPUT_TABLES["trip_changes"]).upsert(invalid, ["change_id"])
-
-    concurrently(spark, apply_valid, set_invalid_aside)
+    stored = table.read().selectExpr("trip_id", "trip_date AS stored_date", "change_id AS stored_change")
+    winners = (
+        keep_first(judged.where("reason IS NULL"), ["trip_id"], [F.desc("change_id")])
+        .join(stored, "trip_id", "left")
+        .where("stored_change IS NULL OR stored_change < change_id")
+        .withColumn("action", F.expr("IF(stored_date IS NULL, 'inserted', 'updated')"))
+        .withColumn("is_retired", F.expr("explode(IF(stored_date != trip_date, array(false, true), array(false)))"))
+        .withColumn("trip_date", F.expr("IF(is_retired, stored_date, trip_date)"))
+    )
+    quarantine = _quarantine(spark, silver_dir, "trip_changes", INPUT_TABLES["trip_changes"])
+    concurrently(
+        spark,
+        partial(table.upsert, _stamped(winners), ["trip_id"]),
+        partial(quarantine.upsert, judged.where("reason IS NOT NULL").distinct(), ["change_id"]),
+    )
 
 
 def trips_incremental_extract(

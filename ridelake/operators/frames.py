@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_CRUMB_BYTES = 1 << 20
+_TASK_BYTES = 32 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -27,10 +30,18 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread_if_narrow(rows: DataFrame, by: str) -> DataFrame:
-    """Shuffle a scan that has fewer splits than there are cores, ahead of heavy work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() < cores else rows
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives for ``rows`` from the files behind them, without running a job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def even_out(scan: DataFrame, by: str) -> DataFrame:
+    """Ahead of heavy work per row, shuffle a scan whose splits are too few for the cores, or mere crumbs."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits, size = scan.rdd.getNumPartitions(), estimated_bytes(scan)
+    if cores <= splits <= size // _CRUMB_BYTES:
+        return scan
+    return scan.repartition(max(cores, size // _TASK_BYTES), by)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

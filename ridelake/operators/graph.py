@@ -20,9 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.frames import union_all
 from ridelake.operators.joins import lookup
 from ridelake.operators.kernels import settle_minima, settle_sums
-from ridelake.session import materialize
+from ridelake.session import materialize, materialize_and_measure
 
 BLOCK_ROWS_SETTING = "spark.ridelake.graphBlockRows"
 DEFAULT_BLOCK_ROWS = 500_000
@@ -90,8 +91,8 @@ def _fixed_point(
 ) -> DataFrame:
     """``id`` and final ``value`` of nodes that start with a ``seed``."""
     block_rows = int(nodes.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    graph = materialize(edges.unionByName(nodes, allowMissingColumns=True))
-    blocks = max(1, math.ceil(graph.count() / block_rows))
+    graph, (size,) = materialize_and_measure(union_all([edges, nodes]), F.count("*"))
+    blocks = max(1, math.ceil(size / block_rows))
 
     def block_of(node: str) -> Column:
         return F.pmod(F.xxhash64(locality(node)), F.lit(blocks))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.frames import estimated_bytes
+
 BROADCAST_LIMIT_SETTING = "spark.ridelake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
@@ -21,8 +23,7 @@ def same_key(left_alias: str, right_alias: str, key: Sequence[str]) -> Column:
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     """Whether ``growth`` times the size that Spark derives from the files behind ``rows`` is in the limit."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size * growth <= limit
+    return estimated_bytes(rows) * growth <= limit
 
 
 def lookup(

@@ -20,12 +20,11 @@ from ridelake.functions.time import parse_instant, utc_date
 from ridelake.operators.dedup import keep_first, keep_first_and_count, mark_repeats
 from ridelake.operators.frames import with_column_once
 from ridelake.operators.joins import lookup
-from ridelake.sources import files
 from ridelake.sources.feeds import GPS, Feed
 from ridelake.sources.schemas import read_input
 from ridelake.sources.tables import Table
 
-# Where a record came from. Records of a table have the first two, records of documents the others.
+# Where a record came from. Records of a table have a seq, and those of documents a file and position.
 LINEAGE = {"seq": "bigint", "landed_at": "timestamp_ntz", "file_path": "string", "pos": "int"}
 
 
@@ -146,9 +145,7 @@ def clean_gps_strictly(records: DataFrame, vehicles: DataFrame, routes: DataFram
 def load_clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's good records: its Silver table if the folder holds one, else its raw table, cleaned."""
     silver = silver_table(spark, data_dir, feed)
-    if files.exists(spark, silver.path):
-        return silver.read()
-    return clean(read_input(spark, data_dir, feed.input_table), feed)
+    return silver.read() if silver.exists() else clean(read_input(spark, data_dir, feed.input_table), feed)
 
 
 def load_enriched_gps(spark: SparkSession, data_dir: str) -> DataFrame:

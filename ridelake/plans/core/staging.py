@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.time import midnight
-from ridelake.plans.core.cleaning import load_clean, load_enriched_gps
-from ridelake.sources.feeds import TAPS
+from ridelake.plans.core.cleaning import load_clean, load_enriched_gps, silver_table
+from ridelake.session import concurrently, materialize
+from ridelake.sources.feeds import GPS, TAPS, Feed
 
 GPS_VIEW = "stg_gps_onibus"
 TAPS_VIEW = "stg_catracas"
@@ -63,6 +67,16 @@ def load_staged_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_taps(load_clean(spark, data_dir, TAPS)).drop("_processed_at")
 
 
+def load_both_for_reuse(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Staged GPS and taps for a job that reads each several times. Raw tables are cleaned only once."""
+
+    def load(loader: Callable[[SparkSession, str], DataFrame], feed: Feed) -> DataFrame:
+        staged = loader(spark, data_dir)
+        return staged if silver_table(spark, data_dir, feed).exists() else materialize(staged)
+
+    return concurrently(spark, partial(load, load_staged_gps, GPS), partial(load, load_staged_taps, TAPS))
+
+
 def stg_gps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of bus positions, exposed as ``stg_gps_onibus``."""
     return expose(load_staged_gps(spark, data_dir), GPS_VIEW)

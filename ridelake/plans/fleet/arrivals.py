@@ -29,32 +29,32 @@ _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_KM * 1000)
 def route_shapes(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Per line its ``length_m`` and ``waypoints``: the located stops in outbound order.
 
-    A waypoint has its ``place`` in the route, its distance ``along_m`` it, and the leg to the next one
-    as metres ``north`` and ``east``.
+    A waypoint has its ``place`` in the route, its distance ``along_m`` it, and the leg to the next one:
+    ``leg_m`` metres in the direction of the unit vector ``north``, ``east``. Over a leg's length the
+    Earth is as good as flat, with ``lon_m`` metres to a degree of longitude.
     """
     outbound = Window.partitionBy("line_id").orderBy("place")
-    next_lat, next_lon = (F.coalesce(F.lead(name).over(outbound), name) for name in ("lat", "lon"))
-    north, east = _offset_m(F.struct("lat", "lon"), next_lat, next_lon)
+    to_lat, to_lon = (F.coalesce(F.lead(name).over(outbound), name) - F.col(name) for name in ("lat", "lon"))
+    lon_m = F.cos(F.radians("lat")) * _METRES_PER_DEGREE
+    north_m, east_m = to_lat * _METRES_PER_DEGREE, to_lon * lon_m
+    waypoint = "place, stop_id, lat, lon, lon_m, along_m, leg_m, cos(bearing) AS north, sin(bearing) AS east"
     return (
         routes.selectExpr("line_id", "size(stop_ids) AS places", "posexplode(stop_ids) AS (place, stop_id)")
         .join(stops.where(ON_EARTH).select("stop_id", "lat", "lon"), "stop_id")
-        .withColumns({"north": north, "east": east})
-        .withColumn("leg_m", F.hypot("north", "east"))
+        .withColumns({"lon_m": lon_m, "leg_m": F.hypot(north_m, east_m), "bearing": F.atan2(east_m, north_m)})
         .withColumn("along_m", F.sum("leg_m").over(outbound) - F.col("leg_m"))
         .groupBy("line_id", "places")
-        .agg(
-            F.expr("sum(leg_m) AS length_m"),
-            F.expr("collect_list(struct(place, stop_id, lat, lon, along_m, north, east, leg_m)) AS waypoints"),
-        )
+        .agg(F.expr("sum(leg_m) AS length_m"), F.expr(f"collect_list(struct({waypoint})) AS waypoints"))
     )
 
 
 def route_progress(readings: DataFrame, shapes: DataFrame, off_route_m: float) -> DataFrame:
     """The readings near their line's route, with ``progress_m`` along it in the direction of travel."""
     on_line = lookup(readings.where(HAS_DIRECTION), shapes, ["line_id"], salt_by=["timestamp"], how="inner")
+    beside = F.filter("waypoints", lambda leg: F.abs(_ahead_m(leg) * 2 - leg.leg_m) <= leg.leg_m + 2 * off_route_m)
     return (
-        with_column_once(on_line, "fix", F.array_min(F.transform("waypoints", _project)))
-        .where(F.col("fix.off_m") <= off_route_m)
+        with_column_once(on_line, "fix", F.array_min(F.transform(beside, _project)))
+        .where(F.col("fix.off_m2") <= off_route_m**2)
         .selectExpr(
             "vehicle_id",
             "timestamp",
@@ -118,16 +118,19 @@ def stop_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_arrivals(load_clean(spark, data_dir, GPS), routes, stops)
 
 
-def _offset_m(origin: Column, lat: Column, lon: Column) -> tuple[Column, Column]:
-    """Metres north and east of a place. Over a leg's length the Earth is as good as flat."""
-    north = (lat - origin.lat) * _METRES_PER_DEGREE
-    return north, (lon - origin.lon) * _METRES_PER_DEGREE * F.cos(F.radians(origin.lat))
+def _offset_m(leg: Column) -> tuple[Column, Column]:
+    """A reading's metres north and east of the start of a leg."""
+    return (F.col("lat") - leg.lat) * _METRES_PER_DEGREE, (F.col("lon") - leg.lon) * leg.lon_m
+
+
+def _ahead_m(leg: Column) -> Column:
+    north, east = _offset_m(leg)
+    return north * leg.north + east * leg.east
 
 
-def _project(waypoint: Column) -> Column:
-    """How far a reading is from the leg that starts at a waypoint, and where along the route it is nearest."""
-    north, east = _offset_m(waypoint, F.col("lat"), F.col("lon"))
-    ahead = F.try_divide(north * waypoint.north + east * waypoint.east, waypoint.leg_m * waypoint.leg_m)
-    share = F.least(F.greatest(ahead, F.lit(0.0)), F.lit(1.0))
-    off = F.sqrt(F.pow(north - share * waypoint.north, 2) + F.pow(east - share * waypoint.east, 2))
-    return F.struct(off.alias("off_m"), (waypoint.along_m + share * waypoint.leg_m).alias("along_m"))
+def _project(leg: Column) -> Column:
+    """A reading's squared distance from a leg, and where along the route the leg is nearest to it."""
+    north, east = _offset_m(leg)
+    on_leg = F.least(F.greatest(_ahead_m(leg), F.lit(0.0)), leg.leg_m)
+    off = F.pow(east * leg.north - north * leg.east, 2) + F.pow(_ahead_m(leg) - on_leg, 2)
+    return F.struct(off.alias("off_m2"), (leg.along_m + on_leg).alias("along_m"))

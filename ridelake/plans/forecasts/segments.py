@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.labels import PERIODS, day_period
 from ridelake.functions.time import is_weekend, utc_hour
 from ridelake.plans.core.cleaning import load_clean
-from ridelake.session import materialize
+from ridelake.session import materialize, materialize_and_measure
 from ridelake.sources.feeds import TAPS
 
 logger = logging.getLogger(__name__)
@@ -47,19 +48,19 @@ def with_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
     The centres are fitted to grid points weighted by their cards, so the iterations cost the same for
     any number of cards and add up only whole numbers, in whatever order. ``habits`` is read twice.
     """
-    grid = materialize(
-        habits.groupBy(F.array(*(F.round(F.col(name) * _GRID_STEPS) for name in HABITS)).alias("point"))
-        .count()
-        .repartition(_GRID_PARTITIONS, "point")
-        .sortWithinPartitions("point")
-    )
-    if grid.isEmpty():
-        return habits.withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, weightCol="count", seed=1, tol=0.01).fit(grid.withColumn("features", array_to_vector("point")))
-    centres = sorted((centre / _GRID_STEPS).tolist() for centre in model.clusterCenters())
-    distances = [" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(HABITS, centre)) for centre in centres]
-    candidates = ", ".join(f"struct({distance} AS distance, {number} AS segment)" for number, distance in enumerate(distances))
-    return habits.withColumn("segment", F.expr(f"array_min(array({candidates})).segment"))
+    on_grid = F.array(*(F.round(F.col(name) * _GRID_STEPS) for name in HABITS)).alias("point")
+    weighted = habits.groupBy(on_grid).count().repartition(_GRID_PARTITIONS, "point").sortWithinPartitions("point")
+    grid, (points,) = materialize_and_measure(weighted, F.count("*"))
+    if points > segments:
+        k_means = KMeans(k=segments, weightCol="count", seed=1, tol=0.05)
+        centres = k_means.fit(grid.withColumn("features", array_to_vector("point"))).clusterCenters()
+    else:
+        centres = [row.point for row in grid.take(segments)] or [[0] * len(HABITS)]
+    distances = [
+        F.struct(_squared_distance(centre).alias("distance"), F.lit(number).alias("segment"))
+        for number, centre in enumerate(sorted(map(tuple, centres)))
+    ]
+    return habits.withColumn("segment", F.array_min(F.array(*distances)).segment)
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
@@ -73,3 +74,7 @@ def rider_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> Dat
     for profile in sorted(describe_segments(segmented).collect()):
         logger.info("Rider segment %s", profile.asDict())
     return segmented
+
+
+def _squared_distance(centre: Sequence[float]) -> Column:
+    return F.expr(" + ".join(f"pow({name} * {_GRID_STEPS} - {float(at)}D, 2)" for name, at in zip(HABITS, centre)))

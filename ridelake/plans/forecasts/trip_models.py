@@ -21,7 +21,7 @@ from ridelake.plans.forecasts import FIRST_HELD_OUT_DAY
 from ridelake.plans.trips.punctuality import IS_ON_TIME, load_trip_delays
 from ridelake.plans.weather.effects import LONGEST_TRIP_MINUTES, PLAUSIBLE_DURATION
 from ridelake.plans.weather.hours import load_weather, with_weather
-from ridelake.session import materialize, store
+from ridelake.session import materialize, materialize_and_measure, store
 from ridelake.sources.schemas import read_input
 
 logger = logging.getLogger(__name__)
@@ -39,12 +39,10 @@ def predict_durations(trips: DataFrame, stops: DataFrame, weather: DataFrame, fi
     since rain and rush hour stretch a trip in proportion. Without earlier trips there are no rows.
     """
     training, held_out = _split(_with_duration_features(trips, stops, weather), first_held_out_day)
-    examples = materialize(
-        training.groupBy("modal", "log_km", *DURATION_TERMS).agg(
-            F.expr("avg(ln(duration_min)) AS label"), F.expr("count(*) AS weight"), F.expr("sum(duration_min) AS minutes")
-        )
+    merged = training.groupBy("modal", "log_km", *DURATION_TERMS).agg(
+        F.expr("avg(ln(duration_min)) AS label"), F.expr("count(*) AS weight"), F.expr("sum(duration_min) AS minutes")
     )
-    overall_mean = examples.selectExpr("sum(minutes) / sum(weight)").first()[0]
+    examples, (overall_mean,) = materialize_and_measure(merged, F.expr("sum(minutes) / sum(weight)"))
     if overall_mean is None:
         return held_out.limit(0).withColumns({"baseline_min": F.lit(0.0), "predicted_min": F.lit(0.0)})
     modes = store(_distance_laws(examples), "distance-laws")
@@ -79,13 +77,12 @@ def score_lateness(delays: DataFrame, weather: DataFrame, first_held_out_day: da
         {"line": F.col("line_id"), "hour": F.hour("scheduled_ts"), "rain": F.col("is_rain")}
     )
     training, held_out = _split(known, first_held_out_day)
-    examples = materialize(
-        training.groupBy(*LATENESS_TERMS).agg(F.expr("avg(int(is_late)) AS label"), F.expr("count(*) AS weight"))
-    )
+    merged = training.groupBy(*LATENESS_TERMS).agg(F.expr("avg(int(is_late)) AS label"), F.expr("count(*) AS weight"))
     # One imagined trip of each outcome keeps the rate strictly between 0 and 1.
-    rate = F.lit(examples.selectExpr("coalesce((sum(weight * label) + 1) / (sum(weight) + 2), 0.5)").first()[0])
-    model = fit_additive(examples.withColumn("guess", rate), LATENESS_TERMS, LOG_ODDS)
-    return model.predict(held_out.withColumn("guess", rate), ["trip_id"]).withColumnRenamed("prediction", "risk")
+    overall_rate = F.expr("coalesce((sum(weight * label) + 1) / (sum(weight) + 2), 0.5)")
+    examples, (rate,) = materialize_and_measure(merged, overall_rate)
+    model = fit_additive(examples.withColumn("guess", F.lit(rate)), LATENESS_TERMS, LOG_ODDS)
+    return model.predict(held_out.withColumn("guess", F.lit(rate)), ["trip_id"]).withColumnRenamed("prediction", "risk")
 
 
 def area_under_curve(scores: DataFrame) -> float | None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.frames import spread_if_narrow
+from ridelake.operators.frames import even_out
 from ridelake.sources.bronze import STRICT_JSON, split_documents
 from ridelake.sources.feeds import GPS, TAPS, Source
 from ridelake.sources.files import list_files
@@ -48,7 +48,7 @@ def field_census(documents: DataFrame, sources: Sequence[Source] = (GPS, TAPS))
         F.col("source").isin([source.name for source in sources]) & F.col("file_path").endswith(".json")
     )
     fields = (
-        split_documents(spread_if_narrow(wanted, "file_path"))
+        split_documents(even_out(wanted, "file_path"))
         .where("is_object")
         .select("*", F.explode(F.from_json("element", "map<string, variant>", STRICT_JSON)).alias("field", "value"))
     )

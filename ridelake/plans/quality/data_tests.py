@@ -15,7 +15,7 @@ from ridelake.operators.checks import accepted_values, max_length, not_null, run
 from ridelake.operators.frames import small_frame, union_all
 from ridelake.plans.core.cleaning import load_clean
 from ridelake.plans.core.marts import DEMAND_MART, KPI_MART, line_day_kpis, station_hour_demand
-from ridelake.plans.core.staging import GPS_VIEW, TAPS_VIEW, load_staged_gps, load_staged_taps
+from ridelake.plans.core.staging import GPS_VIEW, TAPS_VIEW, load_both_for_reuse
 from ridelake.sources.feeds import GPS, TAPS
 from ridelake.sources.schemas import read_input
 
@@ -129,7 +129,7 @@ def orphan_report(references: DataFrame, parents: Mapping[str, DataFrame]) -> Da
 
 def load_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The two staging views and the two marts, by name."""
-    gps, taps = load_staged_gps(spark, data_dir), load_staged_taps(spark, data_dir)
+    gps, taps = load_both_for_reuse(spark, data_dir)
     return {GPS_VIEW: gps, TAPS_VIEW: taps, KPI_MART: line_day_kpis(gps), DEMAND_MART: station_hour_demand(taps)}
 
 

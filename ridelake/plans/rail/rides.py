@@ -74,7 +74,8 @@ def balanced_flows(taps: DataFrame) -> DataFrame:
         exits = day[~day["is_entry"]].groupby("station_id")["count"].sum()
         if entries.empty or exits.empty:
             return pd.DataFrame()
-        rides = day.dropna(subset="destination")
+        # A ride past midnight may end at a station that has no exits on the day of its entry.
+        rides = day[day["destination"].isin(exits.index)]
         observed = np.zeros((len(entries), len(exits)), dtype=np.int64)
         observed[entries.index.get_indexer(rides["station_id"]), exits.index.get_indexer(rides["destination"])] = rides["count"]
         flow = fit_margins(observed + PRIOR_RIDES, entries.to_numpy(float), exits.to_numpy() * (entries.sum() / exits.sum()))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import AbstractContextManager, contextmanager
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -36,6 +37,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, give these values to the settings that the session leaves unset."""
+    lent = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    for name, value in lent.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark lists files with one task per core rather than one per path."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -63,6 +83,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """:func:`materialize`, and the values of some aggregates of bounded size, taken in the same pass."""
+    observation = Observation()
+    named = {f"measure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    measured = observation.get
+    return stored, [measured[name] for name in named]
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that later joins know the true size of the rows."""
     folder = new_folder(rows.sparkSession, purpose)
@@ -72,6 +101,6 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

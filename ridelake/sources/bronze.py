@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import ColumnLike, as_column
-from ridelake.operators.frames import with_column_once
+from ridelake.functions.time import as_zoneless
+from ridelake.operators.frames import even_out, union_all, with_column_once
 from ridelake.sources import files
 from ridelake.sources.feeds import Source
-from ridelake.sources.schemas import Columns, as_landed, ddl, no_rows
+from ridelake.sources.schemas import INPUT_TABLES, Columns, as_landed, ddl, no_rows
 
 # Folder levels below a source: year, month, day and, for hourly sources, hour.
 DAY_LEVELS = ("ano", "mes", "dia")
@@ -62,12 +63,12 @@ def read_lines(spark: SparkSession, bronze_dir: str, source: Source) -> DataFram
 
 
 def read_documents(spark: SparkSession, bronze_dir: str, source: Source) -> DataFrame:
-    """``file_path`` and ``body`` of every ``.json`` file at any depth below a source; none if it is absent."""
+    """``file_path``, ``landed_at`` and ``body`` of every ``.json`` file at any depth below a source, if any."""
     path = f"{bronze_dir}/{source.name}"
     if not files.exists(spark, path):
-        return no_rows(spark, {"file_path": "string", "body": "string"})
+        return no_rows(spark, INPUT_TABLES["bronze_files"])
     with_content = _as_documents(spark.read.load(path, **_DOCUMENT_FILES), bronze_dir)
-    return with_content.unionByName(empty_documents(spark, bronze_dir, source))
+    return union_all([even_out(with_content, "file_path"), empty_documents(spark, bronze_dir, source)])
 
 
 def empty_documents(spark: SparkSession, bronze_dir: str, source: Source) -> DataFrame:
@@ -95,10 +96,20 @@ def split_documents(documents: DataFrame) -> DataFrame:
     elements = F.get("_parsed", 0)
     reached_mark = F.expr(f"get(_parsed, 1) <=> array('{_END_MARK}') AND is_valid_utf8(body)")
     is_json = reached_mark & (is_array | (F.size(elements) == 1))
-    listed = F.when(is_json, _set_text_apart(elements, as_array)).otherwise(F.array(F.lit(None).cast("string")))
+    # Nothing about the body may be used after the explode, or it would be copied to every element.
+    listed = with_column_once(parsed, "_elements", F.when(is_json, _set_text_apart(elements, as_array)))
     others = [name for name in documents.columns if name != "body"]
-    split = parsed.select(*others, is_json.alias("is_json"), F.posexplode(listed).alias("pos", "element"))
-    return split.withColumn("is_object", F.expr("startswith(element, '{') <=> true"))
+    return (
+        listed.where("array_size(_elements) IS DISTINCT FROM 0")
+        .selectExpr(*others, "posexplode_outer(_elements) AS (place, element)")
+        .selectExpr(
+            *others,
+            "place IS NOT NULL AS is_json",
+            "coalesce(place, 0) AS pos",
+            "element",
+            "startswith(element, '{') IS TRUE AS is_object",
+        )
+    )
 
 
 def decode_documents(documents: DataFrame, fields: Columns) -> DataFrame:
@@ -114,7 +125,7 @@ def decode_documents(documents: DataFrame, fields: Columns) -> DataFrame:
         with_column_once(split_documents(documents), "_record", record)
         .withColumn("error", F.expr(error))
         .selectExpr(
-            "file_path",
+            *(name for name in documents.columns if name != "body"),
             "pos",
             "error",
             *(f"CASE WHEN error IS NULL THEN _record.`{name}` END AS `{name}`" for name in fields),
@@ -130,7 +141,11 @@ def scan_documents(spark: SparkSession, bronze_dir: str, source: Source) -> Data
 
 def _as_documents(binary_files: DataFrame, bronze_dir: str) -> DataFrame:
     prefix = files.qualified(binary_files.sparkSession, bronze_dir) + "/"
-    return binary_files.selectExpr(f"substring(path, {len(prefix) + 1}) AS file_path", "CAST(content AS string) AS body")
+    return binary_files.select(
+        F.expr(f"substring(path, {len(prefix) + 1}) AS file_path"),
+        as_zoneless("modificationTime").alias("landed_at"),
+        F.expr("CAST(content AS string) AS body"),
+    )
 
 
 def _set_text_apart(elements: Column, json_array: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import same_key
-from ridelake.session import new_folder
+from ridelake.session import batched_listing, materialize_and_measure, new_folder
 from ridelake.sources import files
 from ridelake.sources.schemas import Columns, ddl, no_rows
 
@@ -37,18 +37,21 @@ class Table:
     small_partitions: bool = False
     """Whether the size of the network bounds a partition, so that one task may write it whole."""
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the others. An absent table is empty."""
         folders = [self.path] if partitions is None else [self._folder(value) for value in partitions]
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         if not present:
             return no_rows(self.spark, self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return reader.parquet(*present)
+        with batched_listing(self.spark):
+            return self.spark.read.schema(ddl(self.columns)).option("basePath", self.path).parquet(*present)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
-        return sorted(rows.agg(self._partitions_seen()).first()[0])
+    def partitions_seen(self) -> Column:
+        """Aggregate: the partitions that some rows belong to."""
+        return F.collect_set(self.partition_by[0]).cast("array<string>").alias("partitions")
 
     def overwrite(self, rows: DataFrame, last_step: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rebuild the table in full. ``last_step`` runs in the tasks that write, after the last shuffle."""
@@ -65,41 +68,29 @@ class Table:
         New files are staged and swapped in once all tasks succeeded, so ``rows`` may read this table.
         """
         written = Observation()
-        observed = self._arranged(rows).observe(written, self._partitions_seen())
+        observed = self._arranged(rows).observe(written, self.partitions_seen())
         self._writer(observed).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
         for value in {str(value) for value in partitions} - set(written.get["partitions"]):
             if files.exists(self.spark, self._folder(value)):
                 nothing = no_rows(self.spark, self.columns).drop(self.partition_by[0])
                 nothing.write.mode("overwrite").partitionBy(*self.partition_by[1:]).parquet(self._folder(value))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], retired: DataFrame | None = None) -> None:
-        """Insert ``rows`` in place of stored rows with the same key, rewriting only their partitions.
+    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows in place of stored ones with the same key, rewriting only their partitions.
 
-        ``retired`` gives the key and partition of further rows to drop, such as the old version of a
-        row that moves to another partition. Both frames are read more than once, so materialize them.
+        A change whose optional ``is_retired`` column is true only drops the stored row. A row that
+        moves to another partition takes two changes, of which one retires it from the old partition.
         """
-        place = list(dict.fromkeys([*key, self.partition_by[0]]))
-        outdated = rows.select(*place) if retired is None else rows.select(*place).union(retired.select(*place))
-        self._rewrite(outdated, key, rows)
-
-    def remove(self, retired: DataFrame, key: Sequence[str]) -> list[str]:
-        """Drop the rows whose key and partition ``retired`` gives, and return the partitions rewritten."""
-        return self._rewrite(retired, key, no_rows(self.spark, self.columns))
-
-    def _rewrite(self, outdated: DataFrame, key: Sequence[str], additions: DataFrame) -> list[str]:
-        touched = self.partitions_of(outdated)
+        changes, (touched,) = materialize_and_measure(changes, self.partitions_seen())
         if touched:
-            stored = self.read(touched).alias("stored")
-            others = stored.join(outdated.alias("outdated"), same_key("stored", "outdated", key), "left_anti")
-            self.replace_partitions(others.unionByName(self._conformed(additions)), touched)
-        return touched
+            stored, outdated = self.read(touched).alias("stored"), changes.select(*key).alias("outdated")
+            others = stored.join(outdated, same_key("stored", "outdated", key), "left_anti")
+            inserted = changes.where("NOT is_retired") if "is_retired" in changes.columns else changes
+            self.replace_partitions(others.unionByName(self._conformed(inserted)), touched)
 
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
-    def _partitions_seen(self) -> Column:
-        return F.collect_set(self.partition_by[0]).cast("array<string>").alias("partitions")
-
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns. Those that ``rows`` lack, such as unused lineage, are null."""
         given = set(rows.columns)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.functions.labels import is_operating
 from ridelake.functions.numeric import percent
 from ridelake.functions.time import utc_date
-from ridelake.session import materialize
 from ridelake.sources.schemas import GPS_FIELDS
 from ridelake.sources.tables import Table
 from ridelake.streaming.runner import WATERMARK_DELAY, bucket_of, is_timely, start
@@ -31,7 +30,7 @@ def start_fleet_positions(
 
     def write_batch(changed: DataFrame, batch_no: int) -> None:
         rows = changed.select("vehicle_id", "latest.*", "readings", bucket_of("vehicle_id").alias("bucket"))
-        positions_table(changed.sparkSession, live_dir).upsert(materialize(rows), ["vehicle_id"])
+        positions_table(changed.sparkSession, live_dir).upsert(rows, ["vehicle_id"])
 
     return start(buses, write_batch, checkpoint_dir, interval)
 
@@ -68,6 +67,6 @@ def start_line_monitor(readings: DataFrame, live_dir: str, checkpoint_dir: str,
 
     def write_batch(changed: DataFrame, batch_no: int) -> None:
         rows = changed.withColumns({"window_start": F.col("window.start"), "data": utc_date("window.start")})
-        line_windows_table(changed.sparkSession, live_dir).upsert(materialize(rows.drop("window")), ["line_id", "window_start"])
+        line_windows_table(changed.sparkSession, live_dir).upsert(rows, ["line_id", "window_start"])
 
     return start(windows, write_batch, checkpoint_dir, interval)

@@ -24,6 +24,7 @@ MAX_GAP_MINUTES = 2
 MIN_INCIDENT_MINUTES = 5
 
 _BUS = ["vehicle_id", "line_id"]
+_KEY = [*_BUS, "start_ts"]
 _COLUMNS = {
     "vehicle_id": "string",
     "line_id": "string",
@@ -49,10 +50,8 @@ def start_delay_incidents(readings: DataFrame, live_dir: str, checkpoint_dir: st
         long_enough = changes.where(minutes_between("start_ts", "end_ts") >= MIN_INCIDENT_MINUTES)
         concurrently(
             spark,
-            *(
-                partial(table.upsert, rows.where("NOT is_absorbed"), [*_BUS, "start_ts"], rows.where("is_absorbed"))
-                for table, rows in ((episodes, changes), (incidents_table(spark, live_dir), long_enough))
-            ),
+            partial(episodes.upsert, changes, _KEY),
+            partial(incidents_table(spark, live_dir).upsert, long_enough, _KEY),
         )
 
     delayed = readings.where("status = 'delayed'").select(*_BUS, "timestamp", "occupancy_pct")
@@ -60,7 +59,7 @@ def start_delay_incidents(readings: DataFrame, live_dir: str, checkpoint_dir: st
 
 
 def episode_changes(delayed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The episodes that new readings create or alter and, flagged ``is_absorbed``, the stored ones they replace.
+    """The episodes that new readings create or alter and, flagged ``is_retired``, the stored ones they replace.
 
     Readings are first merged per slot as long as the allowed gap, where they are one episode in any
     case. The windows then hold a bounded number of rows per bus and day, however often it reports.
@@ -93,7 +92,7 @@ def episode_changes(delayed: DataFrame, stored: DataFrame) -> DataFrame:
             F.expr("max(max_occupancy_pct) AS max_occupancy_pct"),
         )
         .withColumn("data", utc_date("end_ts"))
-        .selectExpr(*_COLUMNS, "stored_start IS NOT NULL AS is_absorbed")
+        .selectExpr(*_COLUMNS, "stored_start IS NOT NULL AS is_retired")
     )
 
 
@@ -103,7 +102,7 @@ def _journaled_changes(delayed: DataFrame, episodes: Table, journal_dir: str, ba
     A batch that is repeated after a stop finds them there and does not add its readings a second time.
     """
     spark = delayed.sparkSession
-    journal = Table(spark, journal_dir, {**_COLUMNS, "is_absorbed": "boolean", "batch_no": "int"}, ("batch_no",))
+    journal = Table(spark, journal_dir, {**_COLUMNS, "is_retired": "boolean", "batch_no": "int"}, ("batch_no",))
     if not (files.exists(spark, f"{journal_dir}/_SUCCESS") and files.exists(spark, f"{journal_dir}/batch_no={batch_no}")):
         first_day = delayed.agg(utc_date(F.min("timestamp")).cast("string")).first()[0]
         still_in_reach = episodes.read().where(F.col("data") >= F.date_sub(F.lit(first_day).cast("date"), 1))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions import ColumnLike
 from ridelake.functions.time import as_instant, minutes_between
+from ridelake.session import default_settings
 from ridelake.sources.schemas import Columns, ddl
 
 # Jobs that forget the past use only records that land within this many minutes of their instant.
@@ -21,6 +22,14 @@ WATERMARK_DELAY = f"{TIMELY_MINUTES * 60 + 1} seconds"
 # Stored rows are found by their bucket, so this number must not change for an existing table.
 _BUCKETS = 8
 
+# A query copies the session's settings when it starts, and gets these where the session has none.
+_QUERY_DEFAULTS = {
+    # A batch without data only evicts state, which the next batch with data does as well.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A restarted query can then reuse the code that was generated before.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def watch_parquet(spark: SparkSession, folder: str, columns: Columns, **options: str) -> DataFrame:
     """A stream of the Parquet files added to a folder. ``options`` go to Spark's file source."""
@@ -51,4 +60,5 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{checkpoint_dir}/progress").start()
+    with default_settings(stream.sparkSession, _QUERY_DEFAULTS):
+        return writer.option("checkpointLocation", f"{checkpoint_dir}/progress").start()
