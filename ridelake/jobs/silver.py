@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelake.jobs.quarantine import quarantine_table, rejects, set_rejects_aside, unreadable
 from ridelake.operators.frames import cached, small_frame, union_all
-from ridelake.plans.core.cleaning import clean_day, silver_table, tally, with_register
+from ridelake.plans.core.cleaning import clean_day, counters, silver_table, tally, with_register
 from ridelake.session import concurrently, new_folder
 from ridelake.sources.bronze import read_lines, scan_documents
 from ridelake.sources.feeds import BIKES, GPS, TAPS, Feed
@@ -24,15 +24,6 @@ logger = logging.getLogger(__name__)
 # A run meets its target when more than this percentage of the records read reach Silver.
 QUALITY_TARGET_PCT = 99
 
-_COUNTER_SQL = {
-    "lidas": "sum(copies)",
-    "rejeitadas_nulos": "sum(IF(reason = 'null_required', copies, 0))",
-    "rejeitadas_dedup": "sum(IF(reason = 'null_required', 0, copies - 1))",
-    "rejeitadas_outras": "count_if(reason != 'null_required')",
-    "escritas": "count_if(reason IS NULL)",
-}
-_OUTLIER_SQL = "count_if(is_outlier AND reason IS DISTINCT FROM 'null_required')"
-
 
 @dataclass(frozen=True)
 class Counters:
@@ -82,22 +73,20 @@ def write_silver(records: DataFrame, feed: Feed, silver_dir: str, vehicles: Data
     The counters cost no pass of their own. They are taken in the tasks that write, where Spark counts
     each partition once even if it has to be computed again.
     """
-    counters = Counters(feed.name)
+    observation = Observation()
+
+    def count_and_keep_valid(rows: DataFrame) -> DataFrame:
+        return rows.observe(observation, *counters(feed)).where("reason IS NULL")
+
     if records.isEmpty():
         logger.warning("Source %s has no readable records; nothing is written for it", feed.name)
+        outcome = Counters(feed.name)
     else:
-        measures = {**_COUNTER_SQL, **({"outliers": _OUTLIER_SQL} if feed.outlier else {})}
-        observation = Observation()
-
-        def count_and_keep_valid(rows: DataFrame) -> DataFrame:
-            counted = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-            return counted.where("reason IS NULL")
-
         table = silver_table(records.sparkSession, silver_dir, feed)
         table.overwrite(ready_to_store(tally(records, feed), feed, vehicles), last_step=count_and_keep_valid)
-        counters = Counters(feed.name, **observation.get)
-    logger.info("Cleaned %s", counters)
-    return counters
+        outcome = Counters(feed.name, **observation.get)
+    logger.info("Cleaned %s", outcome)
+    return outcome
 
 
 def write_silver_day(records: DataFrame, feed: Feed, day: date, silver_dir: str, vehicles: DataFrame | None = None) -> None:

@@ -105,6 +105,19 @@ def tally(records: DataFrame, feed: Feed) -> DataFrame:
     return validate(firsts, feed).withColumn("reason", reason).drop("_complete")
 
 
+def counters(feed: Feed) -> list[Column]:
+    """Aggregates over :func:`tally`: the records read, rejected in each of three ways, flagged and written."""
+    incomplete = "reason <=> 'null_required'"
+    return [
+        F.expr("coalesce(sum(copies), 0) AS lidas"),
+        F.expr(f"coalesce(sum(IF({incomplete}, copies, 0)), 0) AS rejeitadas_nulos"),
+        F.expr(f"coalesce(sum(IF({incomplete}, 0, copies - 1)), 0) AS rejeitadas_dedup"),
+        F.expr("count_if(reason != 'null_required') AS rejeitadas_outras"),
+        F.expr(f"count_if(({feed.outlier or 'false'}) AND NOT {incomplete}) AS outliers"),
+        F.expr("count_if(reason IS NULL) AS escritas"),
+    ]
+
+
 def verdicts(records: DataFrame, feed: Feed) -> DataFrame:
     """Every record, validated, with its ``reason`` and, for a duplicate, the place it is a ``repeat_of``."""
     complete = mark_repeats(records.where(is_complete(feed)), feed.key, arrival_order(records))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import EARTH_RADIUS_KM, ON_EARTH
-from ridelake.functions.time import SECOND_MICROS, micros_between
+from ridelake.functions.labels import day_period
+from ridelake.functions.time import SECOND_MICROS, micros_between, utc_hour
 from ridelake.operators.frames import with_column_once
 from ridelake.operators.joins import lookup
 from ridelake.operators.sequences import label_runs
@@ -112,12 +113,39 @@ def stop_arrivals(
     )
 
 
+def times_between_stops(arrivals: DataFrame) -> DataFrame:
+    """Per pair of successive stops and period of the day: the mean and longest seconds from arrival to arrival.
+
+    A window holds one run, which has at most one row per stop of its route.
+    """
+    run = Window.partitionBy("vehicle_id", "run_start_ts", "line_id", "direction").orderBy("stop_sequence")
+    return (
+        arrivals.withColumn("next", F.lead(F.struct("stop_sequence", "stop_id", "arrival_ts")).over(run))
+        .where("next.stop_sequence = stop_sequence + 1 AND next.arrival_ts >= arrival_ts")
+        .withColumn("seconds", micros_between("arrival_ts", "next.arrival_ts") / SECOND_MICROS)
+        .groupBy(
+            "line_id",
+            "direction",
+            "stop_sequence",
+            F.expr("stop_id AS from_stop_id"),
+            F.expr("next.stop_id AS to_stop_id"),
+            day_period(utc_hour("arrival_ts")).alias("periodo"),
+        )
+        .agg(F.expr("count(*) AS runs"), F.expr("avg(seconds) AS mean_s"), F.expr("max(seconds) AS longest_s"))
+    )
+
+
 def stop_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moment at which each run of a bus reached each stop of its route."""
     routes, stops = read_input(spark, data_dir, "routes"), read_input(spark, data_dir, "stops")
     return stop_arrivals(load_clean(spark, data_dir, GPS), routes, stops)
 
 
+def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buses take from each stop to the next, to show where along a line its delays arise."""
+    return times_between_stops(stop_arrival_times(spark, data_dir))
+
+
 def _offset_m(leg: Column) -> tuple[Column, Column]:
     """A reading's metres north and east of the start of a leg."""
     return (F.col("lat") - leg.lat) * _METRES_PER_DEGREE, (F.col("lon") - leg.lon) * leg.lon_m

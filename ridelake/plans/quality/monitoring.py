@@ -13,10 +13,10 @@ from ridelake.functions.time import SECOND_MICROS, as_instant, micros_between
 from ridelake.operators.frames import union_all
 from ridelake.operators.joins import lookup
 from ridelake.operators.quantiles import exact_median
-from ridelake.plans.core.cleaning import clean, is_complete, load_clean
+from ridelake.plans.core.cleaning import clean, counters, is_complete, load_clean, tally
 from ridelake.session import materialize
 from ridelake.sources.bronze import folder_name, folder_values
-from ridelake.sources.feeds import FEEDS, SOURCES, TAPS, Feed, Source
+from ridelake.sources.feeds import FEEDS, GPS, SOURCES, TAPS, Feed, Source
 from ridelake.sources.schemas import read_input
 
 REJECTION_ALERT_PCT = 5
@@ -24,6 +24,9 @@ REJECTION_ALERT_PCT = 5
 # The hour of the next day at which the nightly batch cleans a day's events.
 NIGHTLY_RUN_HOUR = 3
 
+# A record dated more days than this from its landing was stamped by a clock that lost the time.
+WRONG_CLOCK_DAYS = 365
+
 
 def rejection_rates(records: DataFrame, feed: Feed, alert_pct: float = REJECTION_ALERT_PCT) -> DataFrame:
     """Per day of landing, the share of a feed's records that do not reach Silver, duplicates included."""
@@ -40,6 +43,21 @@ def rejection_rates(records: DataFrame, feed: Feed, alert_pct: float = REJECTION
     )
 
 
+def faults_by_vehicle(records: DataFrame) -> DataFrame:
+    """Per vehicle id as sent: its records, why some were rejected, and the suspect ones that were kept."""
+    kept = "reason IS NULL AND"
+    return (
+        tally(records, GPS)
+        .groupBy("vehicle_id")
+        .agg(
+            *counters(GPS),
+            F.expr(f"count_if({kept} lat = 0 AND lon = 0) AS no_fix"),
+            F.expr(f"count_if({kept} occupancy_pct NOT BETWEEN 0 AND 100) AS bad_occupancy"),
+            F.expr(f"count_if({kept} abs(datediff(date(landed_at), data)) > {WRONG_CLOCK_DAYS}) AS wrong_clock"),
+        )
+    )
+
+
 def absent_partitions(records: DataFrame, source: Source, first_day: date, last_day: date) -> DataFrame:
     """The Bronze folders of a range of days, both ends included, in which no record of any kind landed."""
     hours_each = 1 if source.hourly else 24
@@ -104,6 +122,20 @@ def colliding_tap_ids(records: DataFrame) -> DataFrame:
     )
 
 
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the cleaning: each feed's counters and the percentage it would keep. Nothing is written."""
+    per_feed = (
+        tally(read_input(spark, data_dir, feed.input_table), feed).agg(F.lit(feed.name).alias("fonte"), *counters(feed))
+        for feed in FEEDS
+    )
+    return union_all(per_feed).withColumn("taxa_qualidade", F.coalesce(percent("escritas", "lidas"), F.lit(0.0)))
+
+
+def gps_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of each bus's tracker, to trace a rejection alert to the devices behind it."""
+    return faults_by_vehicle(read_input(spark, data_dir, GPS.input_table))
+
+
 def rejection_alerts(spark: SparkSession, data_dir: str, alert_pct: float = REJECTION_ALERT_PCT) -> DataFrame:
     """Each feed's daily rejection rate, with an alert where it is above the limit."""
     return union_all(rejection_rates(read_input(spark, data_dir, feed.input_table), feed, alert_pct) for feed in FEEDS)

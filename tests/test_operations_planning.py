@@ -11,7 +11,7 @@ import pytest
 
 from ridelake.plans.bikes import rebalancing
 from ridelake.plans.core.cleaning import load_clean
-from ridelake.plans.fleet.arrivals import stop_arrival_times, stop_arrivals
+from ridelake.plans.fleet.arrivals import stop_arrival_times, stop_arrivals, times_between_stops
 from ridelake.sources.feeds import BIKES, GPS
 from tests.builders import at, bike, cleaned, frame, reading
 from tests.comparison import rows_of
@@ -48,6 +48,10 @@ def test_arrivals_are_found_within_seconds_despite_noise_and_faults(spark, direc
         metres = STOPS_AT_M[stop] if direction == "IDA" else 3000 - STOPS_AT_M[stop]
         assert (run_start, (arrival - start).total_seconds()) == (start, pytest.approx(metres / 10, abs=2))
 
+    segments = rows_of(times_between_stops(arrivals), "from_stop_id", "to_stop_id", "mean_s")
+    seconds = {"BC": 10, "CD": 90, "DE": 100} if direction == "IDA" else {"CB": 10, "DC": 90, "ED": 100}
+    assert {here + there: mean for here, there, mean in segments} == pytest.approx(seconds, abs=4)
+
 
 def test_nearly_all_recorded_runs_reach_their_stops_in_order(spark, data_dir):
     rows = rows_of(stop_arrival_times(spark, data_dir), "vehicle_id", "run_start_ts", "stop_sequence", "arrival_ts")
