@@ -223,7 +223,9 @@ def _stream_silver(spark: SparkSession, args: Arguments) -> None:
     """Clean Bronze documents into Silver as they land."""
     feed, vehicles = _FEEDS[args.feed], _vehicles(spark, args)
     ingest.quarantine_empty_files(spark, args.bronze, args.silver, feed)
-    ingest.start_silver(spark, args.bronze, args.silver, args.checkpoint, feed, vehicles, args.interval).awaitTermination()
+    ingest.start_silver(
+        spark, args.bronze, args.silver, args.checkpoint, feed, vehicles, args.interval
+    ).awaitTermination()
 
 
 @_command("stream-dedup", "folder", "--live", "--checkpoint", "--interval")

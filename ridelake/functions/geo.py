@@ -33,8 +33,8 @@ def hilbert_index(lat_name: str, lon_name: str, bits: int = 20) -> Column:
 
     Both axes span 360 degrees, so that the cells are square.
     """
-    last_cell = (1 << bits) - 1
-    start = f"struct(bigint(({lon_name} + 180) / 360 * {last_cell}) AS x, bigint(({lat_name} + 180) / 360 * {last_cell}) AS y, 0L AS index)"
+    x, y = (f"bigint(({name} + 180) / 360 * {(1 << bits) - 1})" for name in (lon_name, lat_name))
+    start = f"struct({x} AS x, {y} AS y, 0L AS index)"
     # Each bit picks a quadrant, inside which the curve repeats mirrored (southern ones) or unchanged.
     descend = """
         CASE bit_get(at.x, level) * 2 + bit_get(at.y, level)

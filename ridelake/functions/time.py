@@ -37,7 +37,8 @@ def parse_instant(column_name: str) -> Column:
     offset = f"({two_digits(f'{end} - 4')} * 3600 + {two_digits(f'{end} - 1')} * 60)"
     ahead_of_utc = (
         f"CASE WHEN endswith({text}, 'Z') OR endswith({text}, '+00:00') THEN 0"
-        f" WHEN substring({text}, {end} - 5, 1) = '-' THEN -{offset} WHEN contains({text}, '+') THEN {offset} ELSE 0 END"
+        f" WHEN substring({text}, {end} - 5, 1) = '-' THEN -{offset}"
+        f" WHEN contains({text}, '+') THEN {offset} ELSE 0 END"
     )
     fraction = (
         f"CASE WHEN NOT contains({text}, '.') THEN '0'"

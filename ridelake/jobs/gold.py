@@ -151,7 +151,9 @@ def demand_hourly(spark: SparkSession, data_dir: str, gold_dir: str | None = Non
     return _write_and_read(DEMAND, marts.load_demand(spark, data_dir), gold_dir)
 
 
-def gold_build(spark: SparkSession, data_dir: str, silver_dir: str | None = None, gold_dir: str | None = None) -> DataFrame:
+def gold_build(
+    spark: SparkSession, data_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Store Silver, build the three views and two marts on it, and list the five models."""
     silver_dir = store_silver(spark, data_dir, [mart.feed for mart in MARTS], silver_dir)
     build_gold(spark, silver_dir, gold_dir or new_folder(spark, "gold"))

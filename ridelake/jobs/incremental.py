@@ -66,21 +66,27 @@ def merge_load(
     return MergedLoad(sorted(set(days).union(*(entry["days"] for entry in vacated.entries()))), firsts)
 
 
-def refresh_mart(mart: Mart, records: DataFrame, silver_dir: str, gold_dir: str, load_no: int, vehicles: DataFrame | None = None) -> list[str]:
+def refresh_mart(
+    mart: Mart, records: DataFrame, silver_dir: str, gold_dir: str, load_no: int, vehicles: DataFrame | None = None
+) -> list[str]:
     """Merge a load into Silver and rebuild the days of a mart that it touches. Returns those days."""
     days = merge_load(records, mart.feed, silver_dir, load_no, vehicles).days
     mart.rebuild(records.sparkSession, silver_dir, gold_dir, days)
     return days
 
 
-def refresh_kpis(records: DataFrame, silver_dir: str, gold_dir: str, load_no: int, vehicles: DataFrame | None = None) -> DataFrame:
+def refresh_kpis(
+    records: DataFrame, silver_dir: str, gold_dir: str, load_no: int, vehicles: DataFrame | None = None
+) -> DataFrame:
     """Refresh the KPI mart and return it with ``leituras_antes``: each row's readings before, null if new."""
     spark = records.sparkSession
     key = ["data", "linha", "tipo_veiculo"]
     before = materialize(KPIS.read(spark, gold_dir).selectExpr(*key, "total_leituras AS leituras_antes"))
     refresh_mart(KPIS, records, silver_dir, gold_dir, load_no, vehicles)
     after = KPIS.read(spark, gold_dir).alias("after")
-    return after.join(before.alias("before"), same_key("after", "before", key), "left").select("after.*", "leituras_antes")
+    return after.join(before.alias("before"), same_key("after", "before", key), "left").select(
+        "after.*", "leituras_antes"
+    )
 
 
 def reprocess_gps_day(records: DataFrame, day: date, silver_dir: str, vehicles: DataFrame | None = None) -> DataFrame:

@@ -48,7 +48,9 @@ class MedallionRun:
         )
 
 
-def run_medallion(spark: SparkSession, lake: Lake, vehicles: DataFrame | None = None, json_lines: bool = False) -> MedallionRun:
+def run_medallion(
+    spark: SparkSession, lake: Lake, vehicles: DataFrame | None = None, json_lines: bool = False
+) -> MedallionRun:
     """Rebuild Silver and Gold from Bronze, and save the test results and three reports beside the marts.
 
     Failed tests are reported but block nothing; :mod:`ridelake.jobs.release` is the job that blocks.

@@ -51,7 +51,10 @@ class NightlyBatch:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, lake: Lake) -> NightlyBatch:
-        return cls(*(read_input(spark, data_dir, name) for name in (GPS.input_table, TAPS.input_table, "trips", "vehicles")), lake)
+        return cls(
+            *(read_input(spark, data_dir, name) for name in (GPS.input_table, TAPS.input_table, "trips", "vehicles")),
+            lake,
+        )
 
     @property
     def spark(self) -> SparkSession:
@@ -61,7 +64,9 @@ class NightlyBatch:
         """Run the day's stages that are not yet done, up to and including ``until``."""
         log = self._log(day)
         done = {entry["stage"] for entry in log.entries() if entry["status"] == "done"}
-        work = dict(zip(STAGES, (self._require_bronze, self._extract, self._build_silver, self._build_gold, self._test)))
+        work = dict(
+            zip(STAGES, (self._require_bronze, self._extract, self._build_silver, self._build_gold, self._test))
+        )
         for stage in STAGES[: STAGES.index(until) + 1]:
             if stage in done:
                 continue
@@ -129,7 +134,9 @@ class NightlyBatch:
         )
 
     def _build_gold(self, day: date) -> None:
-        concurrently(self.spark, *(partial(mart.rebuild, self.spark, self.lake.silver, self.lake.gold, [day]) for mart in MARTS))
+        concurrently(
+            self.spark, *(partial(mart.rebuild, self.spark, self.lake.silver, self.lake.gold, [day]) for mart in MARTS)
+        )
 
     def _test(self, day: date) -> dict[str, Any]:
         views = {mart.view: mart.staged(self.spark, self.lake.silver, [day]) for mart in MARTS}

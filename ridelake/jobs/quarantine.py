@@ -56,7 +56,10 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, silver_dir: str | Non
     silver_dir = silver_dir or new_folder(spark, "silver")
     feeds = (GPS, TAPS)
     concurrently(
-        spark, *(partial(set_rejects_aside, read_input(spark, data_dir, feed.input_table), feed, silver_dir) for feed in feeds)
+        spark, *(
+            partial(set_rejects_aside, read_input(spark, data_dir, feed.input_table), feed, silver_dir)
+            for feed in feeds
+        )
     )
     return union_all(
         quarantine_table(spark, silver_dir, feed)

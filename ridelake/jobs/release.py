@@ -45,7 +45,9 @@ def release_days(mart: Mart, staged: DataFrame, gold_dir: str) -> DataFrame:
 
     stored = mart.table(staged.sparkSession, gold_dir).read(failed_by_day)
     return (
-        union_all([verdicts, models[mart.name].selectExpr("dia", "1 AS offered"), stored.selectExpr("dia", "1 AS stored")])
+        union_all(
+            [verdicts, models[mart.name].selectExpr("dia", "1 AS offered"), stored.selectExpr("dia", "1 AS stored")]
+        )
         .groupBy(F.lit(mart.name).alias("mart"), F.expr("dia AS data"))
         .agg(
             F.expr("sum(array_size(failed)) AS failed_checks"),

@@ -89,7 +89,9 @@ def write_silver(records: DataFrame, feed: Feed, silver_dir: str, vehicles: Data
     return outcome
 
 
-def write_silver_day(records: DataFrame, feed: Feed, day: date, silver_dir: str, vehicles: DataFrame | None = None) -> None:
+def write_silver_day(
+    records: DataFrame, feed: Feed, day: date, silver_dir: str, vehicles: DataFrame | None = None
+) -> None:
     """Rebuild one UTC date of a Silver table from all of Bronze, however late its records landed."""
     table = silver_table(records.sparkSession, silver_dir, feed)
     table.replace_partitions(ready_to_store(clean_day(records, feed, day), feed, vehicles), [day])
@@ -124,7 +126,10 @@ def store_silver(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], silv
     vehicles = read_input(spark, data_dir, "vehicles") if any(feed.register_columns for feed in feeds) else None
     concurrently(
         spark,
-        *(partial(write_silver, read_input(spark, data_dir, feed.input_table), feed, silver_dir, vehicles) for feed in feeds),
+        *(
+            partial(write_silver, read_input(spark, data_dir, feed.input_table), feed, silver_dir, vehicles)
+            for feed in feeds
+        ),
     )
     return silver_dir
 

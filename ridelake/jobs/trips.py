@@ -71,7 +71,9 @@ def clean_trip_files(spark: SparkSession, bronze_dir: str, silver_dir: str, mult
     that arrives before it departs is kept and flagged.
     """
     broken = _first_broken([*TRIP_ESSENTIALS, *TRIP_LENGTHS])
-    judged = scan_csv(spark, bronze_dir, multiline).withColumn("reason", F.when(F.col("malformed"), "malformed").otherwise(broken))
+    judged = scan_csv(spark, bronze_dir, multiline).withColumn(
+        "reason", F.when(F.col("malformed"), "malformed").otherwise(broken)
+    )
     quarantine = _quarantine(spark, silver_dir, TRIPS_FOLDER, {"file_path": "string", "raw_text": "string"})
     written = Observation()
     with cached(judged.withColumn("raw_text", F.expr("CASE WHEN reason IS NOT NULL THEN raw_text END"))) as lines:
@@ -82,7 +84,11 @@ def clean_trip_files(spark: SparkSession, bronze_dir: str, silver_dir: str, mult
         kept = _stamped(keep_first(lines.where("reason IS NULL"), ["trip_id"], ["file_path", "line_order"]))
         concurrently(
             spark,
-            partial(trips_table(spark, silver_dir).overwrite, kept, lambda rows: rows.observe(written, F.expr("count(*) AS n"))),
+            partial(
+                trips_table(spark, silver_dir).overwrite,
+                kept,
+                lambda rows: rows.observe(written, F.expr("count(*) AS n")),
+            ),
             partial(quarantine.overwrite, lines.where("reason IS NOT NULL")),
         )
     valid, malformed = by_reason.pop(None, 0), by_reason.pop("malformed", 0)
@@ -163,4 +169,6 @@ def _first_broken(checks: Sequence[Check]) -> Column:
 
 
 def _stamped(trips: DataFrame) -> DataFrame:
-    return trips.withColumns({"arrival_before_departure": F.expr(_ARRIVES_FIRST), "_processed_at": F.current_timestamp()})
+    return trips.withColumns(
+        {"arrival_before_departure": F.expr(_ARRIVES_FIRST), "_processed_at": F.current_timestamp()}
+    )

@@ -53,7 +53,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     so the value is let go during the passes and restored by normalising.
     """
     leaving = edges.groupBy("src").agg(F.expr("sum(weight) AS leaving"))
-    shares = lookup(edges, leaving, ["src"], ["dst"]).selectExpr("src", "dst", f"{damping}D * weight / leaving AS weight")
+    shares = lookup(edges, leaving, ["src"], ["dst"]).selectExpr(
+        "src", "dst", f"{damping}D * weight / leaving AS weight"
+    )
     recurrence = _Recurrence("value * weight", "sum", settle_sums, f"abs(value - before) > {tolerance}D * value")
     values = _fixed_point(nodes.selectExpr("id", "1D AS seed"), shares, recurrence)
     total = values.agg(F.sum("value")).first()[0]
@@ -105,11 +107,15 @@ def _fixed_point(
 
     def settle_block(block_nodes: pd.DataFrame, block_edges: pd.DataFrame) -> pd.DataFrame:
         src, dst = (pd.Index(block_nodes["id"]).get_indexer(block_edges[end]) for end in ("src", "dst"))
-        return block_nodes.assign(value=settle(block_nodes["value"].to_numpy(), src, dst, block_edges["weight"].to_numpy()))
+        return block_nodes.assign(
+            value=settle(block_nodes["value"].to_numpy(), src, dst, block_edges["weight"].to_numpy())
+        )
 
     def settled(inflow: DataFrame) -> DataFrame:
         placed = inflow.withColumn("block", block_of("id"))
-        return materialize(placed.groupBy("block").cogroup(inner.groupBy("block")).applyInPandas(settle_block, placed.schema))
+        return materialize(
+            placed.groupBy("block").cogroup(inner.groupBy("block")).applyInPandas(settle_block, placed.schema)
+        )
 
     values = settled(seeds)
     while blocks > 1:

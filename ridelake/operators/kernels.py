@@ -44,7 +44,9 @@ def settle_minima(start: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: n
     return np.array(best, dtype=np.int64)
 
 
-def fit_margins(seed: np.ndarray, row_totals: np.ndarray, column_totals: np.ndarray, max_steps: int = 1000) -> np.ndarray:
+def fit_margins(
+    seed: np.ndarray, row_totals: np.ndarray, column_totals: np.ndarray, max_steps: int = 1000
+) -> np.ndarray:
     """Scale the rows and columns of a positive matrix until they add up to totals with an equal sum.
 
     Alternate scaling alone crawls when the matrix nearly falls into blocks, so each sweep is followed

@@ -22,7 +22,9 @@ _AXES = {
 _MARGIN = 1e-9
 
 
-def with_nearest(points: DataFrame, places: DataFrame, place_id: str, radius_m: float, salt_by: Sequence[str]) -> DataFrame:
+def with_nearest(
+    points: DataFrame, places: DataFrame, place_id: str, radius_m: float, salt_by: Sequence[str]
+) -> DataFrame:
     """Add to each point the id of the nearest place within the radius and its ``distance_m``, or nulls.
 
     Both frames have ``lat`` and ``lon``. Equal distances go to the smallest id. Every place is listed

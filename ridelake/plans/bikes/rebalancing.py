@@ -34,9 +34,13 @@ def nightly_targets(readings: DataFrame, history_days: int = 14) -> DataFrame:
     """
     docked = readings.withColumn("night", utc_date(_until_plan("timestamp")))
     fresh = docked.where(utc_hour(_until_plan("timestamp")) >= 24 - STALE_HOURS)
-    stock = last_reading_per(fresh, "night").where("status = 'available'").selectExpr("night", "station_id", "1L AS stock")
+    stock = (
+        last_reading_per(fresh, "night").where("status = 'available'").selectExpr("night", "station_id", "1L AS stock")
+    )
     starts = rebuild_trips(readings).select(
-        utc_date(_until_plan("start_ts")).alias("night"), F.expr("origin_station_id AS station_id"), F.expr("1L AS departures")
+        utc_date(_until_plan("start_ts")).alias("night"), F.expr("origin_station_id AS station_id"), F.expr(
+            "1L AS departures"
+        )
     )
     history = (
         union_all([starts, docked.select("night", "station_id")])
@@ -64,7 +68,9 @@ def nightly_targets(readings: DataFrame, history_days: int = 14) -> DataFrame:
 
 def station_locations(readings: DataFrame) -> DataFrame:
     """Where each station's bikes usually are, to about 10 m. Medians ignore the odd wild position."""
-    return readings.groupBy("station_id").agg(*(F.expr(f"median(round({axis}, 4)) AS {axis}") for axis in ("lat", "lon")))
+    return readings.groupBy("station_id").agg(
+        *(F.expr(f"median(round({axis}, 4)) AS {axis}") for axis in ("lat", "lon"))
+    )
 
 
 def plan_moves(targets: DataFrame, locations: DataFrame) -> DataFrame:
@@ -81,11 +87,17 @@ def plan_moves(targets: DataFrame, locations: DataFrame) -> DataFrame:
         .join(locations.withColumn("on_curve", hilbert_index("lat", "lon")), "station_id")
         .withColumn("surplus", F.expr("stock - target"))
         .withColumn("load", F.sum("surplus").over(tour))
-        .withColumn("height", F.expr("explode(sequence(least(load, load - surplus) + 1, greatest(load, load - surplus)))"))
+        .withColumn(
+            "height", F.expr("explode(sequence(least(load, load - surplus) + 1, greatest(load, load - surplus)))")
+        )
         .withColumn("here", F.struct("station_id", "lat", "lon", "stock", "target"))
         .withColumns({"partner": F.lead("here").over(layer), "turn": F.row_number().over(layer)})
         .where("turn % 2 = 1")
-        .groupBy("night", F.expr("IF(surplus > 0, here, partner) AS giver"), F.expr("IF(surplus > 0, partner, here) AS taker"))
+        .groupBy(
+            "night",
+            F.expr("IF(surplus > 0, here, partner) AS giver"),
+            F.expr("IF(surplus > 0, partner, here) AS taker"),
+        )
         .agg(F.expr("count(*) AS bikes"))
         .withColumn("distance_km", great_circle_km("giver.lat", "giver.lon", "taker.lat", "taker.lon"))
         .selectExpr(

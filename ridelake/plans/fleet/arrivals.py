@@ -80,7 +80,12 @@ def stop_arrivals(
     """
     shapes = store(route_shapes(routes, stops), "route-shapes")
     steps = (
-        label_runs(route_progress(readings, shapes, off_route_m), BUS_TIMELINE, ("line_id", "direction", "progress_m"), same_run)
+        label_runs(
+            route_progress(readings, shapes, off_route_m),
+            BUS_TIMELINE,
+            ("line_id", "direction", "progress_m"),
+            same_run,
+        )
         .withColumn("step_us", micros_between("previous.timestamp", "timestamp"))
         .withColumn("step_m", F.expr("progress_m - previous.progress_m"))
     )

@@ -1,6 +1,7 @@
 -- uses: silver_gps
 WITH days AS (
-    SELECT line_id AS linha, data, count(*) AS n, count(*) FILTER (speed_kmh > 10 AND status != 'out_of_service') AS good
+    SELECT line_id AS linha, data, count(*) AS n,
+           count(*) FILTER (speed_kmh > 10 AND status != 'out_of_service') AS good
     FROM silver_gps
     WHERE NOT is_outlier
     GROUP BY ALL

@@ -37,7 +37,9 @@ def congested_cells(readings: DataFrame) -> DataFrame:
     """The map cells in which most moving buses are slow. Standing buses say nothing about traffic."""
     return (
         readings.where("speed_kmh > 0 AND NOT is_outlier")
-        .groupBy(grid_cell("lat", CELLS_PER_DEGREE).alias("cell_lat"), grid_cell("lon", CELLS_PER_DEGREE).alias("cell_lon"))
+        .groupBy(
+            grid_cell("lat", CELLS_PER_DEGREE).alias("cell_lat"), grid_cell("lon", CELLS_PER_DEGREE).alias("cell_lon")
+        )
         .agg(F.expr("count(*) AS readings"), F.expr(f"count_if(speed_kmh < {SLOW_KMH}) AS slow_readings"))
         .where(f"readings >= {MIN_CELL_READINGS} AND slow_readings * 2 > readings")
     )
@@ -46,7 +48,9 @@ def congested_cells(readings: DataFrame) -> DataFrame:
 def with_zones(cells: DataFrame) -> DataFrame:
     """Join cells that touch by a side or corner into zones, each named by its first cell and sized."""
     middle = _ROW_LENGTH // 2
-    numbered = materialize(cells.withColumn("id", F.expr(f"(cell_lat + {middle}L) * {_ROW_LENGTH} + cell_lon + {middle}")))
+    numbered = materialize(
+        cells.withColumn("id", F.expr(f"(cell_lat + {middle}L) * {_ROW_LENGTH} + cell_lon + {middle}"))
+    )
     later_neighbours = f"array(id + 1, id + {_ROW_LENGTH - 1}, id + {_ROW_LENGTH}, id + {_ROW_LENGTH + 1})"
     touching = numbered.selectExpr("id AS src", f"explode({later_neighbours}) AS dst").join(
         numbered.selectExpr("id AS dst"), "dst", "left_semi"

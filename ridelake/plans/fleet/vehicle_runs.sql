@@ -4,7 +4,8 @@ WITH steps AS (
            coalesce(line_id = lag(line_id) OVER bus AND direction = lag(direction) OVER bus
                     AND timestamp <= lag(timestamp) OVER bus + INTERVAL 5 MINUTES, false) AS continues,
            12742 * asin(sqrt(least(1, sin(radians(lat - lag(lat) OVER bus) / 2) ^ 2
-               + cos(radians(lat)) * cos(radians(lag(lat) OVER bus)) * sin(radians(lon - lag(lon) OVER bus) / 2) ^ 2))) AS km
+               + cos(radians(lat)) * cos(radians(lag(lat) OVER bus))
+                   * sin(radians(lon - lag(lon) OVER bus) / 2) ^ 2))) AS km
     FROM silver_gps
     WHERE direction IN ('IDA', 'VOLTA')
     WINDOW bus AS (PARTITION BY vehicle_id ORDER BY timestamp, seq)

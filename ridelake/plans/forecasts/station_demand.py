@@ -29,7 +29,9 @@ PRIOR_ENTRIES = 20
 
 
 def forecast_entries(
-    taps: DataFrame, weather: DataFrame, first_day: date, forecast_day: date, days: int = 7, holidays: Sequence[str] = HOLIDAYS
+    taps: DataFrame, weather: DataFrame, first_day: date, forecast_day: date, days: int = 7, holidays: Sequence[
+        str
+    ] = HOLIDAYS
 ) -> DataFrame:
     """Train on the hours from ``first_day`` up to ``forecast_day`` and forecast the ``days`` from there.
 
@@ -103,7 +105,9 @@ def _with_network_profile(hours: DataFrame, history: DataFrame, training_hours:
     """
     network = history.groupBy("hour").agg(F.expr("sum(actual) AS entries"))
     slot, everything = Window.partitionBy("slot"), Window.partitionBy()
-    in_rain = [F.expr(f"sum(IF(is_rain, {name}, 0))").over(everything) + PRIOR_ENTRIES for name in ("entries", "if_dry")]
+    in_rain = [
+        F.expr(f"sum(IF(is_rain, {name}, 0))").over(everything) + PRIOR_ENTRIES for name in ("entries", "if_dry")
+    ]
     return (
         hours.join(network, "hour", "left")
         .repartition(1)

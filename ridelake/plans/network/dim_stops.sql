@@ -1,6 +1,7 @@
 -- uses: silver_taps, silver_bikes
 WITH docks AS (
-    SELECT station_id AS stop_id, 'bicicleta' AS modal, favg(lat) AS lat, favg(lon) AS lon FROM silver_bikes GROUP BY ALL
+    SELECT station_id AS stop_id, 'bicicleta' AS modal, favg(lat) AS lat, favg(lon) AS lon
+    FROM silver_bikes GROUP BY ALL
 ), gates AS (
     SELECT DISTINCT station_id AS stop_id, 'metro' AS modal FROM silver_taps
 ), served AS (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.frames import even_out
-from ridelake.sources.bronze import STRICT_JSON, split_documents
+from ridelake.sources.bronze import DAY_LEVELS, STRICT_JSON, split_documents
 from ridelake.sources.feeds import GPS, TAPS, Source
 from ridelake.sources.files import list_files
 from ridelake.sources.schemas import read_input
@@ -22,13 +22,13 @@ def take_stock(spark: SparkSession, layer_dir: str) -> DataFrame:
 
     The day is that of Bronze's ``ano=/mes=/dia=`` folders or of a table's date partition, else null.
     """
-    year, month, day = (rf"regexp_extract(file_path, r'/{level}=(\d+)/', 1)" for level in ("ano", "mes", "dia"))
-    partition = r"regexp_extract(file_path, r'/\w+=(\d{4}-\d\d-\d\d)/', 1)"
+    levels = F.concat_ws("-", *(F.regexp_extract("file_path", rf"/{level}=(\d+)/", 1) for level in DAY_LEVELS))
+    partition = F.regexp_extract("file_path", r"/\w+=(\d{4}-\d\d-\d\d)/", 1)
     return (
         list_files(spark, layer_dir)
         .groupBy(
             F.expr("CASE WHEN contains(file_path, '/') THEN substring_index(file_path, '/', 1) END AS source"),
-            F.expr(f"coalesce(try_cast(concat_ws('-', {year}, {month}, {day}) AS date), try_cast({partition} AS date)) AS day"),
+            F.coalesce(levels.try_cast("date"), partition.try_cast("date")).alias("day"),
         )
         .agg(
             F.expr("count(*) AS files"),

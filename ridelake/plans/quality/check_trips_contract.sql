@@ -21,7 +21,8 @@ SELECT table_name, column_name, check_name,
        coalesce(sum(CASE check_name WHEN 'not_null' THEN if(cell IS NULL, n, 0)
                                     WHEN 'unique' THEN (cell IS NOT NULL AND n > 1)::int
                                     WHEN 'max_length' THEN if(length(cell) > longest, n, 0)
-                                    ELSE (cell NOT IN ('onibus', 'metro', 'bicicleta'))::int END), 0)::bigint AS failures,
+                                    ELSE (cell NOT IN ('onibus', 'metro', 'bicicleta'))::int END),
+                                        0)::bigint AS failures,
        failures = 0 AS passed
 FROM (SELECT unnest(['trips', 'trip_changes']) AS table_name, * FROM rules)
 LEFT JOIN counted USING (table_name, column_name)

@@ -81,7 +81,9 @@ def check_models(models: Mapping[str, DataFrame]) -> CheckReport:
     if report.passed:
         logger.info("PASS: all %d data tests", len(report.results))
     else:
-        logger.warning("FAIL: %d of %d data tests (%s)", len(report.failed), len(report.results), "; ".join(report.failed))
+        logger.warning(
+            "FAIL: %d of %d data tests (%s)", len(report.failed), len(report.results), "; ".join(report.failed)
+        )
     return report
 
 
@@ -159,7 +161,11 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     links = [
         ("gps", load_clean(spark, data_dir, GPS), {"vehicle_id": vehicles, "line_id": lines}),
         ("taps", load_clean(spark, data_dir, TAPS), {"station_id": stops}),
-        ("trips", read_input(spark, data_dir, "trips"), {"line_id": lines, "origin_stop_id": stops, "dest_stop_id": stops}),
+        (
+            "trips",
+            read_input(spark, data_dir, "trips"),
+            {"line_id": lines, "origin_stop_id": stops, "dest_stop_id": stops},
+        ),
         ("routes", routes.selectExpr("explode(stop_ids) AS stop_ids"), {"stop_ids": stops}),
     ]
     references = union_all(

@@ -1,5 +1,6 @@
 WITH expected AS (
-    SELECT source, hours, unnest(range(TIMESTAMP '2025-12-14', TIMESTAMP '2026-02-01', to_hours(hours))) AS partition_start
+    SELECT source, hours,
+           unnest(range(TIMESTAMP '2025-12-14', TIMESTAMP '2026-02-01', to_hours(hours))) AS partition_start
     FROM (VALUES ('gps_onibus', 1), ('clima', 1), ('catracas', 24), ('bikes_iot', 24)) AS sources(source, hours)
 ), received(source, partition_start) AS (
     SELECT 'gps_onibus', date_trunc('hour', landed_at) FROM gps_readings

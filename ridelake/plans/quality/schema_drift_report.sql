@@ -11,7 +11,8 @@ SELECT source, field,
        field IN ('direction', 'timestamp', 'schema_version') OR if(
            source = 'catracas',
            field IN ('event_id', 'gate_id', 'station_id', 'card_type', 'card_hash', 'fare_paid'),
-           field IN ('vehicle_id', 'line_id', 'lat', 'lon', 'speed_kmh', 'occupancy_pct', 'engine_on', 'door_open', 'status')
+           field IN ('vehicle_id', 'line_id', 'lat', 'lon', 'speed_kmh', 'occupancy_pct', 'engine_on', 'door_open',
+               'status')
        ) AS known_field
 FROM fields
 GROUP BY ALL

@@ -23,7 +23,9 @@ def local_hourly_demand(staged_taps: DataFrame, zone: str) -> DataFrame:
             day_period("hora_do_dia").alias("periodo"),
             F.expr("count(*) AS total_validacoes"),
             F.expr("count(DISTINCT card_hash) AS cartoes_unicos"),
-            sum_or_zero(F.expr("CASE WHEN direction = 'ENTRY' THEN fare_paid END")).cast(MONEY).alias("receita_entradas"),
+            sum_or_zero(F.expr("CASE WHEN direction = 'ENTRY' THEN fare_paid END")).cast(MONEY).alias(
+                "receita_entradas"
+            ),
         )
     )
 

@@ -65,7 +65,9 @@ def balanced_flows(taps: DataFrame) -> DataFrame:
     """
     counts = (
         with_exit(taps.drop("event_id"))
-        .groupBy("data", "station_id", F.expr("direction = 'ENTRY' AS is_entry"), F.expr("exit.station_id AS destination"))
+        .groupBy(
+            "data", "station_id", F.expr("direction = 'ENTRY' AS is_entry"), F.expr("exit.station_id AS destination")
+        )
         .count()
     )
 
@@ -77,10 +79,16 @@ def balanced_flows(taps: DataFrame) -> DataFrame:
         # A ride past midnight may end at a station that has no exits on the day of its entry.
         rides = day[day["destination"].isin(exits.index)]
         observed = np.zeros((len(entries), len(exits)), dtype=np.int64)
-        observed[entries.index.get_indexer(rides["station_id"]), exits.index.get_indexer(rides["destination"])] = rides["count"]
-        flow = fit_margins(observed + PRIOR_RIDES, entries.to_numpy(float), exits.to_numpy() * (entries.sum() / exits.sum()))
+        observed[
+            entries.index.get_indexer(rides["station_id"]), exits.index.get_indexer(rides["destination"])
+        ] = rides["count"]
+        flow = fit_margins(
+            observed + PRIOR_RIDES, entries.to_numpy(float), exits.to_numpy() * (entries.sum() / exits.sum())
+        )
         cells = pd.MultiIndex.from_product([entries.index, exits.index], names=["origin", "destination"])
-        return cells.to_frame(index=False).assign(data=day["data"].iloc[0], observed_rides=observed.ravel(), flow=flow.ravel())
+        return cells.to_frame(index=False).assign(
+            data=day["data"].iloc[0], observed_rides=observed.ravel(), flow=flow.ravel()
+        )
 
     schema = "data date, origin string, destination string, observed_rides bigint, flow double"
     return counts.groupBy("data").applyInPandas(balance_day, schema)

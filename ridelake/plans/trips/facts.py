@@ -19,7 +19,9 @@ from ridelake.sources.tables import publish
 def enrich_trips(trips: DataFrame, routes: DataFrame, stops: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each trip with its line, both stops and its vehicle. Unknown ids give nulls; no trip is lost."""
     ends = [
-        stops.selectExpr(f"stop_id AS {end}_stop_id", f"stop_name AS {end}_name", f"lat AS {end}_lat", f"lon AS {end}_lon")
+        stops.selectExpr(
+            f"stop_id AS {end}_stop_id", f"stop_name AS {end}_name", f"lat AS {end}_lat", f"lon AS {end}_lon"
+        )
         for end in ("origin", "dest")
     ]
     fleet = vehicles.select("vehicle_id", "tipo", "capacidade", "linha_principal")
@@ -51,7 +53,9 @@ def daily_trips(trips: DataFrame) -> DataFrame:
 
 def daily_revenue(staged_taps: DataFrame, trips: DataFrame) -> DataFrame:
     """Takings per day, mode and card type. Rail comes from the turnstiles alone, so it counts once."""
-    rail = staged_taps.select(utc_date("event_date").alias("data"), F.lit("metro").alias("modal"), "card_type", "fare_paid")
+    rail = staged_taps.select(
+        utc_date("event_date").alias("data"), F.lit("metro").alias("modal"), "card_type", "fare_paid"
+    )
     others = trips.where("modal != 'metro'").selectExpr("trip_date AS data", "modal", "fare_paid")
     return (
         union_all([rail, others])

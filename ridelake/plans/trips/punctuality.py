@@ -121,7 +121,9 @@ def load_trip_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with the timetable slot it served and its delay in minutes."""
-    return load_trip_delays(spark, data_dir).select("trip_id", "line_id", "departure_ts", "scheduled_ts", "delay_minutes")
+    return load_trip_delays(spark, data_dir).select(
+        "trip_id", "line_id", "departure_ts", "scheduled_ts", "delay_minutes"
+    )
 
 
 def trip_otp_daily(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:

@@ -1,2 +1,3 @@
 -- Each line's distinct departure minutes per weekday.
-SELECT DISTINCT * FROM (SELECT line_id, weekday, unnest(departures) AS slot FROM timetable) WHERE slot BETWEEN 0 AND 1439
+SELECT DISTINCT * FROM (SELECT line_id, weekday, unnest(departures) AS slot FROM timetable)
+WHERE slot BETWEEN 0 AND 1439

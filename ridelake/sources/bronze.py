@@ -39,7 +39,9 @@ def folder_values(arrival: ColumnLike, hourly: bool = False) -> dict[str, Column
 
 def folder_name(source_name: str, values: dict[str, Column]) -> Column:
     """A folder's path inside Bronze, such as ``catracas/ano=2026/mes=01/dia=06``."""
-    return F.concat_ws("/", F.lit(source_name), *(F.concat(F.lit(f"{level}="), value) for level, value in values.items()))
+    return F.concat_ws(
+        "/", F.lit(source_name), *(F.concat(F.lit(f"{level}="), value) for level, value in values.items())
+    )
 
 
 def append_lines(records: DataFrame, bronze_dir: str, source: Source) -> None:
@@ -120,10 +122,11 @@ def decode_documents(documents: DataFrame, fields: Columns) -> DataFrame:
     """
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_unfit"}
     record = F.from_json(F.expr("CASE WHEN is_object THEN element END"), ddl({**fields, "_unfit": "string"}), options)
-    error = "CASE WHEN NOT is_json THEN 'bad_file' WHEN NOT is_object OR _record._unfit IS NOT NULL THEN 'bad_record' END"
+    is_damaged = F.expr("NOT is_object OR _record._unfit IS NOT NULL")
+    error = F.when(~F.col("is_json"), "bad_file").when(is_damaged, "bad_record")
     return (
         with_column_once(split_documents(documents), "_record", record)
-        .withColumn("error", F.expr(error))
+        .withColumn("error", error)
         .selectExpr(
             *(name for name in documents.columns if name != "body"),
             "pos",
@@ -155,5 +158,7 @@ def _set_text_apart(elements: Column, json_array: Column) -> Column:
     Only true objects then still start with one.
     """
     spaced = F.from_json(F.regexp_replace(json_array, r'"(?=\{|\\u007[bB])', '" '), "array<string>", STRICT_JSON)
-    told_apart = F.zip_with(elements, spaced, lambda plain, probe: F.when(probe.startswith("{"), plain).otherwise(probe))
+    told_apart = F.zip_with(
+        elements, spaced, lambda plain, probe: F.when(probe.startswith("{"), plain).otherwise(probe)
+    )
     return F.when(F.col("body").contains('"{') | F.col("body").contains('"\\u007'), told_apart).otherwise(elements)

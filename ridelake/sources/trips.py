@@ -32,7 +32,9 @@ _SPELLINGS = {
 
 
 def read_database(
-    spark: SparkSession, url: str, table: str, first_day: date, last_day: date, properties: Mapping[str, str] | None = None
+    spark: SparkSession, url: str, table: str, first_day: date, last_day: date, properties: Mapping[
+        str, str
+    ] | None = None
 ) -> DataFrame:
     """The trips table over JDBC, with one connection for each day from ``first_day`` to ``last_day``.
 
@@ -57,10 +59,9 @@ def land_days(trips: DataFrame, bronze_dir: str) -> None:
     """Write whole service days as CSV. Landing a day again replaces it, so a restart doubles nothing."""
     values = folder_values("trip_date")
     placed = trips.select(*TRIP_FIELDS).withColumns(values).hint("rebalance", *values)
-    writer = placed.write.mode("overwrite").partitionBy(*values).options(**_CSV_DIALECT)
-    writer.options(partitionOverwriteMode="dynamic", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", lineSep="\n").csv(
-        f"{bronze_dir}/{TRIPS_FOLDER}"
-    )
+    exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "lineSep": "\n"}
+    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*values)
+    writer.options(**_CSV_DIALECT, **exact).csv(f"{bronze_dir}/{TRIPS_FOLDER}")
 
 
 def read_landed_days(spark: SparkSession, bronze_dir: str, days: Sequence[date] | None = None) -> DataFrame:
@@ -99,10 +100,7 @@ def scan_csv(spark: SparkSession, bronze_dir: str, multiline: bool = False) -> D
     else:
         raw = no_rows(spark, {**raw_columns, "file_path": "string", "file_block_start": "bigint"})
 
-    typed = {
-        name: name if kind == "string" else rf"CASE WHEN {name} RLIKE r'^{_SPELLINGS[kind]}\z' THEN try_cast({name} AS {kind}) END"
-        for name, kind in TRIP_FIELDS.items()
-    }
+    typed = {name: _strictly_typed(name, kind) for name, kind in TRIP_FIELDS.items()}
     unfit = [f"({name} IS NOT NULL AND {value} IS NULL)" for name, value in typed.items() if value != name]
     prefix = files.qualified(spark, bronze_dir) + "/"
     return raw.selectExpr(
@@ -112,3 +110,10 @@ def scan_csv(spark: SparkSession, bronze_dir: str, multiline: bool = False) -> D
         f"coalesce(_misshapen, to_csv(struct({', '.join(TRIP_FIELDS)}), map('escape', '\"'))) AS raw_text",
         f"_misshapen IS NOT NULL OR {' OR '.join(unfit)} AS malformed",
     )
+
+
+def _strictly_typed(name: str, kind: str) -> str:
+    """SQL for a text column as its type, null if it is spelled in any other way."""
+    if kind == "string":
+        return name
+    return rf"CASE WHEN {name} RLIKE r'^{_SPELLINGS[kind]}\z' THEN try_cast({name} AS {kind}) END"

@@ -26,7 +26,9 @@ def gauge_table(spark: SparkSession, live_dir: str) -> Table:
     return Table(spark, f"{live_dir}/bike_gauge", {**columns, "bucket": "int"}, ("bucket",), small_partitions=True)
 
 
-def start_bike_gauge(readings: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_bike_gauge(
+    readings: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep, for every station ever reported, the bikes whose latest reading places them there.
 
     Taking each bike's latest reading gives the same state however often a batch is applied. The gauge
@@ -47,7 +49,9 @@ def start_bike_gauge(readings: DataFrame, live_dir: str, checkpoint_dir: str, in
             .agg(
                 F.expr("count_if(status = 'available') AS available"),
                 F.expr("count_if(status NOT IN ('available', 'in_use')) AS unavailable"),
-                F.expr("avg(battery_pct) FILTER (WHERE status = 'available' AND battery_pct BETWEEN 0 AND 100)").alias("mean_battery_pct"),
+                F.expr("avg(battery_pct) FILTER (WHERE status = 'available' AND battery_pct BETWEEN 0 AND 100)").alias(
+                    "mean_battery_pct"
+                ),
                 bucket_of("station_id").alias("bucket"),
             )
         )

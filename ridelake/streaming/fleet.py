@@ -13,11 +13,19 @@ from ridelake.sources.schemas import GPS_FIELDS
 from ridelake.sources.tables import Table
 from ridelake.streaming.runner import WATERMARK_DELAY, bucket_of, is_timely, start
 
-_POSITION_FIELDS = {name: GPS_FIELDS[name] for name in ("line_id", "lat", "lon", "speed_kmh", "occupancy_pct", "status")}
+_POSITION_FIELDS = {
+    name: GPS_FIELDS[name] for name in ("line_id", "lat", "lon", "speed_kmh", "occupancy_pct", "status")
+}
 
 
 def positions_table(spark: SparkSession, live_dir: str) -> Table:
-    columns = {"vehicle_id": "string", "event_ts": "timestamp", "seq": "bigint", **_POSITION_FIELDS, "readings": "bigint"}
+    columns = {
+        "vehicle_id": "string",
+        "event_ts": "timestamp",
+        "seq": "bigint",
+        **_POSITION_FIELDS,
+        "readings": "bigint",
+    }
     return Table(spark, f"{live_dir}/fleet_positions", {**columns, "bucket": "int"}, partition_by=("bucket",))
 
 
@@ -48,7 +56,9 @@ def line_windows_table(spark: SparkSession, live_dir: str) -> Table:
     return Table(spark, f"{live_dir}/line_windows", columns, small_partitions=True)
 
 
-def start_line_monitor(readings: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_line_monitor(
+    readings: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each line's speed, crowding and OTP over 15 minutes, every 5 minutes, from timely readings.
 
     A window is stored as soon as it has a reading, and leaves the state once the watermark passes it.

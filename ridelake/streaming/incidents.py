@@ -40,7 +40,9 @@ def incidents_table(spark: SparkSession, live_dir: str) -> Table:
     return Table(spark, f"{live_dir}/delay_incidents", _COLUMNS)
 
 
-def start_delay_incidents(readings: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_delay_incidents(
+    readings: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep a table of the episodes in which a bus reported ``delayed`` for long enough, open ones included."""
 
     def write_batch(delayed: DataFrame, batch_no: int) -> None:
@@ -103,7 +105,9 @@ def _journaled_changes(delayed: DataFrame, episodes: Table, journal_dir: str, ba
     """
     spark = delayed.sparkSession
     journal = Table(spark, journal_dir, {**_COLUMNS, "is_retired": "boolean", "batch_no": "int"}, ("batch_no",))
-    if not (files.exists(spark, f"{journal_dir}/_SUCCESS") and files.exists(spark, f"{journal_dir}/batch_no={batch_no}")):
+    if not (
+        files.exists(spark, f"{journal_dir}/_SUCCESS") and files.exists(spark, f"{journal_dir}/batch_no={batch_no}")
+    ):
         first_day = delayed.agg(utc_date(F.min("timestamp")).cast("string")).first()[0]
         still_in_reach = episodes.read().where(F.col("data") >= F.date_sub(F.lit(first_day).cast("date"), 1))
         journal.overwrite(episode_changes(delayed, still_in_reach).withColumn("batch_no", F.lit(batch_no)))

@@ -43,7 +43,9 @@ def start_silver(
             firsts = merge_load(records, feed, silver_dir, batch_no, vehicles).firsts
             not_first = F.when(is_complete(feed), "duplicate").otherwise("null_required")
             rejected = (
-                decoded.join(firsts.selectExpr("file_path", "pos", "reason", "true AS is_first"), ["file_path", "pos"], "left")
+                decoded.join(
+                    firsts.selectExpr("file_path", "pos", "reason", "true AS is_first"), ["file_path", "pos"], "left"
+                )
                 .where("is_first IS NULL OR reason IS NOT NULL")
                 .withColumns({"reason": F.coalesce("error", "reason", not_first), "load_no": F.lit(batch_no)})
             )
@@ -63,7 +65,9 @@ def unique_taps_table(spark: SparkSession, live_dir: str) -> Table:
     return Table(spark, f"{live_dir}/unique_taps", columns, partition_by=("batch_no",))
 
 
-def start_tap_dedup(raw_taps: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_tap_dedup(
+    raw_taps: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each timely tap once, as the copy that landed first, and forget it when no copy can follow.
 
     ``dropDuplicates`` would keep an arbitrary copy of a batch, so an aggregate picks the first. It also

@@ -46,7 +46,9 @@ def hourly_demand_table(spark: SparkSession, live_dir: str) -> Table:
     return Table(spark, f"{live_dir}/hourly_demand", columns, small_partitions=True)
 
 
-def start_hourly_demand(taps: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_hourly_demand(
+    taps: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep taps, revenue and exact distinct cards per station, hour, direction and card type up to date.
 
     A tap counts however late it is, and a set of a busy hour's cards would not fit one state entry.
@@ -57,13 +59,18 @@ def start_hourly_demand(taps: DataFrame, live_dir: str, checkpoint_dir: str, int
         spark = staged.sparkSession
         card_columns = {"hour": "bigint", "card_hash": "string", "taps": "bigint", "fares": "bigint", "paid": MONEY}
         cards = Table(
-            spark, f"{checkpoint_dir}/cards", {**_DEMAND_GROUP, **card_columns, "data": "date", "batch_no": "int"}, ("data", "batch_no")
+            spark, f"{checkpoint_dir}/cards", {**_DEMAND_GROUP, **card_columns, "data": "date", "batch_no": "int"}, (
+                "data",
+                "batch_no",
+            )
         )
         placed = staged.withColumns({"hour": time_slot("event_ts", HOUR_SECONDS), "data": utc_date("event_ts")})
         per_card = placed.groupBy(*_DEMAND_GROUP, "data", "hour", "card_hash", F.lit(batch_no).alias("batch_no")).agg(
             F.expr("count(*) AS taps"), F.expr("count(fare_paid) AS fares"), F.expr("sum(fare_paid) AS paid")
         )
-        touched = placed.selectExpr("CAST(collect_set(data) AS array<string>)", "array_join(CAST(collect_set(hour) AS array<string>), ',')")
+        touched = placed.selectExpr(
+            "CAST(collect_set(data) AS array<string>)", "array_join(CAST(collect_set(hour) AS array<string>), ',')"
+        )
         (days, hours), _ = concurrently(spark, touched.first, partial(cards.replace_partitions, per_card))
         if not days:
             return
@@ -101,7 +108,9 @@ def rides_table(spark: SparkSession, live_dir: str) -> Table:
     return Table(spark, f"{live_dir}/rides", columns, partition_by=("settled_in",))
 
 
-def start_entry_exit_match(taps: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_entry_exit_match(
+    taps: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Match each timely entry to its card's very next timely tap, if that is an exit and comes in time.
 
     The state is the taps recent enough for a match still to change. It is a table and not per-card
@@ -112,7 +121,9 @@ def start_entry_exit_match(taps: DataFrame, live_dir: str, checkpoint_dir: str,
 
     def write_batch(arrived: DataFrame, batch_no: int) -> None:
         spark = arrived.sparkSession
-        state_before, state_after = (f"{checkpoint_dir}/recent_taps/{number % 2}" for number in (batch_no - 1, batch_no))
+        state_before, state_after = (
+            f"{checkpoint_dir}/recent_taps/{number % 2}" for number in (batch_no - 1, batch_no)
+        )
         if batch_no > 0:
             arrived = arrived.unionByName(spark.read.schema(ddl(_RECENT_TAP)).parquet(state_before))
         now = arrived.agg(F.unix_micros(as_instant(F.max("landed_at")))).first()[0] or 0

@@ -46,7 +46,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     actual = without_zones(frame.toArrow())
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert list(zip(actual.column_names, actual.schema.types)) == list(
+        zip(expected.column_names, expected.schema.types)
+    )
     assert_same_rows(tuples(actual), tuples(expected))
 
 

@@ -26,7 +26,8 @@ _ROUGHENING = {
         if(hash(seq) % 7 = 0, -seq - 1, seq) AS seq,
         if(hash(seq, 1) % 25 = 0, 'EVT-' || hash(seq, 2) % 40, event_id) AS event_id,
         if(hash(card_hash) % 3 = 0, 'shared pass', card_hash) AS card_hash,
-        if(hash(seq, 3) % 50 = 0, [1.005, 9999.995, 9999.994, 'inf'::double][1 + (hash(seq) % 4)::int], fare_paid) AS fare_paid
+        if(hash(seq, 3) % 50 = 0,
+           [1.005, 9999.995, 9999.994, 'inf'::double][1 + (hash(seq) % 4)::int], fare_paid) AS fare_paid
     """,
     "bike_readings": """
         if(hash(seq) % 7 = 0, -seq - 1, seq) AS seq, if(hash(bike_id) % 3 = 0, 'BIKE-0001', bike_id) AS bike_id
@@ -39,7 +40,9 @@ _ROUGHENING = {
         if(hash(trip_id, 3) % 20 = 0, NULL, departure_ts + to_microseconds((hash(trip_id) % 3)::int)) AS departure_ts
     """,
     "vehicles": "if(hash(vehicle_id) % 9 = 0, NULL, tipo) AS tipo",
-    "stops": "if(hash(stop_id) % 30 = 0, 'nan'::double, lat) AS lat, if(hash(stop_id, 1) % 9 = 0, NULL, modal) AS modal",
+    "stops": """
+        if(hash(stop_id) % 30 = 0, 'nan'::double, lat) AS lat, if(hash(stop_id, 1) % 9 = 0, NULL, modal) AS modal
+    """,
     "routes": "if(hash(line_id) % 9 = 0, stop_ids || [NULL] || stop_ids, stop_ids) AS stop_ids",
     "timetable": "if(hash(line_id) % 4 = 0, departures || [NULL, -5, 0, 1440], departures) AS departures",
 }

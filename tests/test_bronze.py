@@ -17,7 +17,21 @@ from ridelake.sources.schemas import TRIP_FIELDS
 from tests.builders import MONDAY, at, data_files, frame, reading, tap, trip, write_files
 from tests.comparison import assert_same_rows, rows_of
 
-ODD_TEXTS = ["", " ", " padded ", "a,b", 'say "hi"', '"', "two\nlines", "crlf\r\n", "\r", "back\\slash\\", "São", "#1", "null"]
+ODD_TEXTS = [
+    "",
+    " ",
+    " padded ",
+    "a,b",
+    'say "hi"',
+    '"',
+    "two\nlines",
+    "crlf\r\n",
+    "\r",
+    "back\\slash\\",
+    "São",
+    "#1",
+    "null",
+]
 
 
 def scan(spark, tmp_path, bodies, *columns):
@@ -28,7 +42,7 @@ def scan(spark, tmp_path, bodies, *columns):
 
 def test_arrays_and_single_records_at_any_depth(spark, tmp_path):
     bodies = {
-        "a b+100%.json": '\n [{"lat": 1, "status": "a}, {b]"}, {"extra": {"lat": 9}, "LAT": 9, "status": "S\\u00e3o"}] ',
+        "a b+100%.json": '\n [{"lat": 1, "status": "a}, {b]"}, {"more": {"lat": 9}, "LAT": 9, "status": "S\\u00e3o"}] ',
         "status=folder/deep/one.json": json.dumps({"status": "alone", "lat": 2.5}, indent=2),
         "nothing.json": "[]",
         "unfinished.json.tmp": '[{"lat": 3}]',
@@ -41,15 +55,37 @@ def test_arrays_and_single_records_at_any_depth(spark, tmp_path):
 
 
 def test_a_file_that_is_no_json_is_one_bad_row(spark, tmp_path):
-    damaged = ["", " \n", '[{"lat": 1}, {"la', "[{}] x", "[{}]]", "{}, {}", "[{}], [{}]", "{}\n{}", "{'lat': 1}", "[{},]"]
+    damaged = [
+        "",
+        " \n",
+        '[{"lat": 1}, {"la',
+        "[{}] x",
+        "[{}]]",
+        "{}, {}",
+        "[{}], [{}]",
+        "{}\n{}",
+        "{'lat': 1}",
+        "[{},]",
+    ]
     bodies = {f"{place:02d}.json": body for place, body in enumerate([*damaged, '{"lat": NaN}', b'{"status": "\xff"}'])}
     assert scan(spark, tmp_path, bodies, "lat") == [(name, 0, "bad_file", None) for name in bodies]
 
 
 def test_a_bad_record_does_not_harm_its_neighbours(spark, tmp_path):
-    unfit = [{"lat": "1.5"}, {"lat": "NaN"}, {"lat": ""}, {"lat": [1]}, {"occupancy_pct": 1.5}, {"occupancy_pct": 2**70}]
+    unfit = [
+        {"lat": "1.5"},
+        {"lat": "NaN"},
+        {"lat": ""},
+        {"lat": [1]},
+        {"occupancy_pct": 1.5},
+        {"occupancy_pct": 2**70},
+    ]
     damaged = [None, 204, "ping", '{"status": "text"}', [{}], {"door_open": "true"}, *unfit]
-    elements = [{"status": "first"}, *({**e, "status": "x"} if isinstance(e, dict) else e for e in damaged), {"status": '{"'}]
+    elements = [
+        {"status": "first"},
+        *({**e, "status": "x"} if isinstance(e, dict) else e for e in damaged),
+        {"status": '{"'},
+    ]
     assert scan(spark, tmp_path, {"a.json": json.dumps(elements)}, "status") == [
         ("a.json", 0, None, "first"),
         *(("a.json", place + 1, "bad_record", None) for place in range(len(damaged))),
@@ -94,7 +130,9 @@ def test_field_census_sees_top_level_fields_of_valid_files(spark):
         "catracas/4.json.tmp": '{"unfinished": 1}',
         "other/5.json": '{"foreign": 1}',
     }
-    archive = [{"file_path": path, "body": body, "landed_at": at(f"0{n}:00")} for n, (path, body) in enumerate(bodies.items())]
+    archive = [
+        {"file_path": path, "body": body, "landed_at": at(f"0{n}:00")} for n, (path, body) in enumerate(bodies.items())
+    ]
     assert rows_of(field_census(frame(spark, "bronze_files", archive)).drop("source")) == [
         ("Gate_id", "null", 1, 1, at("00:00"), False),
         ("fare_paid", "number", 2, 2, at("00:00"), True),
@@ -150,7 +188,9 @@ def test_trips_are_read_from_a_database_a_day_at_a_time(spark, tmp_path):
     # Spark ships Derby, which runs inside this process and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:ticketing;create=true"
-    source = frame(spark, "trips", [trip(f"T{day}", day, fare_paid=Decimal(day), passengers=None) for day in range(1, 9)])
+    source = frame(
+        spark, "trips", [trip(f"T{day}", day, fare_paid=Decimal(day), passengers=None) for day in range(1, 9)]
+    )
     source.drop("passengers").coalesce(1).write.jdbc(url, "trips")
 
     read = trips.read_database(spark, url, "trips", date(2026, 1, 4), date(2026, 1, 6))

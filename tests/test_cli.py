@@ -47,7 +47,9 @@ def test_from_landing_to_an_analysts_query(run, inputs):
     assert "accepted_values|1" in run("test --silver ~/silver --gold ~/gold", status=1)
     run("model otp_trend --data ~/silver --output ~/gold")
     assert "otp_trend" in run("tables --gold ~/gold")
-    assert "micro 50.0" in run("""sql "SELECT tipo_veiculo || ' ' || otp_pct FROM kpi_operacional_diario" --gold ~/gold""")
+    assert "micro 50.0" in run(
+        """sql "SELECT tipo_veiculo || ' ' || otp_pct FROM kpi_operacional_diario" --gold ~/gold"""
+    )
 
 
 def test_the_nightly_commands_tell_a_scheduler_how_they_went(run, inputs):

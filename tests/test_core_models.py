@@ -17,7 +17,10 @@ from tests.comparison import rows_of
 
 
 def reasons(spark, feed, records):
-    return [reason for _, reason in rows_of(cleaning.verdicts(frame(spark, feed.input_table, records), feed), "seq", "reason")]
+    return [
+        reason
+        for _, reason in rows_of(cleaning.verdicts(frame(spark, feed.input_table, records), feed), "seq", "reason")
+    ]
 
 
 def staged_gps(spark, records):
@@ -122,7 +125,12 @@ def test_a_card_that_enters_and_exits_counts_and_pays_twice(spark):
 def test_tied_lines_go_by_newest_day_then_name(spark):
     records = [reading(day=day, line_id=line, vehicle_id=line) for day in (5, 6) for line in ("a", "B", "")]
     best = reports.best_line_days(marts.line_day_kpis(staged_gps(spark, records)), 4)
-    assert [(line, day.day) for _, line, day in rows_of(best, "posicao", "linha", "data")] == [("", 6), ("B", 6), ("a", 6), ("", 5)]
+    assert [(line, day.day) for _, line, day in rows_of(best, "posicao", "linha", "data")] == [
+        ("", 6),
+        ("B", 6),
+        ("a", 6),
+        ("", 5),
+    ]
 
 
 def test_mean_revenue_takes_exact_halves_up(spark):
@@ -143,7 +151,10 @@ def test_all_26_checks_pass_on_good_rows(good_models):
 
 def test_each_of_the_26_checks_can_fail(spark, good_models):
     null_or_nonsense = F.expr("IF(id = 0, NULL, 'nonsense')")
-    broken = {name: spark.range(3).withColumns(dict.fromkeys(rows.columns, null_or_nonsense)) for name, rows in good_models.items()}
+    broken = {
+        name: spark.range(3).withColumns(dict.fromkeys(rows.columns, null_or_nonsense))
+        for name, rows in good_models.items()
+    }
     report = check_models(broken)
     assert (len(report.failed), report.passed) == (26, False)
 

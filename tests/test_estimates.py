@@ -47,7 +47,10 @@ def test_rider_estimates_are_close_at_every_grain(spark, large_data_dir):
 def test_sketches_hold_with_far_more_cards_than_they_have_room_for(spark):
     card = "CASE WHEN id % 3 = 0 THEN 'staff' WHEN id % 150 IN (1, 2, 4) THEN 'two percent' ELSE string(id) END"
     taps = spark.range(0, 300_000, 1, 6).selectExpr(
-        "'' AS station_id", "'ENTRY' AS direction", "DATE '2026-01-05' AS data", f"IF(id % 150 = 5, 'few', {card}) AS card_hash"
+        "'' AS station_id",
+        "'ENTRY' AS direction",
+        "DATE '2026-01-05' AS data",
+        f"IF(id % 150 = 5, 'few', {card}) AS card_hash",
     )
     found = dict(rows_of(riders.dominant_cards(taps), "card_hash", "entries"))
     assert found == pytest.approx({"staff": 100_000, "two percent": 6_000}, abs=0.005 * 300_000)
@@ -83,7 +86,9 @@ def test_later_taps_change_no_forecast(spark):
     later = [tap(day=7), tap("09:00", day=7, station_id="too new")]
     weather = rain(spark, {at("08:00", 5): 3, at("08:00", 7): 3})
     results = [
-        rows_of(station_demand.forecast_entries(cleaned(spark, TAPS, taps), weather, date(2026, 1, 5), date(2026, 1, 7)))
+        rows_of(
+            station_demand.forecast_entries(cleaned(spark, TAPS, taps), weather, date(2026, 1, 5), date(2026, 1, 7))
+        )
         for taps in (history, history + later)
     ]
     assert [row[3:] for row in results[0]] == [row[3:] for row in results[1]]
@@ -101,10 +106,16 @@ def test_predicted_durations_beat_the_modes_mean(spark, rough_data_dir):
 
 def test_durations_are_predicted_for_what_was_never_seen(spark):
     unknown = {"line_id": None, "origin_stop_id": None, "dest_stop_id": "?"}
-    history = [trip("a", 1, duration_min=10), trip("b", 1, modal="metro", duration_min=30), trip("odd", 1, duration_min=1440)]
+    history = [
+        trip("a", 1, duration_min=10),
+        trip("b", 1, modal="metro", duration_min=30),
+        trip("odd", 1, duration_min=1440),
+    ]
     later = [trip("bus", duration_min=1), trip("same bus", duration_min=240), trip("ferry", modal="balsa", **unknown)]
     trips = frame(spark, "trips", [*history, *later, trip("never left", departure_ts=None)])
-    stops, weather = frame(spark, "stops", [{"stop_id": stop, "lat": 0.0, "lon": 0.0} for stop in "AB"]), rain(spark, {})
+    stops, weather = frame(
+        spark, "stops", [{"stop_id": stop, "lat": 0.0, "lon": 0.0} for stop in "AB"]
+    ), rain(spark, {})
 
     predicted = trip_models.predict_durations(trips, stops, weather, date(2026, 1, 2))
     expected = [("bus", 10.0, 10.0), ("same bus", 10.0, 10.0), ("ferry", 20.0, 20.0)]
@@ -123,32 +134,47 @@ def test_late_departures_get_the_higher_risks(spark, data_dir):
 
 @pytest.mark.parametrize("history", [[], [trip(str(number), departure_ts=at("08:30")) for number in range(50)]])
 def test_risk_is_a_probability_without_both_outcomes_to_learn_from(spark, history):
-    timetable = frame(spark, "timetable", [{"line_id": line, "weekday": 1, "departures": [480]} for line in ("L001", "new")])
+    timetable = frame(
+        spark, "timetable", [{"line_id": line, "weekday": 1, "departures": [480]} for line in ("L001", "new")]
+    )
     later = [trip("seen", 12), trip("unseen", 12, line_id="new"), trip("unscheduled", 13)]
     delays = trip_delays(frame(spark, "trips", history + later), timetable)
     scores = trip_models.score_lateness(delays, rain(spark, {}), date(2026, 1, 10))
-    assert [(name, 0 < risk < 1) for name, risk in rows_of(scores, "trip_id", "risk")] == [("seen", True), ("unseen", True)]
+    assert [(name, 0 < risk < 1) for name, risk in rows_of(scores, "trip_id", "risk")] == [
+        ("seen", True),
+        ("unseen", True),
+    ]
     assert trip_models.area_under_curve(scores) is None
 
 
 def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, data_dir):
     segmented = segments.rider_segments(spark, data_dir)
     table = np.array(rows_of(segmented, "segment", *segments.HABITS))
-    scatter = [np.var(table[table[:, 0] == number, 1:], axis=0).sum() * np.mean(table[:, 0] == number) for number in range(4)]
+    scatter = [
+        np.var(table[table[:, 0] == number, 1:], axis=0).sum() * np.mean(table[:, 0] == number) for number in range(4)
+    ]
     assert sum(scatter) <= 0.55 * np.var(table[:, 1:], axis=0).sum()
     assert rows_of(segments.with_segments(segmented.drop("segment").repartition(3))) == rows_of(segmented)
 
 
 def test_fewer_kinds_of_card_than_segments(spark):
     entries = {"a": 5, "b": 5, "rare": 4}
-    taps = [tap(day=day, card_hash=card, event_id=f"{card}{day}") for card, count in entries.items() for day in range(1, count + 1)]
+    taps = [
+        tap(day=day, card_hash=card, event_id=f"{card}{day}")
+        for card, count in entries.items()
+        for day in range(1, count + 1)
+    ]
     segmented = segments.with_segments(segments.travel_habits(cleaned(spark, TAPS, taps)))
     assert rows_of(segmented) == [(card, 5, 1.0, 0.0, 0.0, 0.0, 0.4, 0) for card in "ab"]
 
 
 def test_the_rain_effect_is_recovered_or_declared_unknowable(spark):
     hours = {at("08:00"): 0, at("09:00"): 4, at("12:00"): 0, at("13:00"): 1}
-    used = {"exact": list(hours), "never wet": [at("08:00"), at("12:00")], "wet only at peak": [at("09:00"), at("12:00")]}
+    used = {
+        "exact": list(hours),
+        "never wet": [at("08:00"), at("12:00")],
+        "wet only at peak": [at("09:00"), at("12:00")],
+    }
     trips = [
         trip(f"{line}{hour}{copy}", line_id=line, departure_ts=hour, duration_min=10 + 2 * hours[hour])
         for line, its_hours in {**used, "too few": [at("08:00")]}.items()
@@ -156,4 +182,8 @@ def test_the_rain_effect_is_recovered_or_declared_unknowable(spark):
         for copy in range(5)
     ]
     fits = rows_of(fit_rain_effect(frame(spark, "trips", trips), rain(spark, hours)))
-    assert fits == [("exact", 20, 10.0, 2.0, 0.0, 0.0), ("never wet", 10, *[None] * 4), ("wet only at peak", 10, *[None] * 4)]
+    assert fits == [
+        ("exact", 20, 10.0, 2.0, 0.0, 0.0),
+        ("never wet", 10, *[None] * 4),
+        ("wet only at peak", 10, *[None] * 4),
+    ]

@@ -59,7 +59,14 @@ def test_anything_else_is_no_instant(spark):
 def test_time_arithmetic_is_utc_in_any_session(spark, moment):
     instant = time.as_instant(time.wall_clock(moment))
     day = time.utc_date(instant)
-    parts = [instant, time.as_zoneless(instant), day, time.utc_hour(instant), time.hour_start(instant), time.midnight(day)]
+    parts = [
+        instant,
+        time.as_zoneless(instant),
+        day,
+        time.utc_hour(instant),
+        time.hour_start(instant),
+        time.midnight(day),
+    ]
     on_the_hour = moment.replace(minute=0, second=0, microsecond=0)
     assert rows_of(spark.range(1).select(*parts).toDF(*"abcdef")) == [
         (moment, moment, moment.date(), moment.hour, on_the_hour, on_the_hour.replace(hour=0))

@@ -52,7 +52,9 @@ def test_ranks_ignore_loops_and_unknown_ends_and_share_out_dead_ends(spark):
     pairs = [("A", "B"), ("A", "B"), ("A", ""), ("B", "A"), ("C", "C"), ("A", None), (None, "D")]
     trips = frame(spark, "trips", [trip(str(n), origin_stop_id=a, dest_stop_id=b) for n, (a, b) in enumerate(pairs)])
     ranks = dict(ranks_by_linear_algebra(Counter(pairs[:4])))
-    assert_same_rows(rows_of(rank_stops(trips)), [("", 1, 0, ranks[""]), ("A", 1, 3, ranks["A"]), ("B", 2, 1, ranks["B"])])
+    assert_same_rows(
+        rows_of(rank_stops(trips)), [("", 1, 0, ranks[""]), ("A", 1, 3, ranks["A"]), ("B", 2, 1, ranks["B"])]
+    )
 
 
 def test_page_rank_converges_across_blocks(session):
@@ -60,7 +62,9 @@ def test_page_rank_converges_across_blocks(session):
     weights = {(a, b): rng.randint(1, 9) for a, b in product(range(10), range(14)) if a != b and rng.random() < 0.3}
     expected = ranks_by_linear_algebra(weights, damping=0.3)
     nodes = small_frame(session, [row[:1] for row in expected], "id bigint")
-    edges = small_frame(session, [(*pair, weight) for pair, weight in weights.items()], "src bigint, dst bigint, weight bigint")
+    edges = small_frame(
+        session, [(*pair, weight) for pair, weight in weights.items()], "src bigint, dst bigint, weight bigint"
+    )
     assert_same_rows(rows_of(page_rank(nodes, edges, damping=0.3, tolerance=1e-6)), expected, tolerance=1e-7)
 
 
@@ -73,7 +77,9 @@ def test_travel_times_are_the_cheapest_paths_with_the_fewest_legs(session):
         *(trip(f"instant {stop}", origin_stop_id=stop, dest_stop_id="S13", duration_min=0) for stop in stops),
         *(trip(f"depot {stop}", origin_stop_id=stop, dest_stop_id="unregistered") for stop in stops),
     ]
-    trips = [trip(str(n), origin_stop_id=a, dest_stop_id=b, duration_min=minutes) for n, (a, b, minutes) in enumerate(rides)]
+    trips = [
+        trip(str(n), origin_stop_id=a, dest_stop_id=b, duration_min=minutes) for n, (a, b, minutes) in enumerate(rides)
+    ]
 
     source = min(Counter(a for a, _, _ in rides).items(), key=lambda item: (-item[1], item[0]))[0]
     best = {source: (0, 0)}

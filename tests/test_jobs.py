@@ -67,7 +67,9 @@ def test_damage_and_rejects_are_kept_apart_with_their_origin(spark, lake):
         "gps_onibus/c.json": '[{"speed_kmh": "n/d"}]',
         "gps_onibus/d.json": "",
     }
-    report = silver.clean_bronze(spark, write_files(Path(lake.bronze), bodies), lake.silver, feeds=[GPS], keep_rejects=True)
+    report = silver.clean_bronze(
+        spark, write_files(Path(lake.bronze), bodies), lake.silver, feeds=[GPS], keep_rejects=True
+    )
 
     assert (report.sources[0].ilegiveis, report.quality_pct) == (2, pytest.approx(100 / 3))
     aside = quarantine.quarantine_table(spark, lake.silver, GPS).read()
@@ -110,7 +112,13 @@ def test_reprocessing_touches_only_its_day(spark, lake):
     assert data_files(f"{lake.silver}/gps_onibus_clean/data=2026-01-04") == sunday
 
     invalid_first_copy = frame(spark, "gps_readings", [*early, reading(day=6, seq=-1, lat=95.0)])
-    assert rows_of(incremental.reprocess_gps_day(invalid_first_copy, TUESDAY, lake.silver))[-1] == (TUESDAY, 1, 0, 0, None)
+    assert rows_of(incremental.reprocess_gps_day(invalid_first_copy, TUESDAY, lake.silver))[-1] == (
+        TUESDAY,
+        1,
+        0,
+        0,
+        None,
+    )
 
 
 def test_the_earliest_copy_decides_whichever_load_brings_it(spark, lake):
@@ -135,7 +143,11 @@ def test_the_earliest_copy_decides_whichever_load_brings_it(spark, lake):
     incremental.merge_load(loads[2], TAPS, lake.silver, 2)
 
     stored = silver_table(spark, lake.silver, TAPS).read()
-    assert rows_of(stored, "event_id", "data", "load_no") == [("moved", TUESDAY, 2), ("repeated", MONDAY, 1), ("unblocked", MONDAY, 2)]
+    assert rows_of(stored, "event_id", "data", "load_no") == [
+        ("moved", TUESDAY, 2),
+        ("repeated", MONDAY, 1),
+        ("unblocked", MONDAY, 2),
+    ]
     merged = data_files(lake.silver)
     for load_no, load in loads.items():
         incremental.merge_load(load, TAPS, lake.silver, load_no)
@@ -204,7 +216,13 @@ def test_trip_files_are_parsed_strictly_and_the_first_valid_copy_wins(spark, lak
         trip("too long a ride", duration_min=40000),
         trip("open quote", line_id='"L1'),
     ]
-    first = [trip("T1", modal="balsa"), trip(None), trip("T2", line_id='"L7, ""x"""'), trip("T2"), trip("T3", line_id="x" * 21)]
+    first = [
+        trip("T1", modal="balsa"),
+        trip(None),
+        trip("T2", line_id='"L7, ""x"""'),
+        trip("T2"),
+        trip("T3", line_id="x" * 21),
+    ]
     second = [trip("T2"), trip("T1", line_id=" L1 ", arrival_ts=at("07:00"))]
     bodies = {
         "viagens/a/1 +.csv": csv_file(*malformed, *first) + "too,few\n",
@@ -215,7 +233,8 @@ def test_trip_files_are_parsed_strictly_and_the_first_valid_copy_wins(spark, lak
     assert counters == silver.Counters(
         "viagens", ilegiveis=8, lidas=7, rejeitadas_nulos=1, rejeitadas_dedup=2, rejeitadas_outras=2, escritas=2
     )
-    assert rows_of(trips.trips_table(spark, lake.silver).read(), "trip_id", "line_id", "arrival_before_departure", "file_path") == [
+    stored = trips.trips_table(spark, lake.silver).read()
+    assert rows_of(stored, "trip_id", "line_id", "arrival_before_departure", "file_path") == [
         ("T1", " L1 ", True, "viagens/b.csv"),
         ("T2", 'L7, "x"', False, "viagens/a/1 +.csv"),
     ]
@@ -251,7 +270,9 @@ def test_changes_replace_move_and_insert_trips_once(spark, lake):
 def test_a_night_resumes_after_a_failure_and_a_missing_partition_fails_alone(spark, lake):
     in_time, too_late = at("02:59:59", day=6), at("03:00", day=6)
     readings = [reading(), reading("09:00", landed_at=in_time), reading("10:00", landed_at=too_late), reading(day=6)]
-    inputs = frame(spark, "gps_readings", readings), frame(spark, "gate_taps", [tap()]), frame(spark, "trips", [trip("T")])
+    inputs = frame(spark, "gps_readings", readings), frame(spark, "gate_taps", [tap()]), frame(
+        spark, "trips", [trip("T")]
+    )
     batch = nightly.NightlyBatch(*inputs, vehicles=None, lake=lake)
 
     with stopped_at(type(KPIS), "rebuild"):
@@ -263,5 +284,15 @@ def test_a_night_resumes_after_a_failure_and_a_missing_partition_fails_alone(spa
         batch.run(TUESDAY)
 
     assert data_files(lake.silver) == silver_files
-    assert [entry["stage"] for entry in batch.history(MONDAY)] == ["bronze", "extract", "silver", "gold", "gold", "checks"]
-    assert rows_of(batch.summary([MONDAY, TUESDAY])) == [(MONDAY, "done", 1, 2, 1, 1, 1), (TUESDAY, "missing_partition", *[0] * 5)]
+    assert [entry["stage"] for entry in batch.history(MONDAY)] == [
+        "bronze",
+        "extract",
+        "silver",
+        "gold",
+        "gold",
+        "checks",
+    ]
+    assert rows_of(batch.summary([MONDAY, TUESDAY])) == [
+        (MONDAY, "done", 1, 2, 1, 1, 1),
+        (TUESDAY, "missing_partition", *[0] * 5),
+    ]

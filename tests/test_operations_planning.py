@@ -22,7 +22,10 @@ STOPS_AT_M = {"A": 0, "B": 1000, "C": 1100, "D": 2000, "E": 3000}
 
 def on_the_route(metres, noise=lambda: 0):
     """The route goes 2 km east along the equator and then 1 km north."""
-    return {"lat": (max(metres - 2000, 0) + noise()) / METRES_PER_DEGREE, "lon": (min(metres, 2000) + noise()) / METRES_PER_DEGREE}
+    return {
+        "lat": (max(metres - 2000, 0) + noise()) / METRES_PER_DEGREE,
+        "lon": (min(metres, 2000) + noise()) / METRES_PER_DEGREE,
+    }
 
 
 @pytest.mark.parametrize("direction", ["IDA", "VOLTA"])
@@ -33,13 +36,19 @@ def test_arrivals_are_found_within_seconds_despite_noise_and_faults(spark, direc
     def fix(seconds, **changes):
         metres = 10 * seconds if direction == "IDA" else 3000 - 10 * seconds
         position = on_the_route(metres, lambda: rng.uniform(-12, 12))
-        return reading(direction=direction, timestamp=(start + timedelta(seconds=seconds)).isoformat(), **position | changes)
+        return reading(
+            direction=direction, timestamp=(start + timedelta(seconds=seconds)).isoformat(), **position | changes
+        )
 
     faults = [fix(45, lat=0.0, lon=0.0), fix(15, **on_the_route(3000 if direction == "IDA" else 0))]
     readings = [fix(seconds) for seconds in range(0, 301, 30)] + faults + [fix(0, vehicle_id="lost", line_id="unknown")]
-    stops = [{"stop_id": name, **on_the_route(metres)} for name, metres in STOPS_AT_M.items()] + [{"stop_id": "nowhere"}]
+    stops = [{"stop_id": name, **on_the_route(metres)} for name, metres in STOPS_AT_M.items()] + [
+        {"stop_id": "nowhere"}
+    ]
     routes = [{"line_id": "L001", "stop_ids": ["A", "nowhere", "B", "C", "D", "E"]}, {"line_id": "unknown"}]
-    arrivals = stop_arrivals(cleaned(spark, GPS, readings), frame(spark, "routes", routes), frame(spark, "stops", stops))
+    arrivals = stop_arrivals(
+        cleaned(spark, GPS, readings), frame(spark, "routes", routes), frame(spark, "stops", stops)
+    )
 
     rows = rows_of(arrivals, "stop_sequence", "stop_id", "arrival_ts", "run_start_ts")
     order = zip((1, 3, 4, 5, 6), "ABCDE") if direction == "IDA" else zip((1, 2, 3, 4, 6), "EDCBA")
@@ -66,7 +75,10 @@ def test_bikes_go_to_the_nearby_stations_that_riders_leave_from(spark):
 
     def commute(side, number):
         home, work = (
-            {"bike_id": f"{side}{number}", "station_id": f"{side} {end}", "lon": lon[f"{side} {end}"]} for end in ("home", "work")
+            {"bike_id": f"{side}{number}", "station_id": f"{side} {end}", "lon": lon[f"{side} {end}"]} for end in (
+                "home",
+                "work",
+            )
         )
         return [bike("08:00", status="in_use", **home), bike("08:20", **work), bike("02:00", day=6, **work)]
 
@@ -92,6 +104,9 @@ def test_the_moves_bring_every_station_exactly_to_its_target(spark, rough_data_d
         change[night, giver] -= bikes
         change[night, taker] += bikes
     targets = rebalancing.nightly_targets(load_clean(spark, rough_data_dir, BIKES)).where("stock != target")
-    wanted = {(night, station): gap for night, station, gap in rows_of(targets.selectExpr("night", "station_id", "target - stock"))}
+    wanted = {
+        (night, station): gap
+        for night, station, gap in rows_of(targets.selectExpr("night", "station_id", "target - stock"))
+    }
     assert moves and dict(change) == wanted
     assert 2 * sum(move[3] for move in moves) == sum(map(abs, wanted.values()))

@@ -28,7 +28,9 @@ def skewed_key(rng):
 @pytest.fixture(scope="module")
 def copies(spark):
     rng = random.Random(1)
-    rows = [(rng.choice([skewed_key(rng), None]), seq, rng.choice([None, seq])) for seq in rng.sample(range(-99, 99), 150)]
+    rows = [
+        (rng.choice([skewed_key(rng), None]), seq, rng.choice([None, seq])) for seq in rng.sample(range(-99, 99), 150)
+    ]
     first = {key: (key, seq, payload) for key, seq, payload in sorted(rows, key=lambda row: -row[1])}
     return small_frame(spark, rows, "key string, seq bigint, payload bigint").repartition(5), rows, first
 
@@ -140,7 +142,12 @@ def test_exact_median(spark, bucket_width):
 def test_each_kind_of_check_counts_its_own_failures(spark):
     values = ["a", "a", "a", "it's", "B", None, None, "🚌🚌🚌🚌", "12345", "12345"]
     model = small_frame(spark, [(value, place // 5) for place, value in enumerate(values)], "x string, half int")
-    declared = [*checks.not_null("x"), checks.unique("x"), checks.accepted_values("x", ["it's", "b"]), checks.max_length("x", 4)]
+    declared = [
+        *checks.not_null("x"),
+        checks.unique("x"),
+        checks.accepted_values("x", ["it's", "b"]),
+        checks.max_length("x", 4),
+    ]
 
     results = checks.run_checks({"full": model, "empty": model.limit(0)}, {"full": declared, "empty": declared})
     assert rows_of(results, "model", "check_name", "failures", "passed") == [

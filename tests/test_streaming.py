@@ -35,7 +35,9 @@ def replay(spark, tmp_path):
         def catch_up(rows):
             query = start_job(watch_parquet(spark, watched, dict(rows.dtypes)), live, checkpoint)
             query.awaitTermination()
-            run.state_rows = sum(operator["numRowsTotal"] for operator in json.loads(query.lastProgress.json)["stateOperators"])
+            run.state_rows = sum(
+                operator["numRowsTotal"] for operator in json.loads(query.lastProgress.json)["stateOperators"]
+            )
             return rows_of(table(spark, live).read(), *columns)
 
         results = []
@@ -55,7 +57,10 @@ def test_documents_reach_silver_or_the_quarantine_exactly_once(spark, tmp_path):
     bronze, silver, checkpoint = (tmp_path / name for name in ("bronze", "silver", "checkpoint"))
     # The damage is made up for the test.
     deliveries = [
-        {"gps_onibus/1.json": document(reading("08:00"), reading("08:00"), reading("08:01", lat=95.0)), "gps_onibus/2.json": "["},
+        {
+            "gps_onibus/1.json": document(reading("08:00"), reading("08:00"), reading("08:01", lat=95.0)),
+            "gps_onibus/2.json": "[",
+        },
         {
             "gps_onibus/3.json": document(reading("08:00"), reading("08:01"), reading(day=1), reading(lat=None)),
             "gps_onibus/4.json": "",
@@ -69,8 +74,12 @@ def test_documents_reach_silver_or_the_quarantine_exactly_once(spark, tmp_path):
         ingest.start_silver(spark, write_files(bronze, files), str(silver), str(checkpoint)).awaitTermination()
         ingest.quarantine_empty_files(spark, str(bronze), str(silver))
 
-    assert rows_of(silver_table(spark, str(silver), GPS).read(), "file_path", "pos") == [("gps_onibus/1.json", 0), ("gps_onibus/3.json", 2)]
-    assert rows_of(quarantine_table(spark, str(silver), GPS).read().selectExpr("right(file_path, 6)", "pos", "reason")) == [
+    assert rows_of(silver_table(spark, str(silver), GPS).read(), "file_path", "pos") == [
+        ("gps_onibus/1.json", 0),
+        ("gps_onibus/3.json", 2),
+    ]
+    aside = quarantine_table(spark, str(silver), GPS).read()
+    assert rows_of(aside.selectExpr("right(file_path, 6)", "pos", "reason")) == [
         ("1.json", 1, "duplicate"),
         ("1.json", 2, "bad_coordinates"),
         ("2.json", 0, "bad_file"),
@@ -120,7 +129,9 @@ def test_a_late_position_displaces_no_newer_one(replay):
         [reading("08:00"), reading("09:00", status=None), reading(vehicle_id="quiet"), reading(vehicle_id="tied")],
         [reading("08:30"), reading(vehicle_id="tied", timestamp="2026-01-05 08:00:00", status="later seq")],
     ]
-    results = replay(fleet.start_fleet_positions, fleet.positions_table, GPS, batches, "vehicle_id", "status", "readings")
+    results = replay(
+        fleet.start_fleet_positions, fleet.positions_table, GPS, batches, "vehicle_id", "status", "readings"
+    )
     assert results[-1] == [("BUS-0001", None, 3), ("quiet", "on_route", 1), ("tied", "later seq", 2)]
 
 
@@ -178,7 +189,12 @@ def test_the_gauge_falls_where_a_bike_left(replay):
 
 def test_an_entry_waits_for_its_exit_and_loses_it_to_a_tap_in_between(spark, replay, tmp_path):
     batches = [
-        [tap("08:00"), tap("08:01", card_hash="b"), tap("08:20", card_hash="b", direction="EXIT"), tap("07:59", card_hash="c")],
+        [
+            tap("08:00"),
+            tap("08:01", card_hash="b"),
+            tap("08:20", card_hash="b", direction="EXIT"),
+            tap("07:59", card_hash="c"),
+        ],
         [tap("08:15", card_hash="b", landed_at=at("08:25")), tap("10:10", card_hash="d", direction="EXIT")],
         [
             tap("10:00", direction="EXIT", landed_at=at("10:10")),
@@ -188,5 +204,10 @@ def test_an_entry_waits_for_its_exit_and_loses_it_to_a_tap_in_between(spark, rep
     ]
     results = replay(rail.start_entry_exit_match, rail.rides_table, TAPS, batches, "entry_ts", "exit_ts")
     assert results[0] == [(at("07:59"), None), (at("08:00"), None), (at("08:01"), at("08:20"))]
-    assert results[-1] == [(at("07:59"), None), (at("08:00"), at("10:00")), (at("08:01"), None), (at("08:15"), at("08:20"))]
+    assert results[-1] == [
+        (at("07:59"), None),
+        (at("08:00"), at("10:00")),
+        (at("08:01"), None),
+        (at("08:15"), at("08:20")),
+    ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/checkpoint/recent_taps/0"), "timestamp") == [(at("20:00"),)]
