@@ -9,7 +9,9 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,9 @@ Command = Callable[[SparkSession, Arguments], int | None]
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
+# How the text of a model's parameter becomes a value of its type. Lists are separated by commas.
+_READERS = {date: date.fromisoformat, int: int, float: float, Sequence[str]: lambda text: text.split(",")}
+
 # The live tables that follow a Silver table.
 _LIVE_JOBS = {
     "fleet-positions": (GPS, fleet.start_fleet_positions),
@@ -75,6 +80,7 @@ _OPTIONS = {
     "--since": {"required": True, "type": date.fromisoformat, "help": "days from here on get a connection each"},
     "--interval": {"help": "keep running at this pace, e.g. '30 seconds' (default: catch up and end)"},
     "--output": {"help": "store the result in this folder, under the model's name"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the model"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     "folder": {},
     "query": {},
@@ -205,16 +211,15 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     adhoc.query_gold(spark, args.gold, args.query).show(args.rows, truncate=False)
 
 
-@_command("model", "name", "--data", "--output", "--rows")
+@_command("model", "name", "--data", "--set", "--output", "--rows")
 def _model(spark: SparkSession, args: Arguments) -> None:
     """Compute one model, report or forecast."""
     model = models()[args.name]
+    compute = partial(model, spark, args.data, **_parameters(model, args.set))
     if "gold_dir" in inspect.signature(model).parameters:
-        rows = model(spark, args.data, gold_dir=args.output)
-    elif args.output:
-        rows = publish(model(spark, args.data), args.name, args.output)
+        rows = compute(gold_dir=args.output)
     else:
-        rows = model(spark, args.data)
+        rows = publish(compute(), args.name, args.output) if args.output else compute()
     rows.show(args.rows, truncate=False)
 
 
@@ -244,6 +249,18 @@ def _stream_live(spark: SparkSession, args: Arguments) -> None:
     start_job(appended, args.live, args.checkpoint, args.interval).awaitTermination()
 
 
+def _parameters(model: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
+    """``NAME=VALUE`` settings as arguments of the types that a model declares."""
+    types = get_type_hints(model)
+    known = list(inspect.signature(model).parameters)[2:]
+    arguments = {}
+    for name, _, value in (setting.partition("=") for setting in settings):
+        if name not in known:
+            raise SystemExit(f"{model.__name__} has no parameter {name}. It has: {', '.join(known) or 'none'}.")
+        arguments[name] = _READERS.get(types[name], str)(value)
+    return arguments
+
+
 def _lake(args: Arguments) -> Lake:
     return Lake(args.bronze, args.silver, args.gold)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ridelake.functions import ColumnLike, as_column
 
 EARTH_RADIUS_KM = 6371.0
+METRES_PER_DEGREE = math.radians(EARTH_RADIUS_KM * 1000)
 
 # Holds for a row whose lat and lon columns name a place on Earth. NaN fails it.
 ON_EARTH = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"

@@ -63,7 +63,13 @@ class CleaningReport:
 
 
 def ready_to_store(cleaned: DataFrame, feed: Feed, vehicles: DataFrame | None) -> DataFrame:
-    """Add the register's columns and one processing time for the whole write."""
+    """Add the register's columns and one processing time for the whole write.
+
+    Models break ties by ``seq``. Records of documents have none, and get a negative one that keeps a
+    file's records in order and is the same in every run.
+    """
+    if "seq" not in cleaned.columns:
+        cleaned = cleaned.withColumn("seq", F.expr(f"pos - shiftrightunsigned(xxhash64(file_path), 2) - {1 << 31}"))
     return with_register(cleaned, feed, vehicles).withColumn("_processed_at", F.current_timestamp())
 
 

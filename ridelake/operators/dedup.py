@@ -16,15 +16,20 @@ from ridelake.operators.joins import same_key
 _SALTS = 64
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+def keep_first(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnLike], variants: Sequence[str] = ()
+) -> DataFrame:
     """The first row of each key.
 
     Spark applies the rank limit before the shuffle as well, so a key sends at most one row per input
     task however many copies it has. Leading with the key's hash lets both sorts compare numbers.
+
+    ``variants`` are further key columns that take only a few values within a key. The 64-bit hash
+    alone tells those apart, so they are not shuffled unless the result needs them.
     """
     copies = Window.partitionBy("_key_hash", *key).orderBy(*order)
-    ranked = rows.withColumn("_key_hash", F.xxhash64(*key)).withColumn("_rank", F.row_number().over(copies))
-    return ranked.where("_rank = 1").drop("_key_hash", "_rank")
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key, *variants))
+    return hashed.withColumn("_rank", F.row_number().over(copies)).where("_rank = 1").drop("_key_hash", "_rank")
 
 
 def keep_first_and_count(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

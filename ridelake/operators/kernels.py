@@ -66,3 +66,34 @@ def fit_margins(
         flow *= np.exp(step / max(1.0, np.abs(step).max()))[:, None]
         flow *= column_totals / flow.sum(axis=0)
     raise ArithmeticError(f"The margins did not fit within {max_steps} steps.")
+
+
+def cheapest_transport(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """The whole amounts from each giver (row) to each taker (column) with the least total cost.
+
+    Supply and demand have an equal sum, and costs are whole numbers. Amounts are sent along successive
+    cheapest paths, which may take back what was sent before.
+    """
+    sent = np.zeros(cost.shape, dtype=np.int64)
+    while (left := supply - sent.sum(axis=1)).any():
+        wanted = demand - sent.sum(axis=0)
+        to_giver, to_taker = np.where(left > 0, 0.0, np.inf), np.full(len(demand), np.inf)
+        taker_before, giver_before = np.full(len(supply), -1), np.full(len(demand), -1)
+        while _relax(to_taker, giver_before, to_giver[:, None] + cost):
+            _relax(to_giver, taker_before, np.where(sent > 0, to_taker - cost, np.inf).T)
+
+        takers = [np.where(wanted > 0, to_taker, np.inf).argmin()]
+        while (earlier := taker_before[giver_before[takers[-1]]]) >= 0:
+            takers.append(earlier)
+        givers = giver_before[takers]
+        amount = min(wanted[takers[0]], left[givers[-1]], *sent[givers[:-1], takers[1:]])
+        sent[givers, takers] += amount
+        sent[givers[:-1], takers[1:]] -= amount
+    return sent
+
+
+def _relax(best: np.ndarray, reached_from: np.ndarray, offers: np.ndarray) -> bool:
+    """Take each column's cheapest offer where it beats the best so far, and tell whether any did."""
+    better = offers.min(axis=0) < best
+    best[better], reached_from[better] = offers.min(axis=0)[better], offers.argmin(axis=0)[better]
+    return bool(better.any())

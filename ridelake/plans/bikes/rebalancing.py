@@ -7,12 +7,15 @@ demand come only from readings taken before it.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.geo import great_circle_km, hilbert_index
+from ridelake.functions.geo import METRES_PER_DEGREE, great_circle_km, hilbert_index
 from ridelake.functions.time import HOUR_SECONDS, utc_date, utc_hour
 from ridelake.operators.frames import union_all
+from ridelake.operators.kernels import cheapest_transport
 from ridelake.plans.bikes.usage import last_reading_per, rebuild_trips
 from ridelake.plans.core.cleaning import load_clean
 from ridelake.session import materialize
@@ -26,6 +29,8 @@ STALE_HOURS = 6
 # Departures credited to every station, so that one without history still has a claim.
 PRIOR_DEPARTURES = 0.5
 
+_STATION = ["station_id", "lat", "lon", "stock", "target"]
+
 
 def nightly_targets(readings: DataFrame, history_days: int = 14) -> DataFrame:
     """Per ``night`` and station in use: its ``stock``, recent ``departures`` and ``target``.
@@ -73,32 +78,40 @@ def station_locations(readings: DataFrame) -> DataFrame:
     )
 
 
-def plan_moves(targets: DataFrame, locations: DataFrame) -> DataFrame:
-    """The moves that bring every station to its target, without comparing all pairs of stations.
+def plan_moves(targets: DataFrame, locations: DataFrame, district_moves: int = 200) -> DataFrame:
+    """The moves that bring every station to its target, over as few bike-kilometres as can be found.
 
-    Picture a van that follows a space-filling curve through the city, loading surplus bikes and
-    unloading missing ones, last in, first out. A bike is then paired with the nearest gap along the
-    curve at the same height of the load, and places close on the curve are close on the map.
+    A first plan is cut into districts of at most ``district_moves`` neighbouring moves. Each district
+    gives as many bikes as it takes, so a task can replace its moves with the cheapest ones.
     """
-    tour = Window.partitionBy("night").orderBy("on_curve", "station_id")
-    layer = Window.partitionBy("night", "height").orderBy("on_curve", "station_id")
-    return (
-        targets.where("stock != target")
-        .join(locations.withColumn("on_curve", hilbert_index("lat", "lon")), "station_id")
-        .withColumn("surplus", F.expr("stock - target"))
-        .withColumn("load", F.sum("surplus").over(tour))
-        .withColumn(
-            "height", F.expr("explode(sequence(least(load, load - surplus) + 1, greatest(load, load - surplus)))")
-        )
-        .withColumn("here", F.struct("station_id", "lat", "lon", "stock", "target"))
-        .withColumns({"partner": F.lead("here").over(layer), "turn": F.row_number().over(layer)})
-        .where("turn % 2 = 1")
-        .groupBy(
-            "night",
-            F.expr("IF(surplus > 0, here, partner) AS giver"),
-            F.expr("IF(surplus > 0, partner, here) AS taker"),
+    along_curve = Window.partitionBy("night").orderBy("giver.on_curve", "giver.station_id", "taker.station_id")
+    districts = (
+        _moves_along_curve(targets, locations)
+        .withColumn("district", F.floor((F.row_number().over(along_curve) - 1) / district_moves))
+        .selectExpr("night", "district", "stack(2, giver, bikes, taker, -bikes) AS (station, surplus)")
+        .select("night", "district", "station.*", "surplus")
+    )
+
+    def improve(ends: pd.DataFrame) -> pd.DataFrame:
+        stations = ends.groupby(_STATION, as_index=False)["surplus"].sum()
+        givers, takers = stations[stations["surplus"] > 0], stations[stations["surplus"] < 0]
+        north, east = (givers[axis].to_numpy()[:, None] - takers[axis].to_numpy() for axis in ("lat", "lon"))
+        metres = np.rint(np.hypot(north, east * np.cos(np.radians(stations["lat"].median()))) * METRES_PER_DEGREE)
+        sent = cheapest_transport(givers["surplus"].to_numpy(), -takers["surplus"].to_numpy(), metres)
+        rows, columns = sent.nonzero()
+        return pd.DataFrame(
+            {
+                "night": ends["night"].iloc[0],
+                "giver": givers[_STATION].iloc[rows].to_dict("records"),
+                "taker": takers[_STATION].iloc[columns].to_dict("records"),
+                "bikes": sent[rows, columns],
+            }
         )
-        .agg(F.expr("count(*) AS bikes"))
+
+    station = districts.select(*_STATION).schema.simpleString()
+    return (
+        districts.groupBy("night", "district")
+        .applyInPandas(improve, f"night date, giver {station}, taker {station}, bikes bigint")
         .withColumn("distance_km", great_circle_km("giver.lat", "giver.lon", "taker.lat", "taker.lon"))
         .selectExpr(
             "night",
@@ -121,6 +134,31 @@ def bike_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_moves(nightly_targets(readings), station_locations(readings))
 
 
+def _moves_along_curve(targets: DataFrame, locations: DataFrame) -> DataFrame:
+    """A valid plan of mostly short moves, made without comparing any pairs of stations.
+
+    Picture a van that follows a space-filling curve through the city, loading surplus bikes and
+    unloading missing ones, last in, first out. A bike is then paired with the nearest gap along the
+    curve at the same height of the load. Every window holds at most one row per station.
+    """
+    tour = Window.partitionBy("night").orderBy("on_curve", "station_id")
+    layer = Window.partitionBy("night", "height").orderBy("on_curve", "station_id")
+    heights = "sequence(least(load, load - surplus) + 1, greatest(load, load - surplus))"
+    return (
+        targets.where("stock != target")
+        .join(locations.withColumn("on_curve", hilbert_index("lat", "lon")), "station_id")
+        .withColumn("surplus", F.expr("stock - target"))
+        .withColumn("load", F.sum("surplus").over(tour))
+        .withColumn("height", F.explode(F.expr(heights)))
+        .withColumn("here", F.struct("on_curve", *_STATION))
+        .withColumns({"partner": F.lead("here").over(layer), "turn": F.row_number().over(layer)})
+        .where("turn % 2 = 1")
+        .selectExpr("night", "IF(surplus > 0, here, partner) AS giver", "IF(surplus > 0, partner, here) AS taker")
+        .groupBy("night", "giver", "taker")
+        .agg(F.expr("count(*) AS bikes"))
+    )
+
+
 def _until_plan(instant: str) -> Column:
     """The instant on a clock that shows the date of the coming plan and reaches midnight as it is made."""
     return F.timestamp_seconds(F.unix_seconds(instant) + (24 - PLAN_HOUR) * HOUR_SECONDS)

@@ -63,22 +63,17 @@ def validate(records: DataFrame, feed: Feed) -> DataFrame:
     ``timestamp`` becomes the instant and its text moves to ``raw_timestamp``. ``reason`` is null for a
     good record.
     """
-    rules = {"bad_timestamp": "timestamp IS NOT NULL", **feed.rules}
-    branches = " ".join(f"WHEN ({holds}) IS NOT TRUE THEN '{reason}'" for reason, holds in rules.items())
-    derived = {
-        "reason": F.expr(f"CASE {branches} END"),
-        "_source": F.lit(f"bronze/{feed.name}"),
-        "data": utc_date("timestamp"),
-    }
-    if feed.outlier:
-        derived["is_outlier"] = F.expr(feed.outlier)
-    renamed = records.withColumnRenamed("timestamp", "raw_timestamp")
-    return with_column_once(renamed, "timestamp", parse_instant("raw_timestamp")).withColumns(derived)
+    return _with_silver_columns(_with_reason(records, feed), feed)
 
 
 def first_copies(records: DataFrame, feed: Feed) -> DataFrame:
-    """The first complete copy of each key, validated, whether good or not."""
-    return validate(keep_first(records.where(is_complete(feed)), feed.key, arrival_order(records)), feed)
+    """The first complete copy of each key, validated, whether good or not.
+
+    Records are judged before the shuffle, so that fields which only the rules read stay out of it.
+    """
+    judged = _with_reason(records.where(is_complete(feed)), feed)
+    spellings = ["raw_timestamp"] if "timestamp" in feed.key else []
+    return _with_silver_columns(keep_first(judged, feed.key, arrival_order(records), spellings), feed)
 
 
 def clean(records: DataFrame, feed: Feed) -> DataFrame:
@@ -175,3 +170,16 @@ def silver_gps_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_gps_strictly(*tables).select(
         "vehicle_id", "timestamp", "seq", "line_id", "line_name", "lat", "lon", "speed_kmh", "is_outlier", "capacidade"
     )
+
+
+def _with_reason(records: DataFrame, feed: Feed) -> DataFrame:
+    rules = {"bad_timestamp": "timestamp IS NOT NULL", **feed.rules}
+    branches = " ".join(f"WHEN ({holds}) IS NOT TRUE THEN '{reason}'" for reason, holds in rules.items())
+    renamed = records.withColumnRenamed("timestamp", "raw_timestamp")
+    parsed = with_column_once(renamed, "timestamp", parse_instant("raw_timestamp"))
+    return parsed.withColumn("reason", F.expr(f"CASE {branches} END"))
+
+
+def _with_silver_columns(judged: DataFrame, feed: Feed) -> DataFrame:
+    flag = {"is_outlier": F.expr(feed.outlier)} if feed.outlier else {}
+    return judged.withColumns({"_source": F.lit(f"bronze/{feed.name}"), "data": utc_date("timestamp"), **flag})

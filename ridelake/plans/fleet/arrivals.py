@@ -7,12 +7,10 @@ stop when its progress first comes to the stop's, a moment interpolated between
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.geo import EARTH_RADIUS_KM, ON_EARTH
+from ridelake.functions.geo import METRES_PER_DEGREE, ON_EARTH
 from ridelake.functions.labels import day_period
 from ridelake.functions.time import SECOND_MICROS, micros_between, utc_hour
 from ridelake.operators.frames import with_column_once
@@ -24,8 +22,6 @@ from ridelake.session import store
 from ridelake.sources.feeds import GPS, MAX_PLAUSIBLE_SPEED_KMH
 from ridelake.sources.schemas import read_input
 
-_METRES_PER_DEGREE = math.radians(EARTH_RADIUS_KM * 1000)
-
 
 def route_shapes(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Per line its ``length_m`` and ``waypoints``: the located stops in outbound order.
@@ -36,8 +32,8 @@ def route_shapes(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """
     outbound = Window.partitionBy("line_id").orderBy("place")
     to_lat, to_lon = (F.coalesce(F.lead(name).over(outbound), name) - F.col(name) for name in ("lat", "lon"))
-    lon_m = F.cos(F.radians("lat")) * _METRES_PER_DEGREE
-    north_m, east_m = to_lat * _METRES_PER_DEGREE, to_lon * lon_m
+    lon_m = F.cos(F.radians("lat")) * METRES_PER_DEGREE
+    north_m, east_m = to_lat * METRES_PER_DEGREE, to_lon * lon_m
     waypoint = "place, stop_id, lat, lon, lon_m, along_m, leg_m, cos(bearing) AS north, sin(bearing) AS east"
     return (
         routes.selectExpr("line_id", "size(stop_ids) AS places", "posexplode(stop_ids) AS (place, stop_id)")
@@ -153,7 +149,7 @@ def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _offset_m(leg: Column) -> tuple[Column, Column]:
     """A reading's metres north and east of the start of a leg."""
-    return (F.col("lat") - leg.lat) * _METRES_PER_DEGREE, (F.col("lon") - leg.lon) * leg.lon_m
+    return (F.col("lat") - leg.lat) * METRES_PER_DEGREE, (F.col("lon") - leg.lon) * leg.lon_m
 
 
 def _ahead_m(leg: Column) -> Column:

@@ -19,7 +19,7 @@ from ridelake.plans.core.cleaning import load_clean
 from ridelake.plans.forecasts import FIRST_HELD_OUT_DAY
 from ridelake.plans.network.dimensions import HOLIDAYS, is_holiday
 from ridelake.plans.weather.hours import load_weather
-from ridelake.session import materialize
+from ridelake.session import materialize, materialize_and_measure
 from ridelake.sources.feeds import TAPS
 
 logger = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def forecast_entries(
         .join(weather.select("hour_start", "is_rain"), "hour_start", "left")
     )
     history = counts.where(f"hour < {training_hours}")
-    hours = materialize(_with_network_profile(hours, history, training_hours))
+    hours = _with_network_profile(hours, history, training_hours)
 
     by_slot = history.join(hours, "hour").groupBy("station_id", "slot").agg(F.expr("sum(actual) AS in_slot"))
     expected = "station_entries * slot_share"
@@ -101,24 +101,21 @@ def _with_network_profile(hours: DataFrame, history: DataFrame, training_hours:
     """Add to the calendar of hours what all stations together say about each hour's slot and weather.
 
     ``slot_share`` is the slot's share of all entries, and ``exposure`` its training hours weighted by
-    their ``weather_factor``. The windows hold one row per hour of the calendar.
+    their ``weather_factor``. A slot's window holds one row per day.
     """
     network = history.groupBy("hour").agg(F.expr("sum(actual) AS entries"))
-    slot, everything = Window.partitionBy("slot"), Window.partitionBy()
-    in_rain = [
-        F.expr(f"sum(IF(is_rain, {name}, 0))").over(everything) + PRIOR_ENTRIES for name in ("entries", "if_dry")
-    ]
-    return (
+    slot = Window.partitionBy("slot")
+    observed, (total, rain_factor) = materialize_and_measure(
         hours.join(network, "hour", "left")
-        .repartition(1)
         .withColumn("entries", F.expr(f"CASE WHEN hour < {training_hours} THEN coalesce(entries, 0) END"))
         .withColumn("dry_mean", F.expr("avg(CASE WHEN is_rain IS NOT TRUE THEN entries END)").over(slot))
-        .withColumn("if_dry", F.expr("CASE WHEN entries IS NOT NULL THEN coalesce(dry_mean, entries) END"))
-        .withColumn("weather_factor", F.when(F.col("is_rain"), in_rain[0] / in_rain[1]).otherwise(1.0))
-        .withColumns(
-            {
-                "exposure": F.expr("sum(CASE WHEN entries IS NOT NULL THEN weather_factor END)").over(slot),
-                "slot_share": F.try_divide(F.sum("entries").over(slot), F.sum("entries").over(everything)),
-            }
-        )
+        .withColumn("if_dry", F.expr("CASE WHEN entries IS NOT NULL THEN coalesce(dry_mean, entries) END")),
+        F.expr("greatest(sum(entries), 1)"),
+        F.expr(f"(sum(IF(is_rain, entries, 0)) + {PRIOR_ENTRIES}) / (sum(IF(is_rain, if_dry, 0)) + {PRIOR_ENTRIES})"),
+    )
+    return observed.withColumn("weather_factor", F.when(F.col("is_rain"), rain_factor).otherwise(1.0)).withColumns(
+        {
+            "exposure": F.expr("sum(CASE WHEN entries IS NOT NULL THEN weather_factor END)").over(slot),
+            "slot_share": F.sum("entries").over(slot) / total,
+        }
     )

@@ -23,7 +23,7 @@ def take_stock(spark: SparkSession, layer_dir: str) -> DataFrame:
     The day is that of Bronze's ``ano=/mes=/dia=`` folders or of a table's date partition, else null.
     """
     levels = F.concat_ws("-", *(F.regexp_extract("file_path", rf"/{level}=(\d+)/", 1) for level in DAY_LEVELS))
-    partition = F.regexp_extract("file_path", r"/\w+=(\d{4}-\d\d-\d\d)/", 1)
+    partition = F.regexp_extract("file_path", r"/\w+=(\d{4}-\d\d-\d\d)/.*\.parquet", 1)
     return (
         list_files(spark, layer_dir)
         .groupBy(

@@ -56,6 +56,14 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def parallel_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a small result is still shared among the cores.
+
+    Writing many small partitions costs time per file and not per byte, which is all that Spark weighs.
+    """
+    return default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import ColumnLike, as_column
 from ridelake.functions.time import as_zoneless
 from ridelake.operators.frames import even_out, union_all, with_column_once
+from ridelake.session import parallel_writes
 from ridelake.sources import files
 from ridelake.sources.feeds import Source
 from ridelake.sources.schemas import INPUT_TABLES, Columns, as_landed, ddl, no_rows
@@ -26,6 +27,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DOCUMENT_FILES = {"format": "binaryFile", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN_FROM_SPARK = r"/(\.|_[^/=]*(/|$))"
 _END_MARK = uuid.uuid4().hex
 
 
@@ -49,7 +51,8 @@ def append_lines(records: DataFrame, bronze_dir: str, source: Source) -> None:
     values = folder_values("landed_at", source.hourly)
     placed = records.withColumns(values).hint("rebalance", *values)
     writer = placed.write.mode("append").partitionBy(*values)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{bronze_dir}/{source.name}")
+    with parallel_writes(records.sparkSession):
+        writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{bronze_dir}/{source.name}")
 
 
 def read_lines(spark: SparkSession, bronze_dir: str, source: Source) -> DataFrame:
@@ -69,14 +72,15 @@ def read_documents(spark: SparkSession, bronze_dir: str, source: Source) -> Data
     path = f"{bronze_dir}/{source.name}"
     if not files.exists(spark, path):
         return no_rows(spark, INPUT_TABLES["bronze_files"])
-    with_content = _as_documents(spark.read.load(path, **_DOCUMENT_FILES), bronze_dir)
-    return union_all([even_out(with_content, "file_path"), empty_documents(spark, bronze_dir, source)])
+    visible = _as_documents(spark.read.load(path, **_DOCUMENT_FILES), bronze_dir)
+    return union_all([even_out(visible, "file_path"), overlooked_documents(spark, bronze_dir, source)])
 
 
-def empty_documents(spark: SparkSession, bronze_dir: str, source: Source) -> DataFrame:
-    """The documents of size 0, which Spark's readers pass over in silence."""
-    listed = files.list_files(spark, bronze_dir, below=source.name)
-    return listed.where("bytes = 0 AND endswith(file_path, '.json')").selectExpr("file_path", "'' AS body")
+def overlooked_documents(spark: SparkSession, bronze_dir: str, source: Source) -> DataFrame:
+    """The documents that Spark's readers pass over in silence: empty ones and those with a hidden name."""
+    is_overlooked = (F.col("bytes") == 0) | F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
+    listed = files.list_files(spark, bronze_dir, below=source.name).where("endswith(file_path, '.json')")
+    return files.read_listed(listed.where(is_overlooked), bronze_dir).selectExpr("file_path", "string(content) AS body")
 
 
 def watch_documents(spark: SparkSession, bronze_dir: str, source: Source, **options: str) -> DataFrame:

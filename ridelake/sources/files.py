@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,9 +12,9 @@ from typing import Any
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Levels of a layer (source, year, month, day) that one task lists before all tasks share the rest.
-_TOP_LEVELS = 4
+_LISTING = pa.schema([("file_path", pa.string()), ("bytes", pa.int64())])
 
 # Hadoop file system schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -56,41 +57,49 @@ def arrow_location(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSyste
 def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
     """``file_path`` (relative to ``root``) and ``bytes`` of every file in a layer, or in one folder of it.
 
-    Spark's readers skip empty and hidden files, which is just what an audit must see. The tasks do
-    the listing, a day's folder at a time, and no file is opened.
+    Spark's readers skip empty and hidden files, which is just what an audit must see. No file is opened.
+    One task walks down to the folders of the days, which all tasks then share, and again for the hours.
     """
     file_system, base = arrow_location(spark, root)
-    layout = pa.schema([("file_path", pa.string()), ("bytes", pa.int64())])
 
-    def entries(folder: str, recursive: bool) -> list[tuple[str, int | None]]:
-        selector = arrow_fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
-        return [(found.path[len(base) + 1 :], found.size) for found in file_system.get_file_info(selector)]
-
-    def as_batch(found: list[tuple[str, int | None]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([dict(zip(layout.names, entry)) for entry in found], layout)
-
-    def list_top_levels(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders = [below]
-        for _level in range(_TOP_LEVELS - bool(below)):
-            found = [entry for folder in folders for entry in entries(folder, recursive=False)]
-            folders = [path for path, size in found if size is None]
-            yield as_batch([(path, size) for path, size in found if size is not None])
-        yield as_batch([(folder, None) for folder in folders])
-
-    def list_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def opened(entries: pa.RecordBatch, levels: float) -> Iterator[pa.RecordBatch]:
+        """Replace folders, which are the entries without a size, with what lies so many levels inside."""
+        if levels == 0:
+            yield entries
+            return
+        yield entries.drop_null()
+        for folder in entries["file_path"].filter(entries["bytes"].is_null()).to_pylist():
+            path = f"{base}/{folder}".rstrip("/")
+            inside = arrow_fs.FileSelector(path, allow_not_found=True, recursive=levels == math.inf)
+            found = file_system.get_file_info(inside)
+            columns = [[entry.path[len(base) + 1 :] for entry in found], [entry.size for entry in found]]
+            yield from opened(pa.record_batch(columns, schema=_LISTING), 0 if inside.recursive else levels - 1)
+
+    def descend(listing: DataFrame, levels: float) -> DataFrame:
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from opened(batch.cast(_LISTING), levels)
+
+        return listing.mapInArrow(in_task, "file_path string, bytes bigint")
+
+    cores = spark.sparkContext.defaultParallelism
+    top = spark.range(0, 1, 1, 1).select(F.lit(below).alias("file_path"), F.expr("bigint(NULL) AS bytes"))
+    days = descend(top, levels=3 if below else 4).repartition(cores, "file_path")
+    hours = descend(days, levels=1).repartition(cores, "file_path")
+    return descend(hours, levels=math.inf).where("bytes IS NOT NULL")
+
+
+def read_listed(listing: DataFrame, root: str) -> DataFrame:
+    """``file_path`` and binary ``content`` of the files in a part of :func:`list_files`' result."""
+    file_system, base = arrow_location(listing.sparkSession, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch
-            for folder in batch.filter(batch["bytes"].is_null())["file_path"].to_pylist():
-                yield as_batch(entries(folder, recursive=True))
-
-    schema = "file_path string, bytes bigint"
-    return (
-        spark.range(0, 1, 1, 1)
-        .mapInArrow(list_top_levels, schema)
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .mapInArrow(list_the_rest, schema)
-        .where("bytes IS NOT NULL")
-    )
+            for path in batch["file_path"].to_pylist():
+                with file_system.open_input_file(f"{base}/{path}") as file:
+                    yield pa.record_batch({"file_path": [path], "content": [file.read()]})
+
+    return listing.mapInArrow(read, "file_path string, content binary")
 
 
 @dataclass(frozen=True)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import same_key
-from ridelake.session import batched_listing, materialize_and_measure, new_folder
+from ridelake.session import batched_listing, materialize_and_measure, new_folder, parallel_writes
 from ridelake.sources import files
 from ridelake.sources.schemas import Columns, ddl, no_rows
 
@@ -56,11 +56,10 @@ class Table:
     def overwrite(self, rows: DataFrame, last_step: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rebuild the table in full. ``last_step`` runs in the tasks that write, after the last shuffle."""
         arranged = self._arranged(rows)
-        writer = self._writer(last_step(arranged) if last_step else arranged)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save()
+        self._write(last_step(arranged) if last_step else arranged, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._arranged(rows)).mode("append").save()
+        self._write(self._arranged(rows), "append")
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Replace the folders that ``rows`` belong to, and empty those of ``partitions`` that get no rows.
@@ -69,7 +68,7 @@ class Table:
         """
         written = Observation()
         observed = self._arranged(rows).observe(written, self.partitions_seen())
-        self._writer(observed).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        self._write(observed, "overwrite", partitionOverwriteMode="dynamic")
         for value in {str(value) for value in partitions} - set(written.get["partitions"]):
             if files.exists(self.spark, self._folder(value)):
                 nothing = no_rows(self.spark, self.columns).drop(self.partition_by[0])
@@ -103,6 +102,7 @@ class Table:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._conformed(rows).write.format("parquet").partitionBy(*self.partition_by)
-        return writer.options(path=self.path, compression="snappy")
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = self._conformed(rows).write.mode(mode).partitionBy(*self.partition_by).options(**options)
+        with parallel_writes(rows.sparkSession):
+            writer.parquet(self.path, compression="snappy")

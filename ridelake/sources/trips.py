@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.session import parallel_writes
 from ridelake.sources import files
 from ridelake.sources.bronze import DAY_LEVELS, folder_name, folder_values
 from ridelake.sources.schemas import TRIP_FIELDS, ddl, no_rows
@@ -61,7 +62,8 @@ def land_days(trips: DataFrame, bronze_dir: str) -> None:
     placed = trips.select(*TRIP_FIELDS).withColumns(values).hint("rebalance", *values)
     exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "lineSep": "\n"}
     writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*values)
-    writer.options(**_CSV_DIALECT, **exact).csv(f"{bronze_dir}/{TRIPS_FOLDER}")
+    with parallel_writes(trips.sparkSession):
+        writer.options(**_CSV_DIALECT, **exact).csv(f"{bronze_dir}/{TRIPS_FOLDER}")
 
 
 def read_landed_days(spark: SparkSession, bronze_dir: str, days: Sequence[date] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from ridelake.jobs.incremental import merge_load
 from ridelake.jobs.quarantine import quarantine_table, unreadable
 from ridelake.operators.frames import cached, with_column_once
 from ridelake.plans.core.cleaning import is_complete
-from ridelake.sources.bronze import decode_documents, empty_documents, watch_documents
+from ridelake.sources.bronze import decode_documents, overlooked_documents, watch_documents
 from ridelake.sources.feeds import GPS, TAPS, Feed
 from ridelake.sources.schemas import as_landed
 from ridelake.sources.tables import Table
@@ -56,8 +56,9 @@ def start_silver(
 
 def quarantine_empty_files(spark: SparkSession, bronze_dir: str, silver_dir: str, feed: Feed = GPS) -> None:
     """Record the documents of size 0, which never show up in a stream. Run it between runs of the stream."""
-    empty = unreadable(decode_documents(empty_documents(spark, bronze_dir, feed), feed.fields))
-    quarantine_table(spark, silver_dir, feed).replace_partitions(empty.withColumn("load_no", F.lit(_NO_LOAD)))
+    empty = overlooked_documents(spark, bronze_dir, feed).where("body = ''")
+    aside = unreadable(decode_documents(empty, feed.fields))
+    quarantine_table(spark, silver_dir, feed).replace_partitions(aside.withColumn("load_no", F.lit(_NO_LOAD)))
 
 
 def unique_taps_table(spark: SparkSession, live_dir: str) -> Table:

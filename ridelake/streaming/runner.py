@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.functions import ColumnLike
 from ridelake.functions.time import as_instant, minutes_between
 from ridelake.session import default_settings
+from ridelake.sources.files import qualified
 from ridelake.sources.schemas import Columns, ddl
 
 # Jobs that forget the past use only records that land within this many minutes of their instant.
@@ -30,6 +31,15 @@ _QUERY_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# In a mounted folder, Hadoop already keeps checksums and renames are atomic. Spark's own means to both
+# start several processes per state file there.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def watch_parquet(spark: SparkSession, folder: str, columns: Columns, **options: str) -> DataFrame:
     """A stream of the Parquet files added to a folder. ``options`` go to Spark's file source."""
@@ -60,5 +70,6 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with default_settings(stream.sparkSession, _QUERY_DEFAULTS):
+    is_mounted = qualified(stream.sparkSession, checkpoint_dir).startswith("file:")
+    with default_settings(stream.sparkSession, _QUERY_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if is_mounted else {})):
         return writer.option("checkpointLocation", f"{checkpoint_dir}/progress").start()

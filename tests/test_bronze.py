@@ -44,10 +44,16 @@ def test_arrays_and_single_records_at_any_depth(spark, tmp_path):
     bodies = {
         "a b+100%.json": '\n [{"lat": 1, "status": "a}, {b]"}, {"more": {"lat": 9}, "LAT": 9, "status": "S\\u00e3o"}] ',
         "status=folder/deep/one.json": json.dumps({"status": "alone", "lat": 2.5}, indent=2),
+        ".hidden.json": '{"lat": 4}',
+        "_hidden/a.json": '{"lat": 5}',
+        "_not=hidden/a.json": '{"lat": 6}',
         "nothing.json": "[]",
         "unfinished.json.tmp": '[{"lat": 3}]',
     }
     assert scan(spark, tmp_path, bodies, "lat", "status") == [
+        (".hidden.json", 0, None, 4.0, None),
+        ("_hidden/a.json", 0, None, 5.0, None),
+        ("_not=hidden/a.json", 0, None, 6.0, None),
         ("a b+100%.json", 0, None, 1.0, "a}, {b]"),
         ("a b+100%.json", 1, None, None, "São"),
         ("status=folder/deep/one.json", 0, None, 2.5, "alone"),

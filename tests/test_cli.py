@@ -31,7 +31,7 @@ def inputs(spark, tmp_path):
         "gps_readings": [reading(), reading("08:01", speed_kmh=5.0, direction="odd")],
         "gate_taps": [tap()],
         "gate_buffer": [{**tap(), "card_id": "CARD-1", "sent_at": at("08:01")}],
-        "trips": [trip("T")],
+        "trips": [trip("T", vehicle_id="BUS-0001")],
         "vehicles": [{"vehicle_id": "BUS-0001", "tipo": "micro"}],
     }
     for name, records in tables.items():
@@ -69,3 +69,11 @@ def test_a_live_table_follows_the_streamed_silver(spark, run, tmp_path):
         run("stream-silver --bronze ~/bronze --silver ~/silver --checkpoint ~/silver-progress")
         run("stream-live line-monitor --silver ~/silver --live ~/live --checkpoint ~/monitor-progress")
     assert rows_of(line_windows_table(spark, f"{tmp_path}/live").read(), "readings") == [(2,)] * 3
+
+
+def test_a_model_takes_its_parameters(run, inputs):
+    assert "|inativo" in run("model vehicle_status --data ~/data --set as_of=2026-01-12")
+    assert "|ativo" in run("model vehicle_status --data ~/data --set as_of=2026-01-11")
+    assert "Sexta   |true" in run("model dim_calendar --data ~/data --set holidays=12-25,2026-01-02 --rows 2")
+    with pytest.raises(SystemExit, match="It has: gold_dir, as_of"):
+        run("model vehicle_status --data ~/data --set day=2026-01-11")

@@ -5,13 +5,16 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import date, timedelta
-from itertools import groupby
+from itertools import groupby, permutations
 
+import numpy as np
 import pytest
 
+from ridelake.operators.kernels import cheapest_transport
 from ridelake.plans.bikes import rebalancing
 from ridelake.plans.core.cleaning import load_clean
 from ridelake.plans.fleet.arrivals import stop_arrival_times, stop_arrivals, times_between_stops
+from ridelake.session import materialize
 from ridelake.sources.feeds import BIKES, GPS
 from tests.builders import at, bike, cleaned, frame, reading
 from tests.comparison import rows_of
@@ -96,17 +99,32 @@ def test_bikes_go_to_the_nearby_stations_that_riders_leave_from(spark):
     ]
 
 
-def test_the_moves_bring_every_station_exactly_to_its_target(spark, rough_data_dir):
-    change = Counter()
-    plan = rebalancing.bike_rebalancing_plan(spark, rough_data_dir)
-    moves = rows_of(plan, "night", "from_station_id", "to_station_id", "bikes")
-    for night, giver, taker, bikes in moves:
-        change[night, giver] -= bikes
-        change[night, taker] += bikes
-    targets = rebalancing.nightly_targets(load_clean(spark, rough_data_dir, BIKES)).where("stock != target")
-    wanted = {
-        (night, station): gap
-        for night, station, gap in rows_of(targets.selectExpr("night", "station_id", "target - stock"))
-    }
-    assert moves and dict(change) == wanted
-    assert 2 * sum(move[3] for move in moves) == sum(map(abs, wanted.values()))
+def test_the_moves_bring_every_station_exactly_to_its_target_in_districts_of_any_size(spark, rough_data_dir):
+    readings = load_clean(spark, rough_data_dir, BIKES)
+    targets = materialize(rebalancing.nightly_targets(readings).where("stock != target"))
+    wanted = {row[:2]: row[2] for row in rows_of(targets.selectExpr("night", "station_id", "target - stock"))}
+    kilometres = []
+    for plan in (
+        rebalancing.plan_moves(targets, rebalancing.station_locations(readings), district_moves=2),
+        rebalancing.bike_rebalancing_plan(spark, rough_data_dir),
+    ):
+        moves = rows_of(plan, "night", "from_station_id", "to_station_id", "bikes", "distance_km")
+        change = Counter()
+        for night, giver, taker, bikes, _ in moves:
+            change[night, giver] -= bikes
+            change[night, taker] += bikes
+        assert dict(change) == wanted
+        assert 2 * sum(move[3] for move in moves) == sum(map(abs, wanted.values()))
+        kilometres.append(sum(bikes * distance for *_, bikes, distance in moves))
+    assert kilometres[0] > kilometres[1] > 0
+
+
+def test_no_assignment_is_cheaper_than_the_transport_found():
+    rng = np.random.default_rng(9)
+    for _ in range(200):
+        cost = rng.integers(0, 5, size=(4, 3))
+        givers, takers = rng.integers(0, 4, size=6), rng.integers(0, 3, size=6)
+        supply, demand = np.bincount(givers, minlength=4), np.bincount(takers, minlength=3)
+        sent = cheapest_transport(supply, demand, cost)
+        assert sent.min() >= 0 and (sent.sum(axis=1) == supply).all() and (sent.sum(axis=0) == demand).all()
+        assert (sent * cost).sum() == min(cost[givers, order].sum() for order in set(permutations(takers)))
