@@ -26,9 +26,9 @@ def great_circle_km(lat_a: ColumnLike, lon_a: ColumnLike, lat_b: ColumnLike, lon
     return F.when((lat_a + lon_a + lat_b + lon_b).isNotNull(), angle * (2 * EARTH_RADIUS_KM))
 
 
-def grid_cell(degrees: ColumnLike, cells_per_degree: int) -> Column:
-    """The index, along one axis, of the map cell that holds a coordinate."""
-    return F.floor(as_column(degrees) * float(cells_per_degree)).cast("int")
+def grid_cell(cells_per_degree: int) -> list[Column]:
+    """``cell_lat`` and ``cell_lon``: the numbers of the map cell that holds a row's ``lat`` and ``lon``."""
+    return [F.expr(f"int(floor({axis} * {cells_per_degree}D)) AS cell_{axis}") for axis in ("lat", "lon")]
 
 
 def hilbert_index(lat_name: str, lon_name: str, bits: int = 20) -> Column:

@@ -18,7 +18,7 @@ from ridelake.plans.core.cleaning import silver_table
 from ridelake.session import concurrently, new_folder
 from ridelake.sources.feeds import GPS, TAPS, Feed
 from ridelake.sources.schemas import Columns
-from ridelake.sources.tables import Table
+from ridelake.sources.tables import Partitions, Table
 
 # When a mart's rows were built, under the name that dashboards read it by.
 BUILD_TIME = "_dbt_updated_at"
@@ -38,7 +38,7 @@ class Mart:
     def table(self, spark: SparkSession, gold_dir: str) -> Table:
         """The stored mart, partitioned by ``dia``: its ``data`` as a date."""
         columns = {**self.columns, BUILD_TIME: "timestamp", "dia": "date"}
-        return Table(spark, f"{gold_dir}/{self.name}", columns, partition_by=("dia",), small_partitions=True)
+        return Table(spark, f"{gold_dir}/{self.name}", columns, partition_by=("dia",), layout=Partitions.SMALL)
 
     def read(self, spark: SparkSession, gold_dir: str, days: Iterable[object] | None = None) -> DataFrame:
         return self.table(spark, gold_dir).read(days).select(*self.columns)

@@ -84,9 +84,8 @@ def refresh_kpis(
     before = materialize(KPIS.read(spark, gold_dir).selectExpr(*key, "total_leituras AS leituras_antes"))
     refresh_mart(KPIS, records, silver_dir, gold_dir, load_no, vehicles)
     after = KPIS.read(spark, gold_dir).alias("after")
-    return after.join(before.alias("before"), same_key("after", "before", key), "left").select(
-        "after.*", "leituras_antes"
-    )
+    both = after.join(before.alias("before"), same_key("after", "before", key), "left")
+    return both.select("after.*", "leituras_antes")
 
 
 def reprocess_gps_day(records: DataFrame, day: date, silver_dir: str, vehicles: DataFrame | None = None) -> DataFrame:

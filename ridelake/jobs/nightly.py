@@ -51,10 +51,8 @@ class NightlyBatch:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, lake: Lake) -> NightlyBatch:
-        return cls(
-            *(read_input(spark, data_dir, name) for name in (GPS.input_table, TAPS.input_table, "trips", "vehicles")),
-            lake,
-        )
+        tables = (GPS.input_table, TAPS.input_table, "trips", "vehicles")
+        return cls(*(read_input(spark, data_dir, name) for name in tables), lake)
 
     @property
     def spark(self) -> SparkSession:
@@ -64,14 +62,12 @@ class NightlyBatch:
         """Run the day's stages that are not yet done, up to and including ``until``."""
         log = self._log(day)
         done = {entry["stage"] for entry in log.entries() if entry["status"] == "done"}
-        work = dict(
-            zip(STAGES, (self._require_bronze, self._extract, self._build_silver, self._build_gold, self._test))
-        )
-        for stage in STAGES[: STAGES.index(until) + 1]:
+        steps = (self._require_bronze, self._extract, self._build_silver, self._build_gold, self._test)
+        for stage, step in zip(STAGES[: STAGES.index(until) + 1], steps):
             if stage in done:
                 continue
             try:
-                details = work[stage](day) or {}
+                details = step(day) or {}
             except Exception as error:
                 status = "missing_partition" if isinstance(error, MissingPartitionError) else "failed"
                 log.append(stage=stage, status=status, at=datetime.now(UTC), error=str(error))

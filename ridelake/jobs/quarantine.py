@@ -12,7 +12,7 @@ from ridelake.plans.core.cleaning import LINEAGE, arrival_order, clean, verdicts
 from ridelake.session import concurrently, new_folder
 from ridelake.sources.feeds import GPS, TAPS, Feed
 from ridelake.sources.schemas import read_input
-from ridelake.sources.tables import Table
+from ridelake.sources.tables import Partitions, Table
 
 
 def quarantine_folder(silver_dir: str, source_name: str) -> str:
@@ -29,7 +29,13 @@ def quarantine_table(spark: SparkSession, silver_dir: str, feed: Feed) -> Table:
         "reason": "string",
         "load_no": "int",
     }
-    return Table(spark, quarantine_folder(silver_dir, feed.name), columns, partition_by=("reason", "load_no"))
+    return Table(
+        spark,
+        quarantine_folder(silver_dir, feed.name),
+        columns,
+        partition_by=("reason", "load_no"),
+        layout=Partitions.FEW,
+    )
 
 
 def unreadable(decoded: DataFrame) -> DataFrame:
@@ -55,12 +61,8 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, silver_dir: str | Non
     """Set every rejected reading and tap aside, and list them with the first rule that each failed."""
     silver_dir = silver_dir or new_folder(spark, "silver")
     feeds = (GPS, TAPS)
-    concurrently(
-        spark, *(
-            partial(set_rejects_aside, read_input(spark, data_dir, feed.input_table), feed, silver_dir)
-            for feed in feeds
-        )
-    )
+    inputs = [(read_input(spark, data_dir, feed.input_table), feed) for feed in feeds]
+    concurrently(spark, *(partial(set_rejects_aside, records, feed, silver_dir) for records, feed in inputs))
     return union_all(
         quarantine_table(spark, silver_dir, feed)
         .read()

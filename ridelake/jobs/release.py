@@ -43,11 +43,10 @@ def release_days(mart: Mart, staged: DataFrame, gold_dir: str) -> DataFrame:
     passing = [day for day, failed in failed_by_day.items() if not failed]
     mart.write(models[mart.name].where(F.col("dia").cast("string").isin(passing)), gold_dir, passing)
 
-    stored = mart.table(staged.sparkSession, gold_dir).read(failed_by_day)
+    offered = models[mart.name].selectExpr("dia", "1 AS offered")
+    stored = mart.table(staged.sparkSession, gold_dir).read(failed_by_day).selectExpr("dia", "1 AS stored")
     return (
-        union_all(
-            [verdicts, models[mart.name].selectExpr("dia", "1 AS offered"), stored.selectExpr("dia", "1 AS stored")]
-        )
+        union_all([verdicts, offered, stored])
         .groupBy(F.lit(mart.name).alias("mart"), F.expr("dia AS data"))
         .agg(
             F.expr("sum(array_size(failed)) AS failed_checks"),

@@ -130,13 +130,8 @@ def store_silver(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], silv
     """Build Silver tables from the raw tables of a data folder, and return the folder that holds them."""
     silver_dir = silver_dir or new_folder(spark, "silver")
     vehicles = read_input(spark, data_dir, "vehicles") if any(feed.register_columns for feed in feeds) else None
-    concurrently(
-        spark,
-        *(
-            partial(write_silver, read_input(spark, data_dir, feed.input_table), feed, silver_dir, vehicles)
-            for feed in feeds
-        ),
-    )
+    inputs = [(read_input(spark, data_dir, feed.input_table), feed) for feed in feeds]
+    concurrently(spark, *(partial(write_silver, records, feed, silver_dir, vehicles) for records, feed in inputs))
     return silver_dir
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -19,13 +20,11 @@ from ridelake.plans.quality.data_tests import TRIP_ESSENTIALS, TRIP_LENGTHS
 from ridelake.session import concurrently, new_folder
 from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import INPUT_TABLES, TRIP_FIELDS, Columns, read_input
-from ridelake.sources.tables import Table
+from ridelake.sources.tables import Partitions, Table
 from ridelake.sources.trips import TRIPS_FOLDER, land_days, read_landed_days, scan_csv
 
 logger = logging.getLogger(__name__)
 
-_ARRIVES_FIRST = "(arrival_ts < departure_ts) IS TRUE"
-
 
 def trips_table(spark: SparkSession, silver_dir: str) -> Table:
     """The Silver trips, partitioned by service day, each with the file or the correction it came from."""
@@ -70,38 +69,30 @@ def clean_trip_files(spark: SparkSession, bronze_dir: str, silver_dir: str, mult
     Malformed lines and those that break the ticketing table's constraints go to the quarantine. A trip
     that arrives before it departs is kept and flagged.
     """
-    broken = _first_broken([*TRIP_ESSENTIALS, *TRIP_LENGTHS])
-    judged = scan_csv(spark, bronze_dir, multiline).withColumn(
-        "reason", F.when(F.col("malformed"), "malformed").otherwise(broken)
+    reason = F.when(F.col("malformed"), "malformed").otherwise(_first_broken([*TRIP_ESSENTIALS, *TRIP_LENGTHS]))
+    judged = (
+        scan_csv(spark, bronze_dir, multiline)
+        .withColumn("reason", reason)
+        .withColumn("raw_text", F.expr("CASE WHEN reason IS NOT NULL THEN raw_text END"))
     )
     quarantine = _quarantine(spark, silver_dir, TRIPS_FOLDER, {"file_path": "string", "raw_text": "string"})
     written = Observation()
-    with cached(judged.withColumn("raw_text", F.expr("CASE WHEN reason IS NOT NULL THEN raw_text END"))) as lines:
-        by_reason = dict(lines.groupBy("reason").count().collect())
-        if not by_reason:
+
+    def count_rows(rows: DataFrame) -> DataFrame:
+        return rows.observe(written, F.expr("count(*) AS rows"))
+
+    with cached(judged) as lines:
+        lines_by_reason = Counter(dict(lines.groupBy("reason").count().collect()))
+        if not lines_by_reason:
             logger.warning("Source %s has no records; nothing is written for it", TRIPS_FOLDER)
             return Counters(TRIPS_FOLDER)
         kept = _stamped(keep_first(lines.where("reason IS NULL"), ["trip_id"], ["file_path", "line_order"]))
         concurrently(
             spark,
-            partial(
-                trips_table(spark, silver_dir).overwrite,
-                kept,
-                lambda rows: rows.observe(written, F.expr("count(*) AS n")),
-            ),
-            partial(quarantine.overwrite, lines.where("reason IS NOT NULL")),
+            partial(trips_table(spark, silver_dir).overwrite, kept, last_step=count_rows),
+            partial(quarantine.overwrite, lines.where("reason IS NOT NULL").hint("rebalance")),
         )
-    valid, malformed = by_reason.pop(None, 0), by_reason.pop("malformed", 0)
-    nulls = sum(lines for reason, lines in by_reason.items() if reason.endswith("not_null"))
-    counters = Counters(
-        TRIPS_FOLDER,
-        ilegiveis=malformed,
-        lidas=valid + sum(by_reason.values()),
-        rejeitadas_nulos=nulls,
-        rejeitadas_dedup=valid - written.get["n"],
-        rejeitadas_outras=sum(by_reason.values()) - nulls,
-        escritas=written.get["n"],
-    )
+    counters = _account_for(lines_by_reason, written.get["rows"])
     logger.info("Cleaned %s", counters)
     return counters
 
@@ -155,12 +146,33 @@ def trips_upsert(spark: SparkSession, data_dir: str, silver_dir: str | None = No
     return table.read().selectExpr(*TRIP_FIELDS, "coalesce(action, 'kept') AS action", "change_id")
 
 
+def _account_for(lines_by_reason: Counter[str | None], written: int) -> Counters:
+    valid, malformed = lines_by_reason[None], lines_by_reason["malformed"]
+    nulls = sum(lines for reason, lines in lines_by_reason.items() if reason and reason.endswith("not_null"))
+    read = lines_by_reason.total() - malformed
+    return Counters(
+        TRIPS_FOLDER,
+        ilegiveis=malformed,
+        lidas=read,
+        rejeitadas_nulos=nulls,
+        rejeitadas_dedup=valid - written,
+        rejeitadas_outras=read - valid - nulls,
+        escritas=written,
+    )
+
+
 def _extract_log(spark: SparkSession, bronze_dir: str) -> RunLog:
     return RunLog(spark, f"{bronze_dir}/_runs/{TRIPS_FOLDER}")
 
 
 def _quarantine(spark: SparkSession, silver_dir: str, source_name: str, columns: Columns) -> Table:
-    return Table(spark, quarantine_folder(silver_dir, source_name), {**columns, "reason": "string"}, ("reason",))
+    return Table(
+        spark,
+        quarantine_folder(silver_dir, source_name),
+        {**columns, "reason": "string"},
+        ("reason",),
+        layout=Partitions.FEW,
+    )
 
 
 def _first_broken(checks: Sequence[Check]) -> Column:
@@ -169,6 +181,5 @@ def _first_broken(checks: Sequence[Check]) -> Column:
 
 
 def _stamped(trips: DataFrame) -> DataFrame:
-    return trips.withColumns(
-        {"arrival_before_departure": F.expr(_ARRIVES_FIRST), "_processed_at": F.current_timestamp()}
-    )
+    arrives_first = F.expr("(arrival_ts < departure_ts) IS TRUE")
+    return trips.withColumns({"arrival_before_departure": arrives_first, "_processed_at": F.current_timestamp()})

@@ -35,6 +35,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the files and other sources that ``rows`` read."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+
+
 def even_out(scan: DataFrame, by: str) -> DataFrame:
     """Ahead of heavy work per row, shuffle a scan whose splits are too few for the cores, or mere crumbs."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

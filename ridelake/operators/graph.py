@@ -107,15 +107,13 @@ def _fixed_point(
 
     def settle_block(block_nodes: pd.DataFrame, block_edges: pd.DataFrame) -> pd.DataFrame:
         src, dst = (pd.Index(block_nodes["id"]).get_indexer(block_edges[end]) for end in ("src", "dst"))
-        return block_nodes.assign(
-            value=settle(block_nodes["value"].to_numpy(), src, dst, block_edges["weight"].to_numpy())
-        )
+        inflow, weight = block_nodes["value"].to_numpy(), block_edges["weight"].to_numpy()
+        return block_nodes.assign(value=settle(inflow, src, dst, weight))
 
     def settled(inflow: DataFrame) -> DataFrame:
         placed = inflow.withColumn("block", block_of("id"))
-        return materialize(
-            placed.groupBy("block").cogroup(inner.groupBy("block")).applyInPandas(settle_block, placed.schema)
-        )
+        by_block = placed.groupBy("block").cogroup(inner.groupBy("block"))
+        return materialize(by_block.applyInPandas(settle_block, placed.schema))
 
     values = settled(seeds)
     while blocks > 1:

@@ -39,13 +39,12 @@ def nightly_targets(readings: DataFrame, history_days: int = 14) -> DataFrame:
     """
     docked = readings.withColumn("night", utc_date(_until_plan("timestamp")))
     fresh = docked.where(utc_hour(_until_plan("timestamp")) >= 24 - STALE_HOURS)
-    stock = (
-        last_reading_per(fresh, "night").where("status = 'available'").selectExpr("night", "station_id", "1L AS stock")
-    )
+    available = last_reading_per(fresh, "night").where("status = 'available'")
+    stock = available.selectExpr("night", "station_id", "1L AS stock")
     starts = rebuild_trips(readings).select(
-        utc_date(_until_plan("start_ts")).alias("night"), F.expr("origin_station_id AS station_id"), F.expr(
-            "1L AS departures"
-        )
+        utc_date(_until_plan("start_ts")).alias("night"),
+        F.expr("origin_station_id AS station_id"),
+        F.expr("1L AS departures"),
     )
     history = (
         union_all([starts, docked.select("night", "station_id")])

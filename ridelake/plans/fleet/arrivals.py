@@ -75,13 +75,9 @@ def stop_arrivals(
     without a location, or outside the stretch that a run covered, get no row.
     """
     shapes = store(route_shapes(routes, stops), "route-shapes")
+    fixes = route_progress(readings, shapes, off_route_m)
     steps = (
-        label_runs(
-            route_progress(readings, shapes, off_route_m),
-            BUS_TIMELINE,
-            ("line_id", "direction", "progress_m"),
-            same_run,
-        )
+        label_runs(fixes, BUS_TIMELINE, carry=("line_id", "direction", "progress_m"), continues=same_run)
         .withColumn("step_us", micros_between("previous.timestamp", "timestamp"))
         .withColumn("step_m", F.expr("progress_m - previous.progress_m"))
     )

@@ -37,9 +37,7 @@ def congested_cells(readings: DataFrame) -> DataFrame:
     """The map cells in which most moving buses are slow. Standing buses say nothing about traffic."""
     return (
         readings.where("speed_kmh > 0 AND NOT is_outlier")
-        .groupBy(
-            grid_cell("lat", CELLS_PER_DEGREE).alias("cell_lat"), grid_cell("lon", CELLS_PER_DEGREE).alias("cell_lon")
-        )
+        .groupBy(*grid_cell(CELLS_PER_DEGREE))
         .agg(F.expr("count(*) AS readings"), F.expr(f"count_if(speed_kmh < {SLOW_KMH}) AS slow_readings"))
         .where(f"readings >= {MIN_CELL_READINGS} AND slow_readings * 2 > readings")
     )

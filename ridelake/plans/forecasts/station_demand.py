@@ -29,9 +29,12 @@ PRIOR_ENTRIES = 20
 
 
 def forecast_entries(
-    taps: DataFrame, weather: DataFrame, first_day: date, forecast_day: date, days: int = 7, holidays: Sequence[
-        str
-    ] = HOLIDAYS
+    taps: DataFrame,
+    weather: DataFrame,
+    first_day: date,
+    forecast_day: date,
+    days: int = 7,
+    holidays: Sequence[str] = HOLIDAYS,
 ) -> DataFrame:
     """Train on the hours from ``first_day`` up to ``forecast_day`` and forecast the ``days`` from there.
 

@@ -27,11 +27,7 @@ def all_boardings(taps: DataFrame, trips: DataFrame) -> DataFrame:
 
 def boardings_per_cell(boardings: DataFrame, stops: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """Boardings per map cell and hour of the day. Those without a location share the null cell."""
-    cells = stops.where(ON_EARTH).select(
-        "stop_id", grid_cell(
-            "lat", cells_per_degree
-        ).alias("cell_lat"), grid_cell("lon", cells_per_degree).alias("cell_lon")
-    )
+    cells = stops.where(ON_EARTH).select("stop_id", *grid_cell(cells_per_degree))
     per_stop = boardings.groupBy("stop_id", utc_hour("boarded_at").cast("int").alias("hora")).agg(
         F.expr("count(*) AS boardings"), F.expr("count_if(modal = 'metro') AS rail_boardings")
     )

@@ -13,8 +13,8 @@ from ridelake.sources.feeds import GPS, TAPS, Source
 from ridelake.sources.files import list_files
 from ridelake.sources.schemas import read_input
 
-# JSON types by the first character of a value. Any other character starts a number.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+# JSON types by how the name of their variant type starts. All other variant types are numbers.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
 
 
 def take_stock(spark: SparkSession, layer_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def field_census(documents: DataFrame, sources: Sequence[Source] = (GPS, TAPS))
         .where("is_object")
         .select("*", F.explode(F.from_json("element", "map<string, variant>", STRICT_JSON)).alias("field", "value"))
     )
-    by_first_character = " ".join(f"WHEN '{first}' THEN '{name}'" for first, name in _JSON_TYPES.items())
-    json_type = F.expr(f"CASE left(to_json(value), 1) {by_first_character} ELSE 'number' END AS json_type")
+    branches = " ".join(f"WHEN '{start}' THEN '{name}'" for start, name in _JSON_TYPES.items())
+    json_type = F.expr(f"CASE left(schema_of_variant(value), 3) {branches} ELSE 'number' END AS json_type")
     declared = [f"{source.name}/{name}" for source in sources for name in source.fields]
     return (
         fields.groupBy("source", "field", json_type)

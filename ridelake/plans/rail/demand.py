@@ -16,6 +16,7 @@ from ridelake.session import materialize
 def local_hourly_demand(staged_taps: DataFrame, zone: str) -> DataFrame:
     """Per station and local hour: taps, distinct cards and entry fares. ``zone`` is a name or an offset."""
     shifted = F.from_utc_timestamp("event_ts", zone)
+    entry_fare = F.expr("CASE WHEN direction = 'ENTRY' THEN fare_paid END")
     return (
         staged_taps.withColumns({"data": utc_date(shifted), "hora_do_dia": utc_hour(shifted)})
         .groupBy(F.expr("station_id AS estacao"), "data", "hora_do_dia")
@@ -23,9 +24,7 @@ def local_hourly_demand(staged_taps: DataFrame, zone: str) -> DataFrame:
             day_period("hora_do_dia").alias("periodo"),
             F.expr("count(*) AS total_validacoes"),
             F.expr("count(DISTINCT card_hash) AS cartoes_unicos"),
-            sum_or_zero(F.expr("CASE WHEN direction = 'ENTRY' THEN fare_paid END")).cast(MONEY).alias(
-                "receita_entradas"
-            ),
+            sum_or_zero(entry_fare).cast(MONEY).alias("receita_entradas"),
         )
     )
 

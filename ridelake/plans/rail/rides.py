@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +26,19 @@ PRIOR_RIDES = 0.1
 _CARD_TIMELINE = Timeline(("card_hash",), "timestamp", ties=("seq",), slice_seconds=600)
 
 
-def with_exit(taps: DataFrame) -> DataFrame:
+def with_exit(taps: DataFrame, carry: Sequence[str] = ("station_id",)) -> DataFrame:
     """Add ``exit`` to each entry whose card's very next tap is an exit in time. It is null on all other taps."""
-    is_ride = F.expr("direction = 'ENTRY' AND next.direction = 'EXIT'") & (
-        minutes_between("timestamp", "next.timestamp") <= MAX_RIDE_MINUTES
-    )
-    carried = [name for name in ("direction", "station_id", "event_id") if name in taps.columns]
-    return with_next(taps, _CARD_TIMELINE, carried).withColumn("exit", F.when(is_ride, F.col("next"))).drop("next")
+    in_time = minutes_between("timestamp", "next.timestamp") <= MAX_RIDE_MINUTES
+    is_ride = F.expr("direction = 'ENTRY' AND next.direction = 'EXIT'") & in_time
+    linked = with_next(taps, _CARD_TIMELINE, ("direction", *carry))
+    return linked.withColumn("exit", F.when(is_ride, F.col("next"))).drop("next")
 
 
 def origin_destination_matrix(taps: DataFrame) -> DataFrame:
     """Rides, distinct cards and mean and median minutes per pair of stations and period of the day."""
     key = ["origin", "destination", "periodo"]
     rides = materialize(
-        with_exit(taps.drop("event_id"))
+        with_exit(taps)
         .where("exit IS NOT NULL")
         .select(
             F.expr("station_id AS origin"),
@@ -64,10 +64,9 @@ def balanced_flows(taps: DataFrame) -> DataFrame:
     fits a day, so it holds one cell per pair of stations: exactly what it returns.
     """
     counts = (
-        with_exit(taps.drop("event_id"))
-        .groupBy(
-            "data", "station_id", F.expr("direction = 'ENTRY' AS is_entry"), F.expr("exit.station_id AS destination")
-        )
+        with_exit(taps)
+        .withColumn("is_entry", F.expr("direction = 'ENTRY'"))
+        .groupBy("data", "station_id", "is_entry", F.expr("exit.station_id AS destination"))
         .count()
     )
 
@@ -76,19 +75,13 @@ def balanced_flows(taps: DataFrame) -> DataFrame:
         exits = day[~day["is_entry"]].groupby("station_id")["count"].sum()
         if entries.empty or exits.empty:
             return pd.DataFrame()
-        # A ride past midnight may end at a station that has no exits on the day of its entry.
-        rides = day[day["destination"].isin(exits.index)]
-        observed = np.zeros((len(entries), len(exits)), dtype=np.int64)
-        observed[
-            entries.index.get_indexer(rides["station_id"]), exits.index.get_indexer(rides["destination"])
-        ] = rides["count"]
-        flow = fit_margins(
-            observed + PRIOR_RIDES, entries.to_numpy(float), exits.to_numpy() * (entries.sum() / exits.sum())
-        )
-        cells = pd.MultiIndex.from_product([entries.index, exits.index], names=["origin", "destination"])
-        return cells.to_frame(index=False).assign(
-            data=day["data"].iloc[0], observed_rides=observed.ravel(), flow=flow.ravel()
-        )
+        # A ride past midnight has no cell if its destination has no exits on the day of the entry.
+        pairs = pd.MultiIndex.from_product([entries.index, exits.index], names=["origin", "destination"])
+        rides = day.dropna(subset="destination").set_index(["station_id", "destination"])["count"]
+        observed = rides.reindex(pairs, fill_value=0).to_numpy()
+        seed = observed.reshape(len(entries), len(exits)) + PRIOR_RIDES
+        flow = fit_margins(seed, entries.to_numpy(float), exits.to_numpy() * (entries.sum() / exits.sum()))
+        return pairs.to_frame(index=False).assign(data=day["data"].iloc[0], observed_rides=observed, flow=flow.ravel())
 
     schema = "data date, origin string, destination string, observed_rides bigint, flow double"
     return counts.groupBy("data").applyInPandas(balance_day, schema)

@@ -12,6 +12,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ridelake.operators.frames import input_bytes
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,6 +32,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The shuffled bytes that one task may be given to write, and about how many a byte of Parquet makes.
+_SMALLEST_WRITE, _LARGEST_WRITE = 2 << 20, 128 << 20
+_SHUFFLE_GROWTH = 6
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit chooses it."""
@@ -56,12 +62,18 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
-def parallel_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, a small result is still shared among the cores.
+def parallel_writes(rows: DataFrame) -> AbstractContextManager[None]:
+    """Inside the block, all cores share a rebalanced write of ``rows`` even if its input is small.
 
-    Writing many small partitions costs time per file and not per byte, which is all that Spark weighs.
+    Spark sizes tasks by bytes alone, while many small partitions cost time per file, and one partition
+    that holds most rows keeps the other cores waiting long before it is large.
     """
-    return default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
+    share = input_bytes(rows) * _SHUFFLE_GROWTH // rows.sparkSession.sparkContext.defaultParallelism
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max(share, _SMALLEST_WRITE), _LARGEST_WRITE)),
+    }
+    return default_settings(rows.sparkSession, sizes)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -51,7 +51,7 @@ def append_lines(records: DataFrame, bronze_dir: str, source: Source) -> None:
     values = folder_values("landed_at", source.hourly)
     placed = records.withColumns(values).hint("rebalance", *values)
     writer = placed.write.mode("append").partitionBy(*values)
-    with parallel_writes(records.sparkSession):
+    with parallel_writes(records):
         writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{bronze_dir}/{source.name}")
 
 

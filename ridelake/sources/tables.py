@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,17 @@ def publish(rows: DataFrame, name: str, gold_dir: str | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Partitions(Enum):
+    """What a table's partitions are like, which decides how rows get to the tasks that write them."""
+
+    MANY = auto()
+    """Of any size. Each is gathered to get few files, and a large one is split among tasks."""
+    SMALL = auto()
+    """Bounded by the size of the network, so that one task may write a partition whole."""
+    FEW = auto()
+    """So few per write that every task can write its own rows to each, with no shuffle at all."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A Snappy Parquet table with declared columns. It takes one writer at a time.
@@ -34,8 +47,7 @@ class Table:
     path: str
     columns: Columns
     partition_by: tuple[str, ...] = ("data",)
-    small_partitions: bool = False
-    """Whether the size of the network bounds a partition, so that one task may write it whole."""
+    layout: Partitions = Partitions.MANY
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -97,12 +109,11 @@ class Table:
         return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows to get few files. A rebalance splits large partitions among tasks."""
-        if self.small_partitions:
+        if self.layout is Partitions.SMALL:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if self.layout is Partitions.MANY else rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = self._conformed(rows).write.mode(mode).partitionBy(*self.partition_by).options(**options)
-        with parallel_writes(rows.sparkSession):
+        with parallel_writes(rows) if self.layout is Partitions.MANY else nullcontext():
             writer.parquet(self.path, compression="snappy")

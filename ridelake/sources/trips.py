@@ -33,9 +33,12 @@ _SPELLINGS = {
 
 
 def read_database(
-    spark: SparkSession, url: str, table: str, first_day: date, last_day: date, properties: Mapping[
-        str, str
-    ] | None = None
+    spark: SparkSession,
+    url: str,
+    table: str,
+    first_day: date,
+    last_day: date,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The trips table over JDBC, with one connection for each day from ``first_day`` to ``last_day``.
 
@@ -62,7 +65,7 @@ def land_days(trips: DataFrame, bronze_dir: str) -> None:
     placed = trips.select(*TRIP_FIELDS).withColumns(values).hint("rebalance", *values)
     exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "lineSep": "\n"}
     writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*values)
-    with parallel_writes(trips.sparkSession):
+    with parallel_writes(trips):
         writer.options(**_CSV_DIALECT, **exact).csv(f"{bronze_dir}/{TRIPS_FOLDER}")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.dedup import keep_first
 from ridelake.operators.frames import union_all
-from ridelake.sources.tables import Table
+from ridelake.sources.tables import Partitions, Table
 from ridelake.streaming.runner import bucket_of, start
 
 _BIKE_STATE = {
@@ -23,7 +23,22 @@ _BIKE_STATE = {
 
 def gauge_table(spark: SparkSession, live_dir: str) -> Table:
     columns = {"station_id": "string", "available": "bigint", "unavailable": "bigint", "mean_battery_pct": "double"}
-    return Table(spark, f"{live_dir}/bike_gauge", {**columns, "bucket": "int"}, ("bucket",), small_partitions=True)
+    return Table(spark, f"{live_dir}/bike_gauge", {**columns, "bucket": "int"}, ("bucket",), layout=Partitions.SMALL)
+
+
+def count_bikes(latest_readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The bikes at each station, with zeros for those of ``stations`` that have none."""
+    has_charge = "status = 'available' AND battery_pct BETWEEN 0 AND 100"
+    return (
+        union_all([latest_readings, stations])
+        .where("station_id IS NOT NULL")
+        .groupBy("station_id")
+        .agg(
+            F.expr("count_if(status = 'available') AS available"),
+            F.expr("count_if(status NOT IN ('available', 'in_use')) AS unavailable"),
+            F.expr(f"avg(battery_pct) FILTER (WHERE {has_charge}) AS mean_battery_pct"),
+        )
+    )
 
 
 def start_bike_gauge(
@@ -42,18 +57,7 @@ def start_bike_gauge(
         states.replace_partitions(keep_first(known, ["bike_id"], [F.desc("timestamp"), F.desc("seq")]))
 
         gauge = gauge_table(spark, live_dir)
-        gauge.replace_partitions(
-            union_all([states.read(), arrived.select("station_id"), gauge.read().select("station_id")])
-            .where("station_id IS NOT NULL")
-            .groupBy("station_id")
-            .agg(
-                F.expr("count_if(status = 'available') AS available"),
-                F.expr("count_if(status NOT IN ('available', 'in_use')) AS unavailable"),
-                F.expr("avg(battery_pct) FILTER (WHERE status = 'available' AND battery_pct BETWEEN 0 AND 100)").alias(
-                    "mean_battery_pct"
-                ),
-                bucket_of("station_id").alias("bucket"),
-            )
-        )
+        stations = arrived.select("station_id").union(gauge.read().select("station_id"))
+        gauge.replace_partitions(count_bikes(states.read(), stations).withColumn("bucket", bucket_of("station_id")))
 
     return start(readings.select(*_BIKE_STATE), write_batch, checkpoint_dir, interval)

@@ -10,7 +10,7 @@ from ridelake.functions.labels import is_operating
 from ridelake.functions.numeric import percent
 from ridelake.functions.time import utc_date
 from ridelake.sources.schemas import GPS_FIELDS
-from ridelake.sources.tables import Table
+from ridelake.sources.tables import Partitions, Table
 from ridelake.streaming.runner import WATERMARK_DELAY, bucket_of, is_timely, start
 
 _POSITION_FIELDS = {
@@ -53,7 +53,7 @@ def line_windows_table(spark: SparkSession, live_dir: str) -> Table:
         "otp_pct": "double",
         "data": "date",
     }
-    return Table(spark, f"{live_dir}/line_windows", columns, small_partitions=True)
+    return Table(spark, f"{live_dir}/line_windows", columns, layout=Partitions.SMALL)
 
 
 def start_line_monitor(

@@ -16,7 +16,7 @@ from ridelake.functions.time import minutes_between, time_slot, utc_date
 from ridelake.operators.frames import union_all
 from ridelake.session import concurrently
 from ridelake.sources import files
-from ridelake.sources.tables import Table
+from ridelake.sources.tables import Partitions, Table
 from ridelake.streaming.runner import start
 
 # Delayed readings at most this far apart are one episode, and an episode this long is an incident.
@@ -104,10 +104,14 @@ def _journaled_changes(delayed: DataFrame, episodes: Table, journal_dir: str, ba
     A batch that is repeated after a stop finds them there and does not add its readings a second time.
     """
     spark = delayed.sparkSession
-    journal = Table(spark, journal_dir, {**_COLUMNS, "is_retired": "boolean", "batch_no": "int"}, ("batch_no",))
-    if not (
-        files.exists(spark, f"{journal_dir}/_SUCCESS") and files.exists(spark, f"{journal_dir}/batch_no={batch_no}")
-    ):
+    journal = Table(
+        spark,
+        journal_dir,
+        {**_COLUMNS, "is_retired": "boolean", "batch_no": "int"},
+        ("batch_no",),
+        layout=Partitions.FEW,
+    )
+    if not all(files.exists(spark, f"{journal_dir}/{name}") for name in ("_SUCCESS", f"batch_no={batch_no}")):
         first_day = delayed.agg(utc_date(F.min("timestamp")).cast("string")).first()[0]
         still_in_reach = episodes.read().where(F.col("data") >= F.date_sub(F.lit(first_day).cast("date"), 1))
         journal.overwrite(episode_changes(delayed, still_in_reach).withColumn("batch_no", F.lit(batch_no)))

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.functions.time import parse_instant
 from ridelake.jobs.incremental import merge_load
 from ridelake.jobs.quarantine import quarantine_table, unreadable
-from ridelake.operators.frames import cached, with_column_once
+from ridelake.operators.frames import cached, even_out, with_column_once
 from ridelake.plans.core.cleaning import is_complete
 from ridelake.sources.bronze import decode_documents, overlooked_documents, watch_documents
 from ridelake.sources.feeds import GPS, TAPS, Feed
 from ridelake.sources.schemas import as_landed
-from ridelake.sources.tables import Table
+from ridelake.sources.tables import Partitions, Table
 from ridelake.streaming.runner import WATERMARK_DELAY, is_timely, start
 
 # The load number under which empty files are quarantined, since they belong to no batch.
@@ -38,17 +38,10 @@ def start_silver(
     """
 
     def write_batch(documents: DataFrame, batch_no: int) -> None:
-        with cached(decode_documents(documents, feed.fields)) as decoded:
+        with cached(decode_documents(even_out(documents, "file_path"), feed.fields)) as decoded:
             records = decoded.where("error IS NULL").drop("error", "damaged_text")
             firsts = merge_load(records, feed, silver_dir, batch_no, vehicles).firsts
-            not_first = F.when(is_complete(feed), "duplicate").otherwise("null_required")
-            rejected = (
-                decoded.join(
-                    firsts.selectExpr("file_path", "pos", "reason", "true AS is_first"), ["file_path", "pos"], "left"
-                )
-                .where("is_first IS NULL OR reason IS NOT NULL")
-                .withColumns({"reason": F.coalesce("error", "reason", not_first), "load_no": F.lit(batch_no)})
-            )
+            rejected = _all_but(firsts, decoded, feed).withColumn("load_no", F.lit(batch_no))
             quarantine_table(documents.sparkSession, silver_dir, feed).replace_partitions(rejected)
 
     return start(watch_documents(spark, bronze_dir, feed, **source_options), write_batch, checkpoint_dir, interval)
@@ -63,7 +56,7 @@ def quarantine_empty_files(spark: SparkSession, bronze_dir: str, silver_dir: str
 
 def unique_taps_table(spark: SparkSession, live_dir: str) -> Table:
     columns = {**as_landed(TAPS.fields), "event_ts": "timestamp", "batch_no": "int"}
-    return Table(spark, f"{live_dir}/unique_taps", columns, partition_by=("batch_no",))
+    return Table(spark, f"{live_dir}/unique_taps", columns, partition_by=("batch_no",), layout=Partitions.FEW)
 
 
 def start_tap_dedup(
@@ -93,3 +86,14 @@ def start_tap_dedup(
         unique_taps_table(changed.sparkSession, live_dir).replace_partitions(new)
 
     return start(firsts, write_batch, checkpoint_dir, interval)
+
+
+def _all_but(firsts: DataFrame, decoded: DataFrame, feed: Feed) -> DataFrame:
+    """Whatever was decoded and is no valid first copy, with its ``reason``."""
+    place = ["file_path", "pos"]
+    not_first = F.when(is_complete(feed), "duplicate").otherwise("null_required")
+    return (
+        decoded.join(firsts.selectExpr(*place, "reason", "true AS is_first"), place, "left")
+        .where("is_first IS NULL OR reason IS NOT NULL")
+        .withColumn("reason", F.coalesce("error", "reason", not_first))
+    )

@@ -10,15 +10,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.numeric import MONEY
 from ridelake.functions.time import HOUR_SECONDS, MINUTE_MICROS, as_instant, time_slot, utc_date
+from ridelake.operators.frames import union_all
 from ridelake.plans.core.staging import stage_taps
 from ridelake.plans.rail.rides import MAX_RIDE_MINUTES, with_exit
 from ridelake.session import concurrently
 from ridelake.sources.schemas import ddl
-from ridelake.sources.tables import Table
+from ridelake.sources.tables import Partitions, Table
 from ridelake.streaming.runner import TIMELY_MINUTES, is_timely, start
 
 _DEMAND_GROUP = {"station_id": "string", "direction": "string", "card_type": "string"}
 
+_CARD_TOTALS = {
+    **_DEMAND_GROUP,
+    "hour": "bigint",
+    "card_hash": "string",
+    "taps": "bigint",
+    "fares": "bigint",
+    "paid": MONEY,
+    "data": "date",
+    "batch_no": "int",
+}
+
 _RECENT_TAP = {
     "event_id": "string",
     "card_hash": "string",
@@ -43,7 +55,7 @@ def hourly_demand_table(spark: SparkSession, live_dir: str) -> Table:
         "passageiros_unicos": "bigint",
         "data": "date",
     }
-    return Table(spark, f"{live_dir}/hourly_demand", columns, small_partitions=True)
+    return Table(spark, f"{live_dir}/hourly_demand", columns, layout=Partitions.SMALL)
 
 
 def start_hourly_demand(
@@ -57,37 +69,17 @@ def start_hourly_demand(
 
     def write_batch(staged: DataFrame, batch_no: int) -> None:
         spark = staged.sparkSession
-        card_columns = {"hour": "bigint", "card_hash": "string", "taps": "bigint", "fares": "bigint", "paid": MONEY}
-        cards = Table(
-            spark, f"{checkpoint_dir}/cards", {**_DEMAND_GROUP, **card_columns, "data": "date", "batch_no": "int"}, (
-                "data",
-                "batch_no",
-            )
-        )
+        cards = Table(spark, f"{checkpoint_dir}/cards", _CARD_TOTALS, partition_by=("data", "batch_no"))
         placed = staged.withColumns({"hour": time_slot("event_ts", HOUR_SECONDS), "data": utc_date("event_ts")})
-        per_card = placed.groupBy(*_DEMAND_GROUP, "data", "hour", "card_hash", F.lit(batch_no).alias("batch_no")).agg(
-            F.expr("count(*) AS taps"), F.expr("count(fare_paid) AS fares"), F.expr("sum(fare_paid) AS paid")
-        )
-        touched = placed.selectExpr(
-            "CAST(collect_set(data) AS array<string>)", "array_join(CAST(collect_set(hour) AS array<string>), ',')"
-        )
-        (days, hours), _ = concurrently(spark, touched.first, partial(cards.replace_partitions, per_card))
+        days, hours = placed.agg(cards.partitions_seen(), F.collect_set("hour")).first()
         if not days:
             return
-        fresh = (
-            cards.read(days)
-            .where(f"hour IN ({hours})")
-            .groupBy(*_DEMAND_GROUP, "data", F.expr(f"timestamp_seconds(hour * {HOUR_SECONDS}) AS window_start"))
-            .agg(
-                F.expr("sum(taps) AS total_eventos"),
-                F.expr("sum(paid) AS receita_total"),
-                F.expr("try_divide(double(sum(paid)), sum(fares)) AS ticket_medio"),
-                F.expr("count(DISTINCT card_hash) AS passageiros_unicos"),
-            )
-        )
+        cards.replace_partitions(_totals_per_card(placed).withColumn("batch_no", F.lit(batch_no)))
+
         demand = hourly_demand_table(spark, live_dir)
-        untouched = demand.read(days).where(f"unix_seconds(window_start) DIV {HOUR_SECONDS} NOT IN ({hours})")
-        demand.replace_partitions(untouched.unionByName(fresh))
+        is_touched = F.expr(f"hour IN ({', '.join(map(str, hours))})")
+        others = demand.read(days).withColumn("hour", time_slot("window_start", HOUR_SECONDS)).where(~is_touched)
+        demand.replace_partitions(union_all([others, _totals_per_hour(cards.read(days).where(is_touched))]))
 
     staged = stage_taps(taps).select(*_DEMAND_GROUP, "card_hash", "fare_paid", "event_ts")
     return start(staged, write_batch, checkpoint_dir, interval)
@@ -105,7 +97,7 @@ def rides_table(spark: SparkSession, live_dir: str) -> Table:
         "exit_ts": "timestamp",
         "settled_in": "int",
     }
-    return Table(spark, f"{live_dir}/rides", columns, partition_by=("settled_in",))
+    return Table(spark, f"{live_dir}/rides", columns, partition_by=("settled_in",), layout=Partitions.FEW)
 
 
 def start_entry_exit_match(
@@ -121,14 +113,14 @@ def start_entry_exit_match(
 
     def write_batch(arrived: DataFrame, batch_no: int) -> None:
         spark = arrived.sparkSession
-        state_before, state_after = (
-            f"{checkpoint_dir}/recent_taps/{number % 2}" for number in (batch_no - 1, batch_no)
-        )
+        state_before = f"{checkpoint_dir}/recent_taps/{(batch_no - 1) % 2}"
+        state_after = f"{checkpoint_dir}/recent_taps/{batch_no % 2}"
         if batch_no > 0:
             arrived = arrived.unionByName(spark.read.schema(ddl(_RECENT_TAP)).parquet(state_before))
         now = arrived.agg(F.unix_micros(as_instant(F.max("landed_at")))).first()[0] or 0
         is_recent = F.unix_micros("timestamp") >= now - memory_micros
-        entries = with_exit(arrived).where("direction = 'ENTRY'").select(
+        matched = with_exit(arrived, carry=("station_id", "event_id"))
+        entries = matched.where("direction = 'ENTRY'").select(
             F.expr("event_id AS entry_event_id"),
             "card_hash",
             F.expr("station_id AS origin"),
@@ -145,3 +137,19 @@ def start_entry_exit_match(
         )
 
     return start(taps.where(is_timely("timestamp")).select(*_RECENT_TAP), write_batch, checkpoint_dir, interval)
+
+
+def _totals_per_card(taps: DataFrame) -> DataFrame:
+    return taps.groupBy(*_DEMAND_GROUP, "data", "hour", "card_hash").agg(
+        F.expr("count(*) AS taps"), F.expr("count(fare_paid) AS fares"), F.expr("sum(fare_paid) AS paid")
+    )
+
+
+def _totals_per_hour(card_totals: DataFrame) -> DataFrame:
+    window_start = F.expr(f"timestamp_seconds(hour * {HOUR_SECONDS}) AS window_start")
+    return card_totals.groupBy(*_DEMAND_GROUP, "data", window_start).agg(
+        F.expr("sum(taps) AS total_eventos"),
+        F.expr("sum(paid) AS receita_total"),
+        F.expr("try_divide(double(sum(paid)), sum(fares)) AS ticket_medio"),
+        F.expr("count(DISTINCT card_hash) AS passageiros_unicos"),
+    )

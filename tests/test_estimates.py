@@ -113,9 +113,8 @@ def test_durations_are_predicted_for_what_was_never_seen(spark):
     ]
     later = [trip("bus", duration_min=1), trip("same bus", duration_min=240), trip("ferry", modal="balsa", **unknown)]
     trips = frame(spark, "trips", [*history, *later, trip("never left", departure_ts=None)])
-    stops, weather = frame(
-        spark, "stops", [{"stop_id": stop, "lat": 0.0, "lon": 0.0} for stop in "AB"]
-    ), rain(spark, {})
+    stops = frame(spark, "stops", [{"stop_id": stop, "lat": 0.0, "lon": 0.0} for stop in "AB"])
+    weather = rain(spark, {})
 
     predicted = trip_models.predict_durations(trips, stops, weather, date(2026, 1, 2))
     expected = [("bus", 10.0, 10.0), ("same bus", 10.0, 10.0), ("ferry", 20.0, 20.0)]
