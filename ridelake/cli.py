@@ -75,6 +75,7 @@ _OPTIONS = {
     "--feeds": {"choices": _FEEDS, "nargs": "+", "default": [GPS.name, TAPS.name]},
     "--json-lines": {"action": "store_true", "help": "Bronze holds the files of the land commands"},
     "--keep-rejects": {"action": "store_true", "help": "also quarantine the records that the rules drop"},
+    "--strict": {"action": "store_true", "help": "fail on an unreadable file or record"},
     "--multiline": {"action": "store_true", "help": "quoted values may hold line breaks"},
     "--jdbc-url": {"required": True, "help": "the ticketing database"},
     "--since": {"required": True, "type": date.fromisoformat, "help": "days from here on get a connection each"},
@@ -117,11 +118,13 @@ def _extract_trips(spark: SparkSession, args: Arguments) -> None:
     trips.extract_trips(read_database(spark, args.jdbc_url, "trips", args.since, args.day), args.bronze, args.day)
 
 
-@_command("clean", "--bronze", "--silver", "--vehicles", "--feeds", "--json-lines", "--keep-rejects")
+@_command("clean", "--bronze", "--silver", "--vehicles", "--feeds", "--json-lines", "--keep-rejects", "--strict")
 def _clean(spark: SparkSession, args: Arguments) -> None:
     """Rebuild Silver from the Bronze JSON files."""
     feeds, vehicles = [_FEEDS[name] for name in args.feeds], _vehicles(spark, args)
-    report = silver.clean_bronze(spark, args.bronze, args.silver, vehicles, feeds, args.json_lines, args.keep_rejects)
+    report = silver.clean_bronze(
+        spark, args.bronze, args.silver, vehicles, feeds, args.json_lines, args.keep_rejects, args.strict
+    )
     report.to_frame(spark).show()
 
 

@@ -111,14 +111,16 @@ def clean_bronze(
     feeds: Sequence[Feed] = (GPS, TAPS),
     json_lines: bool = False,
     keep_rejects: bool = False,
+    strict: bool = False,
 ) -> CleaningReport:
     """Turn a Bronze folder into Silver tables.
 
     The files are uploaded documents, whose unreadable parts go to the quarantine, or with
     ``json_lines`` those of the landing jobs. ``keep_rejects`` quarantines what the rules drop as well.
-    Without ``vehicles`` the built-in register is used.
+    With ``strict``, a source that has anything unreadable fails before its table is touched. Without
+    ``vehicles`` the built-in register is used.
     """
-    clean_source = _clean_lines if json_lines else _clean_documents
+    clean_source = _clean_lines if json_lines else partial(_clean_documents, strict=strict)
     steps = (partial(clean_source, spark, bronze_dir, silver_dir, feed, vehicles, keep_rejects) for feed in feeds)
     report = CleaningReport(concurrently(spark, *steps))
     level = logging.INFO if report.meets_target else logging.WARNING
@@ -157,10 +159,18 @@ def _build_and_read(spark: SparkSession, data_dir: str, feed: Feed, silver_dir:
 
 
 def _clean_documents(
-    spark: SparkSession, bronze_dir: str, silver_dir: str, feed: Feed, vehicles: DataFrame | None, keep_rejects: bool
+    spark: SparkSession,
+    bronze_dir: str,
+    silver_dir: str,
+    feed: Feed,
+    vehicles: DataFrame | None,
+    keep_rejects: bool,
+    strict: bool,
 ) -> Counters:
     with cached(scan_documents(spark, bronze_dir, feed)) as decoded:
         found, damaged = decoded.selectExpr("count(*)", "count(error)").first()
+        if strict and damaged:
+            raise ValueError(f"Source {feed.name} has {damaged} unreadable files or records.")
         records = decoded.where("error IS NULL").drop("error", "damaged_text")
         steps = [partial(write_silver, records, feed, silver_dir, vehicles)]
         if found:

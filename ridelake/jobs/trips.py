@@ -46,13 +46,13 @@ def extract_trips(trips: DataFrame, bronze_dir: str, cutoff: date) -> int:
     started again, and writes the same days anew.
     """
     log = _extract_log(trips.sparkSession, bronze_dir)
-    finished = log.entries()
-    done_until = date.fromisoformat(finished[-1]["done_until"]) if finished else None
+    last = log.last()
+    run_no, done_until = (last["run_no"] + 1, date.fromisoformat(last["done_until"])) if last else (1, None)
     if done_until is None or cutoff > done_until:
         due = trips.where(F.col("trip_date") <= cutoff)
         land_days(due.where(F.col("trip_date") > done_until) if done_until else due, bronze_dir)
-    log.append(cutoff=cutoff, done_until=max(cutoff, done_until or cutoff))
-    return len(finished) + 1
+    log.append(run_no=run_no, cutoff=cutoff, done_until=max(cutoff, done_until or cutoff))
+    return run_no
 
 
 def extracted_trips(spark: SparkSession, bronze_dir: str) -> DataFrame:

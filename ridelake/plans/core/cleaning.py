@@ -11,6 +11,7 @@ They apply in a fixed order, and the first one that a record fails is its reason
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,13 +83,13 @@ def clean(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def clean_day(records: DataFrame, feed: Feed, day: date) -> DataFrame:
-    """The rows of :func:`clean` for one UTC date, without shuffling the records of other dates."""
+    """The rows of :func:`clean` for one UTC date, from only the records that can bear on it."""
     # An offset moves an instant by less than a day, and ISO text sorts by date. Files prune on this range.
     near = records.where(f"timestamp >= '{day - timedelta(days=1)}' AND timestamp < '{day + timedelta(days=2)}'")
     if "timestamp" not in feed.key:
-        # The first copy of a key may bear any date.
-        keys = near.select(*feed.key).distinct()
-        near = lookup(records, keys, feed.key, salt_by=arrival_order(records), how="left_semi")
+        # A key's first copy may bear any date. Keys that grow with time still narrow down where it can be.
+        lowest, highest = near.agg(F.min(feed.key[0]), F.max(feed.key[0])).first()
+        near = records.where(F.col(feed.key[0]).between(lowest, highest))
     return clean(near, feed).where(f"data = DATE '{day}'")
 
 
@@ -159,9 +160,23 @@ def load_clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def load_enriched_gps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good GPS readings with the type and capacity of their vehicles."""
     readings = load_clean(spark, data_dir, GPS)
-    if set(GPS.register_columns) <= set(readings.columns):
-        return readings
-    return with_register(readings, GPS, read_input(spark, data_dir, "vehicles"))
+    return readings if _is_enriched(readings) else with_register(readings, GPS, read_input(spark, data_dir, "vehicles"))
+
+
+def load_vehicle_totals(
+    spark: SparkSession, data_dir: str, add_up: Callable[[DataFrame], DataFrame], from_register: Sequence[str]
+) -> DataFrame:
+    """``add_up(load_enriched_gps(...))`` for totals per vehicle, without joining every reading.
+
+    The register grows with the fleet, and beyond the broadcast limit joining it means a shuffle. So the
+    totals are taken first, and then get the columns that the SQL expressions ``from_register`` name.
+    """
+    readings = load_clean(spark, data_dir, GPS)
+    if _is_enriched(readings):
+        return add_up(readings)
+    totals = add_up(readings.withColumns({name: F.lit(None).cast(kind) for name, kind in GPS.register_columns.items()}))
+    register = read_input(spark, data_dir, "vehicles").selectExpr("vehicle_id", *from_register)
+    return totals.drop(*register.columns[1:]).join(register, "vehicle_id", "left").select(*totals.columns)
 
 
 def silver_gps_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +187,10 @@ def silver_gps_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_enriched(readings: DataFrame) -> bool:
+    return set(GPS.register_columns) <= set(readings.columns)
+
+
 def _with_reason(records: DataFrame, feed: Feed) -> DataFrame:
     rules = {"bad_timestamp": "timestamp IS NOT NULL", **feed.rules}
     branches = " ".join(f"WHEN ({holds}) IS NOT TRUE THEN '{reason}'" for reason, holds in rules.items())

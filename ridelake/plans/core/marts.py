@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ridelake.functions.labels import day_period, is_operating, otp_class, weekday_name
 from ridelake.functions.numeric import MONEY, percent, round_half_away
 from ridelake.functions.time import utc_date, utc_hour, weekday
-from ridelake.plans.core.staging import expose, load_staged_gps, load_staged_taps
+from ridelake.plans.core.cleaning import load_vehicle_totals
+from ridelake.plans.core.staging import VEHICLE_COLUMNS, expose, load_staged_taps, stage_gps
 
 KPI_MART = "kpi_operacional_diario"
 DEMAND_MART = "agg_demanda_por_hora"
@@ -41,9 +42,12 @@ def line_day_kpis(staged_gps: DataFrame) -> DataFrame:
     :mod:`ridelake.plans.trips.punctuality`. ``total_outliers`` counts outliers among the readings used,
     so it is 0; :func:`vehicle_days` has those left out.
     """
+    return _roll_up_to_lines(vehicle_days(staged_gps))
+
+
+def _roll_up_to_lines(days: DataFrame) -> DataFrame:
     return (
-        vehicle_days(staged_gps)
-        .withColumnsRenamed({"event_date": "data", "line_id": "linha", "vehicle_type": "tipo_veiculo"})
+        days.withColumnsRenamed({"event_date": "data", "line_id": "linha", "vehicle_type": "tipo_veiculo"})
         .groupBy("data", "linha", "tipo_veiculo")
         .agg(
             F.expr("count(*) AS veiculos_ativos"),
@@ -100,7 +104,7 @@ def serving_order(mart: str) -> list[Column]:
 
 
 def load_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_day_kpis(load_staged_gps(spark, data_dir))
+    return _roll_up_to_lines(vehicle_day_stats(spark, data_dir))
 
 
 def load_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +113,7 @@ def load_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's speed, occupancy and readings in operation per day and line: the KPI mart's drill-down."""
-    return vehicle_days(load_staged_gps(spark, data_dir))
+    return load_vehicle_totals(spark, data_dir, lambda silver: vehicle_days(stage_gps(silver)), VEHICLE_COLUMNS)
 
 
 def passengers_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

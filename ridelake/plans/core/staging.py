@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.time import midnight
+from ridelake.functions.time import midnight, utc_date
 from ridelake.plans.core.cleaning import load_clean, load_enriched_gps, silver_table
 from ridelake.session import concurrently, materialize
 from ridelake.sources.feeds import GPS, TAPS, Feed
@@ -16,6 +16,8 @@ from ridelake.sources.feeds import GPS, TAPS, Feed
 GPS_VIEW = "stg_gps_onibus"
 TAPS_VIEW = "stg_catracas"
 
+VEHICLE_COLUMNS = ("tipo AS vehicle_type", "try_cast(capacidade AS int) AS vehicle_capacity")
+
 
 def expose(rows: DataFrame, name: str) -> DataFrame:
     """Make a model available to SQL under a name, without storing it."""
@@ -37,8 +39,7 @@ def stage_gps(silver: DataFrame) -> DataFrame:
         "status",
         F.expr("timestamp AS event_ts"),
         midnight("data").alias("event_date"),
-        F.expr("tipo AS vehicle_type"),
-        F.expr("try_cast(capacidade AS int) AS vehicle_capacity"),
+        *map(F.expr, VEHICLE_COLUMNS),
         *_audit_columns(silver),
     )
 
@@ -59,6 +60,12 @@ def stage_taps(silver: DataFrame) -> DataFrame:
     )
 
 
+def on_local_clock(staged: DataFrame, zone: str) -> DataFrame:
+    """Shift a staging view so that marts built on it have the days and hours of a zone name or offset."""
+    local = F.from_utc_timestamp("event_ts", zone)
+    return staged.withColumns({"event_ts": local, "event_date": midnight(utc_date(local))})
+
+
 def load_staged_gps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_gps(load_enriched_gps(spark, data_dir)).drop("_processed_at")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.labels import day_period, is_operating
 from ridelake.functions.numeric import percent
 from ridelake.functions.time import hour_start, utc_hour
-from ridelake.plans.core.cleaning import load_clean, load_enriched_gps
+from ridelake.plans.core.cleaning import load_clean, load_vehicle_totals
 from ridelake.sources.feeds import GPS
 
 _QUANTILES = {"p10_kmh": 0.1, "p50_kmh": 0.5, "p90_kmh": 0.9}
@@ -51,17 +51,22 @@ def speed_percentiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def buses_needed(enriched_readings: DataFrame, target_load_pct: int) -> DataFrame:
-    """Per line and hour: the load of the buses in service at their fullest, and how many it calls for."""
-    in_service = enriched_readings.where(
-        "NOT is_outlier AND occupancy_pct BETWEEN 0 AND 100 AND capacidade > 0"
-        " AND status IS DISTINCT FROM 'out_of_service'"
+def fullest_per_hour(enriched_readings: DataFrame) -> DataFrame:
+    """Per line, hour and bus in service: its ``capacity`` and the highest plausible occupancy."""
+    return (
+        enriched_readings.where("NOT is_outlier AND occupancy_pct BETWEEN 0 AND 100")
+        .where("status IS DISTINCT FROM 'out_of_service'")
+        .groupBy("line_id", hour_start("timestamp").alias("hour_start"), "vehicle_id")
+        .agg(F.expr("max(capacidade) AS capacity"), F.expr("max(occupancy_pct) AS fullest"))
     )
+
+
+def buses_needed(bus_hours: DataFrame, target_load_pct: int) -> DataFrame:
+    """Per line and hour: the load of the buses of known capacity at their fullest, and how many it calls for."""
     # Loads stay whole hundredths of a passenger, so that rounding up never turns 4.0 into 5.
     wanted = f"CAST(capacity AS decimal(20, 0)) * {target_load_pct}"
     return (
-        in_service.groupBy("line_id", hour_start("timestamp").alias("hour_start"), "vehicle_id")
-        .agg(F.expr("max(capacidade) AS capacity"), F.expr("max(occupancy_pct) AS fullest"))
+        bus_hours.where("capacity > 0")
         .groupBy("line_id", "hour_start")
         .agg(
             F.expr("count(*) AS vehicles"),
@@ -93,4 +98,5 @@ def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_sizing(spark: SparkSession, data_dir: str, target_load_pct: int = 80) -> DataFrame:
     """Crowded and idle line-hours, with the number of buses that would bring each to the target load."""
-    return buses_needed(load_enriched_gps(spark, data_dir), target_load_pct)
+    bus_hours = load_vehicle_totals(spark, data_dir, fullest_per_hour, ["capacidade AS capacity"])
+    return buses_needed(bus_hours, target_load_pct)

@@ -9,16 +9,16 @@ from ridelake.functions.labels import day_period
 from ridelake.functions.numeric import MONEY, percent, sum_or_zero
 from ridelake.functions.time import utc_date, utc_hour
 from ridelake.plans.core.marts import load_demand
-from ridelake.plans.core.staging import load_staged_taps
+from ridelake.plans.core.staging import load_staged_taps, on_local_clock
 from ridelake.session import materialize
 
 
 def local_hourly_demand(staged_taps: DataFrame, zone: str) -> DataFrame:
     """Per station and local hour: taps, distinct cards and entry fares. ``zone`` is a name or an offset."""
-    shifted = F.from_utc_timestamp("event_ts", zone)
     entry_fare = F.expr("CASE WHEN direction = 'ENTRY' THEN fare_paid END")
     return (
-        staged_taps.withColumns({"data": utc_date(shifted), "hora_do_dia": utc_hour(shifted)})
+        on_local_clock(staged_taps, zone)
+        .withColumns({"data": utc_date("event_ts"), "hora_do_dia": utc_hour("event_ts")})
         .groupBy(F.expr("station_id AS estacao"), "data", "hora_do_dia")
         .agg(
             day_period("hora_do_dia").alias("periodo"),

@@ -112,6 +112,10 @@ class RunLog:
     def entries(self) -> list[dict[str, Any]]:
         return [self._read(name) for name in child_names(self.spark, self.folder)]
 
+    def last(self) -> dict[str, Any] | None:
+        names = child_names(self.spark, self.folder)
+        return self._read(names[-1]) if names else None
+
     def append(self, **entry: Any) -> None:
         number = len(child_names(self.spark, self.folder)) + 1
         file_system, draft = _locate(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")

@@ -70,6 +70,11 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    is_mounted = qualified(stream.sparkSession, checkpoint_dir).startswith("file:")
-    with default_settings(stream.sparkSession, _QUERY_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if is_mounted else {})):
+    spark, defaults = stream.sparkSession, dict(_QUERY_DEFAULTS)
+    if qualified(spark, checkpoint_dir).startswith("file:"):
+        defaults |= _MOUNTED_FOLDER_DEFAULTS
+    if spark.sparkContext.master.startswith("local"):
+        # Every batch commits every state partition, and one machine gains nothing from Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, defaults):
         return writer.option("checkpointLocation", f"{checkpoint_dir}/progress").start()

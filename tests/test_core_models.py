@@ -122,6 +122,12 @@ def test_a_card_that_enters_and_exits_counts_and_pays_twice(spark):
     ]
 
 
+def test_a_mart_can_follow_a_local_clock(spark):
+    local = staging.on_local_clock(staged_taps(spark, [tap("01:30")]), "America/Sao_Paulo")
+    demand = marts.station_hour_demand(local)
+    assert rows_of(demand, "data", "hora_do_dia", "nome_dia") == [(at("00:00", day=4), 22, "Domingo")]
+
+
 def test_tied_lines_go_by_newest_day_then_name(spark):
     records = [reading(day=day, line_id=line, vehicle_id=line) for day in (5, 6) for line in ("a", "B", "")]
     best = reports.best_line_days(marts.line_day_kpis(staged_gps(spark, records)), 4)

@@ -79,6 +79,10 @@ def test_damage_and_rejects_are_kept_apart_with_their_origin(spark, lake):
         ("bad_timestamp", "gps_onibus/a.json", None, "junk", None),
         ("duplicate", "gps_onibus/b.json", "gps_onibus/a.json", "2026-01-05T08:00:00Z", None),
     ]
+    stored = data_files(lake.silver)
+    with pytest.raises(ValueError, match="2 unreadable"):
+        silver.clean_bronze(spark, lake.bronze, lake.silver, feeds=[GPS], strict=True)
+    assert data_files(lake.silver) == stored
 
 
 def test_the_whole_way_twice_and_sql_on_its_tables(spark, lake):
