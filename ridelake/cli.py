@@ -230,7 +230,7 @@ def _model(spark: SparkSession, args: Arguments) -> None:
 def _stream_silver(spark: SparkSession, args: Arguments) -> None:
     """Clean Bronze documents into Silver as they land."""
     feed, vehicles = _FEEDS[args.feed], _vehicles(spark, args)
-    ingest.quarantine_empty_files(spark, args.bronze, args.silver, feed)
+    ingest.sweep_overlooked(spark, args.bronze, args.silver, feed, vehicles)
     query = ingest.start_silver(spark, args.bronze, args.silver, args.checkpoint, feed, vehicles, args.interval)
     query.awaitTermination()
 

@@ -1,6 +1,6 @@
 -- uses: stg_gps
 SELECT event_date, line_id, vehicle_id, vehicle_type, vehicle_capacity,
-       favg(speed_kmh) FILTER (NOT is_outlier) AS velocidade_media_kmh,
+       avg(speed_kmh) FILTER (NOT is_outlier) AS velocidade_media_kmh,
        avg(occupancy_pct) FILTER (NOT is_outlier) AS ocupacao_media_pct,
        max(occupancy_pct) FILTER (NOT is_outlier) AS ocupacao_maxima_pct,
        count(*) FILTER (NOT is_outlier) AS leituras_gps,

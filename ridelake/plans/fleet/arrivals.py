@@ -23,8 +23,30 @@ from ridelake.sources.feeds import GPS, MAX_PLAUSIBLE_SPEED_KMH
 from ridelake.sources.schemas import read_input
 
 
+def locate_route_stops(routes: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each ``place`` of each route with a position.
+
+    Stops that the register does not locate are spaced evenly between their located neighbours, with
+    ``is_located`` false. At either end of a route they have no such neighbours and are left out.
+    """
+    outbound = Window.partitionBy("line_id").orderBy("place")
+    known = F.expr("CASE WHEN is_located THEN struct(place, lat, lon) END")
+    share = "(place - before.place) / (after.place - before.place)"
+    return (
+        routes.selectExpr("line_id", "size(stop_ids) AS places", "posexplode(stop_ids) AS (place, stop_id)")
+        .join(stops.where(ON_EARTH).select("stop_id", "lat", "lon"), "stop_id", "left")
+        .withColumn("is_located", F.expr("lat IS NOT NULL"))
+        .withColumn("before", F.max(known).over(outbound))
+        .withColumn("after", F.min(known).over(outbound.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumns(
+            {x: F.expr(f"coalesce({x}, before.{x} + (after.{x} - before.{x}) * {share})") for x in ("lat", "lon")}
+        )
+        .where("lat IS NOT NULL")
+    )
+
+
 def route_shapes(routes: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per line its ``length_m`` and ``waypoints``: the located stops in outbound order.
+    """Per line its ``length_m`` and ``waypoints``: the stops in outbound order.
 
     A waypoint has its ``place`` in the route, its distance ``along_m`` it, and the leg to the next one:
     ``leg_m`` metres in the direction of the unit vector ``north``, ``east``. Over a leg's length the
@@ -34,11 +56,11 @@ def route_shapes(routes: DataFrame, stops: DataFrame) -> DataFrame:
     to_lat, to_lon = (F.coalesce(F.lead(name).over(outbound), name) - F.col(name) for name in ("lat", "lon"))
     lon_m = F.cos(F.radians("lat")) * METRES_PER_DEGREE
     north_m, east_m = to_lat * METRES_PER_DEGREE, to_lon * lon_m
-    waypoint = "place, stop_id, lat, lon, lon_m, along_m, leg_m, cos(bearing) AS north, sin(bearing) AS east"
+    waypoint = "place, stop_id, is_located, lat, lon, lon_m, along_m, leg_m, north, east"
     return (
-        routes.selectExpr("line_id", "size(stop_ids) AS places", "posexplode(stop_ids) AS (place, stop_id)")
-        .join(stops.where(ON_EARTH).select("stop_id", "lat", "lon"), "stop_id")
+        locate_route_stops(routes, stops)
         .withColumns({"lon_m": lon_m, "leg_m": F.hypot(north_m, east_m), "bearing": F.atan2(east_m, north_m)})
+        .withColumns({"north": F.cos("bearing"), "east": F.sin("bearing")})
         .withColumn("along_m", F.sum("leg_m").over(outbound) - F.col("leg_m"))
         .groupBy("line_id", "places")
         .agg(F.expr("sum(leg_m) AS length_m"), F.expr(f"collect_list(struct({waypoint})) AS waypoints"))
@@ -68,11 +90,11 @@ def stop_arrivals(
 ) -> DataFrame:
     """One row per run and stop that it reached.
 
-    ``stop_sequence`` counts from 1 in the direction of travel. ``is_observed`` tells that the bus
-    reported within ``at_stop_m`` of the stop, and ``uncertainty_s`` is the time between the two
-    readings around the arrival (null if the run began at the stop). Positions further than
-    ``off_route_m`` from the route and leaps faster than a bus are faults and time no stop. Stops
-    without a location, or outside the stretch that a run covered, get no row.
+    ``stop_sequence`` counts from 1 in the direction of travel. ``is_located`` is false where the stop's
+    own position is a guess. ``is_observed`` tells that the bus reported within ``at_stop_m`` of the
+    stop, and ``uncertainty_s`` is the time between the two readings around the arrival (null if the run
+    began at the stop). Positions further than ``off_route_m`` from the route and leaps faster than a
+    bus are faults and time no stop. Stops outside the stretch that a run covered get no row.
     """
     shapes = store(route_shapes(routes, stops), "route-shapes")
     fixes = route_progress(readings, shapes, off_route_m)
@@ -87,6 +109,7 @@ def stop_arrivals(
     reached = (
         lookup(advancing, shapes, ["line_id"], salt_by=["timestamp"], how="inner")
         .withColumn("stop", F.explode("waypoints"))
+        .where("stop.stop_id IS NOT NULL")
         .withColumn("past_m", F.expr("progress_m - IF(direction = 'IDA', stop.along_m, length_m - stop.along_m)"))
         .where(f"past_m >= -{at_stop_m} AND past_m < coalesce(step_m - {at_stop_m}, {at_stop_m})")
         .withColumn("arrival_us", F.expr(f"unix_micros(timestamp) - bigint(coalesce(step_us, 0) * {share_past_stop})"))
@@ -99,12 +122,13 @@ def stop_arrivals(
             "direction",
             F.expr("IF(direction = 'IDA', stop.place + 1, places - stop.place) AS stop_sequence"),
             "stop.stop_id",
+            "stop.is_located",
         )
         .agg(F.expr("min(struct(arrival_us, past_m, step_us)) AS earliest"))
         .selectExpr(
             "* EXCEPT (earliest)",
             "timestamp_micros(earliest.arrival_us) AS arrival_ts",
-            f"earliest.past_m <= {at_stop_m} AS is_observed",
+            f"is_located AND earliest.past_m <= {at_stop_m} AS is_observed",
             f"earliest.step_us / {SECOND_MICROS} AS uncertainty_s",
         )
     )

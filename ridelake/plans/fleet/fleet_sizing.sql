@@ -1,6 +1,7 @@
 -- uses: silver_gps
 WITH buses AS (
-    SELECT line_id, date_trunc('hour', timestamp) AS hour_start, vehicle_id, capacidade, max(occupancy_pct) AS fullest
+    SELECT line_id, date_trunc('hour', timestamp) AS hour_start, vehicle_id, capacidade,
+           max(occupancy_pct)::hugeint AS fullest
     FROM silver_gps
     WHERE NOT is_outlier AND occupancy_pct BETWEEN 0 AND 100 AND capacidade > 0 AND status IS DISTINCT
     FROM 'out_of_service'

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.time import parse_instant
 from ridelake.jobs.incremental import merge_load
-from ridelake.jobs.quarantine import quarantine_table, unreadable
+from ridelake.jobs.quarantine import quarantine_table
 from ridelake.operators.frames import cached, even_out, with_column_once
 from ridelake.plans.core.cleaning import is_complete
 from ridelake.sources.bronze import decode_documents, overlooked_documents, watch_documents
@@ -17,8 +17,8 @@ from ridelake.sources.schemas import as_landed
 from ridelake.sources.tables import Partitions, Table
 from ridelake.streaming.runner import WATERMARK_DELAY, is_timely, start
 
-# The load number under which empty files are quarantined, since they belong to no batch.
-_NO_LOAD = -1
+# The load number of the files that belong to no batch.
+_SWEEP = -1
 
 
 def start_silver(
@@ -38,20 +38,16 @@ def start_silver(
     """
 
     def write_batch(documents: DataFrame, batch_no: int) -> None:
-        with cached(decode_documents(even_out(documents, "file_path"), feed.fields)) as decoded:
-            records = decoded.where("error IS NULL").drop("error", "damaged_text")
-            firsts = merge_load(records, feed, silver_dir, batch_no, vehicles).firsts
-            rejected = _all_but(firsts, decoded, feed).withColumn("load_no", F.lit(batch_no))
-            quarantine_table(documents.sparkSession, silver_dir, feed).replace_partitions(rejected)
+        _ingest(even_out(documents, "file_path"), batch_no, feed, silver_dir, vehicles)
 
     return start(watch_documents(spark, bronze_dir, feed, **source_options), write_batch, checkpoint_dir, interval)
 
 
-def quarantine_empty_files(spark: SparkSession, bronze_dir: str, silver_dir: str, feed: Feed = GPS) -> None:
-    """Record the documents of size 0, which never show up in a stream. Run it between runs of the stream."""
-    empty = overlooked_documents(spark, bronze_dir, feed).where("body = ''")
-    aside = unreadable(decode_documents(empty, feed.fields))
-    quarantine_table(spark, silver_dir, feed).replace_partitions(aside.withColumn("load_no", F.lit(_NO_LOAD)))
+def sweep_overlooked(
+    spark: SparkSession, bronze_dir: str, silver_dir: str, feed: Feed = GPS, vehicles: DataFrame | None = None
+) -> None:
+    """Ingest the empty and hidden documents, which never show up in a stream. Run it while the stream is stopped."""
+    _ingest(overlooked_documents(spark, bronze_dir, feed), _SWEEP, feed, silver_dir, vehicles)
 
 
 def unique_taps_table(spark: SparkSession, live_dir: str) -> Table:
@@ -88,6 +84,14 @@ def start_tap_dedup(
     return start(firsts, write_batch, checkpoint_dir, interval)
 
 
+def _ingest(documents: DataFrame, load_no: int, feed: Feed, silver_dir: str, vehicles: DataFrame | None) -> None:
+    with cached(decode_documents(documents, feed.fields)) as decoded:
+        records = decoded.where("error IS NULL").drop("error", "damaged_text")
+        firsts = merge_load(records, feed, silver_dir, load_no, vehicles).firsts
+        rejected = _all_but(firsts, decoded, feed).withColumn("load_no", F.lit(load_no))
+        quarantine_table(documents.sparkSession, silver_dir, feed).replace_partitions(rejected)
+
+
 def _all_but(firsts: DataFrame, decoded: DataFrame, feed: Feed) -> DataFrame:
     """Whatever was decoded and is no valid first copy, with its ``reason``."""
     place = ["file_path", "pos"]

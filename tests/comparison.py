@@ -16,7 +16,9 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with the tables of a data folder as views."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        # Parquet's statistics leave NaN out, from which DuckDB would conclude that there is none.
+        rows = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
+        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM {rows}")
     return connection
 
 

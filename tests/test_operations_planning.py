@@ -20,7 +20,7 @@ from tests.builders import at, bike, cleaned, frame, reading
 from tests.comparison import rows_of
 
 METRES_PER_DEGREE = 111_195
-STOPS_AT_M = {"A": 0, "B": 1000, "C": 1100, "D": 2000, "E": 3000}
+STOPS_AT_M = {"A": 0, "?": 500, "B": 1000, "C": 1100, "D": 2000, "E": 3000}
 
 
 def on_the_route(metres, noise=lambda: 0):
@@ -45,23 +45,23 @@ def test_arrivals_are_found_within_seconds_despite_noise_and_faults(spark, direc
 
     faults = [fix(45, lat=0.0, lon=0.0), fix(15, **on_the_route(3000 if direction == "IDA" else 0))]
     readings = [fix(seconds) for seconds in range(0, 301, 30)] + faults + [fix(0, vehicle_id="lost", line_id="unknown")]
-    stops = [{"stop_id": name, **on_the_route(metres)} for name, metres in STOPS_AT_M.items()] + [
-        {"stop_id": "nowhere"}
-    ]
-    routes = [{"line_id": "L001", "stop_ids": ["A", "nowhere", "B", "C", "D", "E"]}, {"line_id": "unknown"}]
+    stops = [{"stop_id": name, **on_the_route(metres)} for name, metres in STOPS_AT_M.items() if name != "?"]
+    routes = [{"line_id": "L001", "stop_ids": [*STOPS_AT_M, "unlocated end"]}, {"line_id": "unknown"}]
     arrivals = stop_arrivals(
         cleaned(spark, GPS, readings), frame(spark, "routes", routes), frame(spark, "stops", stops)
     )
 
     rows = rows_of(arrivals, "stop_sequence", "stop_id", "arrival_ts", "run_start_ts")
-    order = zip((1, 3, 4, 5, 6), "ABCDE") if direction == "IDA" else zip((1, 2, 3, 4, 6), "EDCBA")
+    order = enumerate("A?BCDE", start=1) if direction == "IDA" else enumerate("EDCB?A", start=2)
     assert [row[:2] for row in rows] == list(order)
+    assert rows_of(arrivals.where("NOT is_located"), "stop_id", "is_observed") == [("?", False)]
     for _, stop, arrival, run_start in rows:
         metres = STOPS_AT_M[stop] if direction == "IDA" else 3000 - STOPS_AT_M[stop]
         assert (run_start, (arrival - start).total_seconds()) == (start, pytest.approx(metres / 10, abs=2))
 
     segments = rows_of(times_between_stops(arrivals), "from_stop_id", "to_stop_id", "mean_s")
-    seconds = {"BC": 10, "CD": 90, "DE": 100} if direction == "IDA" else {"CB": 10, "DC": 90, "ED": 100}
+    outbound = {"A?": 50, "?B": 50, "BC": 10, "CD": 90, "DE": 100}
+    seconds = outbound if direction == "IDA" else {pair[::-1]: time for pair, time in outbound.items()}
     assert {here + there: mean for here, there, mean in segments} == pytest.approx(seconds, abs=4)
 
 

@@ -65,6 +65,7 @@ def test_documents_reach_silver_or_the_quarantine_exactly_once(spark, tmp_path):
             "gps_onibus/3.json": document(reading("08:00"), reading("08:01"), reading(day=1), reading(lat=None)),
             "gps_onibus/4.json": "",
             "gps_onibus/5.json.tmp": document(reading("09:00")),
+            "gps_onibus/_6.json": document(reading("10:00")),
         },
         {},
     ]
@@ -72,11 +73,12 @@ def test_documents_reach_silver_or_the_quarantine_exactly_once(spark, tmp_path):
         if not files:
             forget_last_commit(checkpoint)
         ingest.start_silver(spark, write_files(bronze, files), str(silver), str(checkpoint)).awaitTermination()
-        ingest.quarantine_empty_files(spark, str(bronze), str(silver))
+        ingest.sweep_overlooked(spark, str(bronze), str(silver))
 
     assert rows_of(silver_table(spark, str(silver), GPS).read(), "file_path", "pos") == [
         ("gps_onibus/1.json", 0),
         ("gps_onibus/3.json", 2),
+        ("gps_onibus/_6.json", 0),
     ]
     aside = quarantine_table(spark, str(silver), GPS).read()
     assert rows_of(aside.selectExpr("right(file_path, 6)", "pos", "reason")) == [
