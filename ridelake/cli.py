@@ -21,6 +21,7 @@ from ridelake.plans.core.cleaning import silver_table
 from ridelake.plans.quality.bronze_audit import take_stock
 from ridelake.plans.quality.data_tests import check_models
 from ridelake.session import batched_listing, build_session
+from ridelake.sources.bronze import read_lines, readable, scan_documents
 from ridelake.sources.feeds import BIKES, FEEDS, GPS, TAPS
 from ridelake.sources.schemas import INPUT_TABLES, ddl, read_input
 from ridelake.sources.tables import publish
@@ -68,7 +69,6 @@ _OPTIONS = {
     "--live": {"required": True, "help": "the folder of the live tables"},
     "--checkpoint": {"required": True, "help": "this job's own folder for its progress and state"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "a date, as YYYY-MM-DD"},
-    "--load-no": {"required": True, "type": int, "help": "the number to record with this load's rows"},
     "--salt-file": {"required": True, "type": Path, "help": "a local file that holds the secret salt"},
     "--vehicles": {"help": "the fleet register as Parquet (default: the built-in one)"},
     "--feed": {"choices": _FEEDS, "default": GPS.name},
@@ -180,19 +180,20 @@ def _nightly(spark: SparkSession, args: Arguments) -> int:
     return 0
 
 
-@_command("refresh", "--data", "--silver", "--gold", "--load-no", "--vehicles")
+@_command("refresh", "--bronze", "--silver", "--gold", "--day", "--vehicles", "--json-lines")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Merge a load of readings and taps into Silver, and rebuild the days of the marts that it touches."""
-    for mart in gold.MARTS:
-        records = read_input(spark, args.data, mart.feed.input_table)
-        incremental.refresh_mart(mart, records, args.silver, args.gold, args.load_no, _vehicles(spark, args))
+    """Merge the files that landed on a day into Silver, and rebuild the days of the marts that they touch."""
+    incremental.refresh_from_bronze(spark, _lake(args), args.day, _vehicles(spark, args), args.json_lines)
 
 
-@_command("reprocess", "--data", "--silver", "--day", "--feed", "--vehicles")
+@_command("reprocess", "--bronze", "--silver", "--day", "--feed", "--vehicles", "--json-lines")
 def _reprocess(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild one date of a Silver table."""
+    """Rebuild one date of a Silver table from all of Bronze."""
     feed = _FEEDS[args.feed]
-    records = read_input(spark, args.data, feed.input_table)
+    if args.json_lines:
+        records = read_lines(spark, args.bronze, feed)
+    else:
+        records = readable(scan_documents(spark, args.bronze, feed))
     silver.write_silver_day(records, feed, args.day, args.silver, _vehicles(spark, args))
 
 

@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.time import parse_instant, utc_date
-from ridelake.jobs.gold import KPIS, Mart
+from ridelake.jobs import Lake
+from ridelake.jobs.gold import KPIS, MARTS, Mart
+from ridelake.jobs.quarantine import quarantine_table
 from ridelake.jobs.silver import ready_to_store, write_silver_day
+from ridelake.operators.frames import cached
 from ridelake.operators.joins import same_key
-from ridelake.plans.core.cleaning import LINEAGE, arrival_order, first_copies, silver_table
+from ridelake.plans.core.cleaning import LINEAGE, arrival_order, first_copies, is_complete, silver_table
 from ridelake.session import concurrently, materialize, materialize_and_measure
+from ridelake.sources.bronze import decode_documents, read_documents, read_lines, readable
 from ridelake.sources.feeds import GPS, Feed
 from ridelake.sources.files import RunLog
 from ridelake.sources.tables import Table
@@ -66,6 +70,31 @@ def merge_load(
     return MergedLoad(sorted(set(days).union(*(entry["days"] for entry in vacated.entries()))), firsts)
 
 
+def merge_documents(
+    documents: DataFrame, feed: Feed, silver_dir: str, load_no: int, vehicles: DataFrame | None = None
+) -> MergedLoad:
+    """Decode a load of Bronze documents, merge it into Silver and quarantine all that does not get there."""
+    with cached(decode_documents(documents, feed.fields)) as decoded:
+        merged = merge_load(readable(decoded), feed, silver_dir, load_no, vehicles)
+        rejected = _all_but(merged.firsts, decoded, feed).withColumn("load_no", F.lit(load_no))
+        quarantine_table(documents.sparkSession, silver_dir, feed).replace_partitions(rejected)
+    return merged
+
+
+def refresh_from_bronze(
+    spark: SparkSession, lake: Lake, landed_on: date, vehicles: DataFrame | None = None, json_lines: bool = False
+) -> None:
+    """Bring Silver and both marts up to date with what landed on one day. No other Bronze folder is listed."""
+    load_no = int(f"{landed_on:%Y%m%d}")
+
+    def refresh(mart: Mart) -> None:
+        read, merge = (read_lines, merge_load) if json_lines else (read_documents, merge_documents)
+        merged = merge(read(spark, lake.bronze, mart.feed, landed_on), mart.feed, lake.silver, load_no, vehicles)
+        mart.rebuild(spark, lake.silver, lake.gold, merged.days)
+
+    concurrently(spark, *(partial(refresh, mart) for mart in MARTS))
+
+
 def refresh_mart(
     mart: Mart, records: DataFrame, silver_dir: str, gold_dir: str, load_no: int, vehicles: DataFrame | None = None
 ) -> list[str]:
@@ -126,6 +155,17 @@ def _firsts_over_history(records: DataFrame, feed: Feed, silver: Table, rejected
     )
 
 
+def _all_but(firsts: DataFrame, decoded: DataFrame, feed: Feed) -> DataFrame:
+    """Whatever was decoded and is no valid first copy, with its ``reason``."""
+    place = ["file_path", "pos"]
+    not_first = F.when(is_complete(feed), "duplicate").otherwise("null_required")
+    return (
+        decoded.join(firsts.selectExpr(*place, "reason", "true AS is_first"), place, "left")
+        .where("is_first IS NULL OR reason IS NOT NULL")
+        .withColumn("reason", F.coalesce("error", "reason", not_first))
+    )
+
+
 def _stored_key(feed: Feed) -> list[str]:
     """A feed's key under Silver's names, where the timestamp as sent is ``raw_timestamp``."""
     return ["raw_timestamp" if name == "timestamp" else name for name in feed.key]

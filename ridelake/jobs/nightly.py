@@ -25,6 +25,7 @@ from ridelake.plans.core.cleaning import silver_table
 from ridelake.plans.quality.data_tests import check_models
 from ridelake.plans.quality.monitoring import NIGHTLY_RUN_HOUR
 from ridelake.session import concurrently, new_folder
+from ridelake.sources.bronze import source_folder
 from ridelake.sources.feeds import GPS, TAPS, Feed
 from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import read_input
@@ -107,11 +108,7 @@ class NightlyBatch:
 
     def _require_bronze(self, day: date) -> None:
         on_the_day = ~_landed_before(day, hours=0) & _landed_before(day, hours=24)
-        missing = [
-            f"{feed.name}/ano={day:%Y}/mes={day:%m}/dia={day:%d}"
-            for feed, records in self._feeds()
-            if records.where(on_the_day).isEmpty()
-        ]
+        missing = [source_folder(feed, day) for feed, records in self._feeds() if records.where(on_the_day).isEmpty()]
         if missing:
             raise MissingPartitionError(f"Bronze partition absent: {', '.join(missing)}")
 

@@ -15,7 +15,7 @@ from ridelake.jobs.quarantine import quarantine_table, rejects, set_rejects_asid
 from ridelake.operators.frames import cached, small_frame, union_all
 from ridelake.plans.core.cleaning import clean_day, counters, silver_table, tally, with_register
 from ridelake.session import concurrently, new_folder
-from ridelake.sources.bronze import read_lines, scan_documents
+from ridelake.sources.bronze import read_lines, readable, scan_documents
 from ridelake.sources.feeds import BIKES, GPS, TAPS, Feed
 from ridelake.sources.schemas import read_input
 
@@ -84,7 +84,7 @@ def write_silver(records: DataFrame, feed: Feed, silver_dir: str, vehicles: Data
     def count_and_keep_valid(rows: DataFrame) -> DataFrame:
         return rows.observe(observation, *counters(feed)).where("reason IS NULL")
 
-    if records.isEmpty():
+    if not records.selectExpr("1").take(1):
         logger.warning("Source %s has no readable records; nothing is written for it", feed.name)
         outcome = Counters(feed.name)
     else:
@@ -171,7 +171,7 @@ def _clean_documents(
         found, damaged = decoded.selectExpr("count(*)", "count(error)").first()
         if strict and damaged:
             raise ValueError(f"Source {feed.name} has {damaged} unreadable files or records.")
-        records = decoded.where("error IS NULL").drop("error", "damaged_text")
+        records = readable(decoded)
         steps = [partial(write_silver, records, feed, silver_dir, vehicles)]
         if found:
             aside = union_all([unreadable(decoded), *([rejects(records, feed)] if keep_rejects else [])])

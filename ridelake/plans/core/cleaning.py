@@ -28,6 +28,9 @@ from ridelake.sources.tables import Table
 # Where a record came from. Records of a table have a seq, and those of documents a file and position.
 LINEAGE = {"seq": "bigint", "landed_at": "timestamp_ntz", "file_path": "string", "pos": "int"}
 
+# The passenger capacities that the buses of the built-in register take in turn.
+STANDARD_CAPACITIES = (60, 80, 100)
+
 
 def silver_table(spark: SparkSession, silver_dir: str, feed: Feed) -> Table:
     """A feed's Silver table, partitioned by ``data``: the UTC date of each event."""
@@ -136,7 +139,7 @@ def standard_fleet(spark: SparkSession, buses: int = 850, lines: int = 120) -> D
     return spark.range(0, buses, 1, 1).selectExpr(
         "format_string('BUS-%04d', id + 1) AS vehicle_id",
         "'onibus' AS tipo",
-        "60 + 20 * (id % 3) AS capacidade",
+        f"bigint(array{STANDARD_CAPACITIES}[int(id % {len(STANDARD_CAPACITIES)})]) AS capacidade",
         f"format_string('L%03d', id % {lines} + 1) AS linha_principal",
     )
 

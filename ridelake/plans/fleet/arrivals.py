@@ -22,6 +22,8 @@ from ridelake.session import store
 from ridelake.sources.feeds import GPS, MAX_PLAUSIBLE_SPEED_KMH
 from ridelake.sources.schemas import read_input
 
+_RUN = ("vehicle_id", "run_start_ts", "line_id", "direction")
+
 
 def locate_route_stops(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Each ``place`` of each route with a position.
@@ -92,46 +94,14 @@ def stop_arrivals(
 
     ``stop_sequence`` counts from 1 in the direction of travel. ``is_located`` is false where the stop's
     own position is a guess. ``is_observed`` tells that the bus reported within ``at_stop_m`` of the
-    stop, and ``uncertainty_s`` is the time between the two readings around the arrival (null if the run
-    began at the stop). Positions further than ``off_route_m`` from the route and leaps faster than a
-    bus are faults and time no stop. Stops outside the stretch that a run covered get no row.
+    stop, and ``uncertainty_s`` is the span of time in which the arrival was interpolated (null if the
+    run began at the stop). Positions further than ``off_route_m`` from the route and leaps faster than
+    a bus are faults and time no stop. Stops outside the stretch that a run covered get no row.
     """
     shapes = store(route_shapes(routes, stops), "route-shapes")
     fixes = route_progress(readings, shapes, off_route_m)
-    steps = (
-        label_runs(fixes, BUS_TIMELINE, carry=("line_id", "direction", "progress_m"), continues=same_run)
-        .withColumn("step_us", micros_between("previous.timestamp", "timestamp"))
-        .withColumn("step_m", F.expr("progress_m - previous.progress_m"))
-    )
-    top_speed = MAX_PLAUSIBLE_SPEED_KMH / 3.6 / SECOND_MICROS
-    advancing = steps.where(f"previous IS NULL OR (step_m > 0 AND step_m <= step_us * {top_speed} + {at_stop_m})")
-    share_past_stop = "coalesce(least(greatest(past_m / step_m, 0), 1), 0)"
-    reached = (
-        lookup(advancing, shapes, ["line_id"], salt_by=["timestamp"], how="inner")
-        .withColumn("stop", F.explode("waypoints"))
-        .where("stop.stop_id IS NOT NULL")
-        .withColumn("past_m", F.expr("progress_m - IF(direction = 'IDA', stop.along_m, length_m - stop.along_m)"))
-        .where(f"past_m >= -{at_stop_m} AND past_m < coalesce(step_m - {at_stop_m}, {at_stop_m})")
-        .withColumn("arrival_us", F.expr(f"unix_micros(timestamp) - bigint(coalesce(step_us, 0) * {share_past_stop})"))
-    )
-    return (
-        reached.groupBy(
-            "vehicle_id",
-            F.expr("run_start.timestamp AS run_start_ts"),
-            "line_id",
-            "direction",
-            F.expr("IF(direction = 'IDA', stop.place + 1, places - stop.place) AS stop_sequence"),
-            "stop.stop_id",
-            "stop.is_located",
-        )
-        .agg(F.expr("min(struct(arrival_us, past_m, step_us)) AS earliest"))
-        .selectExpr(
-            "* EXCEPT (earliest)",
-            "timestamp_micros(earliest.arrival_us) AS arrival_ts",
-            f"is_located AND earliest.past_m <= {at_stop_m} AS is_observed",
-            f"earliest.step_us / {SECOND_MICROS} AS uncertainty_s",
-        )
-    )
+    steps = label_runs(fixes, BUS_TIMELINE, carry=("line_id", "direction", "progress_m"), continues=same_run)
+    return _with_skipped_stops(_first_crossings(steps, shapes, at_stop_m), shapes)
 
 
 def times_between_stops(arrivals: DataFrame) -> DataFrame:
@@ -139,7 +109,7 @@ def times_between_stops(arrivals: DataFrame) -> DataFrame:
 
     A window holds one run, which has at most one row per stop of its route.
     """
-    run = Window.partitionBy("vehicle_id", "run_start_ts", "line_id", "direction").orderBy("stop_sequence")
+    run = Window.partitionBy(*_RUN).orderBy("stop_sequence")
     return (
         arrivals.withColumn("next", F.lead(F.struct("stop_sequence", "stop_id", "arrival_ts")).over(run))
         .where("next.stop_sequence = stop_sequence + 1 AND next.arrival_ts >= arrival_ts")
@@ -167,6 +137,60 @@ def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return times_between_stops(stop_arrival_times(spark, data_dir))
 
 
+def _with_each_stop(rows: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each row once per ``stop`` of its line, with ``stop_sequence`` and ``stop_m`` in its direction of travel."""
+    return (
+        lookup(rows, shapes, ["line_id"], salt_by=["run_start_ts"], how="inner")
+        .withColumn("stop", F.explode("waypoints"))
+        .where("stop.stop_id IS NOT NULL")
+        .withColumn("stop_sequence", F.expr("IF(direction = 'IDA', stop.place + 1, places - stop.place)"))
+        .withColumn("stop_m", F.expr("IF(direction = 'IDA', stop.along_m, length_m - stop.along_m)"))
+    )
+
+
+def _first_crossings(steps: DataFrame, shapes: DataFrame, at_stop_m: float) -> DataFrame:
+    """Per run and stop, the earliest ``crossing`` of it by a step that a bus can make."""
+    metres_per_micro = MAX_PLAUSIBLE_SPEED_KMH / 3.6 / SECOND_MICROS
+    advancing = (
+        steps.withColumn("run_start_ts", F.col("run_start.timestamp"))
+        .withColumn("step_us", micros_between("previous.timestamp", "timestamp"))
+        .withColumn("step_m", F.expr("progress_m - previous.progress_m"))
+        .where(f"previous IS NULL OR (step_m > 0 AND step_m <= step_us * {metres_per_micro} + {at_stop_m})")
+    )
+    micros_ago = "coalesce(bigint(step_us * least(greatest(past_m / step_m, 0), 1)), 0)"
+    return (
+        _with_each_stop(advancing, shapes)
+        .withColumn("past_m", F.expr("progress_m - stop_m"))
+        .where(f"past_m >= -{at_stop_m} AND past_m < coalesce(step_m - {at_stop_m}, {at_stop_m})")
+        .withColumn("at_us", F.expr(f"unix_micros(timestamp) - {micros_ago}"))
+        .withColumn("seen", F.expr(f"stop.is_located AND past_m <= {at_stop_m}"))
+        .groupBy(*_RUN, "stop_sequence")
+        .agg(F.expr("min(struct(at_us, step_us, seen, stop_sequence, stop_m)) AS crossing"))
+        .drop("stop_sequence")
+    )
+
+
+def _with_skipped_stops(crossings: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The arrivals at the crossed stops and, timed by distance, at any between two of them that a fault hid."""
+    run = Window.partitionBy(*_RUN).orderBy("crossing.stop_sequence")
+    share = "coalesce(try_divide(stop_m - crossing.stop_m, next.stop_m - crossing.stop_m), 0)"
+    return (
+        _with_each_stop(crossings.withColumn("next", F.lead("crossing").over(run)), shapes)
+        .withColumn("is_crossed", F.expr("stop_sequence = crossing.stop_sequence"))
+        .where("is_crossed OR (stop_sequence > crossing.stop_sequence AND stop_sequence < next.stop_sequence)")
+        .withColumn("span_us", F.expr("IF(is_crossed, crossing.step_us, greatest(next.at_us - crossing.at_us, 0))"))
+        .selectExpr(
+            *_RUN,
+            "stop_sequence",
+            "stop.stop_id",
+            "stop.is_located",
+            f"timestamp_micros(crossing.at_us + IF(is_crossed, 0, bigint(span_us * {share}))) AS arrival_ts",
+            "is_crossed AND crossing.seen AS is_observed",
+            f"span_us / {SECOND_MICROS} AS uncertainty_s",
+        )
+    )
+
+
 def _offset_m(leg: Column) -> tuple[Column, Column]:
     """A reading's metres north and east of the start of a leg."""
     return (F.col("lat") - leg.lat) * METRES_PER_DEGREE, (F.col("lon") - leg.lon) * leg.lon_m

@@ -102,19 +102,19 @@ def completeness(models: Mapping[str, DataFrame], target_pct: float = COMPLETENE
     )
 
 
-def orphan_report(references: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def orphan_report(children: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Per relation, how many non-null child values have no exactly equal parent key.
 
-    ``references`` has one ``relation`` and ``value`` per child value, and ``parents`` maps each relation
+    ``children`` has one ``relation`` and ``value`` per child value, and ``parents`` maps each relation
     to its unique keys. Values are counted before the join, so a popular key is a single row in it.
     """
     keys = union_all(
         parent.toDF("value").selectExpr(f"'{relation}' AS relation", "value", "true AS known")
         for relation, parent in parents.items()
     )
-    values = references.dropna().groupBy("relation", "value").count().join(keys, ["relation", "value"], "left")
+    values = children.dropna().groupBy("relation", "value").count().join(keys, ["relation", "value"], "left")
     unused = small_frame(
-        references.sparkSession, [(name, 0, True) for name in parents], "relation string, count bigint, known boolean"
+        children.sparkSession, [(name, 0, True) for name in parents], "relation string, count bigint, known boolean"
     )
     return (
         union_all([values, unused])
@@ -168,9 +168,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         ("routes", routes.selectExpr("explode(stop_ids) AS stop_ids"), {"stop_ids": stops}),
     ]
-    references = union_all(
+    children = union_all(
         child.unpivot([], list(targets), "column", "value").selectExpr(f"'{name}.' || column AS relation", "value")
         for name, child, targets in links
     )
     parents = {f"{name}.{column}": parent for name, _, targets in links for column, parent in targets.items()}
-    return orphan_report(references, parents)
+    return orphan_report(children, parents)

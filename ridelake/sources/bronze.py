@@ -7,6 +7,7 @@ order is file path and then position. Spark lands *lines*, one record each, whos
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def folder_name(source_name: str, values: dict[str, Column]) -> Column:
     )
 
 
+def source_folder(source: Source, day: date | None = None) -> str:
+    """The path inside Bronze of all that a source landed, or of what it landed on one day."""
+    return f"{source.name}/ano={day.year:04d}/mes={day:%m}/dia={day:%d}" if day else source.name
+
+
 def append_lines(records: DataFrame, bronze_dir: str, source: Source) -> None:
     """Land records as JSON lines in the folders of their ``landed_at``. Files get new names and replace none."""
     values = folder_values("landed_at", source.hourly)
@@ -55,31 +61,32 @@ def append_lines(records: DataFrame, bronze_dir: str, source: Source) -> None:
         writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{bronze_dir}/{source.name}")
 
 
-def read_lines(spark: SparkSession, bronze_dir: str, source: Source) -> DataFrame:
-    """The records that :func:`append_lines` landed, with their ``folder`` and its levels to prune on."""
+def read_lines(spark: SparkSession, bronze_dir: str, source: Source, day: date | None = None) -> DataFrame:
+    """The records that :func:`append_lines` landed, ever or on one day, with their ``folder`` and its levels."""
     levels = HOUR_LEVELS if source.hourly else DAY_LEVELS
     columns = {**as_landed(source.fields), **dict.fromkeys(levels, "string")}
-    path = f"{bronze_dir}/{source.name}"
+    path = f"{bronze_dir}/{source_folder(source, day)}"
     if files.exists(spark, path):
-        records = spark.read.json(path, schema=ddl(columns), mode="FAILFAST")
+        reader = spark.read.option("basePath", f"{bronze_dir}/{source.name}")
+        records = reader.json(path, schema=ddl(columns), mode="FAILFAST")
     else:
         records = no_rows(spark, columns)
     return records.withColumn("folder", folder_name(source.name, {level: F.col(level) for level in levels}))
 
 
-def read_documents(spark: SparkSession, bronze_dir: str, source: Source) -> DataFrame:
-    """``file_path``, ``landed_at`` and ``body`` of every ``.json`` file at any depth below a source, if any."""
-    path = f"{bronze_dir}/{source.name}"
+def read_documents(spark: SparkSession, bronze_dir: str, source: Source, day: date | None = None) -> DataFrame:
+    """``file_path``, ``landed_at`` and ``body`` of every ``.json`` file at any depth below a source or its day."""
+    path = f"{bronze_dir}/{source_folder(source, day)}"
     if not files.exists(spark, path):
         return no_rows(spark, INPUT_TABLES["bronze_files"])
     visible = _as_documents(spark.read.load(path, **_DOCUMENT_FILES), bronze_dir)
-    return union_all([even_out(visible, "file_path"), overlooked_documents(spark, bronze_dir, source)])
+    return union_all([even_out(visible, "file_path"), overlooked_documents(spark, bronze_dir, source, day)])
 
 
-def overlooked_documents(spark: SparkSession, bronze_dir: str, source: Source) -> DataFrame:
+def overlooked_documents(spark: SparkSession, bronze_dir: str, source: Source, day: date | None = None) -> DataFrame:
     """The documents that Spark's readers pass over in silence: empty ones and those with a hidden name."""
     is_overlooked = (F.col("bytes") == 0) | F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
-    listed = files.list_files(spark, bronze_dir, below=source.name).where("endswith(file_path, '.json')")
+    listed = files.list_files(spark, bronze_dir, source_folder(source, day)).where("endswith(file_path, '.json')")
     return files.read_listed(listed.where(is_overlooked), bronze_dir).selectExpr("file_path", "string(content) AS body")
 
 
@@ -146,6 +153,11 @@ def scan_documents(spark: SparkSession, bronze_dir: str, source: Source) -> Data
     return decode_documents(read_documents(spark, bronze_dir, source), source.fields)
 
 
+def readable(decoded: DataFrame) -> DataFrame:
+    """The undamaged records among decoded documents."""
+    return decoded.where("error IS NULL").drop("error", "damaged_text")
+
+
 def _as_documents(binary_files: DataFrame, bronze_dir: str) -> DataFrame:
     prefix = files.qualified(binary_files.sparkSession, bronze_dir) + "/"
     return binary_files.select(

@@ -7,6 +7,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 _LISTING = pa.schema([("file_path", pa.string()), ("bytes", pa.int64())])
 
+# A day's folder lies this deep in a layer: source, year, month, day.
+_DAY_DEPTH = 4
+
 # Hadoop file system schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -84,7 +88,7 @@ def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
 
     cores = spark.sparkContext.defaultParallelism
     top = spark.range(0, 1, 1, 1).select(F.lit(below).alias("file_path"), F.expr("bigint(NULL) AS bytes"))
-    days = descend(top, levels=3 if below else 4).repartition(cores, "file_path")
+    days = descend(top, levels=max(_DAY_DEPTH - len(PurePosixPath(below).parts), 1)).repartition(cores, "file_path")
     hours = descend(days, levels=1).repartition(cores, "file_path")
     return descend(hours, levels=math.inf).where("bytes IS NOT NULL")
 

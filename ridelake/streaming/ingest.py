@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.time import parse_instant
-from ridelake.jobs.incremental import merge_load
-from ridelake.jobs.quarantine import quarantine_table
-from ridelake.operators.frames import cached, even_out, with_column_once
-from ridelake.plans.core.cleaning import is_complete
-from ridelake.sources.bronze import decode_documents, overlooked_documents, watch_documents
+from ridelake.jobs.incremental import merge_documents
+from ridelake.operators.frames import even_out, with_column_once
+from ridelake.sources.bronze import overlooked_documents, watch_documents
 from ridelake.sources.feeds import GPS, TAPS, Feed
 from ridelake.sources.schemas import as_landed
 from ridelake.sources.tables import Partitions, Table
@@ -38,7 +36,7 @@ def start_silver(
     """
 
     def write_batch(documents: DataFrame, batch_no: int) -> None:
-        _ingest(even_out(documents, "file_path"), batch_no, feed, silver_dir, vehicles)
+        merge_documents(even_out(documents, "file_path"), feed, silver_dir, batch_no, vehicles)
 
     return start(watch_documents(spark, bronze_dir, feed, **source_options), write_batch, checkpoint_dir, interval)
 
@@ -47,7 +45,7 @@ def sweep_overlooked(
     spark: SparkSession, bronze_dir: str, silver_dir: str, feed: Feed = GPS, vehicles: DataFrame | None = None
 ) -> None:
     """Ingest the empty and hidden documents, which never show up in a stream. Run it while the stream is stopped."""
-    _ingest(overlooked_documents(spark, bronze_dir, feed), _SWEEP, feed, silver_dir, vehicles)
+    merge_documents(overlooked_documents(spark, bronze_dir, feed), feed, silver_dir, _SWEEP, vehicles)
 
 
 def unique_taps_table(spark: SparkSession, live_dir: str) -> Table:
@@ -82,22 +80,3 @@ def start_tap_dedup(
         unique_taps_table(changed.sparkSession, live_dir).replace_partitions(new)
 
     return start(firsts, write_batch, checkpoint_dir, interval)
-
-
-def _ingest(documents: DataFrame, load_no: int, feed: Feed, silver_dir: str, vehicles: DataFrame | None) -> None:
-    with cached(decode_documents(documents, feed.fields)) as decoded:
-        records = decoded.where("error IS NULL").drop("error", "damaged_text")
-        firsts = merge_load(records, feed, silver_dir, load_no, vehicles).firsts
-        rejected = _all_but(firsts, decoded, feed).withColumn("load_no", F.lit(load_no))
-        quarantine_table(documents.sparkSession, silver_dir, feed).replace_partitions(rejected)
-
-
-def _all_but(firsts: DataFrame, decoded: DataFrame, feed: Feed) -> DataFrame:
-    """Whatever was decoded and is no valid first copy, with its ``reason``."""
-    place = ["file_path", "pos"]
-    not_first = F.when(is_complete(feed), "duplicate").otherwise("null_required")
-    return (
-        decoded.join(firsts.selectExpr(*place, "reason", "true AS is_first"), place, "left")
-        .where("is_first IS NULL OR reason IS NOT NULL")
-        .withColumn("reason", F.coalesce("error", "reason", not_first))
-    )

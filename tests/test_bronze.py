@@ -159,6 +159,7 @@ def test_landed_readings_come_back_unchanged_and_earlier_files_stay(spark, tmp_p
 
     assert first_delivery.items() < data_files(tmp_path).items()
     assert_same_rows(rows_of(bronze.read_lines(spark, str(tmp_path), GPS), *readings.columns), rows_of(readings))
+    assert rows_of(bronze.read_lines(spark, str(tmp_path), GPS, date(2026, 3, 8)), "seq", "dia") == [(13, "08")]
     assert rows_of(landing.landed_readings_by_folder(spark, str(tmp_path))) == [
         ("gps_onibus/ano=2026/mes=01/dia=05/hora=08", 13, 1, 0, 12, 13),
         ("gps_onibus/ano=2026/mes=03/dia=08/hora=02", 1, 1, 13, 13, 0),

@@ -52,12 +52,21 @@ def test_from_landing_to_an_analysts_query(run, inputs):
     )
 
 
-def test_the_nightly_commands_tell_a_scheduler_how_they_went(run, inputs):
-    layers = "--data ~/data --silver ~/silver --gold ~/gold"
-    run(f"nightly {layers} --bronze ~/bronze --day 2026-01-06", status=1)
-    run(f"refresh {layers} --load-no 1")
-    run("reprocess --data ~/data --silver ~/silver --day 2026-01-05 --feed catracas")
-    assert "|agg_demanda_por_hora|2026-01-05|0" in run("release --silver ~/silver --gold ~/gold")
+def test_the_nightly_command_tells_a_scheduler_of_a_missing_day(run, inputs):
+    run("nightly --data ~/data --bronze ~/bronze --silver ~/silver --gold ~/gold --day 2026-01-06", status=1)
+
+
+def test_a_refresh_takes_in_one_day_of_landing_and_a_reprocess_all_of_them(run, tmp_path):
+    landed = {5: [tap("08:00")], 6: [tap("08:00"), tap("08:10")], 7: [tap("09:00")]}
+    bodies = {f"bronze/catracas/ano=2026/mes=01/dia=0{day}/a.json": document(*taps) for day, taps in landed.items()}
+    write_files(tmp_path, bodies)
+    for day in ("2026-01-05", "2026-01-06"):
+        run(f"refresh --bronze ~/bronze --silver ~/silver --gold ~/gold --day {day}")
+    assert "|2 taps" in run("""sql "SELECT sum(total_validacoes) || ' taps' FROM agg_demanda_por_hora" --gold ~/gold""")
+
+    run("reprocess --bronze ~/bronze --silver ~/silver --day 2026-01-05 --feed catracas")
+    released = run("release --silver ~/silver --gold ~/gold").replace(" ", "")
+    assert "|agg_demanda_por_hora|2026-01-05|0|true|2|2|" in released
 
 
 def test_a_live_table_follows_the_streamed_silver(spark, run, tmp_path):
