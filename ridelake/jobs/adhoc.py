@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.jobs.gold import DEMAND, KPIS, MARTS
 from ridelake.plans.core.marts import load_demand, load_kpis
-from ridelake.session import concurrently, new_folder
+from ridelake.session import concurrently
 from ridelake.sources import files
+from ridelake.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 

@@ -15,10 +15,11 @@ from ridelake.jobs.silver import store_silver
 from ridelake.operators.frames import union_all
 from ridelake.plans.core import marts, staging
 from ridelake.plans.core.cleaning import silver_table
-from ridelake.session import concurrently, new_folder
+from ridelake.session import concurrently
 from ridelake.sources.feeds import GPS, TAPS, Feed
 from ridelake.sources.schemas import Columns
 from ridelake.sources.tables import Partitions, Table
+from ridelake.workspace import new_folder
 
 # When a mart's rows were built, under the name that dashboards read it by.
 BUILD_TIME = "_dbt_updated_at"

@@ -17,11 +17,12 @@ from ridelake.jobs.silver import ready_to_store, write_silver_day
 from ridelake.operators.frames import cached
 from ridelake.operators.joins import same_key
 from ridelake.plans.core.cleaning import LINEAGE, arrival_order, first_copies, is_complete, silver_table
-from ridelake.session import concurrently, materialize, materialize_and_measure
+from ridelake.session import concurrently
 from ridelake.sources.bronze import decode_documents, read_documents, read_lines, readable
 from ridelake.sources.feeds import GPS, Feed
 from ridelake.sources.files import RunLog
 from ridelake.sources.tables import Table
+from ridelake.workspace import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)

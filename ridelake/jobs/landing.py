@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ridelake.functions.numeric import nan_to_null
 from ridelake.functions.privacy import card_pseudonym
 from ridelake.functions.time import as_instant
-from ridelake.session import new_folder
 from ridelake.sources.bronze import append_lines, read_lines
 from ridelake.sources.feeds import GPS, TAPS
 from ridelake.sources.schemas import as_landed, read_input
+from ridelake.workspace import new_folder
 
 TRIAL_SALT = "test-salt"
 

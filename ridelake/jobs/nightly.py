@@ -24,12 +24,13 @@ from ridelake.operators.frames import small_frame, union_all
 from ridelake.plans.core.cleaning import silver_table
 from ridelake.plans.quality.data_tests import check_models
 from ridelake.plans.quality.monitoring import NIGHTLY_RUN_HOUR
-from ridelake.session import concurrently, new_folder
+from ridelake.session import concurrently
 from ridelake.sources.bronze import source_folder
 from ridelake.sources.feeds import GPS, TAPS, Feed
 from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import read_input
 from ridelake.sources.trips import land_days, read_landed_days
+from ridelake.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.frames import union_all
 from ridelake.plans.core.cleaning import LINEAGE, arrival_order, clean, verdicts
-from ridelake.session import concurrently, new_folder
+from ridelake.session import concurrently
 from ridelake.sources.feeds import GPS, TAPS, Feed
 from ridelake.sources.schemas import read_input
 from ridelake.sources.tables import Partitions, Table
+from ridelake.workspace import new_folder
 
 
 def quarantine_folder(silver_dir: str, source_name: str) -> str:

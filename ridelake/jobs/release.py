@@ -14,7 +14,8 @@ from ridelake.operators.checks import run_checks
 from ridelake.operators.frames import union_all
 from ridelake.plans.core.staging import load_both_for_reuse
 from ridelake.plans.quality.data_tests import MODEL_CHECKS
-from ridelake.session import concurrently, materialize, new_folder
+from ridelake.session import concurrently
+from ridelake.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 

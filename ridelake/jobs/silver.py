@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from ridelake.jobs.quarantine import quarantine_table, rejects, set_rejects_aside, unreadable
 from ridelake.operators.frames import cached, small_frame, union_all
 from ridelake.plans.core.cleaning import clean_day, counters, silver_table, tally, with_register
-from ridelake.session import concurrently, new_folder
+from ridelake.session import concurrently
 from ridelake.sources.bronze import read_lines, readable, scan_documents
 from ridelake.sources.feeds import BIKES, GPS, TAPS, Feed
 from ridelake.sources.schemas import read_input
+from ridelake.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 

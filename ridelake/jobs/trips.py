@@ -17,11 +17,12 @@ from ridelake.operators.checks import Check
 from ridelake.operators.dedup import keep_first
 from ridelake.operators.frames import cached
 from ridelake.plans.quality.data_tests import TRIP_ESSENTIALS, TRIP_LENGTHS
-from ridelake.session import concurrently, new_folder
+from ridelake.session import concurrently
 from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import INPUT_TABLES, TRIP_FIELDS, Columns, read_input
 from ridelake.sources.tables import Partitions, Table
 from ridelake.sources.trips import TRIPS_FOLDER, land_days, read_landed_days, scan_csv
+from ridelake.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import lookup
-from ridelake.session import store
+from ridelake.workspace import store
 
 
 @dataclass(frozen=True)

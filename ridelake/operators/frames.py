@@ -47,7 +47,7 @@ def even_out(scan: DataFrame, by: str) -> DataFrame:
     splits, size = scan.rdd.getNumPartitions(), estimated_bytes(scan)
     if cores <= splits <= size // _CRUMB_BYTES:
         return scan
-    return scan.repartition(max(cores, size // _TASK_BYTES), by)
+    return scan.repartition(max(cores, min(splits, size // _TASK_BYTES)), by)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.frames import union_all
 from ridelake.operators.joins import lookup
 from ridelake.operators.kernels import settle_minima, settle_sums
-from ridelake.session import materialize, materialize_and_measure
+from ridelake.workspace import materialize, materialize_and_measure
 
 BLOCK_ROWS_SETTING = "spark.ridelake.graphBlockRows"
 DEFAULT_BLOCK_ROWS = 500_000

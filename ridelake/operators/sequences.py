@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelake.functions.time import HOUR_SECONDS, time_slot
-from ridelake.session import materialize
+from ridelake.workspace import materialize
 
 # Takes two consecutive events, each a struct of the timeline's columns and the carried ones.
 StepFunction = Callable[[Column, Column], Column]

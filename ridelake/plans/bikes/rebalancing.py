@@ -17,9 +17,9 @@ from ridelake.functions.time import HOUR_SECONDS, utc_date, utc_hour
 from ridelake.operators.frames import union_all
 from ridelake.operators.kernels import cheapest_transport
 from ridelake.plans.bikes.usage import last_reading_per, rebuild_trips
-from ridelake.plans.core.cleaning import load_clean
-from ridelake.session import materialize
+from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import BIKES
+from ridelake.workspace import materialize
 
 PLAN_HOUR = 3
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.time import hour_start, minutes_between
 from ridelake.operators.dedup import keep_first
 from ridelake.operators.sequences import Timeline, summarize_runs
-from ridelake.plans.core.cleaning import load_clean
+from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import BIKES
 from ridelake.sources.tables import publish
 

@@ -11,7 +11,6 @@ They apply in a fixed order, and the first one that a record fails is its reason
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -154,34 +153,6 @@ def clean_gps_strictly(records: DataFrame, vehicles: DataFrame, routes: DataFram
     return lookup(readings, routes.select("line_id", "line_name"), ["line_id"], salt_by=["timestamp"])
 
 
-def load_clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's good records: its Silver table if the folder holds one, else its raw table, cleaned."""
-    silver = silver_table(spark, data_dir, feed)
-    return silver.read() if silver.exists() else clean(read_input(spark, data_dir, feed.input_table), feed)
-
-
-def load_enriched_gps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good GPS readings with the type and capacity of their vehicles."""
-    readings = load_clean(spark, data_dir, GPS)
-    return readings if _is_enriched(readings) else with_register(readings, GPS, read_input(spark, data_dir, "vehicles"))
-
-
-def load_vehicle_totals(
-    spark: SparkSession, data_dir: str, add_up: Callable[[DataFrame], DataFrame], from_register: Sequence[str]
-) -> DataFrame:
-    """``add_up(load_enriched_gps(...))`` for totals per vehicle, without joining every reading.
-
-    The register grows with the fleet, and beyond the broadcast limit joining it means a shuffle. So the
-    totals are taken first, and then get the columns that the SQL expressions ``from_register`` name.
-    """
-    readings = load_clean(spark, data_dir, GPS)
-    if _is_enriched(readings):
-        return add_up(readings)
-    totals = add_up(readings.withColumns({name: F.lit(None).cast(kind) for name, kind in GPS.register_columns.items()}))
-    register = read_input(spark, data_dir, "vehicles").selectExpr("vehicle_id", *from_register)
-    return totals.drop(*register.columns[1:]).join(register, "vehicle_id", "left").select(*totals.columns)
-
-
 def silver_gps_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bus positions cleaned strictly: no negative speeds, one per instant, with the line's name."""
     tables = (read_input(spark, data_dir, name) for name in ("gps_readings", "vehicles", "routes"))
@@ -190,10 +161,6 @@ def silver_gps_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _is_enriched(readings: DataFrame) -> bool:
-    return set(GPS.register_columns) <= set(readings.columns)
-
-
 def _with_reason(records: DataFrame, feed: Feed) -> DataFrame:
     rules = {"bad_timestamp": "timestamp IS NOT NULL", **feed.rules}
     branches = " ".join(f"WHEN ({holds}) IS NOT TRUE THEN '{reason}'" for reason, holds in rules.items())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.labels import day_period, is_operating, otp_class, weekday_name
 from ridelake.functions.numeric import MONEY, percent, round_half_away
 from ridelake.functions.time import utc_date, utc_hour, weekday
-from ridelake.plans.core.cleaning import load_vehicle_totals
+from ridelake.plans.core.loading import load_vehicle_totals
 from ridelake.plans.core.staging import VEHICLE_COLUMNS, expose, load_staged_taps, stage_gps
 
 KPI_MART = "kpi_operacional_diario"
@@ -45,23 +45,6 @@ def line_day_kpis(staged_gps: DataFrame) -> DataFrame:
     return _roll_up_to_lines(vehicle_days(staged_gps))
 
 
-def _roll_up_to_lines(days: DataFrame) -> DataFrame:
-    return (
-        days.withColumnsRenamed({"event_date": "data", "line_id": "linha", "vehicle_type": "tipo_veiculo"})
-        .groupBy("data", "linha", "tipo_veiculo")
-        .agg(
-            F.expr("count(*) AS veiculos_ativos"),
-            round_half_away(F.avg("velocidade_media_kmh"), 1).alias("velocidade_media_kmh"),
-            round_half_away(F.avg("ocupacao_media_pct"), 1).alias("ocupacao_media_pct"),
-            F.expr("max(ocupacao_maxima_pct) AS ocupacao_pico_pct"),
-            F.expr("sum(leituras_gps) AS total_leituras"),
-            F.expr("0L AS total_outliers"),
-            round_half_away(percent(F.sum("leituras_em_operacao"), F.sum("leituras_gps")), 2).alias("otp_pct"),
-        )
-        .withColumn("classificacao_otp", otp_class("otp_pct"))
-    )
-
-
 def hourly_passengers(staged_taps: DataFrame) -> DataFrame:
     """Taps, revenue, mean fare and distinct cards per station, hour, direction and card type."""
     hour = utc_hour("event_ts").alias("hora_do_dia")
@@ -119,3 +102,20 @@ def vehicle_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def passengers_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly taps by station, direction and card type, exposed as ``int_passageiros_por_hora``."""
     return expose(hourly_passengers(load_staged_taps(spark, data_dir)), PASSENGERS_VIEW)
+
+
+def _roll_up_to_lines(days: DataFrame) -> DataFrame:
+    return (
+        days.withColumnsRenamed({"event_date": "data", "line_id": "linha", "vehicle_type": "tipo_veiculo"})
+        .groupBy("data", "linha", "tipo_veiculo")
+        .agg(
+            F.expr("count(*) AS veiculos_ativos"),
+            round_half_away(F.avg("velocidade_media_kmh"), 1).alias("velocidade_media_kmh"),
+            round_half_away(F.avg("ocupacao_media_pct"), 1).alias("ocupacao_media_pct"),
+            F.expr("max(ocupacao_maxima_pct) AS ocupacao_pico_pct"),
+            F.expr("sum(leituras_gps) AS total_leituras"),
+            F.expr("0L AS total_outliers"),
+            round_half_away(percent(F.sum("leituras_em_operacao"), F.sum("leituras_gps")), 2).alias("otp_pct"),
+        )
+        .withColumn("classificacao_otp", otp_class("otp_pct"))
+    )

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.time import midnight, utc_date
-from ridelake.plans.core.cleaning import load_clean, load_enriched_gps, silver_table
-from ridelake.session import concurrently, materialize
+from ridelake.plans.core.cleaning import silver_table
+from ridelake.plans.core.loading import load_clean, load_enriched_gps
+from ridelake.session import concurrently
 from ridelake.sources.feeds import GPS, TAPS, Feed
+from ridelake.workspace import materialize
 
 GPS_VIEW = "stg_gps_onibus"
 TAPS_VIEW = "stg_catracas"

@@ -16,11 +16,11 @@ from ridelake.functions.time import SECOND_MICROS, micros_between, utc_hour
 from ridelake.operators.frames import with_column_once
 from ridelake.operators.joins import lookup
 from ridelake.operators.sequences import label_runs
-from ridelake.plans.core.cleaning import load_clean
+from ridelake.plans.core.loading import load_clean
 from ridelake.plans.fleet.runs import BUS_TIMELINE, HAS_DIRECTION, same_run
-from ridelake.session import store
 from ridelake.sources.feeds import GPS, MAX_PLAUSIBLE_SPEED_KMH
 from ridelake.sources.schemas import read_input
+from ridelake.workspace import store
 
 _RUN = ("vehicle_id", "run_start_ts", "line_id", "direction")
 

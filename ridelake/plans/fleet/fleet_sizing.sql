@@ -9,7 +9,8 @@ WITH buses AS (
 )
 SELECT line_id, hour_start, count(*) AS vehicles, sum(capacidade)::bigint AS capacity,
        sum(fullest * capacidade) / 100 AS peak_load, sum(fullest * capacidade) / capacity AS load_pct,
-       greatest((count(*) * sum(fullest * capacidade) - 1) // (capacity * 80) + 1, 1)::bigint AS vehicles_needed,
+       greatest((count(*) * sum(fullest * capacidade) - 1) // (sum(capacidade) * 80) + 1, 1)::bigint
+           AS vehicles_needed,
        count(*) - vehicles_needed AS surplus
 FROM buses
 GROUP BY line_id, hour_start

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.labels import day_period, is_operating
 from ridelake.functions.numeric import percent
 from ridelake.functions.time import hour_start, utc_hour
-from ridelake.plans.core.cleaning import load_clean, load_vehicle_totals
+from ridelake.plans.core.loading import load_clean, load_vehicle_totals
 from ridelake.sources.feeds import GPS
 
 _QUANTILES = {"p10_kmh": 0.1, "p50_kmh": 0.5, "p90_kmh": 0.9}

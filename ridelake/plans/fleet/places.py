@@ -10,11 +10,11 @@ from ridelake.functions.time import utc_hour
 from ridelake.operators.graph import connected_components
 from ridelake.operators.joins import lookup
 from ridelake.operators.spatial import with_nearest
-from ridelake.plans.core.cleaning import load_clean
-from ridelake.session import materialize
+from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import GPS
 from ridelake.sources.schemas import read_input
 from ridelake.sources.tables import publish
+from ridelake.workspace import materialize
 
 # Congestion is judged in cells of about 220 m, which need a few readings of which most are slow.
 CELLS_PER_DEGREE = 500

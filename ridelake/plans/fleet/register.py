@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.plans.core.cleaning import load_clean, standard_fleet
+from ridelake.plans.core.cleaning import standard_fleet
+from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import GPS
 from ridelake.sources.schemas import read_input
 from ridelake.sources.tables import publish

@@ -9,7 +9,7 @@ from ridelake.functions.geo import great_circle_km
 from ridelake.functions.numeric import percent
 from ridelake.functions.time import minutes_between, utc_date
 from ridelake.operators.sequences import Timeline, summarize_runs
-from ridelake.plans.core.cleaning import load_clean
+from ridelake.plans.core.loading import load_clean
 from ridelake.plans.trips.punctuality import IS_ON_TIME, with_delay
 from ridelake.sources.feeds import GPS
 from ridelake.sources.schemas import read_input

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.labels import PERIODS, day_period
 from ridelake.functions.time import is_weekend, utc_hour
-from ridelake.plans.core.cleaning import load_clean
-from ridelake.session import materialize, materialize_and_measure
+from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import TAPS
+from ridelake.workspace import materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.time import HOUR_SECONDS, hour_start, is_weekend, midnight, utc_date, utc_hour
-from ridelake.plans.core.cleaning import load_clean
+from ridelake.plans.core.loading import load_clean
 from ridelake.plans.forecasts import FIRST_HELD_OUT_DAY
 from ridelake.plans.network.dimensions import HOLIDAYS, is_holiday
 from ridelake.plans.weather.hours import load_weather
-from ridelake.session import materialize, materialize_and_measure
 from ridelake.sources.feeds import TAPS
+from ridelake.workspace import materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 

@@ -21,8 +21,8 @@ from ridelake.plans.forecasts import FIRST_HELD_OUT_DAY
 from ridelake.plans.trips.punctuality import IS_ON_TIME, load_trip_delays
 from ridelake.plans.weather.effects import LONGEST_TRIP_MINUTES, PLAUSIBLE_DURATION
 from ridelake.plans.weather.hours import load_weather, with_weather
-from ridelake.session import materialize, materialize_and_measure, store
 from ridelake.sources.schemas import read_input
+from ridelake.workspace import materialize, materialize_and_measure, store
 
 logger = logging.getLogger(__name__)
 

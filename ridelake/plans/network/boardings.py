@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.geo import ON_EARTH, grid_cell
 from ridelake.functions.time import as_instant, minutes_between, utc_hour
 from ridelake.operators.sequences import Timeline, summarize_runs
-from ridelake.plans.core.cleaning import load_clean
+from ridelake.plans.core.loading import load_clean
 from ridelake.plans.network.dimensions import stop_dimension
 from ridelake.sources.feeds import BIKES, TAPS
 from ridelake.sources.schemas import read_input

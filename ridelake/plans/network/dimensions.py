@@ -11,7 +11,7 @@ from ridelake.functions import ColumnLike, as_column
 from ridelake.functions.labels import weekday_name
 from ridelake.functions.time import is_weekend, weekday
 from ridelake.operators.frames import union_all
-from ridelake.plans.core.cleaning import load_clean
+from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import BIKES, TAPS
 from ridelake.sources.schemas import read_input
 from ridelake.sources.tables import publish

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.graph import page_rank, shortest_paths
 from ridelake.operators.joins import lookup
-from ridelake.session import materialize
 from ridelake.sources.schemas import read_input
+from ridelake.workspace import materialize
 
 
 def rank_stops(trips: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -13,7 +13,7 @@ from ridelake.functions.labels import MODES, OTP_CLASSES, PERIODS
 from ridelake.functions.numeric import percent
 from ridelake.operators.checks import accepted_values, max_length, not_null, run_checks, unique
 from ridelake.operators.frames import small_frame, union_all
-from ridelake.plans.core.cleaning import load_clean
+from ridelake.plans.core.loading import load_clean
 from ridelake.plans.core.marts import DEMAND_MART, KPI_MART, line_day_kpis, station_hour_demand
 from ridelake.plans.core.staging import GPS_VIEW, TAPS_VIEW, load_both_for_reuse
 from ridelake.sources.feeds import GPS, TAPS

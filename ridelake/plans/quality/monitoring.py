@@ -13,11 +13,12 @@ from ridelake.functions.time import SECOND_MICROS, as_instant, micros_between
 from ridelake.operators.frames import union_all
 from ridelake.operators.joins import lookup
 from ridelake.operators.quantiles import exact_median
-from ridelake.plans.core.cleaning import clean, counters, is_complete, load_clean, tally
-from ridelake.session import materialize
+from ridelake.plans.core.cleaning import clean, counters, is_complete, tally
+from ridelake.plans.core.loading import load_clean
 from ridelake.sources.bronze import folder_name, folder_values
 from ridelake.sources.feeds import FEEDS, GPS, SOURCES, TAPS, Feed, Source
 from ridelake.sources.schemas import read_input
+from ridelake.workspace import materialize
 
 REJECTION_ALERT_PCT = 5
 

@@ -10,7 +10,7 @@ from ridelake.functions.numeric import MONEY, percent, sum_or_zero
 from ridelake.functions.time import utc_date, utc_hour
 from ridelake.plans.core.marts import load_demand
 from ridelake.plans.core.staging import load_staged_taps, on_local_clock
-from ridelake.session import materialize
+from ridelake.workspace import materialize
 
 
 def local_hourly_demand(staged_taps: DataFrame, zone: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.plans.core.cleaning import load_clean
+from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import TAPS
 from ridelake.sources.tables import publish
 

@@ -13,9 +13,9 @@ from ridelake.functions.time import MINUTE_MICROS, SECOND_MICROS, micros_between
 from ridelake.operators.kernels import fit_margins
 from ridelake.operators.quantiles import exact_median
 from ridelake.operators.sequences import Timeline, with_next
-from ridelake.plans.core.cleaning import load_clean
-from ridelake.session import materialize
+from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import TAPS
+from ridelake.workspace import materialize
 
 # An exit that comes later than this belongs to no entry.
 MAX_RIDE_MINUTES = 120

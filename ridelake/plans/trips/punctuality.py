@@ -15,9 +15,9 @@ from ridelake.operators.joins import lookup
 from ridelake.operators.quantiles import exact_median
 from ridelake.operators.ranking import top_rows
 from ridelake.operators.sequences import Timeline, with_next
-from ridelake.session import materialize
 from ridelake.sources.schemas import read_input
 from ridelake.sources.tables import publish
+from ridelake.workspace import materialize
 
 # A departure at most this many minutes after its slot is on time.
 ON_TIME_MINUTES = 5

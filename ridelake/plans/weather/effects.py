@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.labels import MODES, day_period, is_peak_hour
 from ridelake.functions.numeric import correlation, snap_to_zero
 from ridelake.functions.time import hour_start, utc_hour
-from ridelake.plans.core.cleaning import load_clean
+from ridelake.plans.core.loading import load_clean
 from ridelake.plans.network.boardings import all_boardings
 from ridelake.plans.trips.punctuality import IS_ON_TIME, load_trip_delays
 from ridelake.plans.weather.hours import load_weather, with_weather

@@ -1,23 +1,19 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, its settings, and running actions side by side in it."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.frames import input_bytes
 
 T = TypeVar("T")
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 # No result depends on these settings; the library also runs in a session built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -76,49 +72,6 @@ def parallel_writes(rows: DataFrame) -> AbstractContextManager[None]:
     return default_settings(rows.sparkSession, sizes)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
-
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="ridelake-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder, for output whose place the caller did not choose."""
-    return f"{shared_folder(spark)}/ridelake/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
-    """:func:`materialize`, and the values of some aggregates of bounded size, taken in the same pass."""
-    observation = Observation()
-    named = {f"measure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
-    stored = materialize(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
-    measured = observation.get
-    return stored, [measured[name] for name in named]
-
-
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, so that later joins know the true size of the rows."""
-    folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -28,9 +28,11 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DOCUMENT_FILES = {"format": "binaryFile", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_HIDDEN_FROM_SPARK = r"/(\.|_[^/=]*(/|$))"
 _END_MARK = uuid.uuid4().hex
 
+# Spark skips files and folders whose name starts with a dot, or with an underscore unless it is a partition.
+_HIDDEN_FROM_SPARK = r"/(\.|_[^/=]*(/|$))"
+
 
 def folder_values(arrival: ColumnLike, hourly: bool = False) -> dict[str, Column]:
     """The zero-padded value of each folder level for a date or zone-less time of arrival."""

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import same_key
-from ridelake.session import batched_listing, materialize_and_measure, new_folder, parallel_writes
+from ridelake.session import batched_listing, parallel_writes
 from ridelake.sources import files
 from ridelake.sources.schemas import Columns, ddl, no_rows
+from ridelake.workspace import materialize_and_measure, new_folder
 
 
 def publish(rows: DataFrame, name: str, gold_dir: str | None = None) -> DataFrame:

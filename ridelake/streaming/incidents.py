@@ -104,13 +104,8 @@ def _journaled_changes(delayed: DataFrame, episodes: Table, journal_dir: str, ba
     A batch that is repeated after a stop finds them there and does not add its readings a second time.
     """
     spark = delayed.sparkSession
-    journal = Table(
-        spark,
-        journal_dir,
-        {**_COLUMNS, "is_retired": "boolean", "batch_no": "int"},
-        ("batch_no",),
-        layout=Partitions.FEW,
-    )
+    columns = {**_COLUMNS, "is_retired": "boolean", "batch_no": "int"}
+    journal = Table(spark, journal_dir, columns, ("batch_no",), Partitions.FEW)
     if not all(files.exists(spark, f"{journal_dir}/{name}") for name in ("_SUCCESS", f"batch_no={batch_no}")):
         first_day = delayed.agg(utc_date(F.min("timestamp")).cast("string")).first()[0]
         still_in_reach = episodes.read().where(F.col("data") >= F.date_sub(F.lit(first_day).cast("date"), 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -27,6 +27,10 @@ def stated(data_dir, name, columns):
         return connection.sql(statement(name)).select(columns).fetchall()
 
 
+def entries(data_dir, columns):
+    return [row[1:] for row in stated(data_dir, "silver_taps", f"direction, {columns}") if row[0] == "ENTRY"]
+
+
 def rain(spark, millimetres_by_hour):
     answers = [{"timestamp": hour.isoformat(), "precip_mm": float(mm)} for hour, mm in millimetres_by_hour.items()]
     return hourly_weather(frame(spark, "weather", answers))
@@ -44,6 +48,18 @@ def test_rider_estimates_are_close_at_every_grain(spark, large_data_dir):
     assert all(row[4] == pytest.approx(len(set(cards[row[:3]])), rel=0.05, abs=2) for row in estimates)
 
 
+def test_frequent_cards_include_all_from_two_percent_and_none_under_one(spark, large_data_dir):
+    per_card = Counter(entries(large_data_dir, "station_id, card_hash"))
+    per_station = Counter(station for station, _ in per_card.elements())
+    reported = rows_of(riders.approx_frequent_cards(spark, large_data_dir))
+    required, allowed = (
+        {pair for pair, count in per_card.items() if count >= share * per_station[pair[0]]} for share in (0.02, 0.01)
+    )
+    assert required <= {row[:2] for row in reported} <= allowed
+    for station, card, estimate, total in reported:
+        assert total == per_station[station] and abs(estimate - per_card[station, card]) <= 0.005 * total
+
+
 def test_sketches_hold_with_far_more_cards_than_they_have_room_for(spark):
     card = "CASE WHEN id % 3 = 0 THEN 'staff' WHEN id % 150 IN (1, 2, 4) THEN 'two percent' ELSE string(id) END"
     taps = spark.range(0, 300_000, 1, 6).selectExpr(
@@ -78,7 +94,12 @@ def test_the_demand_forecast_beats_the_stations_mean(spark, large_data_dir):
     errors = [math.sqrt(np.mean((guess - actual) ** 2)) for guess in (forecast, baseline)]
     assert errors[0] <= 0.8 * errors[1] and forecast.min() >= 0
     assert list(station_demand.forecast_errors(forecasts)) == pytest.approx(errors)
-    assert set(Counter(rows_of(forecasts, "station_id")).values()) == {168}
+
+    counts = Counter(entries(large_data_dir, "station_id, date_trunc('hour', timestamp)"))
+    week = [datetime(2026, 1, 25) + timedelta(hours=hours) for hours in range(168)]
+    trained = Counter(station for station, hour in counts.elements() if datetime(2025, 12, 14) <= hour < week[0])
+    expected = [(name, hour, counts[name, hour], total / 1008) for name, total in trained.items() for hour in week]
+    assert_same_rows(rows_of(forecasts.drop("forecast")), expected)
 
 
 def test_later_taps_change_no_forecast(spark):
@@ -103,6 +124,15 @@ def test_predicted_durations_beat_the_modes_mean(spark, rough_data_dir):
     assert errors[0] <= 0.7 * errors[1] and predicted.min() > 0
     assert list(trip_models.duration_errors(predictions)) == pytest.approx(errors)
 
+    later_trips = """
+        SELECT trip_id, modal, duration_min,
+               avg(duration_min) FILTER (trip_date < '2026-01-25') OVER (PARTITION BY modal)
+        FROM trips WHERE departure_ts IS NOT NULL AND duration_min BETWEEN 1 AND 240 QUALIFY trip_date >= '2026-01-25'
+    """
+    assert_same_rows(
+        rows_of(predictions.drop("predicted_min")), duckdb_over(rough_data_dir).sql(later_trips).fetchall()
+    )
+
 
 def test_durations_are_predicted_for_what_was_never_seen(spark):
     unknown = {"line_id": None, "origin_stop_id": None, "dest_stop_id": "?"}
@@ -130,6 +160,11 @@ def test_late_departures_get_the_higher_risks(spark, data_dir):
     assert area >= 0.7 and trip_models.area_under_curve(scores) == pytest.approx(area)
     assert len({row[:2] for row in rows}) == len({row[:3] for row in rows})
 
+    delays = duckdb_over(data_dir).sql(statement("schedule_delay")).filter("delay_minutes IS NOT NULL")
+    later = delays.filter("trip_id IN (SELECT trip_id FROM trips WHERE trip_date >= '2026-01-25')")
+    expected = later.select("trip_id, line_id, scheduled_ts, delay_minutes > 5").fetchall()
+    assert_same_rows(rows_of(scores.drop("risk")), expected)
+
 
 @pytest.mark.parametrize("history", [[], [trip(str(number), departure_ts=at("08:30")) for number in range(50)]])
 def test_risk_is_a_probability_without_both_outcomes_to_learn_from(spark, history):
@@ -157,10 +192,10 @@ def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, data_dir):
 
 
 def test_fewer_kinds_of_card_than_segments(spark):
-    entries = {"a": 5, "b": 5, "rare": 4}
+    taps_per_card = {"a": 5, "b": 5, "rare": 4}
     taps = [
         tap(day=day, card_hash=card, event_id=f"{card}{day}")
-        for card, count in entries.items()
+        for card, count in taps_per_card.items()
         for day in range(1, count + 1)
     ]
     segmented = segments.with_segments(segments.travel_habits(cleaned(spark, TAPS, taps)))

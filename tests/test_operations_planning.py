@@ -12,10 +12,10 @@ import pytest
 
 from ridelake.operators.kernels import cheapest_transport
 from ridelake.plans.bikes import rebalancing
-from ridelake.plans.core.cleaning import load_clean
+from ridelake.plans.core.loading import load_clean
 from ridelake.plans.fleet.arrivals import stop_arrival_times, stop_arrivals, times_between_stops
-from ridelake.session import materialize
 from ridelake.sources.feeds import BIKES, GPS
+from ridelake.workspace import materialize
 from tests.builders import at, bike, cleaned, frame, reading
 from tests.comparison import rows_of
 

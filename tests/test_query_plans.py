@@ -10,9 +10,9 @@ import pytest
 from ridelake.cli import models
 from ridelake.plans.core.cleaning import clean_day
 from ridelake.plans.core.marts import load_kpis
-from ridelake.session import shared_folder
 from ridelake.sources.feeds import GPS
 from ridelake.sources.schemas import read_input
+from ridelake.workspace import shared_folder
 from tests.builders import MONDAY
 
 
