@@ -53,7 +53,8 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with an odd offset and summer time, on which no result may depend."""
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",

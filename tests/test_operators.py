@@ -58,6 +58,7 @@ def test_a_dimension_over_the_limit_is_joined_without_piling_up_a_hot_key(spark)
     for name, value in {BROADCAST_LIMIT_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1}.items():
         session.conf.set(name, value)
     session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 8)
     facts = session.range(4000).selectExpr("id", "IF(id % 10 < 9, 0, id) AS key")
     dimension = session.range(2000).selectExpr("id AS key", "-id AS label")
     joined = lookup(facts, dimension, ["key"], salt_by=["id"]).withColumn("task", F.spark_partition_id())
