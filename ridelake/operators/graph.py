@@ -1,129 +1,119 @@
-"""PageRank, shortest paths and connected components, each run until it converges.
+"""PageRank, shortest paths and connected components as joins and aggregates, each run until it converges.
 
-The nodes are hashed into as many blocks as it takes to bound a block's size. In one pass, a join
-carries values over the edges between blocks, and then every block settles its own edges inside a
-task. Passes are checkpointed and repeat until no value changes. A value thus crosses a whole block
-for the price of one shuffle, rather than one edge (Tian et al., "From 'Think Like a Vertex' to
-'Think Like a Graph'", VLDB 2013).
-
-Edges are distinct ``src``, ``dst`` pairs of non-null node ids.
+Edges are ``src``, ``dst`` pairs of non-null node ids. Messages to a hub are combined before they are
+shuffled, and a hub's outgoing edges are shared among tasks. Rounds are cut apart in the shared folder,
+so a lost executor costs a part of one round.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.frames import union_all
+from ridelake.operators.frames import cached, union_all
 from ridelake.operators.joins import lookup
-from ridelake.operators.kernels import settle_minima, settle_sums
-from ridelake.workspace import materialize, materialize_and_measure
-
-BLOCK_ROWS_SETTING = "spark.ridelake.graphBlockRows"
-DEFAULT_BLOCK_ROWS = 500_000
-
-# A path's cost and its number of edges share one number, so that the least of both is one comparison.
-_HOP_BITS = 24
-_UNREACHED = 1 << 62
-
-
-@dataclass(frozen=True)
-class _Recurrence:
-    """A node's value is ``gather`` over its seed and the ``message`` of each edge that ends in it."""
+from ridelake.workspace import materialize_and_measure, store, store_and_measure
 
-    message: str
-    gather: str
-    settle: Callable[..., np.ndarray]
-    changed: str
+_STEPS_PER_CHECKPOINT = 6
 
-
-_LEAST = _Recurrence("value + weight", "min", settle_minima, "value < before")
+# A node's outgoing edges are dealt into parts of about this size.
+_EDGES_PER_PART = 100_000
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
-    """``id`` and ``rank`` of every node, for edges with a ``weight``. The ranks sum to 1.
+    """``id`` and ``rank`` of every node, for distinct edges with a ``weight``. The ranks sum to 1.
 
-    A node without outgoing edges passes its value to all nodes alike. That only scales the solution,
-    so the value is let go during the passes and restored by normalising.
+    What is not passed along edges, which for a node without any is its whole value, goes to all nodes
+    alike. At each checkpoint the values are rescaled so that this comes to 1 per node. The steps end
+    when one changes no value by more than the share ``tolerance``.
     """
-    leaving = edges.groupBy("src").agg(F.expr("sum(weight) AS leaving"))
-    shares = lookup(edges, leaving, ["src"], ["dst"]).selectExpr(
-        "src", "dst", f"{damping}D * weight / leaving AS weight"
+    totals = edges.groupBy(F.expr("src AS id")).agg(F.expr("sum(weight) AS leaving"), F.expr("count(*) AS degree"))
+    parts = f"int(nvl(degree, 0) DIV {_EDGES_PER_PART} + 1) AS parts"
+    senders = store(nodes.select("id").join(totals, "id", "left").selectExpr("id AS src", "leaving", parts), "nodes")
+    own = ["parts", f"if(leaving IS NULL, 1D, 1 - {damping}D) AS let_go"]
+    shares = lookup(edges, senders, ["src"], ["dst"]).selectExpr(
+        "src", "pmod(hash(dst), parts) AS part", "dst", f"{damping}D * weight / leaving AS share"
     )
-    recurrence = _Recurrence("value * weight", "sum", settle_sums, f"abs(value - before) > {tolerance}D * value")
-    values = _fixed_point(nodes.selectExpr("id", "1D AS seed"), shares, recurrence)
-    total = values.agg(F.sum("value")).first()[0]
-    return values.select("id", (F.col("value") / F.lit(total)).alias("rank"))
+    # A loop without a share keeps each node's row alive through a step, with what is known about the node.
+    loops = senders.selectExpr("src", "0 AS part", "src AS dst", "0D AS share", *own)
+
+    with cached(union_all([shares, loops]).repartition("src", "part").sortWithinPartitions("src", "part")) as links:
+        values, unsettled = senders.selectExpr("src", "1D AS value", *own), True
+        while unsettled:
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                values = _pass_on(values, links)
+            moved = F.expr(f"count_if(abs(value - before) > {tolerance}D * value)")
+            stored, (unsettled, total, shared) = materialize_and_measure(
+                values, moved, F.sum("value"), F.expr("avg(value * let_go)")
+            )
+            values = stored.withColumn("value", F.col("value") / F.lit(shared))
+    return stored.select(F.expr("src AS id"), (F.col("value") / F.lit(total)).alias("rank"))
 
 
 def shortest_paths(edges: DataFrame, source: object) -> DataFrame:
     """For each ``id`` that ``source`` reaches: the least ``cost`` and the fewest ``hops`` at that cost.
 
-    Edges have a whole, non-negative ``weight``. Costs must stay below 2**38 and paths below 2**24 edges.
+    Edges have a whole, non-negative ``weight``. A round follows only those that leave the frontier: the
+    nodes whose path the round before improved.
     """
-    nodes = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
-    seeds = nodes.withColumn("seed", F.when(F.col("id") == F.lit(source), 0).otherwise(_UNREACHED))
-    packed = edges.selectExpr("src", "dst", f"shiftleft(bigint(weight), {_HOP_BITS}) + 1 AS weight")
-    return (
-        _fixed_point(seeds, packed, _LEAST)
-        .where(F.col("value") < _UNREACHED)
-        .selectExpr("id", f"shiftright(value, {_HOP_BITS}) AS cost", f"int(value % {1 << _HOP_BITS}) AS hops")
-    )
+    start = edges.selectExpr("explode(array(src, dst)) AS id").where(F.col("id") == F.lit(source)).distinct()
+    reached = start.selectExpr("id", "struct(0L AS cost, 0 AS hops, true AS improved) AS path")
+    while True:
+        paths, (improved,) = store_and_measure(reached, "paths", F.count_if("path.improved"))
+        if not improved:
+            return paths.select("id", "path.cost", "path.hops")
+        frontier = paths.where("path.improved").selectExpr("id AS src", "path")
+        offers = lookup(edges, frontier, ["src"], ["dst"], how="inner").selectExpr(
+            "dst AS id", "struct(path.cost + bigint(weight) AS cost, path.hops + 1 AS hops, true AS improved) AS path"
+        )
+        reached = paths.union(offers).groupBy("id").agg(F.min("path").alias("path"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, locality: Callable[[str], Column] = F.col) -> DataFrame:
-    """Each node's bigint ``id`` with its ``component``: the smallest id that it is connected to.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """The ``id`` of each node that an edge joins to another, with its ``root``: some one node of its component.
 
-    ``locality`` maps the name of an id column to a value that neighbours tend to share, such as a map
-    tile. Nodes with one value stay in one block, which saves passes on long chains.
+    In each round every node merges into the first, in a random order, of itself and its neighbours. The
+    graph shrinks by a constant share, so even a long chain takes logarithmically many rounds (Bögeholz
+    et al., "In-database connected component analysis", ICDE 2020). An order is kept for two rounds,
+    which finishes any star.
     """
-    both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))", "0L AS weight")
-    labels = _fixed_point(nodes.selectExpr("id", "id AS seed"), both_ways, _LEAST, locality)
-    return labels.selectExpr("id", "value AS component")
-
-
-def _fixed_point(
-    nodes: DataFrame, edges: DataFrame, recurrence: _Recurrence, locality: Callable[[str], Column] = F.col
-) -> DataFrame:
-    """``id`` and final ``value`` of nodes that start with a ``seed``."""
-    block_rows = int(nodes.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    graph, (size,) = materialize_and_measure(union_all([edges, nodes]), F.count("*"))
-    blocks = max(1, math.ceil(size / block_rows))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(locality(node)), F.lit(blocks))
-
-    seeds = graph.where("id IS NOT NULL").selectExpr("id", "seed AS value")
-    links = graph.where("id IS NULL").select("src", "dst", "weight", block_of("dst").alias("block"))
-    inner = links.where(block_of("src") == F.col("block"))
-    crossing = links.where(block_of("src") != F.col("block"))
-    settle = recurrence.settle
-
-    def settle_block(block_nodes: pd.DataFrame, block_edges: pd.DataFrame) -> pd.DataFrame:
-        src, dst = (pd.Index(block_nodes["id"]).get_indexer(block_edges[end]) for end in ("src", "dst"))
-        inflow, weight = block_nodes["value"].to_numpy(), block_edges["weight"].to_numpy()
-        return block_nodes.assign(value=settle(inflow, src, dst, weight))
-
-    def settled(inflow: DataFrame) -> DataFrame:
-        placed = inflow.withColumn("block", block_of("id"))
-        by_block = placed.groupBy("block").cogroup(inner.groupBy("block"))
-        return materialize(by_block.applyInPandas(settle_block, placed.schema))
-
-    values = settled(seeds)
-    while blocks > 1:
-        sent = lookup(crossing, values.selectExpr("id AS src", "value"), ["src"], ["dst"], how="inner")
-        values = settled(
-            seeds.union(sent.selectExpr("dst AS id", f"{recurrence.message} AS value"))
-            .unionByName(values.selectExpr("id", "value AS before"), allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.expr(f"{recurrence.gather}(value) AS value"), F.expr("max(before) AS before"))
-        )
-        if values.where(recurrence.changed).isEmpty():
+    merges = []
+    for round_number in count():
+        proper = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges, (remaining,) = store_and_measure(proper.distinct(), "edges", F.count("*"))
+        if not remaining:
             break
-    return values.select("id", "value")
+        order = round_number // 2
+        first = F.expr(f"least(struct(xxhash64({order}, src), src AS node), struct(xxhash64({order}, dst), dst AS node))")
+        ends = edges.select(F.expr("explode(array(src, dst)) AS id"), first.alias("first"))
+        merges.append(store(ends.groupBy("id").agg(F.min("first")["node"].alias("root")), "merges"))
+        edges = _follow(_follow(edges, "src", merges[-1], salt_by="dst"), "dst", merges[-1], salt_by="src")
+
+    roots = merges.pop() if merges else edges.selectExpr("src AS id", "dst AS root")
+    while merges:
+        roots = store(_follow(merges.pop(), "root", roots, salt_by="id"), "roots")
+    return roots
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes`` with their ``component``, the smallest ``id`` that they are connected to, and ``component_size``."""
+    rooted = nodes.join(component_roots(edges), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    members = store(rooted, "components")
+    names = members.groupBy("root").agg(F.expr("min(id) AS component"), F.expr("count(*) AS component_size"))
+    return lookup(members, names, ["root"], ["id"]).drop("root")
+
+
+def _pass_on(values: DataFrame, links: DataFrame) -> DataFrame:
+    """One step of PageRank: each node gets 1 and its shares of the values of its predecessors."""
+    sent = values.selectExpr("src", "value", "explode(sequence(0, parts - 1)) AS part")
+    gathered = ["1 + sum(share * value) AS value", "max(nvl2(parts, value, NULL)) AS before"]
+    kept = ["max(parts) AS parts", "max(let_go) AS let_go"]
+    return links.join(sent, ["src", "part"]).groupBy(F.expr("dst AS src")).agg(*map(F.expr, gathered + kept))
+
+
+def _follow(rows: DataFrame, node: str, merges: DataFrame, salt_by: str) -> DataFrame:
+    """Replace the nodes in one column by those that they were merged into, if any."""
+    targets = merges.selectExpr(f"id AS {node}", "root AS target")
+    return lookup(rows, targets, [node], [salt_by]).withColumn(node, F.coalesce("target", node)).select(rows.columns)

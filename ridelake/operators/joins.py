@@ -38,15 +38,19 @@ def lookup(
 
     A dimension within the size limit is broadcast and the facts stay where they are. A larger one is
     joined by shuffle with the facts salted on ``salt_by`` (columns that vary within a key), so that a
-    hot key is shared among many tasks.
+    hot key is shared among many tasks. A dimension's row is copied only to the salts that its facts use,
+    which costs a second pass over the facts' key and salt columns.
 
     ``growth`` bounds how much the dimension outgrows its files, for one that explodes or pads rows.
     """
     if fits_broadcast(dimension, growth):
         return facts.join(F.broadcast(dimension), list(on), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(_SALTS)))
-    replicas = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    if growth > 1:
-        # Spark does not see the growth and might broadcast after all.
-        replicas = replicas.hint("merge")
-    return salted.join(replicas, [*on, "_salt"], how).drop("_salt")
+    copies = copies_for_salts(dimension, salted, on)
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def copies_for_salts(dimension: DataFrame, salted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each row of a dimension once for every ``_salt`` that its key has among some salted rows."""
+    # The dimension is known to be large, but Spark does not see all growth and might broadcast after all.
+    return dimension.hint("merge").join(salted.select(*on, "_salt").distinct(), list(on))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import grid_cell
 from ridelake.functions.time import utc_hour
 from ridelake.operators.graph import connected_components
-from ridelake.operators.joins import lookup
 from ridelake.operators.spatial import with_nearest
 from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import GPS
@@ -23,7 +22,6 @@ MIN_CELL_READINGS = 3
 
 # Cells are numbered row by row from the south-west, with room to spare at the end of each row.
 _ROW_LENGTH = 1 << 20
-_TILE_CELLS = 256
 
 
 def hourly_positions(readings: DataFrame) -> DataFrame:
@@ -53,13 +51,11 @@ def with_zones(cells: DataFrame) -> DataFrame:
     touching = numbered.selectExpr("id AS src", f"explode({later_neighbours}) AS dst").join(
         numbered.selectExpr("id AS dst"), "dst", "left_semi"
     )
-    zones = connected_components(numbered, touching, locality=_tile)
-    sizes = zones.groupBy("component").agg(F.expr("count(*) AS zone_cells"))
-    return lookup(numbered.join(zones, "id"), sizes, ["component"], salt_by=["id"]).selectExpr(
+    return connected_components(numbered, touching).selectExpr(
         *cells.columns,
         f"int(component DIV {_ROW_LENGTH} - {middle}) AS zone_lat",
         f"int(component % {_ROW_LENGTH} - {middle}) AS zone_lon",
-        "zone_cells",
+        "component_size AS zone_cells",
     )
 
 
@@ -78,7 +74,3 @@ def gps_nearest_stop(spark: SparkSession, data_dir: str, radius_m: float = 150)
 def congestion_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map cells where buses crawl, joined into contiguous congestion zones."""
     return with_zones(congested_cells(load_clean(spark, data_dir, GPS)))
-
-
-def _tile(cell: str) -> Column:
-    return F.expr(f"struct({cell} DIV {_ROW_LENGTH * _TILE_CELLS}, {cell} % {_ROW_LENGTH} DIV {_TILE_CELLS})")

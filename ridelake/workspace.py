@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,17 +39,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that later reads prune columns and joins know the true size."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
     """:func:`materialize`, and the values of some aggregates of bounded size, taken in the same pass."""
+    return _measuring(materialize, rows, aggregates)
+
+
+def store_and_measure(rows: DataFrame, purpose: str, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """:func:`store`, and the values of some aggregates of bounded size, taken in the same pass."""
+    return _measuring(lambda observed: store(observed, purpose), rows, aggregates)
+
+
+def _measuring(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: Sequence[Column]
+) -> tuple[DataFrame, list[Any]]:
     observation = Observation()
     named = {f"measure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
-    stored = materialize(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    kept = keep(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
     measured = observation.get
-    return stored, [measured[name] for name in named]
-
-
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, so that later joins know the true size of the rows."""
-    folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return kept, [measured[name] for name in named]

@@ -9,8 +9,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from ridelake.operators import graph
 from ridelake.operators.frames import small_frame
-from ridelake.operators.graph import BLOCK_ROWS_SETTING, page_rank
+from ridelake.operators.joins import BROADCAST_LIMIT_SETTING
 from ridelake.operators.kernels import fit_margins
 from ridelake.plans.fleet.places import congested_cells, with_zones
 from ridelake.plans.network.flows import bus_travel_times, rank_stops, stop_importance
@@ -21,13 +22,14 @@ from tests.builders import MONDAY, cleaned, frame, reading, tap, trip
 from tests.comparison import assert_same_rows, duckdb_over, rows_of
 
 
-@pytest.fixture(params=["one block", "many blocks"])
+@pytest.fixture(params=["broadcast joins", "salted joins"])
 def session(spark, request):
-    if request.param == "one block":
+    if request.param == "broadcast joins":
         return spark
-    divided = spark.newSession()
-    divided.conf.set(BLOCK_ROWS_SETTING, 20)
-    return divided
+    salting = spark.newSession()
+    salting.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    salting.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return salting
 
 
 def ranks_by_linear_algebra(weights, damping=0.85):
@@ -57,15 +59,16 @@ def test_ranks_ignore_loops_and_unknown_ends_and_share_out_dead_ends(spark):
     )
 
 
-def test_page_rank_converges_across_blocks(session):
+def test_page_rank_converges_when_hubs_are_split(session, monkeypatch):
+    monkeypatch.setattr(graph, "_EDGES_PER_PART", 2)
     rng = random.Random(5)
     weights = {(a, b): rng.randint(1, 9) for a, b in product(range(10), range(14)) if a != b and rng.random() < 0.3}
-    expected = ranks_by_linear_algebra(weights, damping=0.3)
+    expected = ranks_by_linear_algebra(weights)
     nodes = small_frame(session, [row[:1] for row in expected], "id bigint")
     edges = small_frame(
         session, [(*pair, weight) for pair, weight in weights.items()], "src bigint, dst bigint, weight bigint"
     )
-    assert_same_rows(rows_of(page_rank(nodes, edges, damping=0.3, tolerance=1e-6)), expected, tolerance=1e-7)
+    assert_same_rows(rows_of(graph.page_rank(nodes, edges)), expected, tolerance=1e-10)
 
 
 def test_travel_times_are_the_cheapest_paths_with_the_fewest_legs(session):
