@@ -57,11 +57,14 @@ FEATURES = (
 # More abuse, or abuse nearer to the reader, never makes a text less toxic.
 _RISING = np.arange(len(FEATURES)) <= FEATURES.index("second_person_proximity")
 
-# Signs that stand in for letters, those letters, and the signs that may surround a word.
+# Signs that stand in for letters, and those letters.
 _MASKS, _MASKED = b"013457@$!", b"oieastasi"
-_SURROUNDING = "".join(sign for sign in string.punctuation if sign not in "@$") + "¡¿«»‘’“”„…"
 
-_STEM_LETTERS = (4, 5)
+# The signs that may follow or precede a word without being part of it.
+_TRAILING = string.punctuation + "¡¿«»‘’“”„…"
+_LEADING = _TRAILING.replace("@", "").replace("$", "")
+
+_STEM_LETTERS = (4, 5, 6, 7)
 _FOLDS = 5
 _MIN_HASHES = 5
 
@@ -72,18 +75,17 @@ _LIKELY_EVIDENCE, _SURE_EVIDENCE = 6.0, 15.0
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms of each of :data:`LEXICONS`. A term is a word, or a stem that ends in a space."""
+    """The terms of each of :data:`LEXICONS`. A term is a word, or the stem of longer ones followed by a space."""
 
     terms: dict[str, list[str]]
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """The :data:`FEATURES` of each text. They are all 0 for one without words."""
+        """The :data:`FEATURES` of each text, with densities as square roots. They are 0 for one without words."""
         words = Words.split(texts)
         plain = _plain(words.spellings)
-        forms = _forms(plain)
-        listed = {name: np.any([_among(form, terms) for form in forms], axis=0) for name, terms in self.terms.items()}
+        listed = self._memberships(plain)
         abusive = np.any([found for name, found in listed.items() if name != "learnt_likely"], axis=0)
-        addressing = _among(plain, SECOND_PERSON.split())
+        addressing = pc.is_in(plain, pa.array(SECOND_PERSON.split())).to_numpy(zero_copy_only=False)
         first_word = np.searchsorted(words.text_of, np.arange(len(texts) + 1))
         n_words = np.maximum(np.diff(first_word), 1)
 
@@ -94,9 +96,9 @@ class Lexicon:
         n_signs = np.maximum(total(signs["all"]), 1)
         return np.column_stack(
             [
-                total(abusive) / n_words,
+                np.sqrt(total(abusive) / n_words),
                 total(abusive),
-                *(total(listed[name]) / n_words for name in LEXICONS),
+                *(np.sqrt(total(listed[name]) / n_words) for name in LEXICONS),
                 _proximity(words, abusive, addressing, len(texts)),
                 total(addressing) / n_words,
                 total(signs["capital"]) / n_signs,
@@ -108,6 +110,14 @@ class Lexicon:
             ]
         )
 
+    def _memberships(self, plain: pa.Array) -> dict[str, np.ndarray]:
+        """For each lexicon, which of some words it lists, themselves or by a stem."""
+        known = pa.array(sorted(set().union(*self.terms.values())))
+        is_listed = [pc.is_in(known, pa.array(terms, pa.string())).to_pylist() for terms in self.terms.values()]
+        flags = pa.array(np.packbits(is_listed, axis=0, bitorder="little")[0])
+        found = np.bitwise_or.reduce([flags.take(pc.index_in(form, known)).fill_null(0) for form in _forms(plain)])
+        return {name: found & (1 << bit) != 0 for bit, name in enumerate(self.terms)}
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -199,8 +209,8 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         words = Words.split(texts)
         terms = pa.concat_arrays(_forms(_plain(words.spellings))).dictionary_encode()
         known = len(terms.dictionary) + 1
-        codes = terms.indices.to_numpy().reshape(1 + len(_STEM_LETTERS), -1)[:, words.spelling_of]
-        text, term = np.divmod(np.sort(pc.unique((known * words.text_of + codes).ravel())), known)
+        codes = terms.indices.fill_null(-1).to_numpy().reshape(1 + len(_STEM_LETTERS), -1)[:, words.spelling_of]
+        text, term = np.divmod(np.sort(pc.unique((known * words.text_of + codes)[codes >= 0])), known)
         bounds = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, terms.dictionary.take(term))
 
@@ -241,7 +251,7 @@ def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 def _plain(spellings: pa.Array) -> pa.Array:
     """Words in lower case, without the signs around them, unmasked, and with stretched letters written once."""
-    data, bounds = flatten(pc.utf8_lower(pc.utf8_trim(spellings, _SURROUNDING)))
+    data, bounds = flatten(pc.utf8_lower(pc.utf8_ltrim(pc.utf8_rtrim(spellings, _TRAILING), _LEADING)))
     data = np.frombuffer(data.tobytes().translate(bytes.maketrans(_MASKS, _MASKED)), np.uint8)
     stretching = _is_stretching(data, bounds)
     surplus = np.flatnonzero(stretching | np.roll(stretching, -1))
@@ -249,13 +259,10 @@ def _plain(spellings: pa.Array) -> pa.Array:
 
 
 def _forms(plain: pa.Array) -> list[pa.Array]:
-    """The terms under which each word may be listed: itself and its stems."""
-    end = np.iinfo(np.int32).max
-    return [plain, *(pc.utf8_replace_slice(plain, letters, end, " ") for letters in _STEM_LETTERS)]
-
-
-def _among(values: pa.Array, wanted: list[str]) -> np.ndarray:
-    return pc.is_in(values, pa.array(wanted, pa.string())).to_numpy(zero_copy_only=False)
+    """The terms under which each word may be listed: itself and its stems, which are null unless they are shorter."""
+    letters, end = pc.utf8_length(plain), np.iinfo(np.int32).max
+    longer = {size: pc.if_else(pc.greater(letters, size), plain, None) for size in _STEM_LETTERS}
+    return [plain, *(pc.utf8_replace_slice(words, size, end, " ") for size, words in longer.items())]
 
 
 def _sign_counts(spellings: pa.Array) -> dict[str, np.ndarray]:
