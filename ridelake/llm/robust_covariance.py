@@ -3,68 +3,93 @@
 The estimate is the mean and covariance of those points of a group, a given share of all, whose
 covariance has the least determinant. Concentration steps find them (Rousseeuw and Van Driessen,
 Technometrics 1999): take the points that are closest under the present estimate, and estimate again.
-Two deterministic starts run side by side, the better one wins, and one reweighting step follows.
+Three deterministic starts are tried side by side: the points closest to the median, those closest to
+the mean, and, since a tight clump of outliers can capture both, those furthest from the median. The
+best of them goes on until it has converged, and one reweighting step follows.
 
-A step is a single aggregation. It sums the points' moments by group and by thin shells of distance,
-and the innermost shells are then added up until they hold the share. No group is sorted or gathered,
-whatever its size.
+A step is a single pass. It sums the points' moments by group and by thin shells of distance, and the
+innermost shells are then added up until they hold the share. No group is sorted or gathered, whatever
+its size.
 
 *Points* have a ``group``, a ``vector`` and a ``key`` that varies within the group. Vectors come in
 units of their least spread, and the identity is added to each covariance, which keeps it regular
-(Boudt et al., Statistics and Computing 2020). An *ellipsoid* is a row with the ``group``, the mean
-``m<i>`` and the Cholesky factor ``l<i>_<j>`` of the covariance.
+(Boudt et al., Statistics and Computing 2020). An *ellipsoid* is a row with the ``group``, its
+``centre`` and the ``inverse`` of its covariance.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import combinations_with_replacement, count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.frames import with_column_once
 from ridelake.operators.joins import lookup
 from ridelake.workspace import store, store_and_measure
 
 # Each shell reaches one percent further in squared distance than the one inside it.
 _SHELLS_PER_LOG_UNIT = 100
 
-# Steps go on until no group's log determinant falls by more than this.
+# All starts get this many steps. The best goes on until its log determinant falls by less than the tolerance.
+_TRIAL_STEPS = 3
 _TOLERANCE = 0.01
 
 _REWEIGHTED_SHARE = 0.975
 
+_TRIAL = ("group", "start")
+
+# Gauss-Jordan elimination in place, for a positive definite matrix. The determinant is the product of the pivots.
+_INVERSION = """
+    aggregate(
+        sequence(0, size(covariance) - 1),
+        struct(covariance AS inverse, 0D AS log_det),
+        (s, k) -> struct(
+            transform(s.inverse, (line, i) -> transform(line, (x, j) -> CASE
+                WHEN i = k THEN if(j = k, 1, x) / s.inverse[k][k]
+                WHEN j = k THEN -x / s.inverse[k][k]
+                ELSE x - line[k] * s.inverse[k][j] / s.inverse[k][k]
+            END)) AS inverse,
+            s.log_det + ln(s.inverse[k][k]) AS log_det))
+"""
+
 
 def fit_ellipsoids(points: DataFrame, dimensions: int, support: float) -> DataFrame:
     """Each group's ellipsoid, which up to ``1 - support`` of its points cannot lead astray."""
-    twice = points.selectExpr("group", "key", "vector", "explode(array('median', 'mean')) AS start")
-    estimates, improving = store(_starts(points, dimensions), "ellipsoids"), True
-    while improving:
-        step = _concentrate(twice, estimates, dimensions, support)
-        estimates, (improving,) = store_and_measure(step, "ellipsoids", F.count_if("improving"))
-
-    shape = _shape(dimensions)
-    best = estimates.groupBy("group").agg(F.min_by(F.struct(*shape), F.struct("log_det", "start")).alias("best"))
-    inliers = with_distance(points, best.select("group", "best.*"), dimensions).where(
+    tried = points.selectExpr("group", "key", "vector", "explode(array('median', 'mean', 'outskirts')) AS start")
+    shells = _shells(tried, store(_upright(points, dimensions), "ellipsoids"), dimensions, support)
+    shells = shells.withColumn("weight", F.expr("if(start = 'outskirts', 1 - weight, weight)"))
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.round("log_det", 6), "start"))
+    for step in count(1):
+        estimates = _estimate(shells, dimensions, support)
+        if step == _TRIAL_STEPS:
+            estimates = estimates.withColumn("place", place).where("place = 1")
+        estimates, (improving,) = store_and_measure(estimates, "ellipsoids", F.count_if("improving"))
+        if step >= _TRIAL_STEPS and not improving:
+            break
+        # A group that has once stopped improving keeps no other waiting, so the steps always end.
+        to_beat = F.expr(f"if(improving OR {step < _TRIAL_STEPS}, log_det - {_TOLERANCE}, double('-infinity'))")
+        shells = _shells(tried, estimates.withColumn("to_beat", to_beat), dimensions, support)
+
+    inliers = with_distance(points, estimates, dimensions).where(
         F.col("squared_distance") <= chi_square_quantile(_REWEIGHTED_SHARE, dimensions)
     )
-    sums = inliers.groupBy("group").agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _moments(dimensions)))
-    return store(_with_ellipsoid(sums, dimensions, _REWEIGHTED_SHARE).select("group", *shape), "ellipsoids")
+    sums = inliers.groupBy("group").agg(_summed_moments(dimensions))
+    reweighted = _with_ellipsoid(sums, dimensions, _REWEIGHTED_SHARE)
+    return store(reweighted.select("group", "centre", "inverse"), "ellipsoids")
 
 
-def with_distance(points: DataFrame, ellipsoids: DataFrame, dimensions: int, on: Sequence[str] = ("group",)) -> DataFrame:
+def with_distance(
+    points: DataFrame, ellipsoids: DataFrame, dimensions: int, on: Sequence[str] = ("group",)
+) -> DataFrame:
     """Add the ``squared_distance`` (Mahalanobis) of each point from its group's ellipsoid, null without one."""
-    whitened = [
-        f"(vector[{i}] - m{i}{''.join(f' - l{i}_{j} * z{j}' for j in range(i))}) / l{i}_{i} AS z{i}"
-        for i in range(dimensions)
-    ]
-    squares = " + ".join(f"z{i} * z{i}" for i in range(dimensions))
-    # The generator keeps Spark from copying the whole formula into filters on its result.
-    return (
-        lookup(points, ellipsoids, on, ["key"])
-        .selectExpr("*", *whitened)
-        .selectExpr("*", f"explode(array({squares})) AS squared_distance")
+    form = " + ".join(
+        f"{1 + (i != j)} * inverse[{i}][{j}] * (vector[{i}] - centre[{i}]) * (vector[{j}] - centre[{j}])"
+        for i, j in _pairs(dimensions)
     )
+    return with_column_once(lookup(points, ellipsoids, on, ["key"]), "squared_distance", F.abs(F.expr(form)))
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -81,68 +106,73 @@ def _chi_square_share(value: float, degrees: int) -> float:
     return sum(math.exp(power * math.log(value / 2) - value / 2 - math.lgamma(power + 1)) for power in powers)
 
 
-def _starts(points: DataFrame, dimensions: int) -> DataFrame:
-    """Two upright ellipsoids per group: by median and quartiles, and by mean and standard deviation."""
+def _upright(points: DataFrame, dimensions: int) -> DataFrame:
+    """An upright ellipsoid for each start: by mean and standard deviation, or by median and quartiles."""
     axes = range(dimensions)
     # Rounding leaves few distinct values, which bounds the state of the exact percentiles.
-    summary = points.groupBy("group").agg(
-        *(F.expr(f"percentile(rint(10 * vector[{i}]) / 10, array(0.25, 0.5, 0.75)) AS q{i}") for i in axes),
-        *(F.expr(f"array(avg(vector[{i}]), stddev_pop(vector[{i}])) AS plain{i}") for i in axes),
-    )
-    return summary.selectExpr("*", "explode(array('median', 'mean')) AS start").selectExpr(
-        "group",
-        "start",
-        "double('infinity') AS log_det",
-        "true AS improving",
-        *(f"if(start = 'median', q{i}[1], plain{i}[0]) AS m{i}" for i in axes),
-        *(f"hypot(1, if(start = 'median', (q{i}[2] - q{i}[0]) / 1.349, plain{i}[1])) AS l{i}_{i}" for i in axes),
-        *(f"0D AS l{i}_{j}" for i, j in _triangle(dimensions) if j < i),
+    quartiles = _array(f"percentile(rint(10 * vector[{i}]) / 10, array(0.25, 0.5, 0.75))" for i in axes)
+    robust = f"transform({quartiles}, q -> struct(q[1] AS middle, (q[2] - q[0]) / 1.349 AS spread))"
+    plain = _array(f"struct(avg(vector[{i}]) AS middle, stddev_pop(vector[{i}]) AS spread)" for i in axes)
+    diagonal = "transform(axes, (a, i) -> transform(axes, (b, j) -> if(i = j, 1 / (1 + pow(a.spread, 2)), 0)))"
+    return (
+        points.groupBy("group")
+        .agg(F.expr(f"{robust} AS robust"), F.expr(f"{plain} AS plain"))
+        .selectExpr("group", "stack(3, 'median', robust, 'outskirts', robust, 'mean', plain) AS (start, axes)")
+        .selectExpr(*_TRIAL, "axes.middle AS centre", f"{diagonal} AS inverse", "double('infinity') AS to_beat")
     )
 
 
-def _concentrate(points: DataFrame, estimates: DataFrame, dimensions: int, support: float) -> DataFrame:
-    """One concentration step. The points of the shell in which the share is reached count in part."""
-    keys, moments = ["group", "start"], _moments(dimensions)
-    whole = Window.partitionBy(*keys)
-    # An estimate that has once stopped improving keeps no other waiting, so the steps always end.
-    to_beat = F.expr(f"max(if(improving, log_det - {_TOLERANCE}, double('-infinity'))) AS to_beat")
-    sums = (
-        with_distance(points, estimates, dimensions, keys)
-        .groupBy(*keys, F.expr(f"floor({_SHELLS_PER_LOG_UNIT} * log1p(squared_distance)) AS shell"))
-        .agg(to_beat, *(F.expr(f"sum({term}) AS {name}") for name, term in moments))
-        .withColumns({"size": F.sum("n").over(whole), "reached": F.sum("n").over(whole.orderBy("shell"))})
-        .withColumn("wanted", F.expr(f"greatest(ceil({support} * size), floor((size + {dimensions + 1}) / 2))"))
-        .withColumn("weight", F.expr("least(1, (wanted - reached + n) / n)"))
-        .where("weight > 0")
-        .groupBy(*keys)
-        .agg(F.max("to_beat").alias("to_beat"), *(F.expr(f"sum(weight * {name}) AS {name}") for name, _ in moments))
+def _shells(points: DataFrame, estimates: DataFrame, dimensions: int, support: float) -> DataFrame:
+    """The summed moments of each shell, with a ``weight`` of 1 inside the share, 0 outside and a part at its edge."""
+    trial = f"PARTITION BY {', '.join(_TRIAL)}"
+    size, reached = f"sum(sums[0]) OVER ({trial})", f"sum(sums[0]) OVER ({trial} ORDER BY shell)"
+    wanted = f"greatest(ceil({support}D * size), floor((size + {dimensions + 1}) / 2))"
+    return (
+        with_distance(points, estimates, dimensions, _TRIAL)
+        .where("centre IS NOT NULL")
+        .groupBy(*_TRIAL, F.expr(f"floor({_SHELLS_PER_LOG_UNIT} * log1p(squared_distance)) AS shell"))
+        .agg(F.expr("max(to_beat) AS to_beat"), _summed_moments(dimensions))
+        .selectExpr("*", f"{size} AS size", f"{reached} AS reached")
+        .selectExpr("*", f"greatest(0, least(1, 1 + ({wanted} - reached) / sums[0])) AS weight")
     )
+
+
+def _estimate(shells: DataFrame, dimensions: int, support: float) -> DataFrame:
+    weighted = _array(f"sum(weight * sums[{place}])" for place in range(len(_moments(dimensions))))
+    inside = shells.where("weight > 0").groupBy(*_TRIAL)
+    sums = inside.agg(F.expr("max(to_beat) AS to_beat"), F.expr(f"{weighted} AS sums"))
     return _with_ellipsoid(sums, dimensions, support).selectExpr(
-        *keys, "log_det", "log_det < to_beat AS improving", *_shape(dimensions)
+        *_TRIAL, "centre", "inverse", "log_det", "log_det < to_beat AS improving"
     )
 
 
 def _with_ellipsoid(sums: DataFrame, dimensions: int, share: float) -> DataFrame:
-    """Add the ellipsoid and its ``log_det`` to the summed moments of the innermost ``share`` of a group."""
+    """Add the ellipsoid and its ``log_det`` to the ``sums`` of the moments of the innermost ``share`` of a group."""
     # The inner points of a normal distribution scatter less than all of them, by this factor.
     consistency = share / _chi_square_share(chi_square_quantile(share, dimensions), dimensions + 2)
-    columns = [f"s{i} / n AS m{i}" for i in range(dimensions)]
-    for i, j in _triangle(dimensions):
-        rest = f"{consistency}D * (s{i}_{j} / n - m{i} * m{j})" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-        columns.append(f"sqrt(1 + {rest}) AS l{i}_{i}" if i == j else f"({rest}) / l{j}_{j} AS l{i}_{j}")
-    diagonal = " * ".join(f"l{i}_{i}" for i in range(dimensions))
-    return sums.selectExpr("*", *columns, f"2 * ln({diagonal}) AS log_det")
+    axes, place = range(dimensions), {pair: 1 + dimensions + n for n, pair in enumerate(_pairs(dimensions))}
+    places = _array(_array(place[min(i, j), max(i, j)] for j in axes) for i in axes)
+    entry = f"double(i = j) + {consistency}D * (sums[place] - sums[1 + i] * sums[1 + j] / sums[0]) / sums[0]"
+    return sums.selectExpr(
+        "*",
+        f"transform(slice(sums, 2, {dimensions}), total -> total / sums[0]) AS centre",
+        f"transform({places}, (line, i) -> transform(line, (place, j) -> {entry})) AS covariance",
+    ).selectExpr("*", f"inline(array({_INVERSION}))")
+
+
+def _moments(dimensions: int) -> list[str]:
+    """What a point adds to each sum that an estimate needs: 1, its coordinates, and their products."""
+    products = (f"vector[{i}] * vector[{j}]" for i, j in _pairs(dimensions))
+    return ["1D", *(f"vector[{i}]" for i in range(dimensions)), *products]
 
 
-def _moments(dimensions: int) -> list[tuple[str, str]]:
-    """The name of each sum that an estimate needs, and what a point adds to it."""
-    firsts = [(f"s{i}", f"vector[{i}]") for i in range(dimensions)]
-    return [("n", "1D"), *firsts, *((f"s{i}_{j}", f"vector[{i}] * vector[{j}]") for i, j in _triangle(dimensions))]
+def _summed_moments(dimensions: int) -> Column:
+    return F.expr(_array(f"sum({term})" for term in _moments(dimensions))).alias("sums")
 
 
-def _shape(dimensions: int) -> list[str]:
-    return [*(f"m{i}" for i in range(dimensions)), *(f"l{i}_{j}" for i, j in _triangle(dimensions))]
+def _pairs(dimensions: int) -> list[tuple[int, int]]:
+    return list(combinations_with_replacement(range(dimensions), 2))
 
 
-def _triangle(dimensions: int) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(dimensions) for j in range(i + 1)]
+def _array(elements: Iterable[object]) -> str:
+    return f"array({', '.join(map(str, elements))})"
