@@ -28,6 +28,8 @@ class Check:
     column: str
     suspect: str
     tally: Tally = Tally.ROWS
+    value: str | None = None
+    """SQL for the value under test, if that is not just the column."""
 
 
 def not_null(*columns: str) -> list[Check]:
@@ -40,6 +42,12 @@ def unique(column: str) -> Check:
     return Check("unique", column, "true", Tally.REPEATED_VALUES)
 
 
+def unique_together(*columns: str) -> Check:
+    """Fails once per combination of values that occurs more than once. Null is a value like any other."""
+    combination = f"to_json(struct({', '.join(f'`{column}`' for column in columns)}))"
+    return Check("unique", ", ".join(columns), "true", Tally.REPEATED_VALUES, combination)
+
+
 def accepted_values(column: str, values: Sequence[str]) -> Check:
     """Fails once per distinct non-null value outside the list."""
     listed = ", ".join(map(_quoted, values))
@@ -90,7 +98,7 @@ def _suspects(rows: DataFrame, model: str, listed: Sequence[tuple[str, Check]],
     pairs = []
     for number, (owner, check) in enumerate(listed):
         if owner == model:
-            value = "''" if check.tally is Tally.ROWS else f"CAST(`{check.column}` AS string)"
+            value = "''" if check.tally is Tally.ROWS else check.value or f"CAST(`{check.column}` AS string)"
             pairs.append(f"{number}, CASE WHEN {check.suspect} THEN {value} END")
     return rows.selectExpr(*by, f"stack({len(pairs)}, {', '.join(pairs)}) AS (number, value)")
 

@@ -85,8 +85,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         edges, (remaining,) = store_and_measure(proper.distinct(), "edges", F.count("*"))
         if not remaining:
             break
-        order = round_number // 2
-        first = F.expr(f"least(struct(xxhash64({order}, src), src AS node), struct(xxhash64({order}, dst), dst AS node))")
+        first = F.least(*(F.expr(f"struct(xxhash64({round_number // 2}, {end}), {end} node)") for end in edges.columns))
         ends = edges.select(F.expr("explode(array(src, dst)) AS id"), first.alias("first"))
         merges.append(store(ends.groupBy("id").agg(F.min("first")["node"].alias("root")), "merges"))
         edges = _follow(_follow(edges, "src", merges[-1], salt_by="dst"), "dst", merges[-1], salt_by="src")

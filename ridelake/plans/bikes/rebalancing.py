@@ -7,15 +7,12 @@ demand come only from readings taken before it.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.geo import METRES_PER_DEGREE, great_circle_km, hilbert_index
+from ridelake.functions.geo import great_circle_km, hilbert_index
 from ridelake.functions.time import HOUR_SECONDS, utc_date, utc_hour
 from ridelake.operators.frames import union_all
-from ridelake.operators.kernels import cheapest_transport
 from ridelake.plans.bikes.usage import last_reading_per, rebuild_trips
 from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import BIKES
@@ -77,41 +74,20 @@ def station_locations(readings: DataFrame) -> DataFrame:
     )
 
 
-def plan_moves(targets: DataFrame, locations: DataFrame, district_moves: int = 200) -> DataFrame:
-    """The moves that bring every station to its target, over as few bike-kilometres as can be found.
+def plan_moves(targets: DataFrame, locations: DataFrame, tours: int = 32) -> DataFrame:
+    """The moves that bring every station to its target, over few bike-kilometres.
 
-    A first plan is cut into districts of at most ``district_moves`` neighbouring moves. Each district
-    gives as many bikes as it takes, so a task can replace its moves with the cheapest ones.
+    Each of several ``tours`` of the city yields a valid plan, and every night takes its shortest.
     """
-    along_curve = Window.partitionBy("night").orderBy("giver.on_curve", "giver.station_id", "taker.station_id")
-    districts = (
-        _moves_along_curve(targets, locations)
-        .withColumn("district", F.floor((F.row_number().over(along_curve) - 1) / district_moves))
-        .selectExpr("night", "district", "stack(2, giver, bikes, taker, -bikes) AS (station, surplus)")
-        .select("night", "district", "station.*", "surplus")
-    )
-
-    def improve(ends: pd.DataFrame) -> pd.DataFrame:
-        stations = ends.groupby(_STATION, as_index=False)["surplus"].sum()
-        givers, takers = stations[stations["surplus"] > 0], stations[stations["surplus"] < 0]
-        north, east = (givers[axis].to_numpy()[:, None] - takers[axis].to_numpy() for axis in ("lat", "lon"))
-        metres = np.rint(np.hypot(north, east * np.cos(np.radians(stations["lat"].median()))) * METRES_PER_DEGREE)
-        sent = cheapest_transport(givers["surplus"].to_numpy(), -takers["surplus"].to_numpy(), metres)
-        rows, columns = sent.nonzero()
-        return pd.DataFrame(
-            {
-                "night": ends["night"].iloc[0],
-                "giver": givers[_STATION].iloc[rows].to_dict("records"),
-                "taker": takers[_STATION].iloc[columns].to_dict("records"),
-                "bikes": sent[rows, columns],
-            }
+    moves = materialize(
+        _moves_along_tours(targets, _tours(locations, tours)).withColumn(
+            "distance_km", great_circle_km("giver.lat", "giver.lon", "taker.lat", "taker.lon")
         )
-
-    station = districts.select(*_STATION).schema.simpleString()
+    )
+    lengths = moves.groupBy("night", "tour").agg(F.expr("sum(bikes * bigint(1000 * distance_km)) AS metres"))
+    shortest = lengths.groupBy("night").agg(F.expr("min(struct(metres, tour)).tour AS tour"))
     return (
-        districts.groupBy("night", "district")
-        .applyInPandas(improve, f"night date, giver {station}, taker {station}, bikes bigint")
-        .withColumn("distance_km", great_circle_km("giver.lat", "giver.lon", "taker.lat", "taker.lon"))
+        moves.join(shortest, ["night", "tour"])
         .selectExpr(
             "night",
             "giver.station_id AS from_station_id",
@@ -133,28 +109,47 @@ def bike_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_moves(nightly_targets(readings), station_locations(readings))
 
 
-def _moves_along_curve(targets: DataFrame, locations: DataFrame) -> DataFrame:
-    """A valid plan of mostly short moves, made without comparing any pairs of stations.
+def _tours(locations: DataFrame, count: int) -> DataFrame:
+    """Each station's place ``on_tour`` in so many tours: space-filling curves over the map turned by even angles."""
+    turned = (
+        locations.withColumn("tour", F.expr(f"explode(sequence(0, {count - 1}))"))
+        .withColumns({"angle": F.expr(f"pi() * tour / {count}"), "east": F.expr("lon * cos(radians(lat))")})
+        .withColumn("up", F.expr("lat * cos(angle) + east * sin(angle)"))
+        .withColumn("right", F.expr("east * cos(angle) - lat * sin(angle)"))
+    )
+    return turned.select(*locations.columns, "tour", hilbert_index("up", "right").alias("on_tour"))
+
+
+def _moves_along_tours(targets: DataFrame, tours: DataFrame) -> DataFrame:
+    """For each tour a valid plan of mostly short moves, made without comparing any pairs of stations.
 
-    Picture a van that follows a space-filling curve through the city, loading surplus bikes and
-    unloading missing ones, last in, first out. A bike is then paired with the nearest gap along the
-    curve at the same height of the load. Every window holds at most one row per station.
+    Picture a van that follows the tour, loading surplus bikes and unloading missing ones, last in, first
+    out. The heights at which its load comes to rest cut the load into layers, and in each layer the
+    stations that fill and empty it take turns. So a move is a whole layer, whatever its number of bikes,
+    and every window holds at most one row per station.
     """
-    tour = Window.partitionBy("night").orderBy("on_curve", "station_id")
-    layer = Window.partitionBy("night", "height").orderBy("on_curve", "station_id")
-    heights = "sequence(least(load, load - surplus) + 1, greatest(load, load - surplus))"
-    return (
+    tour, stops = Window.partitionBy("night", "tour"), ("on_tour", "station_id")
+    layer = Window.partitionBy("night", "tour", "layer").orderBy(*stops)
+    lower_load = F.max("load").over(tour.orderBy("load").rangeBetween(Window.unboundedPreceding, -1))
+    # The van ends empty, so before the first station its load is at the level of the last.
+    level_before = F.coalesce(F.lag("level").over(tour.orderBy(*stops)), F.max_by("level", F.struct(*stops)).over(tour))
+    loads = (
         targets.where("stock != target")
-        .join(locations.withColumn("on_curve", hilbert_index("lat", "lon")), "station_id")
-        .withColumn("surplus", F.expr("stock - target"))
-        .withColumn("load", F.sum("surplus").over(tour))
-        .withColumn("height", F.explode(F.expr(heights)))
-        .withColumn("here", F.struct("on_curve", *_STATION))
+        .join(tours, "station_id")
+        .withColumn("load", F.expr("sum(stock - target)").over(tour.orderBy(*stops)))
+        .withColumns({"level": F.dense_rank().over(tour.orderBy("load")), "thickness": F.col("load") - lower_load})
+        .withColumn("level_before", level_before)
+    )
+    layers = loads.selectExpr("night", "tour", "level AS layer", "thickness").distinct()
+    crossed = "explode(sequence(least(level, level_before) + 1, greatest(level, level_before)))"
+    return (
+        loads.select("night", "tour", *stops, F.struct(*_STATION).alias("here"), F.expr(f"{crossed} AS layer"))
         .withColumns({"partner": F.lead("here").over(layer), "turn": F.row_number().over(layer)})
         .where("turn % 2 = 1")
-        .selectExpr("night", "IF(surplus > 0, here, partner) AS giver", "IF(surplus > 0, partner, here) AS taker")
-        .groupBy("night", "giver", "taker")
-        .agg(F.expr("count(*) AS bikes"))
+        .join(layers, ["night", "tour", "layer"])
+        .withColumn("gives", F.expr("here.stock > here.target"))
+        .groupBy("night", "tour", F.expr("IF(gives, here, partner) giver"), F.expr("IF(gives, partner, here) taker"))
+        .agg(F.expr("sum(thickness) AS bikes"))
     )
 
 

@@ -3,6 +3,9 @@
 A route is taken as the straight legs between its stops. Each position is projected onto it, which
 turns a run into metres of progress over time and cancels the noise across the road. A bus reaches a
 stop when its progress first comes to the stop's, a moment interpolated between two readings.
+
+Where a route doubles back or crosses itself, a position lies on several legs. Of all ways to choose
+among them, a run takes the one that advances most evenly (Viterbi's algorithm).
 """
 
 from __future__ import annotations
@@ -24,6 +27,16 @@ from ridelake.workspace import store
 
 _RUN = ("vehicle_id", "run_start_ts", "line_id", "direction")
 
+# How far a position usually lies from the road, and how many metres a bus usually covers in a second.
+_NOISE_M = 15
+_USUAL_SPEED = 10
+
+# No one step costs a path more than this, so that a faulty position cannot decide where its neighbours lie.
+_MAX_STEP_COST = 25
+
+# A run's path is chosen in stretches of this many seconds. With a position per second, that bounds their size.
+_STRETCH_SECONDS = 4 * 3600
+
 
 def locate_route_stops(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Each ``place`` of each route with a position.
@@ -70,20 +83,27 @@ def route_shapes(routes: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def route_progress(readings: DataFrame, shapes: DataFrame, off_route_m: float) -> DataFrame:
-    """The readings near their line's route, with ``progress_m`` along it in the direction of travel."""
+    """Per run and second with a reading near the route: its ``progress_m`` and the ``previous`` such fix."""
     on_line = lookup(readings.where(HAS_DIRECTION), shapes, ["line_id"], salt_by=["timestamp"], how="inner")
     beside = F.filter("waypoints", lambda leg: F.abs(_ahead_m(leg) * 2 - leg.leg_m) <= leg.leg_m + 2 * off_route_m)
-    return (
-        with_column_once(on_line, "fix", F.array_min(F.transform(beside, _project)))
-        .where(F.col("fix.off_m2") <= off_route_m**2)
-        .selectExpr(
-            "vehicle_id",
-            "timestamp",
-            "seq",
-            "line_id",
-            "direction",
-            "IF(direction = 'IDA', fix.along_m, length_m - fix.along_m) AS progress_m",
-        )
+    as_near = f"filter(options, option -> option.off_m <= options[0].off_m + {2 * _NOISE_M}) AS options"
+    near = (
+        with_column_once(on_line, "options", F.sort_array(F.transform(beside, _project)))
+        .where(f"get(options, 0).off_m <= {off_route_m}")
+        .selectExpr("vehicle_id", "timestamp", "seq", "line_id", "direction", as_near)
+    )
+    second = F.expr("unix_seconds(timestamp) - unix_seconds(run_start_ts) AS second")
+    tracks = (
+        label_runs(near, BUS_TIMELINE, carry=("line_id", "direction"), continues=same_run)
+        .withColumn("run_start_ts", F.col("run_start.timestamp"))
+        .groupBy(*_RUN, second)
+        .agg(F.expr("min(struct(timestamp, seq, options)) AS fix"))
+        .groupBy(*_RUN, F.expr(f"second DIV {_STRETCH_SECONDS}"))
+        .agg(F.expr("sort_array(collect_list(fix)) AS track"))
+    )
+    fixes = with_column_once(tracks, "progress_m", _smoothest_path(F.col("track")))
+    return with_column_once(fixes, "fixes", F.arrays_zip("track.timestamp", "progress_m")).selectExpr(
+        *_RUN, "inline(transform(fixes, (fix, n) -> struct(fix.timestamp, fix.progress_m, get(fixes, n - 1) previous)))"
     )
 
 
@@ -99,8 +119,7 @@ def stop_arrivals(
     a bus are faults and time no stop. Stops outside the stretch that a run covered get no row.
     """
     shapes = store(route_shapes(routes, stops), "route-shapes")
-    fixes = route_progress(readings, shapes, off_route_m)
-    steps = label_runs(fixes, BUS_TIMELINE, carry=("line_id", "direction", "progress_m"), continues=same_run)
+    steps = route_progress(readings, shapes, off_route_m)
     return _with_skipped_stops(_first_crossings(steps, shapes, at_stop_m), shapes)
 
 
@@ -137,6 +156,30 @@ def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return times_between_stops(stop_arrival_times(spark, data_dir))
 
 
+def _smoothest_path(track: Column) -> Column:
+    """The progress at each fix of a track, by the choice among their options that costs least.
+
+    Lying off the road, leaping ahead and, far more, going backwards all cost.
+    """
+
+    def extended(path: Column, fix: Column, option: Column) -> Column:
+        metres = option.progress_m - F.try_element_at(path.progress, F.lit(-1))
+        usual = F.when(metres > 0, _USUAL_SPEED * micros_between(path.until, fix.timestamp) / SECOND_MICROS)
+        step = F.least(F.pow(metres / (F.coalesce(usual, F.lit(0)) + _NOISE_M), 2), F.lit(_MAX_STEP_COST))
+        return F.struct(
+            (path.cost + step + F.pow(option.off_m / _NOISE_M, 2)).alias("cost"),
+            F.array_append(path.progress, option.progress_m).alias("progress"),
+            fix.timestamp.alias("until"),
+        )
+
+    def advance(paths: Column, fix: Column) -> Column:
+        return F.transform(fix.options, lambda to: F.array_min(F.transform(paths, lambda way: extended(way, fix, to))))
+
+    path_type = "struct<cost double, progress array<double>, until timestamp>"
+    empty = F.array(F.expr(f"CAST(struct(0, array(), NULL) AS {path_type})"))
+    return F.array_min(F.aggregate(track, empty, advance)).progress
+
+
 def _with_each_stop(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     """Each row once per ``stop`` of its line, with ``stop_sequence`` and ``stop_m`` in its direction of travel."""
     return (
@@ -152,8 +195,7 @@ def _first_crossings(steps: DataFrame, shapes: DataFrame, at_stop_m: float) -> D
     """Per run and stop, the earliest ``crossing`` of it by a step that a bus can make."""
     metres_per_micro = MAX_PLAUSIBLE_SPEED_KMH / 3.6 / SECOND_MICROS
     advancing = (
-        steps.withColumn("run_start_ts", F.col("run_start.timestamp"))
-        .withColumn("step_us", micros_between("previous.timestamp", "timestamp"))
+        steps.withColumn("step_us", micros_between("previous.timestamp", "timestamp"))
         .withColumn("step_m", F.expr("progress_m - previous.progress_m"))
         .where(f"previous IS NULL OR (step_m > 0 AND step_m <= step_us * {metres_per_micro} + {at_stop_m})")
     )
@@ -202,8 +244,10 @@ def _ahead_m(leg: Column) -> Column:
 
 
 def _project(leg: Column) -> Column:
-    """A reading's squared distance from a leg, and where along the route the leg is nearest to it."""
+    """A reading's distance from a leg, and the progress in its direction of travel where the leg is nearest."""
     north, east = _offset_m(leg)
     on_leg = F.least(F.greatest(_ahead_m(leg), F.lit(0.0)), leg.leg_m)
-    off = F.pow(east * leg.north - north * leg.east, 2) + F.pow(_ahead_m(leg) - on_leg, 2)
-    return F.struct(off.alias("off_m2"), (leg.along_m + on_leg).alias("along_m"))
+    off = F.hypot(east * leg.north - north * leg.east, _ahead_m(leg) - on_leg)
+    along = leg.along_m + on_leg
+    progress = F.when(F.col("direction") == "IDA", along).otherwise(F.col("length_m") - along)
+    return F.struct(off.alias("off_m"), progress.alias("progress_m"))

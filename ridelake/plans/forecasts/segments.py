@@ -3,29 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.labels import PERIODS, day_period
 from ridelake.functions.time import is_weekend, utc_hour
+from ridelake.operators.clustering import fit_centres, nearest_centre
 from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import TAPS
-from ridelake.workspace import materialize, materialize_and_measure
+from ridelake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 HABITS = (*PERIODS, "fim_de_semana")
 
-# Centres are fitted to habits on a grid of this many steps, which has under 200,000 points.
-_GRID_STEPS = 20
-
-# Seeded sampling repeats itself only on the same partitions, so their number is not the cluster's to choose.
-_GRID_PARTITIONS = 4
-
 
 def travel_habits(taps: DataFrame, min_entries: int = 5) -> DataFrame:
     """Per card with enough entries, their fractions in each period of the day and at weekends."""
@@ -45,22 +37,11 @@ def travel_habits(taps: DataFrame, min_entries: int = 5) -> DataFrame:
 def with_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
     """Add the number of each card's nearest k-means centre. The same cards always get the same numbers.
 
-    The centres are fitted to grid points weighted by their cards, so the iterations cost the same for
-    any number of cards and add up only whole numbers, in whatever order. ``habits`` is read twice.
+    Cards with equal habits are one point, weighted by their number. ``habits`` is read twice.
     """
-    on_grid = F.array(*(F.round(F.col(name) * _GRID_STEPS) for name in HABITS)).alias("point")
-    weighted = habits.groupBy(on_grid).count().repartition(_GRID_PARTITIONS, "point").sortWithinPartitions("point")
-    grid, (points,) = materialize_and_measure(weighted, F.count("*"))
-    if points > segments:
-        k_means = KMeans(k=segments, weightCol="count", seed=1, tol=0.05)
-        centres = k_means.fit(grid.withColumn("features", array_to_vector("point"))).clusterCenters()
-    else:
-        centres = [row.point for row in grid.take(segments)] or [[0] * len(HABITS)]
-    distances = [
-        F.struct(_squared_distance(centre).alias("distance"), F.lit(number).alias("segment"))
-        for number, centre in enumerate(sorted(map(tuple, centres)))
-    ]
-    return habits.withColumn("segment", F.array_min(F.array(*distances)).segment)
+    points = habits.groupBy(F.array(*HABITS).alias("point")).agg(F.expr("count(*) AS weight"))
+    centres = fit_centres(materialize(points), segments)
+    return habits.withColumn("segment", nearest_centre(F.array(*HABITS), F.lit(centres)).number)
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
@@ -74,7 +55,3 @@ def rider_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> Dat
     for profile in sorted(describe_segments(segmented).collect()):
         logger.info("Rider segment %s", profile.asDict())
     return segmented
-
-
-def _squared_distance(centre: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"pow({name} * {_GRID_STEPS} - {float(at)}D, 2)" for name, at in zip(HABITS, centre)))

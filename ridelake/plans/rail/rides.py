@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.labels import day_period
 from ridelake.functions.time import MINUTE_MICROS, SECOND_MICROS, micros_between, minutes_between, utc_hour
-from ridelake.operators.kernels import fit_margins
+from ridelake.operators.margins import fit_margins
 from ridelake.operators.quantiles import exact_median
 from ridelake.operators.sequences import Timeline, with_next
 from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import TAPS
-from ridelake.workspace import materialize
+from ridelake.workspace import materialize, store
 
 # An exit that comes later than this belongs to no entry.
 MAX_RIDE_MINUTES = 120
@@ -60,31 +59,34 @@ def origin_destination_matrix(taps: DataFrame) -> DataFrame:
 def balanced_flows(taps: DataFrame) -> DataFrame:
     """Per UTC date, the observed rides between stations scaled until they explain all entries and exits.
 
-    Exits are first scaled to the day's number of entries. Taps are reduced to counts before a task
-    fits a day, so it holds one cell per pair of stations: exactly what it returns.
+    Exits are first scaled to the day's number of entries. Taps are reduced to counts per station before
+    the day's stations are paired, so the cells are exactly the rows returned.
     """
-    counts = (
-        with_exit(taps)
-        .withColumn("is_entry", F.expr("direction = 'ENTRY'"))
-        .groupBy("data", "station_id", "is_entry", F.expr("exit.station_id AS destination"))
-        .count()
+    taps_by_fate = with_exit(taps).groupBy("data", "station_id", "direction", F.expr("exit.station_id AS destination"))
+    counts = store(taps_by_fate.count(), "tap-counts")
+
+    def totals(direction: str, end: str, name: str) -> DataFrame:
+        stations = counts.where(F.col("direction") == direction).groupBy("data", F.col("station_id").alias(end))
+        of_the_day = F.sum(name).over(Window.partitionBy("data"))
+        return stations.agg(F.sum("count").alias(name)).withColumn(f"all_{name}", of_the_day)
+
+    # A ride past midnight has no cell if its destination has no exits on the day of the entry.
+    rides = counts.selectExpr("data", "station_id AS origin", "destination", "count AS observed_rides")
+    key = ["data", "origin", "destination"]
+    cells = (
+        totals("ENTRY", "origin", "entries")
+        .join(totals("EXIT", "destination", "exits"), "data")
+        .join(rides, key, "left")
+        .fillna(0, ["observed_rides"])
+        .selectExpr(
+            *key,
+            "observed_rides",
+            f"observed_rides + {PRIOR_RIDES}D AS flow",
+            "entries AS row_total",
+            "exits / all_exits * all_entries AS column_total",
+        )
     )
-
-    def balance_day(day: pd.DataFrame) -> pd.DataFrame:
-        entries = day[day["is_entry"]].groupby("station_id")["count"].sum()
-        exits = day[~day["is_entry"]].groupby("station_id")["count"].sum()
-        if entries.empty or exits.empty:
-            return pd.DataFrame()
-        # A ride past midnight has no cell if its destination has no exits on the day of the entry.
-        pairs = pd.MultiIndex.from_product([entries.index, exits.index], names=["origin", "destination"])
-        rides = day.dropna(subset="destination").set_index(["station_id", "destination"])["count"]
-        observed = rides.reindex(pairs, fill_value=0).to_numpy()
-        seed = observed.reshape(len(entries), len(exits)) + PRIOR_RIDES
-        flow = fit_margins(seed, entries.to_numpy(float), exits.to_numpy() * (entries.sum() / exits.sum()))
-        return pairs.to_frame(index=False).assign(data=day["data"].iloc[0], observed_rides=observed, flow=flow.ravel())
-
-    schema = "data date, origin string, destination string, observed_rides bigint, flow double"
-    return counts.groupBy("data").applyInPandas(balance_day, schema)
+    return fit_margins(cells, *key).select(*key, "observed_rides", "flow")
 
 
 def rail_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

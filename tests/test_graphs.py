@@ -12,7 +12,7 @@ import pytest
 from ridelake.operators import graph
 from ridelake.operators.frames import small_frame
 from ridelake.operators.joins import BROADCAST_LIMIT_SETTING
-from ridelake.operators.kernels import fit_margins
+from ridelake.operators.margins import fit_margins
 from ridelake.plans.fleet.places import congested_cells, with_zones
 from ridelake.plans.network.flows import bus_travel_times, rank_stops, stop_importance
 from ridelake.plans.rail.rides import balanced_flows, od_balancing
@@ -124,10 +124,12 @@ def test_zones_join_touching_cells_through_chains_of_any_length(session):
 
 
 @pytest.mark.parametrize("imbalance", [0, 1, 1e5])
-def test_margins_fit_even_when_the_matrix_nearly_falls_into_blocks(imbalance):
+def test_margins_fit_even_when_the_matrix_nearly_falls_into_blocks(spark, imbalance):
     seed = np.kron(np.eye(2), [[1e9, 3e8], [2e8, 1]]) + 0.1
     rows, columns = seed.sum(axis=1) + [imbalance, 0, 0, 0], seed.sum(axis=0) + [0, 0, 0, imbalance]
-    flow = fit_margins(seed, rows, columns)
+    values = [(0, i, j, seed[i, j], rows[i], columns[j]) for i, j in np.ndindex(4, 4)]
+    cells = small_frame(spark, values, "day int, i int, j int, flow double, row_total double, column_total double")
+    flow = np.array(rows_of(fit_margins(cells, "day", "i", "j"), "i", "j", "flow"))[:, 2].reshape(4, 4)
     assert flow.sum(axis=1) == pytest.approx(rows, rel=1e-12)
     assert flow.sum(axis=0) == pytest.approx(columns, rel=1e-12)
     factors = flow / seed

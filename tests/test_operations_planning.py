@@ -10,7 +10,7 @@ from itertools import groupby, permutations
 import numpy as np
 import pytest
 
-from ridelake.operators.kernels import cheapest_transport
+from ridelake.operators.frames import small_frame
 from ridelake.plans.bikes import rebalancing
 from ridelake.plans.core.loading import load_clean
 from ridelake.plans.fleet.arrivals import stop_arrival_times, stop_arrivals, times_between_stops
@@ -65,6 +65,30 @@ def test_arrivals_are_found_within_seconds_despite_noise_and_faults(spark, direc
     assert {here + there: mean for here, there, mean in segments} == pytest.approx(seconds, abs=4)
 
 
+@pytest.mark.parametrize("every_seconds", [30, 40])
+def test_routes_that_double_back_or_close_a_loop_reach_every_stop_in_turn(spark, every_seconds):
+    places = {"A": 0, "B": 900, "C": 1800, "D": 900 + 900j, "E": 900j}
+    lines = ["ABCBA", "ABCBD", "ABDEA", "ABDEABDEA"]
+
+    def position(place):
+        return {"lat": place.imag / METRES_PER_DEGREE, "lon": place.real / METRES_PER_DEGREE}
+
+    def fix(line, seconds):
+        place = np.interp(seconds, 90 * np.arange(len(line)), [complex(places[stop]) for stop in line])
+        moment = at("08:00") + timedelta(seconds=seconds)
+        return reading(vehicle_id=line, line_id=line, timestamp=moment.isoformat(), **position(place))
+
+    readings = [fix(line, seconds) for line in lines for seconds in range(0, 90 * len(line) - 89, every_seconds)]
+    routes = frame(spark, "routes", [{"line_id": line, "stop_ids": list(line)} for line in lines])
+    stops = frame(spark, "stops", [{"stop_id": name, **position(place)} for name, place in places.items()])
+    arrivals = stop_arrivals(cleaned(spark, GPS, readings), routes, stops)
+    rows = rows_of(arrivals, "line_id", "stop_sequence", "stop_id", "arrival_ts")
+    assert [row[:3] for row in rows] == [(line, n + 1, stop) for line in lines for n, stop in enumerate(line)]
+    assert [(row[3] - at("08:00")).total_seconds() for row in rows] == pytest.approx(
+        [90 * (row[1] - 1) for row in rows], abs=1
+    )
+
+
 def test_nearly_all_recorded_runs_reach_their_stops_in_order(spark, data_dir):
     rows = rows_of(stop_arrival_times(spark, data_dir), "vehicle_id", "run_start_ts", "stop_sequence", "arrival_ts")
     assert len({row[:3] for row in rows}) == len(rows)
@@ -99,13 +123,13 @@ def test_bikes_go_to_the_nearby_stations_that_riders_leave_from(spark):
     ]
 
 
-def test_the_moves_bring_every_station_exactly_to_its_target_in_districts_of_any_size(spark, rough_data_dir):
+def test_the_moves_bring_every_station_exactly_to_its_target_and_more_tours_shorten_them(spark, rough_data_dir):
     readings = load_clean(spark, rough_data_dir, BIKES)
     targets = materialize(rebalancing.nightly_targets(readings).where("stock != target"))
     wanted = {row[:2]: row[2] for row in rows_of(targets.selectExpr("night", "station_id", "target - stock"))}
     kilometres = []
     for plan in (
-        rebalancing.plan_moves(targets, rebalancing.station_locations(readings), district_moves=2),
+        rebalancing.plan_moves(targets, rebalancing.station_locations(readings), tours=1),
         rebalancing.bike_rebalancing_plan(spark, rough_data_dir),
     ):
         moves = rows_of(plan, "night", "from_station_id", "to_station_id", "bikes", "distance_km")
@@ -119,12 +143,13 @@ def test_the_moves_bring_every_station_exactly_to_its_target_in_districts_of_any
     assert kilometres[0] > kilometres[1] > 0
 
 
-def test_no_assignment_is_cheaper_than_the_transport_found():
-    rng = np.random.default_rng(9)
-    for _ in range(200):
-        cost = rng.integers(0, 5, size=(4, 3))
-        givers, takers = rng.integers(0, 4, size=6), rng.integers(0, 3, size=6)
-        supply, demand = np.bincount(givers, minlength=4), np.bincount(takers, minlength=3)
-        sent = cheapest_transport(supply, demand, cost)
-        assert sent.min() >= 0 and (sent.sum(axis=1) == supply).all() and (sent.sum(axis=0) == demand).all()
-        assert (sent * cost).sum() == min(cost[givers, order].sum() for order in set(permutations(takers)))
+def test_plans_for_billions_of_bikes_come_close_to_the_cheapest_assignment(spark):
+    places, bikes = np.random.default_rng(9).uniform(0, 0.1, (20, 12, 2)), 10**9
+    stations = [(night, f"{night}/{n}", n < 6, *places[night, n]) for night, n in np.ndindex(20, 12)]
+    rows = small_frame(spark, stations, "night int, station_id string, full boolean, lat double, lon double")
+    targets = rows.selectExpr("night", "station_id", f"IF(full, {bikes}L, 0) AS stock", f"{bikes} - stock AS target")
+    plan = rebalancing.plan_moves(targets, rows.select("station_id", "lat", "lon"))
+
+    distances = np.linalg.norm(places[:, :6, None] - places[:, None, 6:], axis=3) * METRES_PER_DEGREE / 1000
+    cheapest = distances[:, range(6), list(permutations(range(6)))].sum(axis=2).min(axis=1).sum()
+    assert 0.999 * cheapest < plan.selectExpr("sum(bikes * distance_km)").first()[0] / bikes < 1.03 * cheapest
