@@ -16,7 +16,23 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake import plans
-from ridelake.jobs import Lake, adhoc, gold, incremental, landing, medallion, nightly, release, silver, trips
+from ridelake.jobs import (
+    Lake,
+    adhoc,
+    compaction,
+    gold,
+    incremental,
+    landing,
+    medallion,
+    nightly,
+    release,
+    silver,
+    trips,
+    weather,
+)
+from ridelake.jobs.nightly_files import NightlyFiles
+from ridelake.jobs.stages import MissingPartitionError
+from ridelake.jobs.star import StarSchema
 from ridelake.plans.core.cleaning import silver_table
 from ridelake.plans.quality.bronze_audit import take_stock
 from ridelake.plans.quality.data_tests import check_models
@@ -27,7 +43,7 @@ from ridelake.sources.schemas import INPUT_TABLES, ddl, read_input
 from ridelake.sources.tables import publish
 from ridelake.sources.trips import read_database
 from ridelake.streaming import bikes, fleet, incidents, ingest, rail
-from ridelake.streaming.runner import watch_parquet
+from ridelake.streaming.runner import RewrittenTableError, follow, watch_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -77,6 +93,9 @@ _OPTIONS = {
     "--keep-rejects": {"action": "store_true", "help": "also quarantine the records that the rules drop"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable file or record"},
     "--multiline": {"action": "store_true", "help": "quoted values may hold line breaks"},
+    "--date-partitions": {"action": "store_true", "help": "the layer holds tables, not Bronze folders"},
+    "--max-rows": {"type": int, "default": 1_000_000, "help": "the most rows that a file may hold"},
+    "--lines-from": {"choices": _FEEDS, "nargs": "*", "default": [BIKES.name], "help": "feeds that land as JSON lines"},
     "--jdbc-url": {"required": True, "help": "the ticketing database"},
     "--since": {"required": True, "type": date.fromisoformat, "help": "days from here on get a connection each"},
     "--interval": {"help": "keep running at this pace, e.g. '30 seconds' (default: catch up and end)"},
@@ -106,6 +125,18 @@ def _land_gps(spark: SparkSession, args: Arguments) -> None:
     landing.land_readings(read_input(spark, args.data, GPS.input_table), args.bronze)
 
 
+@_command("land-bikes", "--data", "--bronze")
+def _land_bikes(spark: SparkSession, args: Arguments) -> None:
+    """Land the bike_readings table in Bronze."""
+    landing.land_bike_readings(read_input(spark, args.data, BIKES.input_table), args.bronze)
+
+
+@_command("land-weather", "--data", "--bronze")
+def _land_weather(spark: SparkSession, args: Arguments) -> None:
+    """Land the weather table in Bronze."""
+    weather.land_answers(read_input(spark, args.data, "weather"), args.bronze)
+
+
 @_command("land-taps", "--data", "--bronze", "--salt-file")
 def _land_taps(spark: SparkSession, args: Arguments) -> None:
     """Pseudonymize the gate_buffer table and land it in Bronze."""
@@ -134,6 +165,12 @@ def _clean_trips(spark: SparkSession, args: Arguments) -> None:
     trips.clean_trip_files(spark, args.bronze, args.silver, args.multiline)
 
 
+@_command("clean-weather", "--bronze", "--silver")
+def _clean_weather(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the hourly weather table from the Bronze JSON files."""
+    weather.clean_weather_files(spark, args.bronze, args.silver)
+
+
 @_command("merge-trips", "--data", "--silver")
 def _merge_trips(spark: SparkSession, args: Arguments) -> None:
     """Merge the trip_changes table into the Silver trips."""
@@ -147,6 +184,21 @@ def _build(spark: SparkSession, args: Arguments) -> None:
     gold.describe_models(spark).show(truncate=False)
 
 
+@_command("build-star", "--data", "--silver", "--gold", "--day")
+def _build_star(spark: SparkSession, args: Arguments) -> int:
+    """Rebuild all facts, marts and dimensions from Silver, as of a day. The exit status is 1 if a key repeats."""
+    timetable, vehicles, stops = (read_input(spark, args.data, name) for name in ("timetable", "vehicles", "stops"))
+    report = StarSchema(args.silver, args.gold, timetable).build(vehicles, stops, args.day)
+    report.to_frame(spark).show(truncate=False)
+    return 0 if report.passed else 1
+
+
+@_command("refresh-facts", "--data", "--silver", "--gold")
+def _refresh_facts(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the days of the daily facts that changed in Silver since their last refresh."""
+    StarSchema(args.silver, args.gold, read_input(spark, args.data, "timetable")).refresh_facts()
+
+
 @_command("test", "--silver", "--gold")
 def _test(spark: SparkSession, args: Arguments) -> int:
     """Run the data tests. The exit status is 1 if any fails."""
@@ -170,14 +222,16 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 
 @_command("nightly", "--data", "--bronze", "--silver", "--gold", "--day")
-def _nightly(spark: SparkSession, args: Arguments) -> int:
-    """Run or resume the nightly batch for a day. The exit status is 1 if its Bronze is missing."""
-    try:
-        nightly.NightlyBatch.from_folder(spark, args.data, _lake(args)).run(args.day)
-    except nightly.MissingPartitionError as error:
-        logger.error("%s", error)
-        return 1
-    return 0
+def _nightly(spark: SparkSession, args: Arguments) -> None:
+    """Run or resume the nightly batch for a day from decoded tables. The exit status is 1 if nothing landed."""
+    nightly.NightlyBatch.from_folder(spark, args.data, _lake(args)).run(args.day)
+
+
+@_command("nightly-files", "--data", "--bronze", "--silver", "--gold", "--day", "--vehicles", "--lines-from")
+def _nightly_files(spark: SparkSession, args: Arguments) -> None:
+    """Take all new Bronze files through Silver to the marts and facts. The exit status is 1 if a day is absent."""
+    timetable = read_input(spark, args.data, "timetable")
+    NightlyFiles(_lake(args), timetable, _vehicles(spark, args), args.lines_from).run(args.day)
 
 
 @_command("refresh", "--bronze", "--silver", "--gold", "--day", "--vehicles", "--json-lines")
@@ -197,10 +251,17 @@ def _reprocess(spark: SparkSession, args: Arguments) -> None:
     silver.write_silver_day(records, feed, args.day, args.silver, _vehicles(spark, args))
 
 
-@_command("inventory", "folder", "--rows")
+@_command("compact", "folder", "--max-rows")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files in each partition of a stored table."""
+    rewritten = compaction.compact(compaction.stored_table(spark, args.folder), args.max_rows)
+    logger.info("Compacted %d partitions of %s", len(rewritten), args.folder)
+
+
+@_command("inventory", "folder", "--date-partitions", "--rows")
 def _inventory(spark: SparkSession, args: Arguments) -> None:
     """Count a layer's files and bytes per source and day."""
-    take_stock(spark, args.folder).orderBy("source", "day").show(args.rows, truncate=False)
+    take_stock(spark, args.folder, args.date_partitions).orderBy("source", "day").show(args.rows, truncate=False)
 
 
 @_command("tables", "--gold")
@@ -245,10 +306,9 @@ def _stream_dedup(spark: SparkSession, args: Arguments) -> None:
 
 @_command("stream-live", "job", "--silver", "--live", "--checkpoint", "--interval")
 def _stream_live(spark: SparkSession, args: Arguments) -> None:
-    """Keep a live table up to date from the rows appended to Silver."""
+    """Keep a live table up to date from the rows appended to Silver. It fails once Silver was rewritten."""
     feed, start_job = _LIVE_JOBS[args.job]
-    table = silver_table(spark, args.silver, feed)
-    appended = watch_parquet(spark, table.path, table.columns)
+    appended = follow(silver_table(spark, args.silver, feed), args.checkpoint)
     start_job(appended, args.live, args.checkpoint, args.interval).awaitTermination()
 
 
@@ -286,5 +346,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ridelake").setLevel(logging.INFO)
     spark = spark or build_session()
-    with batched_listing(spark):
-        return args.run(spark, args) or 0
+    try:
+        with batched_listing(spark):
+            return args.run(spark, args) or 0
+    except (MissingPartitionError, RewrittenTableError) as error:
+        logger.error("%s", error)
+        return 1

@@ -8,7 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.jobs.gold import DEMAND, KPIS, MARTS
+from ridelake.jobs.star import FACTS
 from ridelake.plans.core.marts import load_demand, load_kpis
+from ridelake.plans.trips.service import LINE_SERVICE
 from ridelake.session import concurrently
 from ridelake.sources import files
 from ridelake.workspace import new_folder
@@ -43,14 +45,12 @@ def gold_tables(spark: SparkSession, gold_dir: str) -> list[str]:
 
 def query_gold(spark: SparkSession, gold_dir: str, sql: str) -> DataFrame:
     """Run one query in which every stored Gold table goes by its name. It can change none of them."""
-    declared = {mart.name: mart for mart in MARTS}
+    declared = {mart.name: mart.table(spark, gold_dir) for mart in MARTS}
+    declared |= {daily.name: daily.at(spark, gold_dir) for daily in (*FACTS, LINE_SERVICE)}
     names = gold_tables(spark, gold_dir)
     logger.info("Gold tables: %s", ", ".join(names))
     for name in names:
-        if name in declared:
-            rows = declared[name].table(spark, gold_dir).read()
-        else:
-            rows = spark.read.parquet(f"{gold_dir}/{name}")
+        rows = declared[name].read() if name in declared else spark.read.parquet(f"{gold_dir}/{name}")
         rows.createOrReplaceTempView(name)
     # Only a query may stand in parentheses, so INSERT, DROP and the like fail to parse.
     return spark.sql(f"(\n{sql.strip().removesuffix(';')}\n)")

@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 from ridelake.functions.time import parse_instant, utc_date
 from ridelake.jobs import Lake
 from ridelake.jobs.gold import KPIS, MARTS, Mart
-from ridelake.jobs.quarantine import quarantine_table
-from ridelake.jobs.silver import ready_to_store, write_silver_day
-from ridelake.operators.frames import cached
+from ridelake.jobs.quarantine import DAMAGE, quarantine_table
+from ridelake.jobs.silver import Counters, logged, ready_to_store, write_silver_day
+from ridelake.operators.frames import cached, union_all
 from ridelake.operators.joins import same_key
-from ridelake.plans.core.cleaning import LINEAGE, arrival_order, first_copies, is_complete, silver_table
+from ridelake.plans.core.cleaning import (
+    arrival_order,
+    first_copies,
+    is_complete,
+    rejected_keys_table,
+    silver_table,
+    stored_key,
+)
 from ridelake.session import concurrently
 from ridelake.sources.bronze import decode_documents, read_documents, read_lines, readable
 from ridelake.sources.feeds import GPS, Feed
@@ -35,10 +42,15 @@ class MergedLoad:
     """Its records that are the first copy over all history, with the ``reason`` of those rejected."""
 
 
+def load_number(day: date) -> int:
+    """The number of a day's load, such as 20260105."""
+    return int(f"{day:%Y%m%d}")
+
+
 def merge_load(
     records: DataFrame, feed: Feed, silver_dir: str, load_no: int, vehicles: DataFrame | None = None
 ) -> MergedLoad:
-    """Merge newly landed records into a Silver table that earlier merges built, deduplicating over all of them.
+    """Merge newly landed records into a Silver table, however it was built, deduplicating over all its history.
 
     Silver remembers the keys that it holds, and a small side table those whose first copy was
     rejected. A record whose key is new is appended. Partitions are rewritten only in the rare case that
@@ -46,12 +58,12 @@ def merge_load(
     be offered again after a stop at any point.
     """
     spark = records.sparkSession
-    silver, rejected = silver_table(spark, silver_dir, feed), _rejected_keys(spark, silver_dir, feed)
-    firsts, (days, vacated_days, any_valid, any_rejected) = materialize_and_measure(
+    silver, rejected = silver_table(spark, silver_dir, feed), rejected_keys_table(spark, silver_dir, feed)
+    firsts, (days, vacated_days, growing_days, any_rejected) = materialize_and_measure(
         _firsts_over_history(records, feed, silver, rejected).withColumn("load_no", F.lit(load_no)),
         silver.partitions_seen(),
         F.collect_set("displaces_day").cast("array<string>"),
-        F.expr("bool_or(is_new AND reason IS NULL)"),
+        F.expr("collect_set(CASE WHEN is_new AND reason IS NULL THEN string(data) END)"),
         F.expr("bool_or(is_new AND reason IS NOT NULL)"),
     )
     # Once a displaced row is gone nothing else shows that its day changed, so that is noted first.
@@ -59,12 +71,12 @@ def merge_load(
     if vacated_days:
         vacated.append(days=vacated_days)
         displaced = firsts.where("displaces_day IS NOT NULL").withColumn("data", F.col("displaces_day"))
-        silver.upsert(displaced.withColumn("is_retired", F.lit(True)), _stored_key(feed))
+        silver.upsert(displaced.withColumn("is_retired", F.lit(True)), stored_key(feed))
 
     appends = []
-    if any_valid:
+    if growing_days:
         valid = firsts.where("is_new AND reason IS NULL")
-        appends.append(partial(silver.append, ready_to_store(valid, feed, vehicles)))
+        appends.append(partial(silver.append, ready_to_store(valid, feed, vehicles), growing_days))
     if any_rejected:
         appends.append(partial(rejected.append, firsts.where("is_new AND reason IS NOT NULL")))
     concurrently(spark, *appends)
@@ -75,18 +87,43 @@ def merge_documents(
     documents: DataFrame, feed: Feed, silver_dir: str, load_no: int, vehicles: DataFrame | None = None
 ) -> MergedLoad:
     """Decode a load of Bronze documents, merge it into Silver and quarantine all that does not get there."""
-    with cached(decode_documents(documents, feed.fields)) as decoded:
+    return merge_decoded(decode_documents(documents, feed.fields), feed, silver_dir, load_no, vehicles)
+
+
+def merge_decoded(
+    decoded: DataFrame, feed: Feed, silver_dir: str, load_no: int, vehicles: DataFrame | None = None
+) -> MergedLoad:
+    """Merge the readable records of some decoded files into Silver, and quarantine all that does not get there."""
+    with cached(decoded):
         merged = merge_load(readable(decoded), feed, silver_dir, load_no, vehicles)
         rejected = _all_but(merged.firsts, decoded, feed).withColumn("load_no", F.lit(load_no))
-        quarantine_table(documents.sparkSession, silver_dir, feed).replace_partitions(rejected)
+        quarantine_table(decoded.sparkSession, silver_dir, feed).replace_partitions(rejected)
     return merged
 
 
+def account_for_load(merged: MergedLoad, feed: Feed, silver_dir: str, load_no: int) -> Counters:
+    """The counters of a load that :func:`merge_decoded` took in."""
+    aside = quarantine_table(merged.firsts.sparkSession, silver_dir, feed).read().where(F.col("load_no") == load_no)
+    firsts = merged.firsts.selectExpr("reason IS NULL AS is_written", f"{feed.outlier or 'false'} AS is_flagged")
+    damaged = F.col("reason").isin(*DAMAGE)
+    fates = {
+        "ilegiveis": damaged,
+        "lidas": F.coalesce("is_written", ~damaged),
+        "rejeitadas_nulos": F.col("reason") == "null_required",
+        "rejeitadas_dedup": F.col("reason") == "duplicate",
+        "rejeitadas_outras": F.col("reason").isin("bad_timestamp", *feed.rules),
+        "outliers": F.col("is_flagged"),
+        "escritas": F.col("is_written"),
+    }
+    counts = union_all([aside.select("reason"), firsts]).agg(*(F.count_if(fates[name]).alias(name) for name in fates))
+    return logged(Counters(feed.name, **counts.first().asDict()))
+
+
 def refresh_from_bronze(
     spark: SparkSession, lake: Lake, landed_on: date, vehicles: DataFrame | None = None, json_lines: bool = False
 ) -> None:
     """Bring Silver and both marts up to date with what landed on one day. No other Bronze folder is listed."""
-    load_no = int(f"{landed_on:%Y%m%d}")
+    load_no = load_number(landed_on)
 
     def refresh(mart: Mart) -> None:
         read, merge = (read_lines, merge_load) if json_lines else (read_documents, merge_documents)
@@ -142,7 +179,7 @@ def _firsts_over_history(records: DataFrame, feed: Feed, silver: Table, rejected
         return load.withColumns({"is_new": F.lit(True), "displaces_day": F.lit(None).cast("date")})
 
     # Only stored keys that can match are read: those in the load's range, and of its dates if a key has one.
-    key, place = _stored_key(feed), F.struct(*arrival_order(records))
+    key, place = stored_key(feed), F.struct(*arrival_order(records))
     dates = F.collect_set(utc_date(parse_instant("timestamp"))) if "timestamp" in feed.key else F.lit(None)
     days, lowest, highest = records.agg(dates.cast("array<string>"), F.min(feed.key[-1]), F.max(feed.key[-1])).first()
     held, blocking = (table.read(days).where(F.col(key[-1]).between(lowest, highest)) for table in (silver, rejected))
@@ -165,13 +202,3 @@ def _all_but(firsts: DataFrame, decoded: DataFrame, feed: Feed) -> DataFrame:
         .where("is_first IS NULL OR reason IS NOT NULL")
         .withColumn("reason", F.coalesce("error", "reason", not_first))
     )
-
-
-def _stored_key(feed: Feed) -> list[str]:
-    """A feed's key under Silver's names, where the timestamp as sent is ``raw_timestamp``."""
-    return ["raw_timestamp" if name == "timestamp" else name for name in feed.key]
-
-
-def _rejected_keys(spark: SparkSession, silver_dir: str, feed: Feed) -> Table:
-    key = {stored: feed.fields[name] for name, stored in zip(feed.key, _stored_key(feed))}
-    return Table(spark, f"{silver_dir}/rejected_keys/{feed.name}", {**key, **LINEAGE, "data": "date"})

@@ -9,11 +9,8 @@ from ridelake.functions.numeric import nan_to_null
 from ridelake.functions.privacy import card_pseudonym
 from ridelake.functions.time import as_instant
 from ridelake.sources.bronze import append_lines, read_lines
-from ridelake.sources.feeds import GPS, TAPS
-from ridelake.sources.schemas import as_landed, read_input
-from ridelake.workspace import new_folder
-
-TRIAL_SALT = "test-salt"
+from ridelake.sources.feeds import BIKES, GPS, TAPS
+from ridelake.sources.schemas import as_landed
 
 
 def land_readings(readings: DataFrame, bronze_dir: str) -> None:
@@ -21,6 +18,11 @@ def land_readings(readings: DataFrame, bronze_dir: str) -> None:
     append_lines(readings.select(*as_landed(GPS.fields)), bronze_dir, GPS)
 
 
+def land_bike_readings(readings: DataFrame, bronze_dir: str) -> None:
+    """Land bike telemetry unchanged, with its ``seq``, in the folder of its day of arrival."""
+    append_lines(readings.select(*as_landed(BIKES.fields)), bronze_dir, BIKES)
+
+
 def landed_readings_by_folder(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """What each hour's folder holds, measured on its files, to reconcile with what the buses sent."""
     return (
@@ -55,17 +57,3 @@ def pseudonymize(gate_buffer: DataFrame, salt: str) -> DataFrame:
 def land_taps(gate_buffer: DataFrame, bronze_dir: str, salt: str) -> None:
     """Pseudonymize taps and land them in the folder of the day on which they were sent."""
     append_lines(pseudonymize(gate_buffer, salt), bronze_dir, TAPS)
-
-
-def land_taps_pseudonymized(
-    spark: SparkSession, data_dir: str, bronze_dir: str | None = None, salt: str | None = None
-) -> DataFrame:
-    """Land the taps waiting at the gates under pseudonyms, and return them as read back from Bronze.
-
-    Landing in a Bronze folder of the caller's needs the caller's salt. Only a trial run, into a new
-    folder, falls back on a publicly known one.
-    """
-    if bronze_dir is None:
-        bronze_dir, salt = new_folder(spark, "bronze"), salt or TRIAL_SALT
-    land_taps(read_input(spark, data_dir, "gate_buffer"), bronze_dir, salt)
-    return read_lines(spark, bronze_dir, TAPS).select(*TAPS.fields, "folder")

@@ -6,10 +6,9 @@ run that was stopped therefore goes on with the first stage that is not on recor
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 from typing import Any
 
@@ -20,6 +19,7 @@ from ridelake.functions.time import wall_clock
 from ridelake.jobs import Lake
 from ridelake.jobs.gold import DEMAND, KPIS, MARTS
 from ridelake.jobs.silver import write_silver_day
+from ridelake.jobs.stages import MissingPartitionError, StagedRun
 from ridelake.operators.frames import small_frame, union_all
 from ridelake.plans.core.cleaning import silver_table
 from ridelake.plans.quality.data_tests import check_models
@@ -30,15 +30,6 @@ from ridelake.sources.feeds import GPS, TAPS, Feed
 from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import read_input
 from ridelake.sources.trips import land_days, read_landed_days
-from ridelake.workspace import new_folder
-
-logger = logging.getLogger(__name__)
-
-STAGES = ("bronze", "extract", "silver", "gold", "checks")
-
-
-class MissingPartitionError(RuntimeError):
-    """Nothing landed for a source on the day to process."""
 
 
 @dataclass(frozen=True)
@@ -60,32 +51,16 @@ class NightlyBatch:
     def spark(self) -> SparkSession:
         return self.readings.sparkSession
 
-    def run(self, day: date, until: str = STAGES[-1]) -> None:
-        """Run the day's stages that are not yet done, up to and including ``until``."""
-        log = self._log(day)
-        done = {entry["stage"] for entry in log.entries() if entry["status"] == "done"}
-        steps = (self._require_bronze, self._extract, self._build_silver, self._build_gold, self._test)
-        for stage, step in zip(STAGES[: STAGES.index(until) + 1], steps):
-            if stage in done:
-                continue
-            try:
-                details = step(day) or {}
-            except Exception as error:
-                status = "missing_partition" if isinstance(error, MissingPartitionError) else "failed"
-                log.append(stage=stage, status=status, at=datetime.now(UTC), error=str(error))
-                raise
-            log.append(stage=stage, status="done", at=datetime.now(UTC), **details)
+    def run(self, day: date, until: str | None = None) -> None:
+        """Run the day's stages that are not yet done: bronze, extract, silver, gold and checks, or up to ``until``."""
+        self._night(day).run(until)
 
     def history(self, day: date) -> list[dict[str, Any]]:
         """The recorded outcome of every stage attempted for a day, oldest first."""
-        return self._log(day).entries()
+        return self._night(day).log.entries()
 
     def status(self, day: date) -> str:
-        """``done``, ``missing_partition``, ``failed`` or, for a day not started or stopped, ``pending``."""
-        history = self.history(day)
-        if history and (history[-1]["status"] != "done" or history[-1]["stage"] == STAGES[-1]):
-            return history[-1]["status"]
-        return "pending"
+        return self._night(day).status()
 
     def summary(self, days: Sequence[date]) -> DataFrame:
         """The status of each day and its rows in the five stored outputs."""
@@ -101,8 +76,16 @@ class NightlyBatch:
         counts = (F.expr(f"count_if(output = '{name}') AS {name}") for name in outputs)
         return statuses.join(union_all(stored).groupBy("run_day").agg(*counts), "run_day", "left").fillna(0)
 
-    def _log(self, day: date) -> RunLog:
-        return RunLog(self.spark, f"{self.lake.gold}/_runs/nightly/{day}")
+    def _night(self, day: date) -> StagedRun:
+        stages = {
+            "bronze": self._require_bronze,
+            "extract": self._extract,
+            "silver": self._build_silver,
+            "gold": self._build_gold,
+            "checks": self._test,
+        }
+        log = RunLog(self.spark, f"{self.lake.gold}/_runs/nightly/{day}")
+        return StagedRun(log, {name: partial(stage, day) for name, stage in stages.items()})
 
     def _feeds(self) -> list[tuple[Feed, DataFrame]]:
         return [(GPS, self.readings), (TAPS, self.taps)]
@@ -138,28 +121,5 @@ class NightlyBatch:
         return {"failed_checks": check_models(views | stored).failed}
 
 
-def nightly_run(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None = None,
-    days: Sequence[date] = (date(2026, 1, 13), date(2026, 1, 14), date(2026, 1, 15)),
-    pause_last_after: str | None = "silver",
-) -> DataFrame:
-    """Run the nightly batch for some days in turn, and report each day's status and stored rows.
-
-    A day with a missing Bronze partition fails alone. As a recovery drill, the last day stops after
-    the stage ``pause_last_after`` and is then started again.
-    """
-    batch = NightlyBatch.from_folder(spark, data_dir, Lake.under(lake_dir or new_folder(spark, "lake")))
-    for day in days:
-        try:
-            if pause_last_after and day == days[-1]:
-                batch.run(day, until=pause_last_after)
-            batch.run(day)
-        except MissingPartitionError as error:
-            logger.error("The run for %s failed. %s", day, error)
-    return batch.summary(days)
-
-
 def _landed_before(day: date, hours: int) -> Column:
     return F.col("landed_at") < wall_clock(datetime.combine(day, time()) + timedelta(hours=hours))

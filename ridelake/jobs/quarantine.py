@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.frames import union_all
-from ridelake.plans.core.cleaning import LINEAGE, arrival_order, clean, verdicts
-from ridelake.session import concurrently
-from ridelake.sources.feeds import GPS, TAPS, Feed
-from ridelake.sources.schemas import read_input
+from ridelake.plans.core.cleaning import LINEAGE, arrival_order, verdicts
+from ridelake.sources.feeds import Feed
 from ridelake.sources.tables import Partitions, Table
-from ridelake.workspace import new_folder
+
+QUARANTINE = "quarantine"
+
+# The reasons of files and records that could not be decoded.
+DAMAGE = ("bad_file", "bad_record")
 
 
 def quarantine_folder(silver_dir: str, source_name: str) -> str:
-    return f"{silver_dir}/quarantine/{source_name}"
+    return f"{silver_dir}/{QUARANTINE}/{source_name}"
 
 
 def quarantine_table(spark: SparkSession, silver_dir: str, feed: Feed) -> Table:
@@ -51,22 +50,13 @@ def rejects(records: DataFrame, feed: Feed) -> DataFrame:
     return rejected.withColumns({"timestamp": F.col("raw_timestamp"), **first_copy})
 
 
-def set_rejects_aside(records: DataFrame, feed: Feed, silver_dir: str) -> DataFrame:
-    """Rebuild a feed's quarantine from its records, and return the valid ones."""
-    table = quarantine_table(records.sparkSession, silver_dir, feed)
-    table.overwrite(rejects(records, feed).withColumn("load_no", F.lit(0)))
-    return clean(records, feed)
-
-
-def quarantine_rejects(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Set every rejected reading and tap aside, and list them with the first rule that each failed."""
-    silver_dir = silver_dir or new_folder(spark, "silver")
-    feeds = (GPS, TAPS)
-    inputs = [(read_input(spark, data_dir, feed.input_table), feed) for feed in feeds]
-    concurrently(spark, *(partial(set_rejects_aside, records, feed, silver_dir) for records, feed in inputs))
-    return union_all(
-        quarantine_table(spark, silver_dir, feed)
-        .read()
-        .selectExpr(f"'{feed.name}' AS source", "seq", "reason", "first_seq", "timestamp AS raw_timestamp")
-        for feed in feeds
-    )
+def set_aside(rejected: DataFrame, feed: Feed, silver_dir: str) -> int:
+    """Rebuild a feed's quarantine from rows with a ``reason``, and return how many of them were unreadable."""
+    written = Observation()
+
+    def count_damage(rows: DataFrame) -> DataFrame:
+        return rows.observe(written, F.count_if(F.col("reason").isin(*DAMAGE)).alias("damaged"))
+
+    table = quarantine_table(rejected.sparkSession, silver_dir, feed)
+    table.overwrite(rejected.withColumn("load_no", F.lit(0)), last_step=count_damage)
+    return written.get["damaged"]

@@ -11,10 +11,21 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.jobs.quarantine import quarantine_table, rejects, set_rejects_aside, unreadable
+from ridelake.jobs.quarantine import quarantine_table, rejects, set_aside, unreadable
 from ridelake.operators.frames import cached, small_frame, union_all
-from ridelake.plans.core.cleaning import clean_day, counters, silver_table, tally, with_register
+from ridelake.plans.core.cleaning import (
+    arrival_order,
+    bearing_on,
+    counters,
+    first_copies,
+    rejected_keys_table,
+    silver_table,
+    stored_key,
+    tally,
+    with_register,
+)
 from ridelake.session import concurrently
+from ridelake.sources import files
 from ridelake.sources.bronze import read_lines, readable, scan_documents
 from ridelake.sources.feeds import BIKES, GPS, TAPS, Feed
 from ridelake.sources.schemas import read_input
@@ -75,33 +86,44 @@ def ready_to_store(cleaned: DataFrame, feed: Feed, vehicles: DataFrame | None) -
 
 
 def write_silver(records: DataFrame, feed: Feed, silver_dir: str, vehicles: DataFrame | None = None) -> Counters:
-    """Rebuild a feed's Silver table from all its records. With no records, nothing is written.
+    """Rebuild a feed's Silver table, and its rejected keys, from all its records. Without any, both stay as they are.
 
     The counters cost no pass of their own. They are taken in the tasks that write, where Spark counts
     each partition once even if it has to be computed again.
     """
-    observation = Observation()
-
-    def count_and_keep_valid(rows: DataFrame) -> DataFrame:
-        return rows.observe(observation, *counters(feed)).where("reason IS NULL")
-
-    if not records.selectExpr("1").take(1):
-        logger.warning("Source %s has no readable records; nothing is written for it", feed.name)
-        outcome = Counters(feed.name)
-    else:
-        table = silver_table(records.sparkSession, silver_dir, feed)
-        table.overwrite(ready_to_store(tally(records, feed), feed, vehicles), last_step=count_and_keep_valid)
-        outcome = Counters(feed.name, **observation.get)
-    logger.info("Cleaned %s", outcome)
-    return outcome
+    spark, observation = records.sparkSession, Observation()
+
+    def count_and_keep_complete(rows: DataFrame) -> DataFrame:
+        return rows.observe(observation, *counters(feed)).where("reason IS DISTINCT FROM 'null_required'")
+
+    silver_table(spark, silver_dir, feed).overwrite(
+        ready_to_store(tally(records, feed), feed, vehicles),
+        last_step=count_and_keep_complete,
+        divert=(F.col("reason").isNotNull(), rejected_keys_table(spark, silver_dir, feed)),
+        only_if=lambda: observation.get["lidas"] > 0,
+    )
+    return logged(Counters(feed.name, **observation.get))
 
 
 def write_silver_day(
     records: DataFrame, feed: Feed, day: date, silver_dir: str, vehicles: DataFrame | None = None
 ) -> None:
     """Rebuild one UTC date of a Silver table from all of Bronze, however late its records landed."""
-    table = silver_table(records.sparkSession, silver_dir, feed)
-    table.replace_partitions(ready_to_store(clean_day(records, feed, day), feed, vehicles), [day])
+    spark = records.sparkSession
+    rejected, identity = rejected_keys_table(spark, silver_dir, feed), [*stored_key(feed), *arrival_order(records)]
+    of_the_day = f"data = DATE '{day}' OR data IS NULL"
+    with cached(first_copies(bearing_on(records, feed, day), feed).where(of_the_day)) as firsts:
+        blocking = firsts.where("reason IS NOT NULL")
+        rejected.append(blocking.join(rejected.read().where(of_the_day), identity, "left_anti"))
+        valid = ready_to_store(firsts.where("reason IS NULL"), feed, vehicles)
+        silver_table(spark, silver_dir, feed).replace_partitions(valid, [day])
+
+
+def logged(outcome: Counters) -> Counters:
+    if not outcome.lidas:
+        logger.warning("Source %s has no readable records; nothing is written for it", outcome.fonte)
+    logger.info("Cleaned %s", outcome)
+    return outcome
 
 
 def clean_bronze(
@@ -121,9 +143,14 @@ def clean_bronze(
     With ``strict``, a source that has anything unreadable fails before its table is touched. Without
     ``vehicles`` the built-in register is used.
     """
-    clean_source = _clean_lines if json_lines else partial(_clean_documents, strict=strict)
-    steps = (partial(clean_source, spark, bronze_dir, silver_dir, feed, vehicles, keep_rejects) for feed in feeds)
-    report = CleaningReport(concurrently(spark, *steps))
+    clean_files = _clean_lines if json_lines else partial(_clean_documents, strict=strict)
+
+    def clean_source(feed: Feed) -> Counters:
+        if not files.exists(spark, f"{bronze_dir}/{feed.name}"):
+            return logged(Counters(feed.name))
+        return clean_files(spark, bronze_dir, silver_dir, feed, vehicles, keep_rejects)
+
+    report = CleaningReport(concurrently(spark, *(partial(clean_source, feed) for feed in feeds)))
     level = logging.INFO if report.meets_target else logging.WARNING
     logger.log(level, "Quality rate %.2f%% against a target of over %d%%", report.quality_pct, QUALITY_TARGET_PCT)
     return report
@@ -153,6 +180,23 @@ def silver_bikes(spark: SparkSession, data_dir: str, silver_dir: str | None = No
     return _build_and_read(spark, data_dir, BIKES, silver_dir)
 
 
+def quarantine_rejects(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
+    """Send every reading and tap either to Silver or to the quarantine, and list the latter with their reasons."""
+    silver_dir, feeds = silver_dir or new_folder(spark, "silver"), (GPS, TAPS)
+    rejected = [(rejects(read_input(spark, data_dir, feed.input_table), feed), feed) for feed in feeds]
+    concurrently(
+        spark,
+        partial(store_silver, spark, data_dir, feeds, silver_dir),
+        *(partial(set_aside, rows, feed, silver_dir) for rows, feed in rejected),
+    )
+    return union_all(
+        quarantine_table(spark, silver_dir, feed)
+        .read()
+        .selectExpr(f"'{feed.name}' AS source", "seq", "reason", "first_seq", "timestamp AS raw_timestamp")
+        for feed in feeds
+    )
+
+
 def _build_and_read(spark: SparkSession, data_dir: str, feed: Feed, silver_dir: str | None) -> DataFrame:
     stored = silver_table(spark, store_silver(spark, data_dir, [feed], silver_dir), feed).read()
     flag = ["is_outlier"] if feed.outlier else []
@@ -169,16 +213,16 @@ def _clean_documents(
     strict: bool,
 ) -> Counters:
     with cached(scan_documents(spark, bronze_dir, feed)) as decoded:
-        found, damaged = decoded.selectExpr("count(*)", "count(error)").first()
-        if strict and damaged:
+        if strict and (damaged := unreadable(decoded).count()):
             raise ValueError(f"Source {feed.name} has {damaged} unreadable files or records.")
         records = readable(decoded)
-        steps = [partial(write_silver, records, feed, silver_dir, vehicles)]
-        if found:
-            aside = union_all([unreadable(decoded), *([rejects(records, feed)] if keep_rejects else [])])
-            quarantine = quarantine_table(spark, silver_dir, feed)
-            steps.append(partial(quarantine.overwrite, aside.withColumn("load_no", F.lit(0))))
-        return replace(concurrently(spark, *steps)[0], ilegiveis=damaged)
+        aside = union_all([unreadable(decoded), *([rejects(records, feed)] if keep_rejects else [])])
+        outcome, damaged = concurrently(
+            spark,
+            partial(write_silver, records, feed, silver_dir, vehicles),
+            partial(set_aside, aside, feed, silver_dir),
+        )
+        return replace(outcome, ilegiveis=damaged)
 
 
 def _clean_lines(
@@ -186,5 +230,5 @@ def _clean_lines(
 ) -> Counters:
     records = read_lines(spark, bronze_dir, feed).select("seq", "landed_at", *feed.fields)
     if keep_rejects:
-        set_rejects_aside(records, feed, silver_dir)
+        set_aside(rejects(records, feed), feed, silver_dir)
     return write_silver(records, feed, silver_dir, vehicles)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,32 +12,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.jobs.quarantine import quarantine_folder
-from ridelake.jobs.silver import Counters
+from ridelake.jobs.silver import Counters, logged
 from ridelake.operators.checks import Check
 from ridelake.operators.dedup import keep_first
 from ridelake.operators.frames import cached
+from ridelake.plans.core.cleaning import trips_table
+from ridelake.plans.core.loading import load_clean
 from ridelake.plans.quality.data_tests import TRIP_ESSENTIALS, TRIP_LENGTHS
+from ridelake.plans.trips.service import LINE_SERVICE, line_service
 from ridelake.session import concurrently
+from ridelake.sources.feeds import GPS
 from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import INPUT_TABLES, TRIP_FIELDS, Columns, read_input
 from ridelake.sources.tables import Partitions, Table
-from ridelake.sources.trips import TRIPS_FOLDER, land_days, read_landed_days, scan_csv
-from ridelake.workspace import new_folder
-
-logger = logging.getLogger(__name__)
-
-
-def trips_table(spark: SparkSession, silver_dir: str) -> Table:
-    """The Silver trips, partitioned by service day, each with the file or the correction it came from."""
-    columns = {
-        **TRIP_FIELDS,
-        "arrival_before_departure": "boolean",
-        "file_path": "string",
-        "action": "string",
-        "change_id": "bigint",
-        "_processed_at": "timestamp",
-    }
-    return Table(spark, f"{silver_dir}/viagens_clean", columns, partition_by=("trip_date",))
+from ridelake.sources.trips import TRIPS_FOLDER, land_days, list_csv, read_landed_days, scan_csv
+from ridelake.workspace import materialize_and_measure, new_folder
 
 
 def extract_trips(trips: DataFrame, bronze_dir: str, cutoff: date) -> int:
@@ -70,32 +59,48 @@ def clean_trip_files(spark: SparkSession, bronze_dir: str, silver_dir: str, mult
     Malformed lines and those that break the ticketing table's constraints go to the quarantine. A trip
     that arrives before it departs is kept and flagged.
     """
-    reason = F.when(F.col("malformed"), "malformed").otherwise(_first_broken([*TRIP_ESSENTIALS, *TRIP_LENGTHS]))
-    judged = (
-        scan_csv(spark, bronze_dir, multiline)
-        .withColumn("reason", reason)
-        .withColumn("raw_text", F.expr("CASE WHEN reason IS NOT NULL THEN raw_text END"))
-    )
-    quarantine = _quarantine(spark, silver_dir, TRIPS_FOLDER, {"file_path": "string", "raw_text": "string"})
     written = Observation()
 
     def count_rows(rows: DataFrame) -> DataFrame:
         return rows.observe(written, F.expr("count(*) AS rows"))
 
-    with cached(judged) as lines:
+    with cached(_judged_lines(list_csv(spark, bronze_dir), bronze_dir, multiline)) as lines:
         lines_by_reason = Counter(dict(lines.groupBy("reason").count().collect()))
         if not lines_by_reason:
-            logger.warning("Source %s has no records; nothing is written for it", TRIPS_FOLDER)
-            return Counters(TRIPS_FOLDER)
-        kept = _stamped(keep_first(lines.where("reason IS NULL"), ["trip_id"], ["file_path", "line_order"]))
+            return logged(Counters(TRIPS_FOLDER))
+        concurrently(
+            spark,
+            partial(trips_table(spark, silver_dir).overwrite, _stamped(_first_valid(lines)), last_step=count_rows),
+            partial(_line_quarantine(spark, silver_dir).overwrite, _rejected_lines(lines, load_no=0)),
+        )
+    return logged(_account_for(lines_by_reason, written.get["rows"]))
+
+
+def merge_trip_files(listing: DataFrame, bronze_dir: str, silver_dir: str, load_no: int) -> Counters:
+    """Merge some listed CSV files into the Silver trips, to the same end as cleaning all files at once.
+
+    A trip replaces a stored one from a later file, unless that has been corrected since. Only the days
+    of such trips and of new ones are rewritten, and a load may be offered again.
+    """
+    spark = listing.sparkSession
+    table = trips_table(spark, silver_dir)
+    stored = table.read().selectExpr("trip_id", "trip_date AS stored_date", "file_path AS stored_path", "change_id")
+    with cached(_judged_lines(listing, bronze_dir)) as lines:
+        lines_by_reason = Counter(dict(lines.groupBy("reason").count().collect()))
+        rivals = _first_valid(lines).join(stored, "trip_id", "left")
+        comes_first = "stored_date IS NULL OR (change_id IS NULL AND file_path <= stored_path)"
+        firsts, (written,) = materialize_and_measure(rivals.where(comes_first), F.count("*"))
         concurrently(
             spark,
-            partial(trips_table(spark, silver_dir).overwrite, kept, last_step=count_rows),
-            partial(quarantine.overwrite, lines.where("reason IS NOT NULL").hint("rebalance")),
+            partial(table.upsert, _as_changes(firsts.where("file_path IS DISTINCT FROM stored_path")), ["trip_id"]),
+            partial(_line_quarantine(spark, silver_dir).replace_partitions, _rejected_lines(lines, load_no)),
         )
-    counters = _account_for(lines_by_reason, written.get["rows"])
-    logger.info("Cleaned %s", counters)
-    return counters
+    return logged(_account_for(lines_by_reason, written))
+
+
+def store_trips(trips: DataFrame, silver_dir: str) -> None:
+    """Rebuild the Silver trips from a copy of the ticketing table, whose constraints they already meet."""
+    trips_table(trips.sparkSession, silver_dir).overwrite(_stamped(trips))
 
 
 def merge_changes(changes: DataFrame, silver_dir: str) -> None:
@@ -114,37 +119,64 @@ def merge_changes(changes: DataFrame, silver_dir: str) -> None:
         .join(stored, "trip_id", "left")
         .where("stored_change IS NULL OR stored_change < change_id")
         .withColumn("action", F.expr("IF(stored_date IS NULL, 'inserted', 'updated')"))
-        .withColumn("is_retired", F.expr("explode(IF(stored_date != trip_date, array(false, true), array(false)))"))
-        .withColumn("trip_date", F.expr("IF(is_retired, stored_date, trip_date)"))
     )
     quarantine = _quarantine(spark, silver_dir, "trip_changes", INPUT_TABLES["trip_changes"])
     concurrently(
         spark,
-        partial(table.upsert, _stamped(winners), ["trip_id"]),
+        partial(table.upsert, _as_changes(winners), ["trip_id"]),
         partial(quarantine.upsert, judged.where("reason IS NOT NULL").distinct(), ["change_id"]),
     )
 
 
-def trips_incremental_extract(
-    spark: SparkSession,
-    data_dir: str,
-    bronze_dir: str | None = None,
-    cutoffs: Sequence[date] = (date(2026, 1, 30), date(2026, 1, 30), date(2026, 1, 31)),
-) -> DataFrame:
-    """Extract the trips to Bronze CSV with one run per cutoff, and return what has been landed."""
-    bronze_dir = bronze_dir or new_folder(spark, "bronze")
-    for cutoff in cutoffs:
-        extract_trips(read_input(spark, data_dir, "trips"), bronze_dir, cutoff)
-    return extracted_trips(spark, bronze_dir)
+def store_corrected_trips(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
+    """Store a data folder's trips in Silver, merge their corrections, and return the stored table."""
+    silver_dir = silver_dir or new_folder(spark, "silver")
+    store_trips(read_input(spark, data_dir, "trips"), silver_dir)
+    merge_changes(read_input(spark, data_dir, "trip_changes"), silver_dir)
+    return trips_table(spark, silver_dir).read()
 
 
 def trips_upsert(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store the trips, merge their corrections, and return each trip with what happened to it."""
-    silver_dir = silver_dir or new_folder(spark, "silver")
-    table = trips_table(spark, silver_dir)
-    table.overwrite(_stamped(read_input(spark, data_dir, "trips")))
-    merge_changes(read_input(spark, data_dir, "trip_changes"), silver_dir)
-    return table.read().selectExpr(*TRIP_FIELDS, "coalesce(action, 'kept') AS action", "change_id")
+    corrected = store_corrected_trips(spark, data_dir, silver_dir)
+    return corrected.selectExpr(*TRIP_FIELDS, "coalesce(action, 'kept') AS action", "change_id")
+
+
+def line_service_daily(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """Write ``kpi_servico_diario``: each line's punctuality, passengers and headway by the corrected trips.
+
+    These come from the folder's Silver table, or are first stored in a new one.
+    """
+    silver = trips_table(spark, data_dir)
+    corrected = silver.read() if silver.exists() else store_corrected_trips(spark, data_dir)
+    service = line_service(corrected, read_input(spark, data_dir, "timetable"), load_clean(spark, data_dir, GPS))
+    return LINE_SERVICE.publish(service, gold_dir)
+
+
+def _judged_lines(listing: DataFrame, bronze_dir: str, multiline: bool = False) -> DataFrame:
+    reason = F.when(F.col("malformed"), "malformed").otherwise(_first_broken([*TRIP_ESSENTIALS, *TRIP_LENGTHS]))
+    judged = scan_csv(listing, bronze_dir, multiline).withColumn("reason", reason)
+    return judged.withColumn("raw_text", F.expr("CASE WHEN reason IS NOT NULL THEN raw_text END"))
+
+
+def _first_valid(lines: DataFrame) -> DataFrame:
+    return keep_first(lines.where("reason IS NULL"), ["trip_id"], ["file_path", "offset"])
+
+
+def _rejected_lines(lines: DataFrame, load_no: int) -> DataFrame:
+    return lines.where("reason IS NOT NULL").withColumn("load_no", F.lit(load_no)).hint("rebalance")
+
+
+def _line_quarantine(spark: SparkSession, silver_dir: str) -> Table:
+    columns = {"file_path": "string", "raw_text": "string", "load_no": "int"}
+    return replace(_quarantine(spark, silver_dir, TRIPS_FOLDER, columns), partition_by=("reason", "load_no"))
+
+
+def _as_changes(winners: DataFrame) -> DataFrame:
+    """Trips as changes to the stored table. One that leaves its ``stored_date`` is also retired from there."""
+    roles = F.expr("explode(IF(stored_date != trip_date, array(false, true), array(false)))")
+    placed = F.expr("IF(is_retired, stored_date, trip_date)")
+    return _stamped(winners.withColumn("is_retired", roles).withColumn("trip_date", placed))
 
 
 def _account_for(lines_by_reason: Counter[str | None], written: int) -> Counters:

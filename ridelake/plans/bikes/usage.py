@@ -5,12 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.time import hour_start, minutes_between
+from ridelake.functions.time import hour_start, minutes_between, utc_date
 from ridelake.operators.dedup import keep_first
 from ridelake.operators.sequences import Timeline, summarize_runs
 from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import BIKES
-from ridelake.sources.tables import publish
+from ridelake.sources.tables import DailyTable, Partitions
+
+BIKE_TRIPS_FACT = DailyTable(
+    "fct_trips_bikes",
+    key={"bike_id": "string", "start_seq": "bigint"},
+    values={
+        "start_ts": "timestamp",
+        "end_ts": "timestamp",
+        "origin_station_id": "string",
+        "dest_station_id": "string",
+        "duration_min": "double",
+        "readings": "bigint",
+        "data": "date",
+    },
+    layout=Partitions.MANY,
+)
 
 
 def rebuild_trips(readings: DataFrame) -> DataFrame:
@@ -38,6 +53,11 @@ def rebuild_trips(readings: DataFrame) -> DataFrame:
     )
 
 
+def with_start_day(trips: DataFrame) -> DataFrame:
+    """Add ``data``, the UTC date under which a bike trip is stored."""
+    return trips.withColumn("data", utc_date("start_ts"))
+
+
 def last_reading_per(readings: DataFrame, period: str) -> DataFrame:
     """Each bike's last reading within each value of the column ``period``."""
     return keep_first(readings, ["bike_id", period], [F.desc("timestamp"), F.desc("seq")])
@@ -57,7 +77,8 @@ def hourly_availability(readings: DataFrame) -> DataFrame:
 
 def bike_trips(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Write ``fct_trips_bikes``: each bike trip with its origin, destination and duration."""
-    return publish(rebuild_trips(load_clean(spark, data_dir, BIKES)), "fct_trips_bikes", gold_dir)
+    trips = rebuild_trips(load_clean(spark, data_dir, BIKES))
+    return BIKE_TRIPS_FACT.publish(with_start_day(trips), gold_dir).select(*trips.columns)
 
 
 def bike_availability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from ridelake.operators.dedup import keep_first, keep_first_and_count, mark_repe
 from ridelake.operators.frames import with_column_once
 from ridelake.operators.joins import lookup
 from ridelake.sources.feeds import GPS, Feed
-from ridelake.sources.schemas import read_input
+from ridelake.sources.schemas import TRIP_FIELDS, read_input
 from ridelake.sources.tables import Table
 
 # Where a record came from. Records of a table have a seq, and those of documents a file and position.
@@ -45,7 +45,31 @@ def silver_table(spark: SparkSession, silver_dir: str, feed: Feed) -> Table:
         "load_no": "int",
         "data": "date",
     }
-    return Table(spark, f"{silver_dir}/{feed.silver_table}", columns)
+    return Table(spark, f"{silver_dir}/{feed.silver_table}", columns, is_followed=True)
+
+
+def rejected_keys_table(spark: SparkSession, silver_dir: str, feed: Feed) -> Table:
+    """The keys whose first copy was rejected, which later loads must know to keep further copies out."""
+    key = {stored: feed.fields[name] for name, stored in zip(feed.key, stored_key(feed))}
+    return Table(spark, f"{silver_dir}/rejected_keys/{feed.name}", {**key, **LINEAGE, "data": "date"})
+
+
+def stored_key(feed: Feed) -> list[str]:
+    """A feed's key under Silver's names, where the timestamp as sent is ``raw_timestamp``."""
+    return ["raw_timestamp" if name == "timestamp" else name for name in feed.key]
+
+
+def trips_table(spark: SparkSession, silver_dir: str) -> Table:
+    """The Silver trips, partitioned by service day, each with the file or the correction it came from."""
+    columns = {
+        **TRIP_FIELDS,
+        "arrival_before_departure": "boolean",
+        "file_path": "string",
+        "action": "string",
+        "change_id": "bigint",
+        "_processed_at": "timestamp",
+    }
+    return Table(spark, f"{silver_dir}/viagens_clean", columns, partition_by=("trip_date",), is_followed=True)
 
 
 def arrival_order(records: DataFrame) -> list[str]:
@@ -85,14 +109,19 @@ def clean(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def clean_day(records: DataFrame, feed: Feed, day: date) -> DataFrame:
-    """The rows of :func:`clean` for one UTC date, from only the records that can bear on it."""
+    """The rows of :func:`clean` for one UTC date."""
+    return clean(bearing_on(records, feed, day), feed).where(f"data = DATE '{day}'")
+
+
+def bearing_on(records: DataFrame, feed: Feed, day: date) -> DataFrame:
+    """All copies of the keys that can have a record on one UTC date, and as few others as a scan can tell."""
     # An offset moves an instant by less than a day, and ISO text sorts by date. Files prune on this range.
     near = records.where(f"timestamp >= '{day - timedelta(days=1)}' AND timestamp < '{day + timedelta(days=2)}'")
     if "timestamp" not in feed.key:
         # A key's first copy may bear any date. Keys that grow with time still narrow down where it can be.
         lowest, highest = near.agg(F.min(feed.key[0]), F.max(feed.key[0])).first()
         near = records.where(F.col(feed.key[0]).between(lowest, highest))
-    return clean(near, feed).where(f"data = DATE '{day}'")
+    return near
 
 
 def tally(records: DataFrame, feed: Feed) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.plans.core.cleaning import clean, silver_table, with_register
+from ridelake.plans.core.cleaning import clean, silver_table, trips_table, with_register
 from ridelake.sources.feeds import GPS, Feed
-from ridelake.sources.schemas import read_input
+from ridelake.sources.schemas import TRIP_FIELDS, read_input
 
 
 def load_clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -18,6 +18,12 @@ def load_clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return silver.read() if silver.exists() else clean(read_input(spark, data_dir, feed.input_table), feed)
 
 
+def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid trips: the cleaned and corrected Silver table if the folder holds one, else the ticketing table."""
+    silver = trips_table(spark, data_dir)
+    return silver.read().select(*TRIP_FIELDS) if silver.exists() else read_input(spark, data_dir, "trips")
+
+
 def load_enriched_gps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good GPS readings with the type and capacity of their vehicles."""
     readings = load_clean(spark, data_dir, GPS)

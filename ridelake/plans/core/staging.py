@@ -13,10 +13,13 @@ from ridelake.plans.core.cleaning import silver_table
 from ridelake.plans.core.loading import load_clean, load_enriched_gps
 from ridelake.session import concurrently
 from ridelake.sources.feeds import GPS, TAPS, Feed
-from ridelake.workspace import materialize
+from ridelake.sources.schemas import TRIP_FIELDS
+from ridelake.workspace import store
 
 GPS_VIEW = "stg_gps_onibus"
 TAPS_VIEW = "stg_catracas"
+TRIPS_VIEW = "stg_viagens"
+BIKES_VIEW = "stg_bikes"
 
 VEHICLE_COLUMNS = ("tipo AS vehicle_type", "try_cast(capacidade AS int) AS vehicle_capacity")
 
@@ -62,6 +65,27 @@ def stage_taps(silver: DataFrame) -> DataFrame:
     )
 
 
+def stage_trips(silver: DataFrame) -> DataFrame:
+    """Trips with the ticketing table's columns, and the flag of those that arrive before they leave."""
+    return silver.select(*TRIP_FIELDS, "arrival_before_departure", *_audit_columns(silver))
+
+
+def stage_bikes(silver: DataFrame) -> DataFrame:
+    """Bike readings with their event day. A charge too large for 32 bits becomes null."""
+    return silver.select(
+        "bike_id",
+        "station_id",
+        "status",
+        "lat",
+        "lon",
+        F.expr("try_cast(battery_pct AS int) AS battery_pct"),
+        "lock_status",
+        F.expr("timestamp AS event_ts"),
+        midnight("data").alias("event_date"),
+        *_audit_columns(silver),
+    )
+
+
 def on_local_clock(staged: DataFrame, zone: str) -> DataFrame:
     """Shift a staging view so that marts built on it have the days and hours of a zone name or offset."""
     local = F.from_utc_timestamp("event_ts", zone)
@@ -77,11 +101,14 @@ def load_staged_taps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_both_for_reuse(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Staged GPS and taps for a job that reads each several times. Raw tables are cleaned only once."""
+    """Staged GPS and taps for a job that reads each several times.
+
+    Raw tables are cleaned only once, into Parquet, so that each later scan reads just its own columns.
+    """
 
     def load(loader: Callable[[SparkSession, str], DataFrame], feed: Feed) -> DataFrame:
         staged = loader(spark, data_dir)
-        return staged if silver_table(spark, data_dir, feed).exists() else materialize(staged)
+        return staged if silver_table(spark, data_dir, feed).exists() else store(staged, f"staged-{feed.name}")
 
     return concurrently(spark, partial(load, load_staged_gps, GPS), partial(load, load_staged_taps, TAPS))
 

@@ -12,9 +12,16 @@ from ridelake.operators.spatial import with_nearest
 from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import GPS
 from ridelake.sources.schemas import read_input
-from ridelake.sources.tables import publish
+from ridelake.sources.tables import DailyTable, Partitions
 from ridelake.workspace import materialize
 
+POSITIONS_FACT = DailyTable(
+    "fct_posicoes_diarias",
+    key={"vehicle_id": "string", "data": "date", "hora": "int"},
+    values={"lat_media": "double", "lon_media": "double", "leituras": "bigint"},
+    layout=Partitions.MANY,
+)
+
 # Congestion is judged in cells of about 220 m, which need a few readings of which most are slow.
 CELLS_PER_DEGREE = 500
 SLOW_KMH = 20
@@ -61,7 +68,7 @@ def with_zones(cells: DataFrame) -> DataFrame:
 
 def vehicle_hourly_position(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Write ``fct_posicoes_diarias``: where each bus was, on average, in each hour."""
-    return publish(hourly_positions(load_clean(spark, data_dir, GPS)), "fct_posicoes_diarias", gold_dir)
+    return POSITIONS_FACT.publish(hourly_positions(load_clean(spark, data_dir, GPS)), gold_dir)
 
 
 def gps_nearest_stop(spark: SparkSession, data_dir: str, radius_m: float = 150) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.plans.core.cleaning import standard_fleet
-from ridelake.plans.core.loading import load_clean
+from ridelake.plans.core.loading import load_clean, load_trips
 from ridelake.sources.feeds import GPS
 from ridelake.sources.schemas import read_input
 from ridelake.sources.tables import publish
 
+VEHICLE_DIMENSION = "dim_veiculos"
+
 
 def with_reading_counts(vehicles: DataFrame, readings: DataFrame) -> DataFrame:
     """A register with the number of ``readings`` that each of its entries would enrich."""
@@ -41,5 +43,5 @@ def vehicle_status(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, as_of: date = date(2026, 1, 31)
 ) -> DataFrame:
     """Write ``dim_veiculos``: the fleet with a status that shows maintenance which buses stopped running."""
-    fleet = with_service_status(read_input(spark, data_dir, "vehicles"), read_input(spark, data_dir, "trips"), as_of)
-    return publish(fleet, "dim_veiculos", gold_dir)
+    fleet = with_service_status(read_input(spark, data_dir, "vehicles"), load_trips(spark, data_dir), as_of)
+    return publish(fleet, VEHICLE_DIMENSION, gold_dir)

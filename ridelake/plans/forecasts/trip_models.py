@@ -17,6 +17,7 @@ from ridelake.functions import ColumnLike
 from ridelake.functions.geo import ON_EARTH, great_circle_km
 from ridelake.operators.additive import LOG_ODDS, fit_additive
 from ridelake.operators.joins import lookup
+from ridelake.plans.core.loading import load_trips
 from ridelake.plans.forecasts import FIRST_HELD_OUT_DAY
 from ridelake.plans.trips.punctuality import IS_ON_TIME, load_trip_delays
 from ridelake.plans.weather.effects import LONGEST_TRIP_MINUTES, PLAUSIBLE_DURATION
@@ -95,7 +96,7 @@ def area_under_curve(scores: DataFrame) -> float | None:
 
 def trip_duration_model(spark: SparkSession, data_dir: str, first_held_out_day: date = FIRST_HELD_OUT_DAY) -> DataFrame:
     """Later trips' durations, predicted from mode, line, stops, time and weather. Logs the errors."""
-    trips, stops = read_input(spark, data_dir, "trips"), read_input(spark, data_dir, "stops")
+    trips, stops = load_trips(spark, data_dir), read_input(spark, data_dir, "stops")
     predicted = predict_durations(trips, stops, load_weather(spark, data_dir), first_held_out_day)
     predictions = materialize(predicted.select("trip_id", "modal", "duration_min", "baseline_min", "predicted_min"))
     logger.info("Trip duration MAE in minutes: model %s, baseline %s", *duration_errors(predictions))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.geo import ON_EARTH, grid_cell
 from ridelake.functions.time import as_instant, minutes_between, utc_hour
 from ridelake.operators.sequences import Timeline, summarize_runs
-from ridelake.plans.core.loading import load_clean
+from ridelake.plans.core.loading import load_clean, load_trips
 from ridelake.plans.network.dimensions import stop_dimension
 from ridelake.sources.feeds import BIKES, TAPS
 from ridelake.sources.schemas import read_input
@@ -64,7 +64,7 @@ def mixed_journeys(boardings: DataFrame, transfer_minutes: int = 60) -> DataFram
 
 def demand_heatmap(spark: SparkSession, data_dir: str, cells_per_degree: int = 100) -> DataFrame:
     """Boardings of all modes per map cell and hour of the day, for the planners' heat map."""
-    taps, trips = load_clean(spark, data_dir, TAPS), read_input(spark, data_dir, "trips")
+    taps, trips = load_clean(spark, data_dir, TAPS), load_trips(spark, data_dir)
     # Taps and trips name stops but locate none, so the dimension need not read them here.
     register, bikes = read_input(spark, data_dir, "stops"), load_clean(spark, data_dir, BIKES)
     stops = stop_dimension(register, trips.limit(0), taps.limit(0), bikes)
@@ -73,5 +73,5 @@ def demand_heatmap(spark: SparkSession, data_dir: str, cells_per_degree: int = 1
 
 def intermodal_journeys(spark: SparkSession, data_dir: str, transfer_minutes: int = 60) -> DataFrame:
     """Journeys that combine rail, bus and bike: the transfers that the separate systems hide."""
-    boardings = all_boardings(load_clean(spark, data_dir, TAPS), read_input(spark, data_dir, "trips"))
+    boardings = all_boardings(load_clean(spark, data_dir, TAPS), load_trips(spark, data_dir))
     return mixed_journeys(boardings, transfer_minutes)

@@ -11,11 +11,14 @@ from ridelake.functions import ColumnLike, as_column
 from ridelake.functions.labels import weekday_name
 from ridelake.functions.time import is_weekend, weekday
 from ridelake.operators.frames import union_all
-from ridelake.plans.core.loading import load_clean
+from ridelake.plans.core.loading import load_clean, load_trips
 from ridelake.sources.feeds import BIKES, TAPS
 from ridelake.sources.schemas import read_input
 from ridelake.sources.tables import publish
 
+STOP_DIMENSION = "dim_paradas"
+CALENDAR_DIMENSION = "dim_calendario"
+
 # Yearly holidays, as month and day.
 HOLIDAYS = ("01-01", "05-01", "12-25")
 
@@ -81,17 +84,17 @@ def calendar_dimension(trips: DataFrame, holidays: Sequence[str] = HOLIDAYS) ->
 
 
 def load_stop_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    stops, trips = read_input(spark, data_dir, "stops"), read_input(spark, data_dir, "trips")
+    stops, trips = read_input(spark, data_dir, "stops"), load_trips(spark, data_dir)
     return stop_dimension(stops, trips, load_clean(spark, data_dir, TAPS), load_clean(spark, data_dir, BIKES))
 
 
 def dim_stops(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Write ``dim_paradas``: the stops and stations of all three modes, with their locations."""
-    return publish(load_stop_dimension(spark, data_dir), "dim_paradas", gold_dir)
+    return publish(load_stop_dimension(spark, data_dir), STOP_DIMENSION, gold_dir)
 
 
 def dim_calendar(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, holidays: Sequence[str] = HOLIDAYS
 ) -> DataFrame:
     """Write ``dim_calendario``: the dates of every year with trips, with holiday and peak flags."""
-    return publish(calendar_dimension(read_input(spark, data_dir, "trips"), holidays), "dim_calendario", gold_dir)
+    return publish(calendar_dimension(load_trips(spark, data_dir), holidays), CALENDAR_DIMENSION, gold_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.graph import page_rank, shortest_paths
 from ridelake.operators.joins import lookup
+from ridelake.plans.core.loading import load_trips
 from ridelake.sources.schemas import read_input
 from ridelake.workspace import materialize
 
@@ -51,12 +52,12 @@ def bus_travel_times(trips: DataFrame, stops: DataFrame, source: str | None = No
 
 def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops of all modes, ranked by how passenger flows converge on them."""
-    return rank_stops(read_input(spark, data_dir, "trips"))
+    return rank_stops(load_trips(spark, data_dir))
 
 
 def travel_time_reach(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The shortest observed bus travel time from one stop, by default the busiest, to all it reaches."""
-    return bus_travel_times(read_input(spark, data_dir, "trips"), read_input(spark, data_dir, "stops"), source)
+    return bus_travel_times(load_trips(spark, data_dir), read_input(spark, data_dir, "stops"), source)
 
 
 def _moves(trips: DataFrame) -> DataFrame:

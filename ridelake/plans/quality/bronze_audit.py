@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.frames import even_out
+from ridelake.operators.frames import even_out, with_column_once
 from ridelake.sources.bronze import DAY_LEVELS, STRICT_JSON, split_documents
 from ridelake.sources.feeds import GPS, TAPS, Source
 from ridelake.sources.files import list_files
@@ -16,11 +16,15 @@ from ridelake.sources.schemas import read_input
 # JSON types by how the name of their variant type starts. All other variant types are numbers.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
 
+# A string, or the first two digits of a longer run of them outside any string.
+_STRING_OR_LONG_DIGITS = r'''("(?:[^"\\]++|\\.)*+")|(\d\d)\d+'''
 
-def take_stock(spark: SparkSession, layer_dir: str) -> DataFrame:
+
+def take_stock(spark: SparkSession, layer_dir: str, date_partitions: bool = False) -> DataFrame:
     """Files and bytes of a layer per top-level folder and day, whatever the files hold.
 
-    The day is that of Bronze's ``ano=/mes=/dia=`` folders or of a table's date partition, else null.
+    The day is that of Bronze's ``ano=/mes=/dia=`` folders, else null. For Silver and Gold, ``date_partitions``
+    takes it from a table's partition instead.
     """
     levels = F.concat_ws("-", *(F.regexp_extract("file_path", rf"/{level}=(\d+)/", 1) for level in DAY_LEVELS))
     partition = F.regexp_extract("file_path", r"/\w+=(\d{4}-\d\d-\d\d)/.*\.parquet", 1)
@@ -28,7 +32,7 @@ def take_stock(spark: SparkSession, layer_dir: str) -> DataFrame:
         list_files(spark, layer_dir)
         .groupBy(
             F.expr("CASE WHEN contains(file_path, '/') THEN substring_index(file_path, '/', 1) END AS source"),
-            F.coalesce(levels.try_cast("date"), partition.try_cast("date")).alias("day"),
+            (partition if date_partitions else levels).try_cast("date").alias("day"),
         )
         .agg(
             F.expr("count(*) AS files"),
@@ -47,16 +51,18 @@ def field_census(documents: DataFrame, sources: Sequence[Source] = (GPS, TAPS))
     wanted = documents.withColumn("source", F.substring_index("file_path", "/", 1)).where(
         F.col("source").isin([source.name for source in sources]) & F.col("file_path").endswith(".json")
     )
-    fields = (
-        split_documents(even_out(wanted, "file_path"))
-        .where("is_object")
-        .select("*", F.explode(F.from_json("element", "map<string, variant>", STRICT_JSON)).alias("field", "value"))
-    )
+    # A number too large for a double would come out of its document as text, so all numbers are shortened.
+    shortened = F.regexp_replace("body", _STRING_OR_LONG_DIGITS, "$1$2")
+    bodies = even_out(wanted, "file_path").where(F.is_valid_utf8("body"))
+    records = split_documents(with_column_once(bodies, "body", shortened)).where("is_object")
     branches = " ".join(f"WHEN '{start}' THEN '{name}'" for start, name in _JSON_TYPES.items())
-    json_type = F.expr(f"CASE left(schema_of_variant(value), 3) {branches} ELSE 'number' END AS json_type")
+    json_type = f"CASE left(schema_of_variant(entry.value), 3) {branches} ELSE 'number' END"
+    typed = f"array_distinct(transform(entries, entry -> struct(entry.key AS field, {json_type} AS json_type)))"
     declared = [f"{source.name}/{name}" for source in sources for name in source.fields]
     return (
-        fields.groupBy("source", "field", json_type)
+        with_column_once(records, "entries", F.map_entries(F.from_json("element", "map<string, variant>", STRICT_JSON)))
+        .selectExpr("source", "file_path", "landed_at", f"inline({typed})")
+        .groupBy("source", "field", "json_type")
         .agg(
             F.expr("count(*) AS records"),
             F.expr("count(DISTINCT file_path) AS files"),

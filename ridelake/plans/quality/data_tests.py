@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.labels import MODES, OTP_CLASSES, PERIODS
 from ridelake.functions.numeric import percent
-from ridelake.operators.checks import accepted_values, max_length, not_null, run_checks, unique
+from ridelake.operators.checks import Check, accepted_values, max_length, not_null, run_checks, unique
 from ridelake.operators.frames import small_frame, union_all
-from ridelake.plans.core.loading import load_clean
+from ridelake.plans.core.loading import load_clean, load_trips
 from ridelake.plans.core.marts import DEMAND_MART, KPI_MART, line_day_kpis, station_hour_demand
 from ridelake.plans.core.staging import GPS_VIEW, TAPS_VIEW, load_both_for_reuse
 from ridelake.sources.feeds import GPS, TAPS
@@ -75,9 +75,9 @@ class CheckReport:
         return small_frame(spark, self.results, _RESULT_SCHEMA)
 
 
-def check_models(models: Mapping[str, DataFrame]) -> CheckReport:
-    """Run every one of :data:`MODEL_CHECKS`, whatever fails, and log the overall verdict."""
-    report = CheckReport(sorted(run_checks(models, MODEL_CHECKS).collect()))
+def check_models(models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]] = MODEL_CHECKS) -> CheckReport:
+    """Run every one of the checks, whatever fails, and log the overall verdict."""
+    report = CheckReport(sorted(run_checks(models, checks).collect()))
     if report.passed:
         logger.info("PASS: all %d data tests", len(report.results))
     else:
@@ -163,7 +163,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         ("taps", load_clean(spark, data_dir, TAPS), {"station_id": stops}),
         (
             "trips",
-            read_input(spark, data_dir, "trips"),
+            load_trips(spark, data_dir),
             {"line_id": lines, "origin_stop_id": stops, "dest_stop_id": stops},
         ),
         ("routes", routes.selectExpr("explode(stop_ids) AS stop_ids"), {"stop_ids": stops}),

@@ -10,10 +10,26 @@ from ridelake.functions.numeric import MONEY, sum_or_zero
 from ridelake.functions.time import utc_date
 from ridelake.operators.frames import union_all
 from ridelake.operators.joins import lookup
+from ridelake.plans.core.loading import load_trips
 from ridelake.plans.core.marts import load_kpis
 from ridelake.plans.core.staging import expose, load_staged_taps
 from ridelake.sources.schemas import read_input
-from ridelake.sources.tables import publish
+from ridelake.sources.tables import DailyTable, publish
+
+TRIPS_FACT = DailyTable(
+    "fct_viagens_diarias",
+    key={"trip_date": "date", "line_id": "string", "modal": "string", "origin_stop_id": "string"},
+    values={"viagens": "bigint", "passageiros": "bigint", "duracao_media_min": "double"},
+    day="trip_date",
+)
+
+REVENUE_FACT = DailyTable(
+    "fct_receita_diaria",
+    key={"data": "date", "modal": "string", "card_type": "string"},
+    values={"pagamentos": "bigint", "receita": MONEY},
+)
+
+MONTHLY_REPORT = "rpt_regulatorio_mensal"
 
 
 def enrich_trips(trips: DataFrame, routes: DataFrame, stops: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -121,27 +137,27 @@ def monthly_service(kpis: DataFrame, trips: DataFrame) -> DataFrame:
 
 def trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip joined to its line, stops and vehicle, exposed as ``int_viagens_enriquecidas``."""
-    tables = (read_input(spark, data_dir, name) for name in ("trips", "routes", "stops", "vehicles"))
-    return expose(enrich_trips(*tables), "int_viagens_enriquecidas")
+    tables = (read_input(spark, data_dir, name) for name in ("routes", "stops", "vehicles"))
+    return expose(enrich_trips(load_trips(spark, data_dir), *tables), "int_viagens_enriquecidas")
 
 
 def trips_daily(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Write ``fct_viagens_diarias``: trips and passengers per day, line, mode and boarding stop."""
-    return publish(daily_trips(read_input(spark, data_dir, "trips")), "fct_viagens_diarias", gold_dir)
+    return TRIPS_FACT.publish(daily_trips(load_trips(spark, data_dir)), gold_dir)
 
 
 def revenue_daily(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Write ``fct_receita_diaria``: daily takings per mode and card type."""
-    revenue = daily_revenue(load_staged_taps(spark, data_dir), read_input(spark, data_dir, "trips"))
-    return publish(revenue, "fct_receita_diaria", gold_dir)
+    revenue = daily_revenue(load_staged_taps(spark, data_dir), load_trips(spark, data_dir))
+    return REVENUE_FACT.publish(revenue, gold_dir)
 
 
 def line_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers carried over each stop-to-stop segment of each line, to locate overcrowding."""
-    return segment_loads(read_input(spark, data_dir, "trips"), read_input(spark, data_dir, "routes"))
+    return segment_loads(load_trips(spark, data_dir), read_input(spark, data_dir, "routes"))
 
 
 def regulatory_monthly(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Write ``rpt_regulatorio_mensal``: each line's monthly service report for the city's regulator."""
-    report = monthly_service(load_kpis(spark, data_dir), read_input(spark, data_dir, "trips"))
-    return publish(report, "rpt_regulatorio_mensal", gold_dir)
+    report = monthly_service(load_kpis(spark, data_dir), load_trips(spark, data_dir))
+    return publish(report, MONTHLY_REPORT, gold_dir)

@@ -15,20 +15,39 @@ from ridelake.operators.joins import lookup
 from ridelake.operators.quantiles import exact_median
 from ridelake.operators.ranking import top_rows
 from ridelake.operators.sequences import Timeline, with_next
+from ridelake.plans.core.loading import load_trips
 from ridelake.sources.schemas import read_input
-from ridelake.sources.tables import publish
+from ridelake.sources.tables import DailyTable
 from ridelake.workspace import materialize
 
 # A departure at most this many minutes after its slot is on time.
 ON_TIME_MINUTES = 5
 IS_ON_TIME = f"delay_minutes <= {ON_TIME_MINUTES}"
 
+PUNCTUALITY_FACT = DailyTable(
+    "kpi_otp_diario",
+    key={"trip_date": "date", "line_id": "string", "modal": "string"},
+    values={
+        "total_viagens": "bigint",
+        "total_passageiros": "bigint",
+        "atraso_medio_min": "double",
+        "otp_pct": "double",
+    },
+    day="trip_date",
+)
+
 _DAY_MINUTES = 1440
 
 # A day's list of slots takes no less than about 30 bytes on disk and 3 KB once it names every minute.
 _SLOT_TABLE_GROWTH = 100
 
 
+def timetable_slots(timetable: DataFrame) -> DataFrame:
+    """Each line's departures per weekday, one ``slot`` to a row. Those that lie outside the day are left out."""
+    listed = timetable.select("line_id", "weekday", F.explode("departures").alias("slot"))
+    return listed.where(f"slot >= 0 AND slot < {_DAY_MINUTES}")
+
+
 def slots_by_minute(timetable: DataFrame) -> DataFrame:
     """Per line and weekday, ``slot_at``: for each minute of the day the latest slot so far, or -1.
 
@@ -36,8 +55,7 @@ def slots_by_minute(timetable: DataFrame) -> DataFrame:
     """
     covered_minutes = f"coalesce(get(slots, i + 1), {_DAY_MINUTES}) - greatest(slot, 0)"
     return (
-        timetable.select("line_id", "weekday", F.explode("departures").alias("slot"))
-        .where(f"slot >= 0 AND slot < {_DAY_MINUTES}")
+        timetable_slots(timetable)
         .groupBy("line_id", "weekday")
         .agg(F.expr("array_prepend(sort_array(collect_set(slot)), -1) AS slots"))
         .selectExpr(
@@ -116,7 +134,7 @@ def headways(trips: DataFrame) -> DataFrame:
 
 
 def load_trip_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_delays(read_input(spark, data_dir, "trips"), read_input(spark, data_dir, "timetable"))
+    return trip_delays(load_trips(spark, data_dir), read_input(spark, data_dir, "timetable"))
 
 
 def schedule_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +146,7 @@ def schedule_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_otp_daily(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Write ``kpi_otp_diario``: the share of trips at most five minutes late per day, line and mode."""
-    return publish(daily_punctuality(load_trip_delays(spark, data_dir)), "kpi_otp_diario", gold_dir)
+    return PUNCTUALITY_FACT.publish(daily_punctuality(load_trip_delays(spark, data_dir)), gold_dir)
 
 
 def worst_lines_30d(spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 31), count: int = 10) -> DataFrame:
@@ -138,4 +156,4 @@ def worst_lines_30d(spark: SparkSession, data_dir: str, as_of: date = date(2026,
 
 def line_headway(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, median and longest gap between departures of each line and service day."""
-    return headways(read_input(spark, data_dir, "trips"))
+    return headways(load_trips(spark, data_dir))

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from ridelake.functions.labels import MODES, day_period, is_peak_hour
 from ridelake.functions.numeric import correlation, snap_to_zero
 from ridelake.functions.time import hour_start, utc_hour
-from ridelake.plans.core.loading import load_clean
+from ridelake.plans.core.loading import load_clean, load_trips
 from ridelake.plans.network.boardings import all_boardings
 from ridelake.plans.trips.punctuality import IS_ON_TIME, load_trip_delays
 from ridelake.plans.weather.hours import load_weather, with_weather
 from ridelake.sources.feeds import TAPS
-from ridelake.sources.schemas import read_input
 
 # Recorded durations outside this range are placeholders or typing errors.
 LONGEST_TRIP_MINUTES = 240
@@ -106,7 +105,7 @@ def fit_rain_effect(trips: DataFrame, weather: DataFrame, min_trips: int = 10) -
 
 def weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rain relates to hourly demand, for each mode and period of the day."""
-    boardings = all_boardings(load_clean(spark, data_dir, TAPS), read_input(spark, data_dir, "trips"))
+    boardings = all_boardings(load_clean(spark, data_dir, TAPS), load_trips(spark, data_dir))
     return demand_in_rain(boardings, load_weather(spark, data_dir))
 
 
@@ -117,4 +116,4 @@ def weather_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_effect_regression(spark: SparkSession, data_dir: str, min_trips: int = 10) -> DataFrame:
     """The minutes that a millimetre of rain adds to a trip on each bus line, apart from the rush hour."""
-    return fit_rain_effect(read_input(spark, data_dir, "trips"), load_weather(spark, data_dir), min_trips)
+    return fit_rain_effect(load_trips(spark, data_dir), load_weather(spark, data_dir), min_trips)

@@ -11,23 +11,32 @@ from ridelake.operators.joins import lookup
 from ridelake.operators.sequences import Timeline, with_next
 from ridelake.plans.core.cleaning import arrival_order
 from ridelake.plans.core.staging import expose
+from ridelake.sources import files
 from ridelake.sources.feeds import WEATHER
 from ridelake.sources.schemas import read_input
 
+WEATHER_TABLE = "clima_clean"
+WEATHER_VIEW = "stg_clima"
+
+_HOUR_COLUMNS = ("hour_start", "precip_mm", "is_rain")
+
 # A gap is filled this many hours at a time, so that a clock wrong by centuries builds no huge array.
 _FILL_HOURS = 10_000
 
 
-def hourly_weather(answers: DataFrame) -> DataFrame:
-    """The first valid answer of the weather service for each UTC hour. Repeats and revisions lose."""
-    order = arrival_order(answers)
-    valid = (
+def valid_answers(answers: DataFrame) -> DataFrame:
+    """The answers of the weather service that have a time and an amount, with ``hour_start`` and ``is_rain``."""
+    return (
         answers.where("precip_mm >= 0 AND NOT isnan(precip_mm)")
-        .withColumn("hour_start", hour_start(parse_instant("timestamp")))
+        .withColumns({"hour_start": hour_start(parse_instant("timestamp")), "is_rain": F.expr("precip_mm > 0")})
         .where("hour_start IS NOT NULL")
     )
-    firsts = keep_first(valid, ["hour_start"], order)
-    return firsts.selectExpr("hour_start", "precip_mm", "precip_mm > 0 AS is_rain", *order)
+
+
+def hourly_weather(answers: DataFrame) -> DataFrame:
+    """The first valid answer of the weather service for each UTC hour. Repeats and revisions lose."""
+    order = arrival_order(answers)
+    return keep_first(valid_answers(answers), ["hour_start"], order).select(*_HOUR_COLUMNS, *order)
 
 
 def fill_gaps(weather: DataFrame) -> DataFrame:
@@ -56,12 +65,15 @@ def with_weather(trips: DataFrame, weather: DataFrame, at: str = "departure_ts",
 
 
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly weather: the stored table if the folder holds one, else from the raw answers."""
+    if files.exists(spark, f"{data_dir}/{WEATHER_TABLE}"):
+        return spark.read.parquet(f"{data_dir}/{WEATHER_TABLE}").select(*_HOUR_COLUMNS, "seq")
     return hourly_weather(read_input(spark, data_dir, WEATHER.input_table))
 
 
 def stg_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean weather row per observed hour, exposed as ``stg_clima``."""
-    return expose(load_weather(spark, data_dir), "stg_clima")
+    return expose(load_weather(spark, data_dir), WEATHER_VIEW)
 
 
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

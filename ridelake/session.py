@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +31,23 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For streaming checkpoints on a mounted disk, where Hadoop already keeps checksums and renames are atomic.
+# Spark's own means to both start several processes per state file there. No job sets these by itself.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # The shuffled bytes that one task may be given to write, and about how many a byte of Parquet makes.
 _SMALLEST_WRITE, _LARGEST_WRITE = 2 << 20, 128 << 20
 _SHUFFLE_GROWTH = 6
 
+# Per session and setting, how many running blocks rely on a value that was lent to them.
+_BORROWERS: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_LENDING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit chooses it."""
@@ -41,15 +57,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, give these values to the settings that the session leaves unset."""
-    lent = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in lent.items():
-        spark.conf.set(name, value)
+    """Inside the block, give these values to the settings that the session leaves unset.
+
+    Blocks that overlap in several threads share a setting: the first sets it and the last removes it.
+    """
+    with _LENDING:
+        borrowers = _BORROWERS.setdefault(spark, Counter())
+        lent = [name for name in defaults if borrowers[name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            if not borrowers[name]:
+                spark.conf.set(name, defaults[name])
+        borrowers.update(lent)
     try:
         yield
     finally:
-        for name in lent:
-            spark.conf.unset(name)
+        with _LENDING:
+            borrowers.subtract(lent)
+            for name in lent:
+                if not borrowers[name]:
+                    spark.conf.unset(name)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The tasks for work that Spark cannot size by its rows: the session's own shuffle partitions, or its cores."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import ColumnLike, as_column
 from ridelake.functions.time import as_zoneless
-from ridelake.operators.frames import even_out, union_all, with_column_once
+from ridelake.operators.frames import with_column_once
 from ridelake.session import parallel_writes
 from ridelake.sources import files
 from ridelake.sources.feeds import Source
@@ -54,11 +54,14 @@ def source_folder(source: Source, day: date | None = None) -> str:
     return f"{source.name}/ano={day.year:04d}/mes={day:%m}/dia={day:%d}" if day else source.name
 
 
-def append_lines(records: DataFrame, bronze_dir: str, source: Source) -> None:
-    """Land records as JSON lines in the folders of their ``landed_at``. Files get new names and replace none."""
+def append_lines(records: DataFrame, bronze_dir: str, source: Source, one_per_file: bool = False) -> None:
+    """Land records as JSON lines in the folders of their ``landed_at``. Files get new names and replace none.
+
+    With ``one_per_file``, each file is a valid document as well.
+    """
     values = folder_values("landed_at", source.hourly)
     placed = records.withColumns(values).hint("rebalance", *values)
-    writer = placed.write.mode("append").partitionBy(*values)
+    writer = placed.write.mode("append").partitionBy(*values).option("maxRecordsPerFile", int(one_per_file))
     with parallel_writes(records):
         writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{bronze_dir}/{source.name}")
 
@@ -76,20 +79,27 @@ def read_lines(spark: SparkSession, bronze_dir: str, source: Source, day: date |
     return records.withColumn("folder", folder_name(source.name, {level: F.col(level) for level in levels}))
 
 
+def list_documents(spark: SparkSession, bronze_dir: str, source: Source, day: date | None = None) -> DataFrame:
+    """The listing of every ``.json`` file at any depth below a source or its day."""
+    return files.list_files(spark, bronze_dir, source_folder(source, day)).where("endswith(file_path, '.json')")
+
+
+def open_documents(listing: DataFrame, bronze_dir: str) -> DataFrame:
+    """``file_path``, ``landed_at`` and ``body`` of some listed files."""
+    return files.read_listed(listing, bronze_dir).selectExpr("file_path", "landed_at", "string(content) AS body")
+
+
 def read_documents(spark: SparkSession, bronze_dir: str, source: Source, day: date | None = None) -> DataFrame:
-    """``file_path``, ``landed_at`` and ``body`` of every ``.json`` file at any depth below a source or its day."""
-    path = f"{bronze_dir}/{source_folder(source, day)}"
-    if not files.exists(spark, path):
+    """The documents of a source or its day. Tasks list and read them, so there may be any number."""
+    if not files.exists(spark, f"{bronze_dir}/{source_folder(source, day)}"):
         return no_rows(spark, INPUT_TABLES["bronze_files"])
-    visible = _as_documents(spark.read.load(path, **_DOCUMENT_FILES), bronze_dir)
-    return union_all([even_out(visible, "file_path"), overlooked_documents(spark, bronze_dir, source, day)])
+    return open_documents(list_documents(spark, bronze_dir, source, day), bronze_dir)
 
 
-def overlooked_documents(spark: SparkSession, bronze_dir: str, source: Source, day: date | None = None) -> DataFrame:
-    """The documents that Spark's readers pass over in silence: empty ones and those with a hidden name."""
+def overlooked_documents(spark: SparkSession, bronze_dir: str, source: Source) -> DataFrame:
+    """The documents that :func:`watch_documents` passes over in silence: empty ones and those with a hidden name."""
     is_overlooked = (F.col("bytes") == 0) | F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
-    listed = files.list_files(spark, bronze_dir, source_folder(source, day)).where("endswith(file_path, '.json')")
-    return files.read_listed(listed.where(is_overlooked), bronze_dir).selectExpr("file_path", "string(content) AS body")
+    return open_documents(list_documents(spark, bronze_dir, source).where(is_overlooked), bronze_dir)
 
 
 def watch_documents(spark: SparkSession, bronze_dir: str, source: Source, **options: str) -> DataFrame:
@@ -150,6 +160,24 @@ def decode_documents(documents: DataFrame, fields: Columns) -> DataFrame:
     )
 
 
+def decode_lines(listing: DataFrame, bronze_dir: str, fields: Columns) -> DataFrame:
+    """Like :func:`decode_documents` for some listed files of :func:`append_lines`. ``pos`` is a line's offset."""
+    columns = as_landed(fields)
+    record = F.from_json("line", ddl({**columns, "_unfit": "string"}), {"columnNameOfCorruptRecord": "_unfit"})
+    lines = files.read_listed_lines(listing, bronze_dir).withColumn("line", F.col("content").cast("string"))
+    return (
+        with_column_once(lines, "_record", record)
+        .withColumn("error", F.when(F.expr("_record._unfit IS NOT NULL OR _record.seq IS NULL"), "bad_record"))
+        .selectExpr(
+            "file_path",
+            "offset AS pos",
+            "error",
+            *(f"CASE WHEN error IS NULL THEN _record.`{name}` END AS `{name}`" for name in columns),
+            "CASE WHEN error IS NOT NULL THEN line END AS damaged_text",
+        )
+    )
+
+
 def scan_documents(spark: SparkSession, bronze_dir: str, source: Source) -> DataFrame:
     """Read and decode all documents of a source."""
     return decode_documents(read_documents(spark, bronze_dir, source), source.fields)

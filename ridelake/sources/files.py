@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
+import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import PurePosixPath
-from typing import Any
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LISTING = pa.schema([("file_path", pa.string()), ("bytes", pa.int64())])
+from ridelake.session import task_count
+from ridelake.sources.schemas import ddl
+
+# The functions that list and read in tasks travel with those tasks, so executors need only Arrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LISTING_COLUMNS = {"file_path": "string", "bytes": "bigint", "landed_at": "timestamp_ntz"}
+_LISTING = pa.schema([("file_path", pa.string()), ("bytes", pa.int64()), ("landed_at", pa.timestamp("us"))])
+
+# Tasks pass content on in batches of about the first size, and share a file of lines in splits of the second.
+_BATCH_BYTES, _SPLIT_BYTES = 8 << 20, 64 << 20
 
 # A day's folder lies this deep in a layer: source, year, month, day.
 _DAY_DEPTH = 4
@@ -50,6 +63,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}; is another run writing there?")
+
+
 def arrow_location(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, str]:
     """A file system and path through which Python tasks reach a folder."""
     scheme, _, rest = qualified(spark, folder).partition(":")
@@ -59,10 +85,10 @@ def arrow_location(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSyste
 
 
 def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
-    """``file_path`` (relative to ``root``) and ``bytes`` of every file in a layer, or in one folder of it.
+    """``file_path`` (relative to ``root``), ``bytes`` and ``landed_at`` of every file in a layer or a folder of it.
 
-    Spark's readers skip empty and hidden files, which is just what an audit must see. No file is opened.
-    One task walks down to the folders of the days, which all tasks then share, and again for the hours.
+    Spark's own readers skip empty and hidden files, and hold the list of all others in one process. Here
+    one task walks down to the folders of the days, which all tasks then share. No file is opened.
     """
     file_system, base = arrow_location(spark, root)
 
@@ -71,39 +97,92 @@ def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
         if levels == 0:
             yield entries
             return
-        yield entries.drop_null()
+        yield entries.filter(entries["bytes"].is_valid())
         for folder in entries["file_path"].filter(entries["bytes"].is_null()).to_pylist():
             path = f"{base}/{folder}".rstrip("/")
             inside = arrow_fs.FileSelector(path, allow_not_found=True, recursive=levels == math.inf)
-            found = file_system.get_file_info(inside)
-            columns = [[entry.path[len(base) + 1 :] for entry in found], [entry.size for entry in found]]
-            yield from opened(pa.record_batch(columns, schema=_LISTING), 0 if inside.recursive else levels - 1)
+            found = [(info.path[len(base) + 1 :], info.size, info.mtime) for info in file_system.get_file_info(inside)]
+            if found:
+                listed = pa.record_batch(list(zip(*found)), schema=_LISTING)
+                yield from opened(listed, 0 if inside.recursive else levels - 1)
 
     def descend(listing: DataFrame, levels: float) -> DataFrame:
         def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from opened(batch.cast(_LISTING), levels)
 
-        return listing.mapInArrow(in_task, "file_path string, bytes bigint")
+        return listing.mapInArrow(in_task, ddl(LISTING_COLUMNS))
 
-    cores = spark.sparkContext.defaultParallelism
-    top = spark.range(0, 1, 1, 1).select(F.lit(below).alias("file_path"), F.expr("bigint(NULL) AS bytes"))
-    days = descend(top, levels=max(_DAY_DEPTH - len(PurePosixPath(below).parts), 1)).repartition(cores, "file_path")
-    hours = descend(days, levels=1).repartition(cores, "file_path")
-    return descend(hours, levels=math.inf).where("bytes IS NOT NULL")
+    unknown = [F.expr("bigint(NULL) AS bytes"), F.expr("CAST(NULL AS timestamp_ntz) AS landed_at")]
+    top = spark.range(0, 1, 1, 1).select(F.lit(below).alias("file_path"), *unknown)
+    days = descend(top, levels=max(_DAY_DEPTH - len(PurePosixPath(below).parts), 1))
+    return descend(days.repartition(task_count(spark), "file_path"), levels=math.inf).where("bytes IS NOT NULL")
 
 
 def read_listed(listing: DataFrame, root: str) -> DataFrame:
-    """``file_path`` and binary ``content`` of the files in a part of :func:`list_files`' result."""
+    """``file_path``, ``landed_at`` and binary ``content`` of the files in a part of :func:`list_files`' result."""
     file_system, base = arrow_location(listing.sparkSession, root)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch["file_path"].to_pylist():
-                with file_system.open_input_file(f"{base}/{path}") as file:
-                    yield pa.record_batch({"file_path": [path], "content": [file.read()]})
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            with file_system.open_input_file(f"{base}/{entry['file_path']}") as file:
+                yield {**entry, "content": file.read()}
 
-    return listing.mapInArrow(read, "file_path string, content binary")
+    spread = listing.select("file_path", "landed_at").repartition(task_count(listing.sparkSession), "file_path")
+    schema = "file_path string, landed_at timestamp_ntz, content binary"
+    return spread.mapInArrow(lambda batches: _in_batches(contents(batches)), schema)
+
+
+def read_listed_lines(listing: DataFrame, root: str, has_quoted_breaks: Column | bool = False) -> DataFrame:
+    """Like :func:`read_listed`, but a row for each non-empty line, without its ending and with its ``offset``.
+
+    Large files are split among tasks. One that ``has_quoted_breaks`` is not, and its lines go on until
+    their double quotes are closed.
+    """
+    file_system, base = arrow_location(listing.sparkSession, root)
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            origin = {name: split[name] for name in ("file_path", "landed_at")}
+            with file_system.open_input_file(f"{base}/{split['file_path']}") as file:
+                lines = _lines(io.BufferedReader(file, _BATCH_BYTES), split["start"], split["stop"], split["is_whole"])
+                yield from ({**origin, "offset": offset, "content": line} for offset, line in lines if line)
+
+    splits = (
+        listing.select("file_path", "landed_at", "bytes", F.lit(has_quoted_breaks).alias("is_whole"))
+        .withColumn("step", F.expr(f"IF(is_whole, bytes + 1, {_SPLIT_BYTES})"))
+        .withColumn("start", F.expr("explode(sequence(0L, bytes, step))"))
+        .withColumn("stop", F.expr("start + step"))
+        .repartition(task_count(listing.sparkSession), "file_path", "start")
+    )
+    schema = "file_path string, landed_at timestamp_ntz, offset bigint, content binary"
+    return splits.mapInArrow(lambda batches: _in_batches(contents(batches)), schema)
+
+
+def _lines(file: BinaryIO, start: int, stop: int, has_quoted_breaks: bool) -> Iterator[tuple[int, bytes]]:
+    """The lines that begin at an offset from ``start`` up to ``stop``."""
+    if start:
+        file.seek(start - 1)
+        start += len(file.readline()) - 1
+    while start < stop and (line := file.readline()):
+        parts, quotes = [line], line.count(b'"') if has_quoted_breaks else 0
+        while quotes % 2 and (line := file.readline()):
+            parts.append(line)
+            quotes += line.count(b'"')
+        yield start, b"".join(parts).removesuffix(b"\n").removesuffix(b"\r")
+        start += sum(map(len, parts))
+
+
+def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row["content"]) + len(row["file_path"])
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
 
 
 @dataclass(frozen=True)
@@ -113,24 +192,25 @@ class RunLog:
     spark: SparkSession
     folder: str
 
-    def entries(self) -> list[dict[str, Any]]:
-        return [self._read(name) for name in child_names(self.spark, self.folder)]
+    def size(self) -> int:
+        return len(child_names(self.spark, self.folder))
+
+    def entries(self, skip: int = 0) -> list[dict[str, Any]]:
+        return [self._read(name) for name in child_names(self.spark, self.folder)[skip:]]
 
     def last(self) -> dict[str, Any] | None:
         names = child_names(self.spark, self.folder)
         return self._read(names[-1]) if names else None
 
     def append(self, **entry: Any) -> None:
-        number = len(child_names(self.spark, self.folder)) + 1
-        file_system, draft = _locate(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
+        number, draft = self.size() + 1, f"{self.folder}/_draft-{uuid.uuid4().hex}"
+        file_system, path = _locate(self.spark, draft)
+        stream = file_system.create(path, False)
         try:
             stream.write(json.dumps(entry, default=str).encode())
         finally:
             stream.close()
-        _, final = _locate(self.spark, f"{self.folder}/{number:09d}.json")
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise OSError(f"Entry {number} of {self.folder} was not written; is another run using the log?")
+        move(self.spark, draft, f"{self.folder}/{number:09d}.json")
 
     def _read(self, name: str) -> dict[str, Any]:
         file_system, path = _locate(self.spark, f"{self.folder}/{name}")

@@ -1,10 +1,15 @@
-"""Partitioned Parquet tables: plain folders that any engine can read."""
+"""Partitioned Parquet tables: plain folders that any engine can read.
+
+A table is rebuilt beside itself, below ``_drafts`` in its layer, and swapped in once it is complete. The
+version that it replaces moves to ``_replaced``, where it stays until a retention rule clears it.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +18,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.joins import same_key
 from ridelake.session import batched_listing, parallel_writes
 from ridelake.sources import files
+from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import Columns, ddl, no_rows
 from ridelake.workspace import materialize_and_measure, new_folder
 
@@ -21,10 +27,31 @@ def publish(rows: DataFrame, name: str, gold_dir: str | None = None) -> DataFram
     """Rebuild an unpartitioned table in ``gold_dir``, or in a new folder, and return its stored rows."""
     spark = rows.sparkSession
     path = f"{gold_dir or new_folder(spark, 'gold')}/{name}"
-    rows.write.parquet(path, mode="overwrite", compression="snappy")
+    draft = draft_of(path)
+    rows.write.parquet(draft, compression="snappy")
+    swap_in(spark, draft, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def draft_of(table_path: str) -> str:
+    """An unused folder in which to write a new version of a table."""
+    return f"{_beside(table_path, '_drafts')}-{uuid.uuid4().hex}"
+
+
+def swap_in(spark: SparkSession, draft: str | None, table_path: str, part: str = "") -> None:
+    """Put a draft in the place of a table, or of one ``part`` of it. Without a draft the place is left empty."""
+    place = f"{table_path}/{part}".rstrip("/")
+    if files.exists(spark, place):
+        files.move(spark, place, f"{_beside(table_path, '_replaced')}-{uuid.uuid4().hex}/{part}".rstrip("/"))
+    if draft and files.exists(spark, draft):
+        files.move(spark, draft, place)
+
+
+def _beside(table_path: str, folder: str) -> str:
+    layer, _, name = table_path.rstrip("/").rpartition("/")
+    return f"{layer or '.'}/{folder}/{name}"
+
+
 class Partitions(Enum):
     """What a table's partitions are like, which decides how rows get to the tasks that write them."""
 
@@ -49,6 +76,16 @@ class Table:
     columns: Columns
     partition_by: tuple[str, ...] = ("data",)
     layout: Partitions = Partitions.MANY
+    is_followed: bool = False
+    """Whether later jobs build on the table step by step, and so need its :attr:`journal`."""
+
+    @property
+    def journal(self) -> RunLog:
+        """An entry ahead of each write: the ``partitions`` whose rows it changes, and whether it ``rewrites`` files.
+
+        No list of partitions stands for all of them.
+        """
+        return RunLog(self.spark, _beside(self.path, "_journals"))
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -66,26 +103,49 @@ class Table:
         """Aggregate: the partitions that some rows belong to."""
         return F.collect_set(self.partition_by[0]).cast("array<string>").alias("partitions")
 
-    def overwrite(self, rows: DataFrame, last_step: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rebuild the table in full. ``last_step`` runs in the tasks that write, after the last shuffle."""
+    def overwrite(
+        self,
+        rows: DataFrame,
+        last_step: Callable[[DataFrame], DataFrame] | None = None,
+        divert: tuple[Column, Table] | None = None,
+        only_if: Callable[[], bool] = lambda: True,
+    ) -> None:
+        """Rebuild the table in full. It keeps its old rows if that fails, or if ``only_if`` then says no.
+
+        ``last_step`` runs in the tasks that write, after the last shuffle. With ``divert``, the rows that
+        meet a condition rebuild another table instead, in the same pass. It must be partitioned alike.
+        """
         arranged = self._arranged(rows)
-        self._write(last_step(arranged) if last_step else arranged, "overwrite", partitionOverwriteMode="static")
-
-    def append(self, rows: DataFrame) -> None:
+        is_diverted, other = divert or (F.lit(False), None)
+        sided = (last_step(arranged) if last_step else arranged).withColumn("is_diverted", is_diverted)
+        columns, levels = {**self.columns, "is_diverted": "boolean"}, ("is_diverted", *self.partition_by)
+        draft = replace(self, path=draft_of(self.path), columns=columns, partition_by=levels)
+        draft._write(sided, "errorifexists")
+        if only_if():
+            if other:
+                swap_in(self.spark, draft._folder("true"), other.path)
+            self._note(None, rewrites=self.exists())
+            files.make_folder(self.spark, draft._folder("false"))
+            swap_in(self.spark, draft._folder("false"), self.path)
+
+    def append(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
+        """Add rows. ``partitions`` are those that they belong to, if known."""
+        self._note(partitions, rewrites=False)
         self._write(self._arranged(rows), "append")
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
-        """Replace the folders that ``rows`` belong to, and empty those of ``partitions`` that get no rows.
+        """Replace the folders that ``rows`` belong to, and take away those of ``partitions`` that get no rows.
 
         New files are staged and swapped in once all tasks succeeded, so ``rows`` may read this table.
         """
-        written = Observation()
+        named, written = {str(value) for value in partitions}, Observation()
+        if self.is_followed:
+            folders = map(self._folder, named) if named else [self.path]
+            self._note(named or None, rewrites=any(files.exists(self.spark, folder) for folder in folders))
         observed = self._arranged(rows).observe(written, self.partitions_seen())
         self._write(observed, "overwrite", partitionOverwriteMode="dynamic")
-        for value in {str(value) for value in partitions} - set(written.get["partitions"]):
-            if files.exists(self.spark, self._folder(value)):
-                nothing = no_rows(self.spark, self.columns).drop(self.partition_by[0])
-                nothing.write.mode("overwrite").partitionBy(*self.partition_by[1:]).parquet(self._folder(value))
+        for value in named - set(written.get["partitions"]):
+            swap_in(self.spark, None, self.path, f"{self.partition_by[0]}={value}")
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert rows in place of stored ones with the same key, rewriting only their partitions.
@@ -100,6 +160,10 @@ class Table:
             inserted = changes.where("NOT is_retired") if "is_retired" in changes.columns else changes
             self.replace_partitions(others.unionByName(self._conformed(inserted)), touched)
 
+    def _note(self, partitions: Iterable[object] | None, rewrites: bool) -> None:
+        if self.is_followed:
+            self.journal.append(partitions=partitions and sorted(map(str, partitions)), rewrites=rewrites)
+
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
@@ -118,3 +182,23 @@ class Table:
         writer = self._conformed(rows).write.mode(mode).partitionBy(*self.partition_by).options(**options)
         with parallel_writes(rows) if self.layout is Partitions.MANY else nullcontext():
             writer.parquet(self.path, compression="snappy")
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """What a Gold table with a partition per day is like, whichever folder holds it."""
+
+    name: str
+    key: Columns
+    values: Columns
+    day: str = "data"
+    layout: Partitions = Partitions.SMALL
+
+    def at(self, spark: SparkSession, gold_dir: str) -> Table:
+        return Table(spark, f"{gold_dir}/{self.name}", {**self.key, **self.values}, (self.day,), self.layout)
+
+    def publish(self, rows: DataFrame, gold_dir: str | None = None) -> DataFrame:
+        """Rebuild the table in ``gold_dir``, or in a new folder, and return its stored rows."""
+        table = self.at(rows.sparkSession, gold_dir or new_folder(rows.sparkSession, "gold"))
+        table.overwrite(rows)
+        return table.read().select(*table.columns)

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.operators.frames import with_column_once
 from ridelake.session import parallel_writes
 from ridelake.sources import files
 from ridelake.sources.bronze import DAY_LEVELS, folder_name, folder_values
@@ -23,12 +24,19 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# How a value of each type must be spelled. Spark's casts alone would also take "2026" as a date.
+# With a null marker that never occurs, only a field with nothing in it is null, and "" is empty text.
+_EXACT_NULLS = {"nullValue": uuid.uuid4().hex}
+
+# The names that Spark gives to the files of :func:`land_days`.
+_OWN_EXTRACT = r"/part-\d+-[0-9a-f-]{36}[.-]c\d+\.csv$"
+
+# How a value of each type must be spelled. Spark's casts alone would take "2026" as a date, a date as its
+# midnight, and round 5.555 to a fare that nobody paid.
 _SPELLINGS = {
     "smallint": r"[+-]?\d+",
-    "decimal(6,2)": r"[+-]?(\d+\.?\d*|\.\d+)",
+    "decimal(6,2)": r"[+-]?(\d+\.?|\d*\.\d\d?0*)",
     "date": r"(?!0000)\d{4}-\d\d-\d\d",
-    "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?",
+    "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?",
 }
 
 
@@ -74,8 +82,7 @@ def read_landed_days(spark: SparkSession, bronze_dir: str, days: Sequence[date]
     columns = {**TRIP_FIELDS, **dict.fromkeys(DAY_LEVELS, "string")}
     path = f"{bronze_dir}/{TRIPS_FOLDER}"
     if files.exists(spark, path):
-        # With a null marker that never occurs, only a field with nothing in it is null, and "" is empty text.
-        exact = {"nullValue": uuid.uuid4().hex, "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST"}
+        exact = {**_EXACT_NULLS, "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST"}
         trips = spark.read.schema(ddl(columns)).options(**_CSV_DIALECT, **exact).csv(path)
     else:
         trips = no_rows(spark, columns)
@@ -85,34 +92,33 @@ def read_landed_days(spark: SparkSession, bronze_dir: str, days: Sequence[date]
     return trips.select(*TRIP_FIELDS, folder.alias("folder"))
 
 
-def scan_csv(spark: SparkSession, bronze_dir: str, multiline: bool = False) -> DataFrame:
-    """Every record of the ``.csv`` files below the trips folder, whoever wrote them.
+def list_csv(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The listing of every ``.csv`` file below the trips folder, hidden ones included."""
+    return files.list_files(spark, bronze_dir, TRIPS_FOLDER).where("endswith(file_path, '.csv')")
+
+
+def scan_csv(listing: DataFrame, bronze_dir: str, multiline: bool = False) -> DataFrame:
+    """Every record of some listed trip files, whoever wrote them.
 
-    Beside the typed fields come the record's place (``file_path``, then ``line_order``), its
-    ``raw_text`` and whether it is ``malformed``: too few or too many fields, or a value unfit for its
-    type. A record is one line, so large files are split among tasks and a stray quote spoils only its
-    own line. With ``multiline``, quoted values may hold line breaks and each file is read by one task.
+    Beside the typed fields come the record's place (``file_path``, then ``offset``), its ``raw_text``
+    and whether it is ``malformed``: too few or too many fields, or a value unfit for its type. A record
+    is one line, so large files are split among tasks and a stray quote spoils only its own line. With
+    ``multiline``, quoted values may hold line breaks and each file is read by one task. The files of
+    :func:`land_days` are always read that way, and give back exactly what was landed.
     """
-    raw_columns = dict.fromkeys([*TRIP_FIELDS, "_misshapen"], "string")
-    path = f"{bronze_dir}/{TRIPS_FOLDER}"
-    if files.exists(spark, path):
-        reader = spark.read.schema(ddl(raw_columns)).options(
-            **_CSV_DIALECT, columnNameOfCorruptRecord="_misshapen", columnPruning="false", multiLine=multiline
-        )
-        raw = reader.csv(path, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
-            "*", "_metadata.file_path", "_metadata.file_block_start"
-        )
-    else:
-        raw = no_rows(spark, {**raw_columns, "file_path": "string", "file_block_start": "bigint"})
+    is_own = F.col("file_path").rlike(_OWN_EXTRACT)
+    lines = files.read_listed_lines(listing, bronze_dir, is_own | F.lit(multiline)).where("offset > 0")
+    schema = ddl(dict.fromkeys([*TRIP_FIELDS, "_misshapen"], "string"))
+    options = {**_CSV_DIALECT, "columnNameOfCorruptRecord": "_misshapen"}
+    exact, usual = (F.from_csv("raw_text", schema, {**options, **nulls}) for nulls in (_EXACT_NULLS, {}))
+    texts = lines.selectExpr("file_path", "offset", "make_valid_utf8(string(content)) AS raw_text")
+    raw = with_column_once(texts, "_fields", F.when(is_own, exact).otherwise(usual)).select(*texts.columns, "_fields.*")
 
     typed = {name: _strictly_typed(name, kind) for name, kind in TRIP_FIELDS.items()}
     unfit = [f"({name} IS NOT NULL AND {value} IS NULL)" for name, value in typed.items() if value != name]
-    prefix = files.qualified(spark, bronze_dir) + "/"
     return raw.selectExpr(
         *(f"{value} AS {name}" for name, value in typed.items()),
-        f"substring(url_decode(replace(file_path, '+', '%2B')), {len(prefix) + 1}) AS file_path",
-        "struct(file_block_start, monotonically_increasing_id() AS in_block) AS line_order",
-        f"coalesce(_misshapen, to_csv(struct({', '.join(TRIP_FIELDS)}), map('escape', '\"'))) AS raw_text",
+        *texts.columns,
         f"_misshapen IS NOT NULL OR {' OR '.join(unfit)} AS malformed",
     )
 

@@ -1,63 +1,81 @@
-"""The live gauge of bikes at each station, from a stream of Silver bike readings."""
+"""The live gauge of bikes at each station, from a stream of Silver bike readings.
+
+The state store holds each bike's latest reading. When that changes, the bike is taken off its former
+station's tallies and added to its new one's, so a batch touches only its own bikes and their stations.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from ridelake.operators.dedup import keep_first
-from ridelake.operators.frames import union_all
-from ridelake.sources.tables import Partitions, Table
-from ridelake.streaming.runner import bucket_of, start
-
-_BIKE_STATE = {
-    "bike_id": "string",
-    "timestamp": "timestamp",
-    "seq": "bigint",
-    "station_id": "string",
-    "status": "string",
-    "battery_pct": "bigint",
-}
+from ridelake.operators.frames import cached
+from ridelake.sources.schemas import ddl
+from ridelake.streaming.keyed import KeyedTable
+from ridelake.streaming.runner import start
 
+# What a bike adds to the tallies of the station at which it stands.
+_HAS_CHARGE = "status = 'available' AND battery_pct BETWEEN 0 AND 100"
+_TALLIES = {
+    "available": "IF(status = 'available', 1, 0)",
+    "unavailable": "IF(status NOT IN ('available', 'in_use'), 1, 0)",
+    "charges": f"IF({_HAS_CHARGE}, 1, 0)",
+    "total_charge": f"IF({_HAS_CHARGE}, battery_pct, 0)",
+}
 
-def gauge_table(spark: SparkSession, live_dir: str) -> Table:
-    columns = {"station_id": "string", "available": "bigint", "unavailable": "bigint", "mean_battery_pct": "double"}
-    return Table(spark, f"{live_dir}/bike_gauge", {**columns, "bucket": "int"}, ("bucket",), layout=Partitions.SMALL)
+_ORDER = ["micros", "seq"]
+_MOVE = {"station_id": "string", **dict.fromkeys(_TALLIES, "bigint")}
+_STATE = {**dict.fromkeys(_ORDER, "bigint"), **_MOVE}
 
 
-def count_bikes(latest_readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The bikes at each station, with zeros for those of ``stations`` that have none."""
-    has_charge = "status = 'available' AND battery_pct BETWEEN 0 AND 100"
-    return (
-        union_all([latest_readings, stations])
-        .where("station_id IS NOT NULL")
-        .groupBy("station_id")
-        .agg(
-            F.expr("count_if(status = 'available') AS available"),
-            F.expr("count_if(status NOT IN ('available', 'in_use')) AS unavailable"),
-            F.expr(f"avg(battery_pct) FILTER (WHERE {has_charge}) AS mean_battery_pct"),
-        )
-    )
+def gauge_table(spark: SparkSession, live_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{live_dir}/bike_gauge", "station_id", {**_MOVE, "mean_battery_pct": "double"})
 
 
 def start_bike_gauge(
     readings: DataFrame, live_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep, for every station ever reported, the bikes whose latest reading places them there.
+    """Keep, for every station ever reported, the bikes whose latest reading places them there."""
 
-    Taking each bike's latest reading gives the same state however often a batch is applied. The gauge
-    is then counted from that state, so it also falls at the stations that bikes left.
-    """
+    def write_batch(moves: DataFrame, batch_no: int) -> None:
+        gauge = gauge_table(moves.sparkSession, live_dir)
+        with cached(moves):
+            before = gauge.read(before=batch_no).join(moves.select("station_id").distinct(), "station_id")
+            changes = before.select(*_MOVE).union(moves.where("station_id IS NOT NULL"))
+            after = changes.groupBy("station_id").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+            gauge.upsert(after.withColumn("mean_battery_pct", F.try_divide("total_charge", "charges")), batch_no)
 
-    def write_batch(arrived: DataFrame, batch_no: int) -> None:
-        spark = arrived.sparkSession
-        states = Table(spark, f"{checkpoint_dir}/bikes", {**_BIKE_STATE, "bucket": "int"}, ("bucket",))
-        known = states.read().unionByName(arrived.withColumn("bucket", bucket_of("bike_id")))
-        states.replace_partitions(keep_first(known, ["bike_id"], [F.desc("timestamp"), F.desc("seq")]))
+    return start(_moves(readings), write_batch, checkpoint_dir, interval)
 
-        gauge = gauge_table(spark, live_dir)
-        stations = arrived.select("station_id").union(gauge.read().select("station_id"))
-        gauge.replace_partitions(count_bikes(states.read(), stations).withColumn("bucket", bucket_of("station_id")))
 
-    return start(readings.select(*_BIKE_STATE), write_batch, checkpoint_dir, interval)
+def _moves(readings: DataFrame) -> DataFrame:
+    """Signed changes to the stations' tallies. A station that only an outdated reading names gets zeros."""
+
+    def thin_out(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Ahead of the shuffle, leave a bike one reading per station, however often it reports."""
+        for part in parts:
+            yield part.sort_values(_ORDER).drop_duplicates(["bike_id", "station_id"], keep="last")
+
+    def follow_bike(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrived = [row[1:] for part in parts for row in part.itertuples(index=False, name=None)]
+        known = [tuple(state.get)] if state.exists else []
+        latest = max(known + arrived, key=lambda row: row[: len(_ORDER)])
+        state.update(latest)
+        signed = [(1, latest), *((-1, row) for row in known), *((0, row) for row in arrived)]
+        moves = [(station, *(sign * tally for tally in tallies)) for sign, (_, _, station, *tallies) in signed]
+        yield pd.DataFrame(moves, columns=list(_MOVE))
+
+    tallied = readings.selectExpr(
+        "bike_id",
+        "unix_micros(timestamp) AS micros",
+        "seq",
+        "station_id",
+        *(f"bigint({tally}) AS {name}" for name, tally in _TALLIES.items()),
+    )
+    by_bike = tallied.mapInPandas(thin_out, tallied.schema).groupBy("bike_id")
+    return by_bike.applyInPandasWithState(follow_bike, ddl(_MOVE), ddl(_STATE), "update", "NoTimeout")

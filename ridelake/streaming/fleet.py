@@ -11,14 +11,15 @@ from ridelake.functions.numeric import percent
 from ridelake.functions.time import utc_date
 from ridelake.sources.schemas import GPS_FIELDS
 from ridelake.sources.tables import Partitions, Table
-from ridelake.streaming.runner import WATERMARK_DELAY, bucket_of, is_timely, start
+from ridelake.streaming.keyed import KeyedTable
+from ridelake.streaming.runner import WATERMARK_DELAY, is_timely, start
 
 _POSITION_FIELDS = {
     name: GPS_FIELDS[name] for name in ("line_id", "lat", "lon", "speed_kmh", "occupancy_pct", "status")
 }
 
 
-def positions_table(spark: SparkSession, live_dir: str) -> Table:
+def positions_table(spark: SparkSession, live_dir: str) -> KeyedTable:
     columns = {
         "vehicle_id": "string",
         "event_ts": "timestamp",
@@ -26,7 +27,7 @@ def positions_table(spark: SparkSession, live_dir: str) -> Table:
         **_POSITION_FIELDS,
         "readings": "bigint",
     }
-    return Table(spark, f"{live_dir}/fleet_positions", {**columns, "bucket": "int"}, partition_by=("bucket",))
+    return KeyedTable(spark, f"{live_dir}/fleet_positions", "vehicle_id", columns)
 
 
 def start_fleet_positions(
@@ -37,8 +38,8 @@ def start_fleet_positions(
     buses = readings.groupBy("vehicle_id").agg(latest.alias("latest"), F.expr("count(*) AS readings"))
 
     def write_batch(changed: DataFrame, batch_no: int) -> None:
-        rows = changed.select("vehicle_id", "latest.*", "readings", bucket_of("vehicle_id").alias("bucket"))
-        positions_table(changed.sparkSession, live_dir).upsert(rows, ["vehicle_id"])
+        rows = changed.select("vehicle_id", "latest.*", "readings")
+        positions_table(changed.sparkSession, live_dir).upsert(rows, batch_no)
 
     return start(buses, write_batch, checkpoint_dir, interval)
 

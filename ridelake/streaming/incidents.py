@@ -1,21 +1,21 @@
 """Buses that stay delayed, reported while it lasts.
 
 A reading of any age may still lengthen an episode or join two, so no watermark could ever close one.
-Episodes therefore live in a table, by the date of their end, and a batch rewrites those it touches.
+Episodes therefore live in a table, under every date that they span, and a batch reads only the dates
+that its own readings can reach.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.time import minutes_between, time_slot, utc_date
 from ridelake.operators.frames import union_all
 from ridelake.session import concurrently
-from ridelake.sources import files
 from ridelake.sources.tables import Partitions, Table
 from ridelake.streaming.runner import start
 
@@ -50,9 +50,10 @@ def start_delay_incidents(
         episodes = Table(spark, f"{checkpoint_dir}/episodes", _COLUMNS)
         changes = _journaled_changes(delayed, episodes, f"{checkpoint_dir}/journal", batch_no)
         long_enough = changes.where(minutes_between("start_ts", "end_ts") >= MIN_INCIDENT_MINUTES)
+        on_each_day = changes.withColumn("data", F.explode(_dates(F.col("start_ts"), F.col("end_ts"))))
         concurrently(
             spark,
-            partial(episodes.upsert, changes, _KEY),
+            partial(episodes.upsert, on_each_day, _KEY),
             partial(incidents_table(spark, live_dir).upsert, long_enough, _KEY),
         )
 
@@ -103,11 +104,19 @@ def _journaled_changes(delayed: DataFrame, episodes: Table, journal_dir: str, ba
 
     A batch that is repeated after a stop finds them there and does not add its readings a second time.
     """
-    spark = delayed.sparkSession
-    columns = {**_COLUMNS, "is_retired": "boolean", "batch_no": "int"}
-    journal = Table(spark, journal_dir, columns, ("batch_no",), Partitions.FEW)
-    if not all(files.exists(spark, f"{journal_dir}/{name}") for name in ("_SUCCESS", f"batch_no={batch_no}")):
-        first_day = delayed.agg(utc_date(F.min("timestamp")).cast("string")).first()[0]
-        still_in_reach = episodes.read().where(F.col("data") >= F.date_sub(F.lit(first_day).cast("date"), 1))
-        journal.overwrite(episode_changes(delayed, still_in_reach).withColumn("batch_no", F.lit(batch_no)))
-    return journal.read([batch_no])
+    columns = {**_COLUMNS, "is_retired": "boolean", "batch_no": "int", "turn": "int"}
+    journal, turn = Table(delayed.sparkSession, journal_dir, columns, ("turn",), Partitions.FEW), batch_no % 2
+    of_this_batch = F.col("batch_no") == batch_no
+    if journal.read([turn]).where(of_this_batch).isEmpty():
+        gap = F.expr(f"INTERVAL {MAX_GAP_MINUTES} MINUTES")
+        reach = delayed.select(F.explode(_dates(F.col("timestamp") - gap, F.col("timestamp") + gap)).alias("data"))
+        in_reach = episodes.read(reach.agg(episodes.partitions_seen()).first()[0]).drop("data").distinct()
+        changes = episode_changes(delayed, in_reach)
+        journal.replace_partitions(changes.withColumns({"batch_no": F.lit(batch_no), "turn": F.lit(turn)}))
+    return journal.read([turn]).where(of_this_batch)
+
+
+def _dates(first: Column, last: Column) -> Column:
+    """The UTC dates from one instant to another."""
+    days = F.sequence(F.unix_date(utc_date(first)), F.unix_date(utc_date(last)))
+    return F.transform(days, lambda day: F.date_from_unix_date(day))

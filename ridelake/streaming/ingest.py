@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.functions.time import parse_instant
+from ridelake.functions.time import parse_instant, utc_date
 from ridelake.jobs.incremental import merge_documents
 from ridelake.operators.frames import even_out, with_column_once
 from ridelake.sources.bronze import overlooked_documents, watch_documents
@@ -49,8 +49,9 @@ def sweep_overlooked(
 
 
 def unique_taps_table(spark: SparkSession, live_dir: str) -> Table:
-    columns = {**as_landed(TAPS.fields), "event_ts": "timestamp", "batch_no": "int"}
-    return Table(spark, f"{live_dir}/unique_taps", columns, partition_by=("batch_no",), layout=Partitions.FEW)
+    """The taps, in a folder per batch below one for the UTC date on which the batch began."""
+    columns = {**as_landed(TAPS.fields), "event_ts": "timestamp", "received_on": "date", "batch_no": "int"}
+    return Table(spark, f"{live_dir}/unique_taps", columns, ("received_on", "batch_no"), Partitions.FEW)
 
 
 def start_tap_dedup(
@@ -72,11 +73,12 @@ def start_tap_dedup(
         .agg(
             F.min_by(F.struct(*others), F.struct("landed_at", "seq")).alias("copy"),
             F.expr("min(batch_time) = max(batch_time) AS is_new"),
+            utc_date(F.min("batch_time")).alias("received_on"),
         )
     )
 
     def write_batch(changed: DataFrame, batch_no: int) -> None:
-        new = changed.where("is_new").select(*key, "copy.*", F.lit(batch_no).alias("batch_no"))
+        new = changed.where("is_new").select(*key, "copy.*", "received_on", F.lit(batch_no).alias("batch_no"))
         unique_taps_table(changed.sparkSession, live_dir).replace_partitions(new)
 
     return start(firsts, write_batch, checkpoint_dir, interval)

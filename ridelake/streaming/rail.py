@@ -17,6 +17,7 @@ from ridelake.session import concurrently
 from ridelake.sources.schemas import ddl
 from ridelake.sources.tables import Partitions, Table
 from ridelake.streaming.runner import TIMELY_MINUTES, is_timely, start
+from ridelake.workspace import materialize
 
 _DEMAND_GROUP = {"station_id": "string", "direction": "string", "card_type": "string"}
 
@@ -64,22 +65,31 @@ def start_hourly_demand(
     """Keep taps, revenue and exact distinct cards per station, hour, direction and card type up to date.
 
     A tap counts however late it is, and a set of a busy hour's cards would not fit one state entry.
-    So each batch files its totals per card under their date, and adds up again the hours it touched.
+    So totals per card are filed by hour, and a batch merges and adds up again just the hours it touched.
+    Its own totals stay apart until the next merge, so that a repeat of the batch can leave them out.
     """
 
     def write_batch(staged: DataFrame, batch_no: int) -> None:
         spark = staged.sparkSession
-        cards = Table(spark, f"{checkpoint_dir}/cards", _CARD_TOTALS, partition_by=("data", "batch_no"))
+        cards = Table(spark, f"{checkpoint_dir}/cards", _CARD_TOTALS, partition_by=("hour",))
         placed = staged.withColumns({"hour": time_slot("event_ts", HOUR_SECONDS), "data": utc_date("event_ts")})
-        days, hours = placed.agg(cards.partitions_seen(), F.collect_set("hour")).first()
-        if not days:
+        hours, days = placed.agg(cards.partitions_seen(), F.collect_set("data").cast("array<string>")).first()
+        if not hours:
             return
-        cards.replace_partitions(_totals_per_card(placed).withColumn("batch_no", F.lit(batch_no)))
+        earlier = cards.read(hours).where(f"batch_no < {batch_no}").withColumn("batch_no", F.lit(batch_no - 1))
+        arrived = placed.selectExpr(
+            "*", "1L AS taps", "nvl2(fare_paid, 1L, 0L) AS fares", "fare_paid AS paid", f"{batch_no} AS batch_no"
+        )
+        merged = materialize(_totals_per_card(union_all([earlier, arrived])))
 
         demand = hourly_demand_table(spark, live_dir)
-        is_touched = F.expr(f"hour IN ({', '.join(map(str, hours))})")
+        is_touched = F.expr(f"hour IN ({', '.join(hours)})")
         others = demand.read(days).withColumn("hour", time_slot("window_start", HOUR_SECONDS)).where(~is_touched)
-        demand.replace_partitions(union_all([others, _totals_per_hour(cards.read(days).where(is_touched))]))
+        concurrently(
+            spark,
+            partial(cards.replace_partitions, merged),
+            partial(demand.replace_partitions, union_all([others, _totals_per_hour(merged)])),
+        )
 
     staged = stage_taps(taps).select(*_DEMAND_GROUP, "card_hash", "fare_paid", "event_ts")
     return start(staged, write_batch, checkpoint_dir, interval)
@@ -139,10 +149,9 @@ def start_entry_exit_match(
     return start(taps.where(is_timely("timestamp")).select(*_RECENT_TAP), write_batch, checkpoint_dir, interval)
 
 
-def _totals_per_card(taps: DataFrame) -> DataFrame:
-    return taps.groupBy(*_DEMAND_GROUP, "data", "hour", "card_hash").agg(
-        F.expr("count(*) AS taps"), F.expr("count(fare_paid) AS fares"), F.expr("sum(fare_paid) AS paid")
-    )
+def _totals_per_card(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("taps", "fares", "paid"))
+    return parts.groupBy(*_DEMAND_GROUP, "data", "hour", "card_hash", "batch_no").agg(*sums)
 
 
 def _totals_per_hour(card_totals: DataFrame) -> DataFrame:

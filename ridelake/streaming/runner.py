@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions import ColumnLike
 from ridelake.functions.time import as_instant, minutes_between
 from ridelake.session import default_settings
-from ridelake.sources.files import qualified
+from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import Columns, ddl
+from ridelake.sources.tables import Table
 
 # Jobs that forget the past use only records that land within this many minutes of their instant.
 TIMELY_MINUTES = 10
@@ -20,9 +20,6 @@ TIMELY_MINUTES = 10
 # Spark drops records at the watermark too, so it trails by a little more than the longest timely delay.
 WATERMARK_DELAY = f"{TIMELY_MINUTES * 60 + 1} seconds"
 
-# Stored rows are found by their bucket, so this number must not change for an existing table.
-_BUCKETS = 8
-
 # A query copies the session's settings when it starts, and gets these where the session has none.
 _QUERY_DEFAULTS = {
     # A batch without data only evicts state, which the next batch with data does as well.
@@ -31,14 +28,9 @@ _QUERY_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# In a mounted folder, Hadoop already keeps checksums and renames are atomic. Spark's own means to both
-# start several processes per state file there.
-_MOUNTED_FOLDER_DEFAULTS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+
+class RewrittenTableError(RuntimeError):
+    """Files that a streaming job had read were replaced by others with the same rows."""
 
 
 def watch_parquet(spark: SparkSession, folder: str, columns: Columns, **options: str) -> DataFrame:
@@ -46,6 +38,19 @@ def watch_parquet(spark: SparkSession, folder: str, columns: Columns, **options:
     return spark.readStream.schema(ddl(columns)).options(**options).parquet(folder)
 
 
+def follow(table: Table, checkpoint_dir: str) -> DataFrame:
+    """A stream of a table's rows and of those appended later, for the job that has this checkpoint.
+
+    A file source cannot tell rewritten rows from new ones. So once the table is rebuilt, reprocessed or
+    compacted, the job refuses to go on.
+    """
+    bookmarks = RunLog(table.spark, f"{checkpoint_dir}/followed")
+    if not bookmarks.size():
+        bookmarks.append(journal=table.journal.folder, entries_read=table.journal.size())
+    _refuse_rewritten(table.spark, checkpoint_dir)
+    return watch_parquet(table.spark, table.path, table.columns)
+
+
 def is_timely(instant: ColumnLike) -> Column:
     """Whether a record landed in time, and not before it happened.
 
@@ -55,11 +60,6 @@ def is_timely(instant: ColumnLike) -> Column:
     return minutes_between(instant, as_instant("landed_at")).between(0, TIMELY_MINUTES)
 
 
-def bucket_of(key: str) -> Column:
-    """A partition for tables that have no date to be partitioned by."""
-    return F.pmod(F.hash(key), F.lit(_BUCKETS))
-
-
 def start(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint_dir: str, interval: str | None
 ) -> StreamingQuery:
@@ -68,13 +68,27 @@ def start(
     With an ``interval`` such as ``"30 seconds"`` the job keeps running. Without, it works off what
     has arrived and ends.
     """
+    spark = stream.sparkSession
+
+    def write_unless_rewritten(rows: DataFrame, batch_no: int) -> None:
+        _refuse_rewritten(spark, checkpoint_dir)
+        write_batch(rows, batch_no)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    spark, defaults = stream.sparkSession, dict(_QUERY_DEFAULTS)
-    if qualified(spark, checkpoint_dir).startswith("file:"):
-        defaults |= _MOUNTED_FOLDER_DEFAULTS
-    if spark.sparkContext.master.startswith("local"):
-        # Every batch commits every state partition, and one machine gains nothing from Spark's 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, defaults):
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_unless_rewritten).trigger(**trigger)
+    with default_settings(spark, _QUERY_DEFAULTS):
         return writer.option("checkpointLocation", f"{checkpoint_dir}/progress").start()
+
+
+def _refuse_rewritten(spark: SparkSession, checkpoint_dir: str) -> None:
+    """Read on in the journal of any table that a job follows. A rewrite is noted before its files appear."""
+    bookmarks = RunLog(spark, f"{checkpoint_dir}/followed")
+    if last := bookmarks.last():
+        unread = RunLog(spark, last["journal"]).entries(last["entries_read"])
+        if any(entry["rewrites"] for entry in unread):
+            raise RewrittenTableError(
+                f"The table of {last['journal']} was rewritten, and this job would count its rows twice. "
+                "Start it afresh, with a new checkpoint and a new folder for its live table."
+            )
+        if unread:
+            bookmarks.append(journal=last["journal"], entries_read=last["entries_read"] + len(unread))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators.frames import small_frame
 from ridelake.plans.core.cleaning import clean
 from ridelake.sources.feeds import Feed
-from ridelake.sources.schemas import INPUT_TABLES, ddl
+from ridelake.sources.schemas import INPUT_TABLES, TRIP_FIELDS, ddl
 
 MONDAY = date(2026, 1, 5)
 
@@ -90,6 +90,12 @@ def document(*records: Mapping) -> str:
     return json.dumps([{name: value for name, value in record.items() if name != "landed_at"} for record in records])
 
 
+def csv_file(*records: Mapping, newline: str = "\n") -> str:
+    """Trips as the ticketing database would export them, without any quoting."""
+    lines = [",".join(str(record.get(name) or "") for name in TRIP_FIELDS) for record in records]
+    return newline.join([",".join(TRIP_FIELDS), *lines, ""])
+
+
 def write_files(folder: Path, bodies: Mapping[str, str | bytes]) -> str:
     for name, body in bodies.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

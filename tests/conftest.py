@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ridelake.session import build_session
+from ridelake.session import MOUNTED_CHECKPOINT_SETTINGS, build_session
 from ridelake.sources.schemas import INPUT_TABLES
 from tests.comparison import duckdb_over
 
@@ -52,6 +52,7 @@ _ROUGHENING = {
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with an odd offset and summer time, on which no result may depend."""
     settings = {
+        **MOUNTED_CHECKPOINT_SETTINGS,
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",

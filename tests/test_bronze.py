@@ -11,7 +11,7 @@ import pytest
 
 from ridelake.jobs import landing
 from ridelake.plans.quality.bronze_audit import field_census, take_stock
-from ridelake.sources import bronze, trips
+from ridelake.sources import bronze, files, trips
 from ridelake.sources.feeds import GPS, TAPS
 from ridelake.sources.schemas import TRIP_FIELDS
 from tests.builders import MONDAY, at, data_files, frame, reading, tap, trip, write_files
@@ -122,10 +122,28 @@ def test_inventory_counts_every_file_in_bytes(spark, tmp_path):
         "clean/data=2026-01-05/part.parquet": "123",
     }
     assert rows_of(take_stock(spark, write_files(tmp_path, bodies))) == [
-        ("clean", MONDAY, 1, 3, 3, 0),
+        ("clean", None, 1, 3, 3, 0),
         ("gps", MONDAY, 2, 5, 5, 1),
         ("gps", None, 2, 3, 2, 0),
     ]
+    assert rows_of(take_stock(spark, str(tmp_path), date_partitions=True))[0] == ("clean", MONDAY, 1, 3, 3, 0)
+
+
+def test_each_line_of_a_split_file_is_read_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_SPLIT_BYTES", 4)
+    folder = write_files(tmp_path, {"a.txt": "abc\nde\r\n\nfghijklmnop\nq", "empty.txt": ""})
+    lines = files.read_listed_lines(files.list_files(spark, folder), folder)
+    assert rows_of(lines, "offset", "content") == [(0, b"abc"), (4, b"de"), (9, b"fghijklmnop"), (21, b"q")]
+
+
+def test_field_census_counts_a_record_once_and_knows_huge_numbers(spark):
+    body = '[{"lat": 1, "lat": 2, "v1e400": 1e400}, {"lat": 1, "lat": "\\"123"}]'
+    archive = frame(spark, "bronze_files", [{"file_path": "catracas/1.json", "body": body}])
+    assert rows_of(field_census(archive), "field", "json_type", "records") == [
+        ("lat", "number", 2),
+        ("lat", "string", 1),
+        ("v1e400", "number", 1),
+    ]
 
 
 def test_field_census_sees_top_level_fields_of_valid_files(spark):
@@ -177,9 +195,9 @@ def test_neither_card_numbers_nor_the_salt_reach_bronze(spark, tmp_path):
     assert len({pseudonym for _, _, pseudonym in landed}) == 1
 
 
-def test_landing_taps_for_real_needs_a_salt(spark, data_dir, tmp_path):
+def test_landing_taps_for_real_needs_a_salt(spark, tmp_path):
     with pytest.raises(ValueError, match="salt"):
-        landing.land_taps_pseudonymized(spark, data_dir, str(tmp_path))
+        landing.land_taps(frame(spark, "gate_buffer", []), str(tmp_path), salt="")
 
 
 def test_landed_trips_come_back_unchanged(spark, tmp_path):

@@ -10,6 +10,7 @@ import pytest
 
 from ridelake.cli import main
 from ridelake.streaming.fleet import line_windows_table
+from ridelake.streaming.rail import hourly_demand_table
 from tests.builders import at, document, frame, reading, tap, trip, write_files
 from tests.comparison import rows_of
 
@@ -80,6 +81,16 @@ def test_a_live_table_follows_the_streamed_silver(spark, run, tmp_path):
     assert rows_of(line_windows_table(spark, f"{tmp_path}/live").read(), "readings") == [(2,)] * 3
 
 
+def test_a_live_table_refuses_a_rewritten_silver_rather_than_count_twice(spark, run, tmp_path):
+    write_files(tmp_path, {"bronze/catracas/a.json": document(tap("08:00"), tap("08:10"))})
+    follow = "stream-live hourly-demand --silver ~/silver --live ~/live --checkpoint ~/progress"
+    run("clean --bronze ~/bronze --silver ~/silver --feeds catracas")
+    run(follow)
+    run("reprocess --bronze ~/bronze --silver ~/silver --day 2026-01-05 --feed catracas")
+    run(follow, status=1)
+    assert rows_of(hourly_demand_table(spark, f"{tmp_path}/live").read(), "total_eventos") == [(2,)]
+
+
 def test_a_model_takes_its_parameters(run, inputs):
     assert "|inativo" in run("model vehicle_status --data ~/data --set as_of=2026-01-12")
     assert "|ativo" in run("model vehicle_status --data ~/data --set as_of=2026-01-11")

@@ -14,11 +14,12 @@ from ridelake.jobs import Lake, adhoc, incremental, medallion, nightly, quaranti
 from ridelake.jobs.gold import BUILD_TIME, DEMAND, KPIS
 from ridelake.plans.core.cleaning import clean, silver_table
 from ridelake.plans.core.marts import load_kpis
+from ridelake.session import default_settings
 from ridelake.sources.feeds import GPS, TAPS
 from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import TRIP_FIELDS, read_input
-from ridelake.sources.tables import Table
-from tests.builders import MONDAY, at, cleaned, data_files, document, frame, reading, tap, trip, write_files
+from ridelake.sources.tables import Partitions, Table, publish
+from tests.builders import MONDAY, at, cleaned, csv_file, data_files, document, frame, reading, tap, trip, write_files
 from tests.comparison import assert_same_rows, rows_of
 from tests.failures import stopped_at
 
@@ -48,7 +49,48 @@ def test_counters_add_up_and_a_rerun_replaces_the_table(spark, lake):
     stored = silver_table(spark, lake.silver, GPS).read()
     assert rows_of(stored, "seq", "data", "tipo") == [(0, MONDAY, "onibus"), (5, TUESDAY, "onibus")]
     assert stored.select("_processed_at").dropna().distinct().count() == 1
-    assert all(name.endswith(".snappy.parquet") for name in data_files(lake.silver))
+    assert all(name.endswith(".snappy.parquet") for name in data_files(f"{lake.silver}/{GPS.silver_table}"))
+
+
+def test_a_rebuild_that_fails_keeps_the_old_rows(spark, lake):
+    good = spark.range(5).selectExpr("id", "DATE '2026-01-05' AS data")
+    failing = good.selectExpr("IF(id = 3, raise_error('made-up fault'), id) AS id", "data")
+    table = Table(spark, f"{lake.gold}/by_day", {"id": "bigint", "data": "date"}, layout=Partitions.FEW)
+    for name, write in {"by_day": table.overwrite, "whole": lambda rows: publish(rows, "whole", lake.gold)}.items():
+        write(good)
+        with pytest.raises(Exception, match="made-up fault"):
+            write(failing)
+        assert rows_of(spark.read.parquet(f"{lake.gold}/{name}")) == rows_of(good)
+
+
+def test_a_lent_setting_stays_until_its_last_borrower_is_done(spark):
+    first, second = (default_settings(spark, {"ridelake.made.up": value}) for value in "ab")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("ridelake.made.up") == "a"
+    assert spark.conf.get("ridelake.made.up", None) is None
+
+
+def test_each_record_is_either_in_silver_or_in_the_quarantine(spark, data_dir, lake):
+    rejected = silver.quarantine_rejects(spark, data_dir, lake.silver)
+    for feed in (GPS, TAPS):
+        kept = rows_of(silver_table(spark, lake.silver, feed).read(), "seq")
+        aside = rows_of(rejected.where(rejected.source == feed.name), "seq")
+        assert kept and sorted(kept + aside) == rows_of(read_input(spark, data_dir, feed.input_table), "seq")
+
+
+@pytest.mark.parametrize("day", [None, MONDAY], ids=["full build", "build of one day"])
+def test_a_build_and_a_refresh_equal_one_full_build(spark, lake, day):
+    rejected = [tap(event_id="bad fare", fare_paid=-1.0), tap(event_id="bad time", timestamp="junk")]
+    early = frame(spark, "gate_taps", [*rejected, tap(event_id="kept")])
+    if day:
+        silver.write_silver_day(early, TAPS, day, lake.silver)
+    else:
+        silver.write_silver(early, TAPS, lake.silver)
+    later = [tap(event_id=name, seq=10 + n) for n, name in enumerate(["bad fare", "bad time", "kept", "new"])]
+    incremental.merge_load(frame(spark, "gate_taps", later), TAPS, lake.silver, 1)
+    assert rows_of(silver_table(spark, lake.silver, TAPS).read(), "event_id", "seq") == [("kept", 2), ("new", 13)]
 
 
 def test_sources_without_files_write_nothing_and_warn(spark, lake, caplog):
@@ -204,11 +246,6 @@ def test_a_stopped_extract_neither_loses_nor_doubles_trips(spark, lake):
     assert first_run.items() < data_files(f"{lake.bronze}/viagens").items()
 
 
-def csv_file(*records, newline="\n"):
-    lines = [",".join(str(record.get(name) or "") for name in TRIP_FIELDS) for record in records]
-    return newline.join([",".join(TRIP_FIELDS), *lines, ""])
-
-
 def test_trip_files_are_parsed_strictly_and_the_first_valid_copy_wins(spark, lake):
     # The damage is made up for the test.
     malformed = [
@@ -217,6 +254,8 @@ def test_trip_files_are_parsed_strictly_and_the_first_valid_copy_wins(spark, lak
         trip("too dear", fare_paid="10000.00"),
         trip("day first", trip_date="05/01/2026"),
         trip("year only", trip_date="2026"),
+        trip("half a cent", fare_paid="5.555"),
+        trip("no time of day", departure_ts="2026-01-05"),
         trip("too long a ride", duration_min=40000),
         trip("open quote", line_id='"L1'),
     ]
@@ -230,20 +269,27 @@ def test_trip_files_are_parsed_strictly_and_the_first_valid_copy_wins(spark, lak
     second = [trip("T2"), trip("T1", line_id=" L1 ", arrival_ts=at("07:00"))]
     bodies = {
         "viagens/a/1 +.csv": csv_file(*malformed, *first) + "too,few\n",
-        "viagens/b.csv": csv_file(*second, newline="\r\n"),
+        "viagens/b/_retry.csv": csv_file(*second, newline="\r\n"),
     }
     counters = trips.clean_trip_files(spark, write_files(Path(lake.bronze), bodies), lake.silver)
 
     assert counters == silver.Counters(
-        "viagens", ilegiveis=8, lidas=7, rejeitadas_nulos=1, rejeitadas_dedup=2, rejeitadas_outras=2, escritas=2
+        "viagens", ilegiveis=10, lidas=7, rejeitadas_nulos=1, rejeitadas_dedup=2, rejeitadas_outras=2, escritas=2
     )
     stored = trips.trips_table(spark, lake.silver).read()
     assert rows_of(stored, "trip_id", "line_id", "arrival_before_departure", "file_path") == [
-        ("T1", " L1 ", True, "viagens/b.csv"),
+        ("T1", " L1 ", True, "viagens/b/_retry.csv"),
         ("T2", 'L7, "x"', False, "viagens/a/1 +.csv"),
     ]
     aside = rows_of(spark.read.parquet(quarantine.quarantine_folder(lake.silver, "viagens")), "reason", "raw_text")
-    assert len(aside) == 11 and ("malformed", "too,few") in aside
+    assert len(aside) == 13 and ("malformed", "too,few") in aside
+
+
+def test_extracted_trips_reach_silver_unchanged(spark, lake):
+    source = frame(spark, "trips", [trip("A", line_id="two\r\nlines"), trip("B", line_id=""), trip("C", line_id='"\n')])
+    trips.extract_trips(source, lake.bronze, MONDAY)
+    trips.clean_trip_files(spark, lake.bronze, lake.silver)
+    assert rows_of(trips.trips_table(spark, lake.silver).read(), *TRIP_FIELDS) == rows_of(source)
 
 
 def test_changes_replace_move_and_insert_trips_once(spark, lake):

@@ -8,8 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from ridelake.cli import models
+from ridelake.operators.checks import run_checks
+from ridelake.operators.joins import copies_for_salts
 from ridelake.plans.core.cleaning import clean_day
 from ridelake.plans.core.marts import load_kpis
+from ridelake.plans.quality.data_tests import MODEL_CHECKS, load_models
 from ridelake.sources.feeds import GPS
 from ridelake.sources.schemas import read_input
 from ridelake.workspace import shared_folder
@@ -56,6 +59,17 @@ def test_shuffles_are_few_and_no_row_leaves_the_jvm(spark, data_dir, plan_of, na
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_the_data_tests_read_only_their_own_columns_of_the_cleaned_tables(spark, data_dir, plan_of):
+    scanned = re.findall(r"ReadSchema: (.*)", plan_of(run_checks(load_models(spark, data_dir), MODEL_CHECKS)))
+    assert len(scanned) == 4 and not re.search("occupancy_pct|_source|gate_id", "".join(scanned))
+
+
+def test_an_ordinary_key_is_not_copied_while_a_hot_one_is(spark):
+    salted = spark.range(300).selectExpr("IF(id < 100, -1, id) AS key", "id % 32 AS _salt")
+    copies = copies_for_salts(spark.range(-1, 1000).toDF("key"), salted, ["key"]).groupBy("key").count()
+    assert dict(copies.collect()) == {-1: 32, **dict.fromkeys(range(100, 300), 1)}
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 
 from ridelake.jobs.quarantine import quarantine_table
+from ridelake.operators.frames import small_frame
 from ridelake.plans.core.cleaning import silver_table
 from ridelake.sources.feeds import BIKES, GPS, TAPS
 from ridelake.streaming import bikes, fleet, incidents, ingest, rail
+from ridelake.streaming.keyed import KeyedTable
 from ridelake.streaming.runner import watch_parquet
 from tests.builders import at, bike, cleaned, document, frame, reading, tap, write_files
 from tests.comparison import assert_same_rows, rows_of
@@ -189,6 +191,42 @@ def test_the_gauge_falls_where_a_bike_left(replay):
     ]
 
 
+@pytest.mark.parametrize(
+    ("start_job", "feed", "event"),
+    [
+        (fleet.start_fleet_positions, GPS, lambda key, **rest: reading(vehicle_id=key, **rest)),
+        (incidents.start_delay_incidents, GPS, lambda key, **rest: reading(status="delayed", **rest)),
+        (rail.start_hourly_demand, TAPS, lambda key, **rest: tap(event_id=key, **rest)),
+    ],
+    ids=["positions", "incidents", "demand"],
+)
+def test_a_row_dated_2000_leaves_all_other_rows_unread_and_unwritten(spark, tmp_path, start_job, feed, event):
+    def deliver(record):
+        rows = cleaned(spark, feed, [record])
+        rows.write.mode("append").parquet(f"{tmp_path}/watched")
+        stream = watch_parquet(spark, f"{tmp_path}/watched", dict(rows.dtypes))
+        start_job(stream, f"{tmp_path}/job/live", f"{tmp_path}/job/checkpoint").awaitTermination()
+
+    deliver(event("first"))
+    # Made-up damage, on which any read of the earlier files would fail.
+    earlier = list((tmp_path / "job").rglob("*.parquet"))
+    for path in earlier:
+        path.write_bytes(b"unreadable")
+    deliver(event("second", timestamp="2000-01-01T00:00:00Z"))
+    assert earlier and all(path.read_bytes() == b"unreadable" for path in earlier)
+
+
+def test_a_keyed_table_survives_repeated_batches_around_its_ring(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path / "table"), "key", {"key": "int", "value": "int"}, ring=2), {}
+    for batch_no, keys in enumerate([[1, 2], [3], [2], [], [4]]):
+        changed = small_frame(spark, [(key, batch_no) for key in keys], "key int, value int")
+        for _ in range(2):
+            table.upsert(changed, batch_no)
+        assert dict(rows_of(table.read(before=batch_no))) == expected
+        expected |= dict.fromkeys(keys, batch_no)
+    assert dict(rows_of(table.read())) == expected
+
+
 def test_an_entry_waits_for_its_exit_and_loses_it_to_a_tap_in_between(spark, replay, tmp_path):
     batches = [
         [
