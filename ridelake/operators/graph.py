@@ -68,7 +68,8 @@ def shortest_paths(edges: DataFrame, source: object) -> DataFrame:
         offers = lookup(edges, frontier, ["src"], ["dst"], how="inner").selectExpr(
             "dst AS id", "struct(path.cost + bigint(weight) AS cost, path.hops + 1 AS hops, true AS improved) AS path"
         )
-        reached = paths.union(offers).groupBy("id").agg(F.min("path").alias("path"))
+        known = paths.withColumn("path", F.col("path").withField("improved", F.lit(False)))
+        reached = known.union(offers).groupBy("id").agg(F.min("path").alias("path"))
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
