@@ -7,8 +7,10 @@ so a lost executor costs a part of one round.
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,31 +27,42 @@ _EDGES_PER_PART = 100_000
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """``id`` and ``rank`` of every node, for distinct edges with a ``weight``. The ranks sum to 1.
 
-    What is not passed along edges, which for a node without any is its whole value, goes to all nodes
-    alike. At each checkpoint the values are rescaled so that this comes to 1 per node. The steps end
-    when one changes no value by more than the share ``tolerance``.
+    A node without outgoing edges passes its value to all nodes alike. That only scales the solution, so
+    the value is let go during the steps and restored by normalising. The steps end when one changes no
+    value by more than the share ``tolerance``.
+
+    Each checkpoint goes on from the mixture of its steps that changes least, which saves most steps where
+    a network falls into loosely joined parts. Should that ever fail to help, plain steps take over.
     """
     totals = edges.groupBy(F.expr("src AS id")).agg(F.expr("sum(weight) AS leaving"), F.expr("count(*) AS degree"))
     parts = f"int(nvl(degree, 0) DIV {_EDGES_PER_PART} + 1) AS parts"
     senders = store(nodes.select("id").join(totals, "id", "left").selectExpr("id AS src", "leaving", parts), "nodes")
-    own = ["parts", f"if(leaving IS NULL, 1D, 1 - {damping}D) AS let_go"]
     shares = lookup(edges, senders, ["src"], ["dst"]).selectExpr(
         "src", "pmod(hash(dst), parts) AS part", "dst", f"{damping}D * weight / leaving AS share"
     )
     # A loop without a share keeps each node's row alive through a step, with what is known about the node.
-    loops = senders.selectExpr("src", "0 AS part", "src AS dst", "0D AS share", *own)
-
-    with cached(union_all([shares, loops]).repartition("src", "part").sortWithinPartitions("src", "part")) as links:
-        values, unsettled = senders.selectExpr("src", "1D AS value", *own), True
-        while unsettled:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                values = _pass_on(values, links)
-            moved = F.expr(f"count_if(abs(value - before) > {tolerance}D * value)")
-            stored, (unsettled, total, shared) = materialize_and_measure(
-                values, moved, F.sum("value"), F.expr("avg(value * let_go)")
-            )
-            values = stored.withColumn("value", F.col("value") / F.lit(shared))
-    return stored.select(F.expr("src AS id"), (F.col("value") / F.lit(total)).alias("rank"))
+    loops = senders.selectExpr("src", "0 AS part", "src AS dst", "0D AS share", "parts")
+    links = store(union_all([shares, loops]), "links").repartition("src", "part").sortWithinPartitions("src", "part")
+
+    steps = range(_STEPS_PER_CHECKPOINT)
+    changes, latest = [f"(value{step + 1} - value{step})" for step in steps], f"value{len(steps)}"
+    measures = [
+        f"count_if(abs({changes[-1]}) > {tolerance}D * {latest})",
+        f"sum({latest})",
+        f"sum(abs({changes[-1]}))",
+        *(f"sum({one} * {other})" for one in changes for other in changes),
+    ]
+    values, to_beat = senders.selectExpr("src", "parts", "1D AS value0"), math.inf
+    with cached(links):
+        while True:
+            for step in steps:
+                values = _pass_on(values, links, step)
+            stored, (unsettled, total, change, *products) = materialize_and_measure(values, *map(F.expr, measures))
+            if not unsettled:
+                return stored.select(F.expr("src AS id"), (F.col(latest) / F.lit(total)).alias("rank"))
+            to_beat = damping * change if change < to_beat else 0
+            mixed = " + ".join(f"{weight}D * value{step + 1}" for step, weight in enumerate(_calmest_mix(products)))
+            values = stored.selectExpr("src", "parts", f"{mixed if to_beat else latest} AS value0")
 
 
 def shortest_paths(edges: DataFrame, source: object) -> DataFrame:
@@ -105,12 +118,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(members, names, ["root"], ["id"]).drop("root")
 
 
-def _pass_on(values: DataFrame, links: DataFrame) -> DataFrame:
-    """One step of PageRank: each node gets 1 and its shares of the values of its predecessors."""
-    sent = values.selectExpr("src", "value", "explode(sequence(0, parts - 1)) AS part")
-    gathered = ["1 + sum(share * value) AS value", "max(nvl2(parts, value, NULL)) AS before"]
-    kept = ["max(parts) AS parts", "max(let_go) AS let_go"]
-    return links.join(sent, ["src", "part"]).groupBy(F.expr("dst AS src")).agg(*map(F.expr, gathered + kept))
+def _pass_on(values: DataFrame, links: DataFrame, step: int) -> DataFrame:
+    """One step of PageRank: beside its earlier values, each node gets 1 and its shares of its predecessors'."""
+    earlier = [f"value{number}" for number in range(step + 1)]
+    sent = values.selectExpr("src", *earlier, "explode(sequence(0, parts - 1)) AS part")
+    kept = ["max(parts) AS parts", *(f"max(nvl2(parts, {name}, NULL)) AS {name}" for name in earlier)]
+    gathered = f"1 + sum(share * value{step}) AS value{step + 1}"
+    return links.join(sent, ["src", "part"]).groupBy(F.expr("dst AS src")).agg(*map(F.expr, [*kept, gathered]))
+
+
+def _calmest_mix(products: list[float]) -> list[float]:
+    """The weights, adding up to 1, under which changes with these inner products cancel best (reduced rank method)."""
+    gram = np.reshape(products, (_STEPS_PER_CHECKPOINT, -1))
+    weights = np.linalg.solve(gram / np.trace(gram) + 1e-14 * np.eye(len(gram)), np.ones(len(gram)))
+    return (weights / weights.sum()).tolist()
 
 
 def _follow(rows: DataFrame, node: str, merges: DataFrame, salt_by: str) -> DataFrame:
