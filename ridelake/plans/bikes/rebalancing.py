@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from ridelake.functions.geo import great_circle_km, hilbert_index
 from ridelake.functions.time import HOUR_SECONDS, utc_date, utc_hour
 from ridelake.operators.frames import union_all
+from ridelake.plans.bikes.docks import dock_counts
 from ridelake.plans.bikes.usage import last_reading_per, rebuild_trips
 from ridelake.plans.core.loading import load_clean
 from ridelake.sources.feeds import BIKES
-from ridelake.workspace import materialize
+from ridelake.sources.schemas import INPUT_TABLES, no_rows, read_input
+from ridelake.workspace import materialize, store
 
 PLAN_HOUR = 3
 
@@ -29,10 +31,11 @@ PRIOR_DEPARTURES = 0.5
 _STATION = ["station_id", "lat", "lon", "stock", "target"]
 
 
-def nightly_targets(readings: DataFrame, history_days: int = 14) -> DataFrame:
+def nightly_targets(readings: DataFrame, docks: DataFrame | None = None, history_days: int = 14) -> DataFrame:
     """Per ``night`` and station in use: its ``stock``, recent ``departures`` and ``target``.
 
     A night's targets add up to its stock; the largest remainders get the bikes that do not divide evenly.
+    With ``docks``, no bike is brought to a station that has none free, and the others share its claim.
     """
     docked = readings.withColumn("night", utc_date(_until_plan("timestamp")))
     fresh = docked.where(utc_hour(_until_plan("timestamp")) >= 24 - STALE_HOURS)
@@ -50,21 +53,14 @@ def nightly_targets(readings: DataFrame, history_days: int = 14) -> DataFrame:
         .withColumn("age", F.expr(f"explode(sequence(0, {history_days - 1}))"))
         .selectExpr("date_add(night, age) AS night", "station_id", "departures")
     )
-    night = Window.partitionBy("night")
-    claim = F.col("departures") + PRIOR_DEPARTURES
-    by_remainder = night.orderBy(F.desc(F.col("share") % 1), F.desc("stock"), "station_id")
-    left_over = F.col("fleet") - F.sum(F.floor("share")).over(night)
-    return (
+    stations = (
         union_all([stock, history])
         .where("station_id IS NOT NULL")
         .groupBy("night", "station_id")
         .agg(F.expr("count(stock) AS stock"), F.expr("coalesce(sum(departures), 0) AS departures"))
-        .withColumn("fleet", F.sum("stock").over(night))
-        .where("fleet > 0")
-        .withColumn("share", F.col("fleet") * claim / F.sum(claim).over(night))
-        .withColumn("target", F.floor("share") + (F.row_number().over(by_remainder) <= left_over).cast("int"))
-        .drop("fleet", "share")
     )
+    sizes = dock_counts(no_rows(readings.sparkSession, INPUT_TABLES["bike_docks"]) if docks is None else docks)
+    return _shared_out(stations.join(sizes, "station_id", "left")).select(*stations.columns, "target")
 
 
 def station_locations(readings: DataFrame) -> DataFrame:
@@ -102,13 +98,44 @@ def plan_moves(targets: DataFrame, locations: DataFrame, tours: int = 32) -> Dat
     )
 
 
+def load_bike_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("bike_id", "timestamp", "seq", "status", "station_id", "lat", "lon")
+    return store(load_clean(spark, data_dir, BIKES).select(*columns), "bike-history")
+
+
 def bike_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's moves of bikes from stations with a surplus to those that would run short."""
-    columns = ("bike_id", "timestamp", "seq", "status", "station_id", "lat", "lon")
-    readings = materialize(load_clean(spark, data_dir, BIKES).select(*columns))
+    readings = load_bike_history(spark, data_dir)
     return plan_moves(nightly_targets(readings), station_locations(readings))
 
 
+def rebalancing_within_docks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`bike_rebalancing_plan`, but no move fills a station beyond its registered docks."""
+    readings = load_bike_history(spark, data_dir)
+    return plan_moves(nightly_targets(readings, read_input(spark, data_dir, "bike_docks")), station_locations(readings))
+
+
+def _shared_out(stations: DataFrame) -> DataFrame:
+    """Add each station's ``target``: the same multiple of its claim as all others get, as far as it has room.
+
+    Stations fill up in the order of their room per claim. Whichever number of the first is taken as full,
+    the multiple that this leaves for the rest is never too large, and the largest is right.
+    """
+    night = Window.partitionBy("night")
+    claim, room = F.col("departures") + PRIOR_DEPARTURES, F.expr("nvl2(docks, greatest(docks, stock), fleet)")
+    full_sooner = night.orderBy(room / claim, "station_id").rowsBetween(Window.unboundedPreceding, -1)
+    taken, claimed = (F.coalesce(F.sum(value).over(full_sooner), F.lit(0)) for value in (room, claim))
+    by_remainder = night.orderBy(F.desc(F.col("share") % 1), F.desc("stock"), "station_id")
+    left_over = F.col("fleet") - F.sum(F.floor("share")).over(night)
+    return (
+        stations.withColumn("fleet", F.sum("stock").over(night))
+        .where("fleet > 0")
+        .withColumn("multiple", (F.col("fleet") - taken) / (F.sum(claim).over(night) - claimed))
+        .withColumn("share", F.least(claim * F.max("multiple").over(night), room))
+        .withColumn("target", F.floor("share") + (F.row_number().over(by_remainder) <= left_over).cast("int"))
+    )
+
+
 def _tours(locations: DataFrame, count: int) -> DataFrame:
     """Each station's place ``on_tour`` in so many tours: space-filling curves over the map turned by even angles."""
     turned = (

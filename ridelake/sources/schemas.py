@@ -89,6 +89,8 @@ INPUT_TABLES: Mapping[str, Columns] = {
     "stops": {"stop_id": "string", "stop_name": "string", "modal": "string", "lat": "double", "lon": "double"},
     "routes": {"line_id": "string", "line_name": "string", "modal": "string", "stop_ids": "array<string>"},
     "timetable": {"line_id": "string", "weekday": "int", "departures": "array<int>"},
+    "bike_stations": {"station_id": "string", "station_name": "string", "lat": "double", "lon": "double"},
+    "bike_docks": {"dock_id": "bigint", "station_id": "string"},
 }
 
 

@@ -123,6 +123,17 @@ def test_bikes_go_to_the_nearby_stations_that_riders_leave_from(spark):
     ]
 
 
+def test_a_station_without_free_docks_passes_its_claim_on(spark):
+    origins = ["busy"] * 4 + ["calm"] * 2
+    rides = [bike(bike_id=f"ridden{n}", station_id=name, status="in_use") for n, name in enumerate(origins)]
+    parked = [bike("02:00", day=6, bike_id=f"parked{n}", station_id="depot") for n in range(15)]
+    silver = cleaned(spark, BIKES, rides + parked)
+    docks = frame(spark, "bike_docks", [{"station_id": name} for name in ["busy"] * 3 + ["depot", None]])
+    for limits, shares in [(None, [9, 5, 1]), (docks, [3, 10, 2])]:
+        targets = rebalancing.nightly_targets(silver, limits)
+        assert rows_of(targets, "station_id", "target") == list(zip(["busy", "calm", "depot"], shares))
+
+
 def test_the_moves_bring_every_station_exactly_to_its_target_and_more_tours_shorten_them(spark, rough_data_dir):
     readings = load_clean(spark, rough_data_dir, BIKES)
     targets = materialize(rebalancing.nightly_targets(readings).where("stock != target"))
