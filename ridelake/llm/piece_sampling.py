@@ -30,18 +30,31 @@ _IDS_AT_ONCE = 1 << 20
 def sample_pieces(
     docs: DataFrame, model_path: str, alpha: float = 0.5, seed: int = 0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Add or replace ``piece_ids``: one sampled segmentation of each whole text.
+    """Add or replace ``piece_ids``, one sampled segmentation of each whole text, and whether it is ``lossless``.
 
     The same seed, key and text give the same ids on any partitioning and in any retry; take a new
     ``seed`` for each epoch. ``alpha`` 0 makes all segmentations equally likely, and a large one leaves
-    only the best. A null text gives null and an empty one no ids. Null is a key like any other, and
-    repeated rows get equal ids. The text is not normalised, and a character without a piece is spelled
-    in bytes, so the model must have byte fallback.
+    only the best. A null text gives null ids and an empty one none. Null is a key like any other, and
+    repeated rows get equal ids.
+
+    The text is not normalised, and a character without a piece is spelled in bytes, so the model must
+    have byte fallback. Each sample is decoded on the spot, and only a text that is no UTF-8 differs.
     """
     vocabulary = broadcast(docs.sparkSession, Vocabulary.load(model_path))
-    sample = text_function(lambda texts, seeds: vocabulary.value.sample(texts, seeds.to_numpy(), alpha), "array<int>")
-    ids = sample(whole_text(text), F.xxhash64(F.lit(seed).cast("long"), F.col(key).cast("string")))
-    return docs.withColumn("piece_ids", F.when(F.col(text).isNotNull(), ids))
+
+    def there_and_back(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        ids = vocabulary.value.sample(texts, seeds.to_numpy(), alpha)
+        return pa.StructArray.from_arrays([ids, vocabulary.value.decode(ids)], ["ids", "decoded"])
+
+    row_seed = F.xxhash64(F.lit(seed).cast("long"), F.col(key).cast("string"))
+    sample = text_function(there_and_back, "ids array<int>, decoded binary")(whole_text(text), row_seed)
+    original = F.col(text).cast("string").cast("binary")
+    return docs.withColumn("piece_ids", sample).withColumns(
+        {
+            "piece_ids": F.when(original.isNotNull(), F.col("piece_ids.ids")),
+            "lossless": original.isNull() | (F.col("piece_ids.decoded") == original),
+        }
+    )
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids: str = "piece_ids") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.llm import token_counts
 from ridelake.llm.corpus import in_fold, read_table
 from ridelake.llm.packing import cut_documents, pack
-from ridelake.llm.piece_sampling import decode_pieces, sample_pieces
+from ridelake.llm.piece_sampling import sample_pieces
 from ridelake.llm.quality_classifier import fit_quality_model, score_quality
 from ridelake.llm.quality_rules import judge, measure
 from ridelake.llm.sharding import assign_shards, shard_names, write_shards
@@ -26,9 +26,8 @@ TOXICITY_HOLD_OUT = (4, 2)
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's sampled ``piece_ids``, their number, and whether decoding them is ``lossless``."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    round_trip = decode_pieces(sample_pieces(read_table(spark, data_dir, "documents"), model), model)
-    return round_trip.selectExpr("doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "decoded <=> text AS lossless")
+    sampled = sample_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return sampled.selectExpr("doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "lossless")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

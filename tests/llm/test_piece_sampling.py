@@ -70,7 +70,7 @@ def test_odd_rows_decode_exactly_here_and_in_the_sentencepiece_library(spark, mo
     library = SentencePieceProcessor(model_file=model_path)
     assert len(rows) == len(odd_rows())
     for row in rows:
-        assert (row.decoded, row.group) == (row.text, "mine")
+        assert (row.decoded, row.lossless, row.group) == (row.text, True, "mine")
         assert row.piece_ids is None if row.text is None else library.decode(row.piece_ids) == row.text
 
 
