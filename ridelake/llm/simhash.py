@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ridelake.llm.batches import bounds_of, slices, text_function, whole_text
 from ridelake.operators.graph import component_roots
 from ridelake.operators.joins import lookup
+from ridelake.session import task_count
 from ridelake.workspace import store
 
 _SHINGLES_AT_ONCE = 1 << 15
@@ -40,7 +41,8 @@ def fingerprint(text: str = "text", shingle_words: int = 3) -> Column:
 
     Words are the runs between ASCII white space, with A to Z in lower case. Every shingle votes with
     its XXH64 (seed 42) as often as it occurs, and a bit is 1 if more than half have it. A text with too
-    few words is one shingle. A null text, or one without words, has the fingerprint 0.
+    few words is one shingle, and all shingles of a long one vote. A null text, or one without words, has
+    the fingerprint 0.
     """
 
     def of_text(content: bytes) -> np.ndarray:
@@ -91,14 +93,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def group_fingerprints(rows: DataFrame, grid: PopcountGrid) -> DataFrame:
     """Add ``component_id`` to rows that have a ``doc_id`` and a ``fingerprint``."""
     rows = store(rows, "fingerprints")
-    classes = store(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "classes")
+    by_fingerprint = rows.groupBy("fingerprint")
+    classes = store(by_fingerprint.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
     roots = component_roots(grid.links(classes)).withColumnRenamed("id", "fingerprint")
-    members = store(classes.join(roots, "fingerprint"), "members")
+    in_company = classes.join(roots, "fingerprint", "left").where("copies > 1 OR root IS NOT NULL")
+    members = store(in_company.withColumn("root", F.coalesce("root", "fingerprint")), "members")
     names = members.groupBy("root").agg(F.min("first").alias("name"))
-    named = lookup(members, names, ["root"], ["fingerprint"]).select("fingerprint", "name")
-    components = classes.join(named, "fingerprint", "left").selectExpr("fingerprint", "nvl(name, first) AS component_id")
-    grouped = lookup(rows, store(components, "components"), ["fingerprint"], ["doc_id"])
-    return grouped.select(*rows.columns, "component_id")
+    named = store(lookup(members, names, ["root"], ["fingerprint"]).select("fingerprint", "name"), "components")
+    grouped = lookup(rows, named, ["fingerprint"], ["doc_id"])
+    return grouped.select(*rows.columns, F.coalesce("name", "doc_id").alias("component_id"))
 
 
 @dataclass(frozen=True)
@@ -143,8 +146,10 @@ class PopcountGrid:
             axes = self._segments[grid::grids]
             steps = [("true", 0, 0), ("false", 0, 0), *(("false", self._mask([low]), low) for low in axes)]
             visits += [f"struct({grid}, {self._mask(axes)}L, {home}, {axis}L, {low})" for home, axis, low in steps]
+        # Each row turns into dozens, which Spark cannot know when it sizes the tasks of a scan.
+        spread = fingerprints.select("fingerprint").repartition(task_count(fingerprints.sparkSession), "fingerprint")
         return (
-            fingerprints.select("fingerprint", self.embed(F.col("fingerprint")).alias("point"))
+            spread.withColumn("point", self.embed(F.col("fingerprint")))
             .selectExpr("*", f"inline(array({', '.join(visits)})) AS (grid, axes, resides, axis, low)")
             .withColumn("step", F.expr("(shiftleft(point, 1) | shiftleft(1L, low)) & axis & ~point"))
             .where("axis = 0 OR step != 0")
