@@ -6,11 +6,14 @@ folder and read again, so a lost executor never costs more than a part of one st
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.llm.corpus import read_table
+from ridelake.llm.packing import assemble, pack
 from ridelake.llm.quality_rules import drop_low_quality
-from ridelake.llm.queries import packing_plan, toxicity_model
+from ridelake.llm.queries import packing_plan, toxicity_model, training_pieces
 from ridelake.llm.simhash import drop_near_duplicates
 from ridelake.llm.toxicity import drop_toxic
 from ridelake.workspace import store
@@ -46,7 +49,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents. Extra columns pass the filters, and no documents give no rows."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that :func:`run` plans, one to a row and with their token ids."""
+    return assemble(pack(training_pieces(_apply(STAGES[:-1], spark, sf_dir))))
+
+
+def _apply(stages: Sequence[tuple[str, Callable[..., DataFrame]]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.batches import runs
 from ridelake.llm.tokenizing import ID_BYTES, token_ids
+from ridelake.session import task_count
 from ridelake.workspace import store
 
 SEQUENCE_TOKENS = 4096
@@ -58,7 +59,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int =
     queued = (
         stored.where(fits)
         .select(F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools)).alias("pool"), F.struct("*").alias("row"))
-        .repartition(pools, "pool")
+        .repartition(min(pools, task_count(pieces.sparkSession)), "pool")
         .sortWithinPartitions("pool", F.desc("row.length"), "row.doc_id", "row.piece")
     )
 

@@ -34,8 +34,8 @@ def sample_pieces(
 
     The same seed, key and text give the same ids on any partitioning and in any retry; take a new
     ``seed`` for each epoch. ``alpha`` 0 makes all segmentations equally likely, and a large one leaves
-    only the best. A null text gives null ids and an empty one none. Null is a key like any other, and
-    repeated rows get equal ids.
+    only the best. A null text gives null ids, an empty one none, and a long one is sampled whole. Null is
+    a key like any other, repeated rows get equal ids, other columns pass through, and no rows give none.
 
     The text is not normalised, and a character without a piece is spelled in bytes, so the model must
     have byte fallback. Each sample is decoded on the spot, and only a text that is no UTF-8 differs.

@@ -93,7 +93,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add or replace ``score``, from 0 to 1, which depends on nothing but the whole ``text``.
 
     A null or empty text scores the examples' base rate, and without examples every text scores 0.5.
-    All examples that tie with the last neighbour vote. Repeated rows are each scored.
+    All words of a long text count, and all examples that tie with the last neighbour vote. Repeated rows
+    are each scored, other columns pass through whatever they hold, and no rows give no rows.
     """
     shared = broadcast(docs.sparkSession, model)
     score = text_function(lambda texts: pa.array(shared.value.score(texts)), "double")

@@ -20,7 +20,8 @@ from ridelake.workspace import store
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_nonletters")
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_nonletters")
 
 # Each statistic under a transformation that evens out its variance, and the least spread that it is granted.
 # Most clean texts have no symbols or repeats at all, so without that a single one would be infinitely unusual.
@@ -80,9 +81,10 @@ def judge(measured: DataFrame, confidence: float = 0.9999, support: float = 0.6,
     them. ``distance`` is a document's Mahalanobis distance from that, null if it failed. It is kept if
     it lies in the ellipsoid that would hold the ``confidence`` share of normally distributed peers.
 
-    Exact copies and repeated rows count once in an estimate and share a verdict. Length is no
-    statistic. Null is a language or source like any other. The sources with fewer than ``min_peers``
-    texts in a language are pooled, and among just a handful of peers nobody is an outlier.
+    Exact copies and repeated rows count once in an estimate and share a verdict. No text is
+    rejected for being long. Null is a language or source like any other. The sources with fewer than
+    ``min_peers`` texts in a language are pooled, and among just a handful of peers nobody is an outlier.
+    Other columns pass through, and no rows give no rows.
     """
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     vector = ", ".join(f"{statistic} / {spread}D" for statistic, spread in _STATISTICS.items())

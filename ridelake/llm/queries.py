@@ -10,7 +10,7 @@ from ridelake.llm.corpus import in_fold, read_table
 from ridelake.llm.packing import cut_documents, pack
 from ridelake.llm.piece_sampling import sample_pieces
 from ridelake.llm.quality_classifier import fit_quality_model, score_quality
-from ridelake.llm.quality_rules import judge, measure
+from ridelake.llm.quality_rules import BASE_COUNTS, judge, measure
 from ridelake.llm.sharding import assign_shards, shard_names, write_shards
 from ridelake.llm.simhash import near_duplicate_groups
 from ridelake.llm.token_store import TokenStore
@@ -46,8 +46,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, whether the quality rules keep it, and its ``distance`` from its peers."""
     judged = judge(measure(read_table(spark, data_dir, "documents")).drop("text"))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+    return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "distance")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -62,10 +61,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, in_fold(*TOXICITY_HOLD_OUT), REJECTION_THRESHOLD)
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of some documents, each closed by id 1, in pieces of at most 4,096."""
+    return cut_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of every piece of some documents in sequences of 4,096 tokens, with a checksum for its ids."""
-    pieces = cut_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

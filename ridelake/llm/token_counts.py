@@ -24,7 +24,11 @@ _TOTALS = "source string, lang string, tokenizer_version string, n_documents lon
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The count of each row's whole text, with its ``doc_id``. A null or empty text has no tokens."""
+    """The count of each row's whole text, however long, with its ``doc_id``.
+
+    A null or empty text has no tokens. Repeated rows are each counted, other columns are left out, and
+    no rows give no counts.
+    """
     n_tokens = F.length(token_ids(docs.sparkSession, tokenizer_path)) / ID_BYTES
     return _counts(docs, tokenizer_version(tokenizer_path), n_tokens)
 

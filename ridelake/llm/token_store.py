@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from ridelake.llm.batches import bounds_of, broadcast, cut, runs, text_slices, whole_text
 from ridelake.llm.tokenizing import ID_BYTES, ID_TYPE, Encoder
 from ridelake.llm.wavelet import BLOCK_WORDS, BitPlane, WaveletMatrix, blocks_for
+from ridelake.session import task_count
 from ridelake.sources.files import arrow_location
 from ridelake.workspace import store
 
@@ -186,9 +187,8 @@ class TokenStore:
                     yield pa.record_batch(question(open_shard(entry["file"]), entry["start"]))
 
         # A manifest row stands for a whole file, so the tasks must not be merged by the size of their rows.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         entries = self.manifest().select("file", "start")
-        return entries.repartitionByRange(tasks, "start").mapInArrow(answers, schema)
+        return entries.repartitionByRange(task_count(self.spark), "start").mapInArrow(answers, schema)
 
     def _opener(self) -> Callable[[str], Shard]:
         file_system, base = arrow_location(self.spark, self.folder)

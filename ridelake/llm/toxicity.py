@@ -163,8 +163,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace ``score``: the chance that the whole ``text`` is toxic, judged by nothing else.
 
-    A null or empty text is scored with all features at 0. Equal texts score equally, repeated rows are
-    each scored, and a model that saw no toxic example scores everything 0.
+    A null or empty text is scored with all features at 0, and all words of a long one count. Equal texts
+    score equally, and a model that saw no toxic example scores everything 0. Repeated rows are each
+    scored, other columns pass through whatever they hold, and no rows give no rows.
     """
     shared = broadcast(docs.sparkSession, model)
     score = text_function(lambda texts: pa.array(shared.value.score(texts)), "double")
@@ -214,8 +215,8 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         bounds = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, terms.dictionary.take(term))
 
-    cells = [(fold, label) for fold in range(_FOLDS) for label in (0, 1)]
-    votes = F.array(*(F.expr(f"nvl(sum(if(fold = {fold} AND label = {label}, weight, 0)), 0)") for fold, label in cells))
+    cells = [f"fold = {fold} AND label = {label}" for fold in range(_FOLDS) for label in (0, 1)]
+    votes = F.array(*(F.expr(f"nvl(sum(if({cell}, weight, 0)), 0)") for cell in cells))
     totals = np.reshape(examples.agg(votes).first()[0], (_FOLDS, 2))
     clean_texts, toxic_texts = totals.sum(axis=0).tolist()
     # Leaving a fold out may improve a term's odds, so the candidates need only a fraction of the full ratio.

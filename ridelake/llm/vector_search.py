@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.batches import bounds_of, broadcast, runs
+from ridelake.session import task_count
 from ridelake.workspace import store, store_and_measure
 
 _BLOCK_ROWS = 1024
@@ -111,7 +112,7 @@ class PivotIndex:
             return (
                 self._segmented()
                 .unionByName(probes, allowMissingColumns=True)
-                .repartition(int(asking.sparkSession.conf.get("spark.sql.shuffle.partitions")), "segment")
+                .repartition(task_count(asking.sparkSession), "segment")
                 .sortWithinPartitions("segment", F.asc_nulls_last("radius"), "vec_id")
                 .mapInArrow(in_segments, schema)
             )
@@ -123,8 +124,8 @@ class PivotIndex:
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
     def _segmented(self) -> DataFrame:
-        segments = self.pivots.segments
-        first, count = (F.lit(values.tolist())[F.col("pivot").cast("int")] for values in (bounds_of(segments), segments))
+        segments, pivot = self.pivots.segments, F.col("pivot").cast("int")
+        first, count = (F.lit(values.tolist())[pivot] for values in (bounds_of(segments), segments))
         segment = first + F.pmod(F.xxhash64("vec_id"), count)
         return self.entries.select(segment.alias("segment"), "radius", "vec_id", "vector")
 

@@ -36,3 +36,11 @@ def test_stage_by_stage(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
+
+
+def test_the_sequences_are_those_of_the_plan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    folder = write_folder(spark, tmp_path, [(n, prose(n, 300 * n)) for n in range(10)], [])
+    sequences = corpus_pipeline.training_sequences(spark, folder).selectExpr("sequence_id", "ids", "inline(pieces)")
+    found = sequences.selectExpr("sequence_id", "offset", "doc_id", "crc32(substring(ids, 4 * offset + 1, 4 * length))")
+    assert rows_of(found) == rows_of(corpus_pipeline.run(spark, folder), "sequence_id", "offset", "doc_id", "ids_crc32")

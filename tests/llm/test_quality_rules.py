@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from ridelake.llm.corpus import read_table
-from ridelake.llm.quality_rules import COUNTS, drop_low_quality, judge, measure
+from ridelake.llm.quality_rules import BASE_COUNTS, drop_low_quality, judge, measure
 from ridelake.llm.queries import quality_verdicts
 from ridelake.llm.robust_covariance import chi_square_quantile, fit_ellipsoids, with_distance
 from ridelake.operators.frames import small_frame
@@ -34,7 +34,7 @@ def test_counts(spark):
     jumbles = [(100 + n, "".join(rng.choices(parts, k=n % 40))) for n in range(300)]
     rows = [*odd_rows(), *jumbles, (50, "go " * 50_000), (51, "a a a"), (52, "a a a a")]
     measured = measure(with_clashing_columns(documents(spark, rows), "n_words", "text_hash"))
-    assert_same_rows(rows_of(measured, "doc_id", *COUNTS[:5]), [(doc_id, *plain_counts(text)) for doc_id, text in rows])
+    assert_same_rows(rows_of(measured, "doc_id", *BASE_COUNTS), [(n, *plain_counts(text)) for n, text in rows])
 
 
 def test_chi_square_quantiles_are_those_of_the_tables():
