@@ -177,6 +177,12 @@ def _merge_trips(spark: SparkSession, args: Arguments) -> None:
     trips.merge_changes(read_input(spark, args.data, "trip_changes"), args.silver)
 
 
+@_command("line-service", "--data", "--gold", "--rows")
+def _line_service(spark: SparkSession, args: Arguments) -> None:
+    """Write each line's daily punctuality, passengers and headway from the corrected trips."""
+    trips.line_service_daily(spark, args.data, args.gold).show(args.rows)
+
+
 @_command("build", "--silver", "--gold")
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Rebuild both marts from Silver and list the models."""
