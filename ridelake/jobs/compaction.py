@@ -32,6 +32,8 @@ def compact(table: Table, max_rows: int = 1_000_000) -> list[str]:
     A partition that is like that already is left alone. The others are written beside the table and
     then swapped in one by one. If a run stops in the middle of a swap, the next one completes it.
     """
+    if not table.exists():
+        return []
     _finish_swap(table)
     level = table.partition_by[0]
     sizes = store(table.read().groupBy(level, F.col("_metadata.file_path").alias("_file")).count(), "file-sizes")

@@ -11,11 +11,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.numeric import sum_or_zero
+from ridelake.functions.time import utc_date
 from ridelake.jobs.gold import DEMAND, KPIS, MARTS, expose_models
 from ridelake.operators.checks import unique_together
 from ridelake.operators.frames import union_all
@@ -138,17 +140,24 @@ class StarSchema:
 
     def _catch_up(self, name: str, sources: Sequence[Table], rebuild: Callable[[Days], None], in_full: bool) -> None:
         """Rebuild the days that the sources' journals name after a table's bookmark, or all if it has none."""
-        bookmarks = RunLog(self.spark, f"{self.gold_dir}/_bookmarks/{name}")
-        last = bookmarks.last()
-        read = last["entries_read"] if last else [0] * len(sources)
-        unread = [source.journal.entries(skip) for source, skip in zip(sources, read)]
-        changed = [entry["partitions"] for entries in unread for entry in entries]
-        if in_full or last is None or None in changed:
+        read, unread = self._journal_entries(name, sources)
+        changed, is_new = [entry["partitions"] for entry in unread], not self._bookmarks(name).size()
+        if in_full or is_new or None in changed:
             rebuild(None)
         elif any(changed):
             rebuild(sorted(set().union(*changed)))
-        if changed or last is None:
-            bookmarks.append(entries_read=[skip + len(entries) for skip, entries in zip(read, unread)])
+        if changed or is_new:
+            self._bookmarks(name).append(entries_read=read)
+
+    def _bookmarks(self, name: str) -> RunLog:
+        return RunLog(self.spark, f"{self.gold_dir}/_bookmarks/{name}")
+
+    def _journal_entries(self, name: str, sources: Sequence[Table]) -> tuple[list[int], list[dict]]:
+        """The length of each source's journal, and all their entries after a table's bookmark."""
+        last = self._bookmarks(name).last()
+        skips = last["entries_read"] if last else [0] * len(sources)
+        unread = [source.journal.entries(skip) for source, skip in zip(sources, skips)]
+        return [skip + len(entries) for skip, entries in zip(skips, unread)], list(chain(*unread))
 
     def _rebuild(self, fact: DailyTable, sources: Sequence[Table], model: Callable[..., DataFrame], days: Days) -> None:
         """Rebuild days of a fact each of which depends on the same day of its sources alone."""
@@ -162,7 +171,8 @@ class StarSchema:
         """A reading may close, split or lengthen a trip of another day, so trips are compared, not days replaced.
 
         Each bike with a reading on these days has its trips rebuilt from there on, or from the start of
-        the stored trip that was under way then.
+        the stored trip that was under way then. If Silver was rewritten, readings may also have gone, so
+        all trips that had not ended before these days are rebuilt too.
         """
         readings, table = self._silver(BIKES), BIKE_TRIPS_FACT.at(self.spark, self.gold_dir)
         if days is None:
@@ -173,6 +183,8 @@ class StarSchema:
         under_way = lookup(table.read(), earliest, ["bike_id"], ["start_seq"], "inner").where(
             "end_ts IS NULL OR end_ts >= since.timestamp"
         )
+        if any(entry["rewrites"] for entry in self._journal_entries(BIKE_TRIPS_FACT.name, [readings])[1]):
+            under_way = table.read().where(F.col("end_ts").isNull() | (utc_date("end_ts") >= min(days)))
         starts = earliest.union(under_way.selectExpr("bike_id", opening)).groupBy("bike_id")
         bikes, (first_day,) = store_and_measure(starts.agg(F.min("since").alias("since")), "bikes", F.min("since.data"))
 

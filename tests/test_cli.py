@@ -11,7 +11,7 @@ import pytest
 from ridelake.cli import main
 from ridelake.streaming.fleet import line_windows_table
 from ridelake.streaming.rail import hourly_demand_table
-from tests.builders import at, document, frame, reading, tap, trip, write_files
+from tests.builders import at, bike, document, frame, reading, tap, trip, write_files
 from tests.comparison import rows_of
 
 
@@ -57,6 +57,30 @@ def test_the_nightly_command_tells_a_scheduler_of_a_missing_day(run, inputs):
     run("nightly --data ~/data --bronze ~/bronze --silver ~/silver --gold ~/gold --day 2026-01-06", status=1)
 
 
+def test_landed_files_reach_the_star_schema_through_a_night_and_a_compaction(spark, run, inputs, tmp_path):
+    answer = {"timestamp": "2026-01-05T08:00:00Z", "precip_mm": 1.5, "landed_at": at("08:01")}
+    for name, records in {"bike_readings": [bike(status="in_use")], "weather": [answer]}.items():
+        frame(spark, name, records).write.parquet(f"{tmp_path}/data/{name}.parquet")
+    for name in ("timetable", "stops", "trip_changes"):
+        frame(spark, name, []).write.parquet(f"{tmp_path}/data/{name}.parquet")
+    for command in ("land-gps", "land-bikes", "land-weather", "land-taps --salt-file ~/salt"):
+        run(f"{command} --data ~/data --bronze ~/bronze")
+    layers = "--data ~/data --silver ~/silver --gold ~/gold"
+    run(f"nightly-files {layers} --bronze ~/bronze --day 2026-01-05", status=1)
+    for path in (tmp_path / "bronze").rglob("*.json"):
+        os.utime(path, (at("09:00").replace(tzinfo=UTC).timestamp(),) * 2)
+    run(f"nightly-files {layers} --bronze ~/bronze --day 2026-01-05 --lines-from gps_onibus catracas bikes_iot")
+    run("merge-trips --data ~/data --silver ~/silver")
+    run("clean-weather --bronze ~/bronze --silver ~/silver")
+    run("compact ~/silver/gps_onibus_clean --max-rows 1")
+    run(f"refresh-facts {layers}")
+    run(f"build-star {layers} --day 2026-01-05")
+    assert "|L001|" in run("line-service --data ~/data --gold ~/gold").replace(" ", "")
+    assert "|B1 " in run('sql "SELECT bike_id FROM fct_trips_bikes" --gold ~/gold')
+    assert "|2 " in run('sql "SELECT leituras FROM fct_posicoes_diarias" --gold ~/gold')
+    assert "|1.5 " in run("model weather_gap_fill --data ~/silver")
+
+
 def test_a_refresh_takes_in_one_day_of_landing_and_a_reprocess_all_of_them(run, tmp_path):
     landed = {5: [tap("08:00")], 6: [tap("08:00"), tap("08:10")], 7: [tap("09:00")]}
     bodies = {f"bronze/catracas/ano=2026/mes=01/dia=0{day}/a.json": document(*taps) for day, taps in landed.items()}

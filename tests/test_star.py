@@ -86,6 +86,15 @@ def test_a_correction_and_late_bike_readings_change_their_own_days_and_no_other(
     assert rows_of(trips_daily(spark, lake.silver).selectExpr("day(trip_date)")) == [(3,), (5,), (6,)]
 
 
+def test_a_bike_trip_opens_again_when_its_closing_reading_is_withdrawn(spark, lake):
+    star = StarSchema(lake.silver, lake.gold, frame(spark, "timetable", []))
+    loads = [[bike(day=4, status="in_use"), bike()], [bike(seq=-1, lat=95.0)]]
+    for load_no, (load, end) in enumerate(zip(loads, [at("08:00"), None])):
+        merge_load(frame(spark, "bike_readings", load), BIKES, lake.silver, load_no)
+        star.refresh_facts()
+        assert rows_of(star.facts()["fct_trips_bikes"], "start_ts", "end_ts") == [(at("08:00", day=4), end)]
+
+
 def test_a_night_takes_in_what_missed_and_stopped_nights_left(spark, lake):
     def land(moment, day, **bodies):
         for source, body in bodies.items():
@@ -141,6 +150,7 @@ def test_weather_files_of_any_layout_become_the_table_that_models_read(spark, la
 
 def test_compaction_gives_the_fewest_files_and_survives_a_stop_in_mid_swap(spark, lake):
     path = f"{lake.silver}/events"
+    assert compaction.compact(trips.trips_table(spark, lake.silver)) == []
     for day, count, parts in [(4, 3, 1), (5, 23, 7), (6, 12, 1), (7, 4, 2)]:
         loads = spark.range(0, count, 1, parts).selectExpr("nullif(id, 1) AS id", f"make_date(2026, 1, {day}) AS data")
         loads.write.parquet(path, mode="append", partitionBy="data")

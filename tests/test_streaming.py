@@ -216,6 +216,13 @@ def test_a_row_dated_2000_leaves_all_other_rows_unread_and_unwritten(spark, tmp_
     assert earlier and all(path.read_bytes() == b"unreadable" for path in earlier)
 
 
+def test_a_batch_writes_only_the_stations_that_its_bikes_left_or_reached(spark, replay, tmp_path):
+    batches = [[bike(bike_id=f"B{n}", station_id=f"ST-{n}") for n in range(5)], [bike("09:00", station_id="ST-3")]]
+    replay(bikes.start_bike_gauge, bikes.gauge_table, BIKES, batches)
+    written = spark.read.parquet(f"{tmp_path}/live/bike_gauge").where("batch_no = 1")
+    assert rows_of(written, "station_id", "available") == [("ST-1", 0), ("ST-3", 2)]
+
+
 def test_a_keyed_table_survives_repeated_batches_around_its_ring(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path / "table"), "key", {"key": "int", "value": "int"}, ring=2), {}
     for batch_no, keys in enumerate([[1, 2], [3], [2], [], [4]]):
