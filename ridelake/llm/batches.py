@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 # A slice holds this many bytes, or one longer text. Each row is charged a little, which also bounds their number.
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 _ROW_BYTES = 1 << 10
 
 

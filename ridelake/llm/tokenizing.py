@@ -112,7 +112,7 @@ class ChunkMemo:
     _FILLING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.int64)
     _MULTIPLIERS = np.array([0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x369DEA0F31A53F85])
 
-    def __init__(self, slot_bits: int = 21, max_result_bytes: int = 48 << 20) -> None:
+    def __init__(self, slot_bits: int = 20, max_result_bytes: int = 32 << 20) -> None:
         self.slot_bits, self.max_result_bytes = slot_bits, max_result_bytes
         self._forget()
 
