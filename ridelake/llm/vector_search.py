@@ -185,7 +185,7 @@ class Pivots:
 
 
 class Segment:
-    """Vectors of one pivot in the order of their distance from it, cut into annuli."""
+    """Vectors of one pivot in the order of their distance from it, cut into annuli. Counts the pairs ``compared``."""
 
     def __init__(self, entries: pa.Table, centre: np.ndarray, annulus_rows: int) -> None:
         self.centre = centre
