@@ -7,8 +7,8 @@ version that it replaces moves to ``_replaced``, where it stays until a retentio
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 
@@ -81,9 +81,10 @@ class Table:
 
     @property
     def journal(self) -> RunLog:
-        """An entry ahead of each write: the ``partitions`` whose rows it changes, and whether it ``rewrites`` files.
+        """For each write, the ``partitions`` whose rows it changes and whether it ``rewrites`` files.
 
-        No list of partitions stands for all of them.
+        No list of partitions stands for all of them. A write is noted before it begins, in case it is
+        stopped, and again when it ends, for any job that read the journal in the meantime.
         """
         return RunLog(self.spark, _beside(self.path, "_journals"))
 
@@ -124,14 +125,14 @@ class Table:
         if only_if():
             if other:
                 swap_in(self.spark, draft._folder("true"), other.path)
-            self._note(None, rewrites=self.exists())
             files.make_folder(self.spark, draft._folder("false"))
-            swap_in(self.spark, draft._folder("false"), self.path)
+            with self._noted(None, rewrites=self.exists()):
+                swap_in(self.spark, draft._folder("false"), self.path)
 
     def append(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
         """Add rows. ``partitions`` are those that they belong to, if known."""
-        self._note(partitions, rewrites=False)
-        self._write(self._arranged(rows), "append")
+        with self._noted(partitions, rewrites=False):
+            self._write(self._arranged(rows), "append")
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Replace the folders that ``rows`` belong to, and take away those of ``partitions`` that get no rows.
@@ -139,13 +140,12 @@ class Table:
         New files are staged and swapped in once all tasks succeeded, so ``rows`` may read this table.
         """
         named, written = {str(value) for value in partitions}, Observation()
-        if self.is_followed:
-            folders = map(self._folder, named) if named else [self.path]
-            self._note(named or None, rewrites=any(files.exists(self.spark, folder) for folder in folders))
+        folders = map(self._folder, named) if named else [self.path]
         observed = self._arranged(rows).observe(written, self.partitions_seen())
-        self._write(observed, "overwrite", partitionOverwriteMode="dynamic")
-        for value in named - set(written.get["partitions"]):
-            swap_in(self.spark, None, self.path, f"{self.partition_by[0]}={value}")
+        with self._noted(named or None, rewrites=any(files.exists(self.spark, folder) for folder in folders)):
+            self._write(observed, "overwrite", partitionOverwriteMode="dynamic")
+            for value in named - set(written.get["partitions"]):
+                swap_in(self.spark, None, self.path, f"{self.partition_by[0]}={value}")
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert rows in place of stored ones with the same key, rewriting only their partitions.
@@ -160,9 +160,14 @@ class Table:
             inserted = changes.where("NOT is_retired") if "is_retired" in changes.columns else changes
             self.replace_partitions(others.unionByName(self._conformed(inserted)), touched)
 
-    def _note(self, partitions: Iterable[object] | None, rewrites: bool) -> None:
+    @contextmanager
+    def _noted(self, partitions: Iterable[object] | None, rewrites: bool) -> Iterator[None]:
+        entry = {"partitions": partitions and sorted(map(str, partitions)), "rewrites": rewrites}
+        if self.is_followed:
+            self.journal.append(**entry)
+        yield
         if self.is_followed:
-            self.journal.append(partitions=partitions and sorted(map(str, partitions)), rewrites=rewrites)
+            self.journal.append(**entry)
 
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
