@@ -10,15 +10,19 @@ Manhattan distance and then verified bit by bit. Three things keep it linear in
 equal fingerprints are joined once, a crowded cell is cut into tiles of bounded size, and tiles report
 only as many links as it takes to connect what they found.
 
+Unrelated fingerprints also meet by chance, and their pairs grow with the square of the corpus. The more
+fingerprints there are, the more axes each grid therefore gets, at the price of more grids.
+
 Each count is written in unary in its segment's bits. A point is thus one 64-bit number, and the
 Manhattan distance of two is the number of bits in which they differ.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice, repeat
+from dataclasses import dataclass, replace
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +34,14 @@ from ridelake.llm.batches import bounds_of, slices, text_function, whole_text
 from ridelake.operators.graph import component_roots
 from ridelake.operators.joins import lookup
 from ridelake.session import task_count
-from ridelake.workspace import store
+from ridelake.workspace import store, store_and_measure
 
 _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 20
 
+# Roughly how many pairs a task compares in the time that it takes to send a fingerprint to one cell.
+_PAIRS_PER_VISIT = 100
+
 
 def fingerprint(text: str = "text", shingle_words: int = 3) -> Column:
     """The SimHash of each whole text, as a signed 64-bit number.
@@ -93,9 +100,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def group_fingerprints(rows: DataFrame, grid: PopcountGrid) -> DataFrame:
     """Add ``component_id`` to rows that have a ``doc_id`` and a ``fingerprint``."""
     rows = store(rows, "fingerprints")
-    by_fingerprint = rows.groupBy("fingerprint")
-    classes = store(by_fingerprint.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
-    roots = component_roots(grid.links(classes)).withColumnRenamed("id", "fingerprint")
+    counted = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    classes, (n_classes,) = store_and_measure(counted, "classes", F.count("*"))
+    roots = component_roots(grid.sized_for(n_classes).links(classes)).withColumnRenamed("id", "fingerprint")
     in_company = classes.join(roots, "fingerprint", "left").where("copies > 1 OR root IS NOT NULL")
     members = store(in_company.withColumn("root", F.coalesce("root", "fingerprint")), "members")
     names = members.groupBy("root").agg(F.min("first").alias("name"))
@@ -110,12 +117,47 @@ class PopcountGrid:
 
     ``segment_bits`` divides 64. The counts of wide segments bunch around their mean and crowd few
     cells, so narrow ones filter best. ``tile_rows`` is the size that both sides of a tile aim at.
-    Neither changes which fingerprints end up connected.
+    ``overlap`` is how many parts of the other grids' axes a grid takes in besides its own. None of
+    them changes which fingerprints end up connected.
     """
 
     max_distance: int = 3
     segment_bits: int = 2
     tile_rows: int = 512
+    overlap: int = 0
+
+    @property
+    def grids(self) -> list[list[int]]:
+        """The axes of each grid. Two points within the distance are at most one step apart in some grid.
+
+        The axes are dealt into so many shares that one of them sees at most one step. The rest are cut into
+        parts, and leaving out the right ``max_distance - 1`` of those hides all steps but one.
+        """
+        shares, parts = self.max_distance // 2 + 1, self.overlap + max(self.max_distance - 1, 0)
+        grids = []
+        for share in range(shares):
+            own = self._segments[share::shares]
+            rest = [low for low in self._segments if low not in own]
+            for chosen in combinations(range(parts), self.overlap):
+                grids.append([*own, *(low for part in chosen for low in rest[part::parts])])
+        return grids
+
+    @property
+    def meeting_chance(self) -> float:
+        """How often a random fingerprint is expected to probe a cell in which another one resides."""
+        counts = np.array([math.comb(self.segment_bits, ones) for ones in range(self.segment_bits + 1)], float)
+        chances = counts / counts.sum()
+        equal, next_up = chances @ chances, chances[1:] @ chances[:-1]
+        return sum(equal ** (len(axes) - 1) * (equal + len(axes) * next_up) for axes in self.grids)
+
+    def sized_for(self, n_fingerprints: int) -> PopcountGrid:
+        """This join with as much more overlap as makes it cheaper for that many distinct fingerprints."""
+
+        def cost(join: PopcountGrid) -> float:
+            return _PAIRS_PER_VISIT * sum(map(len, join.grids)) + n_fingerprints * join.meeting_chance
+
+        finer = replace(self, overlap=self.overlap + 1)
+        return finer.sized_for(n_fingerprints) if cost(finer) < cost(self) else self
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """``src`` and ``dst`` of edges that connect distinct fingerprints just as all their near pairs would."""
@@ -140,10 +182,8 @@ class PopcountGrid:
 
         The cells before need no probe, since their residents probe this one.
         """
-        grids = self.max_distance // 2 + 1
         visits = []
-        for grid in range(grids):
-            axes = self._segments[grid::grids]
+        for grid, axes in enumerate(self.grids):
             steps = [("true", 0, 0), ("false", 0, 0), *(("false", self._mask([low]), low) for low in axes)]
             visits += [f"struct({grid}, {self._mask(axes)}L, {home}, {axis}L, {low})" for home, axis, low in steps]
         # Each row turns into dozens, which Spark cannot know when it sizes the tasks of a scan.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -59,13 +60,39 @@ def test_a_whole_table(spark, data_dir):
     assert rows_of(simhash_groups(spark, data_dir)) == [(n, f"{bits % 2**64:016x}", name) for n, bits, name in expected]
 
 
-@pytest.mark.parametrize("grid", [PopcountGrid(), PopcountGrid(4, segment_bits=16, tile_rows=8)], ids=repr)
+@pytest.mark.parametrize(
+    "grid", [PopcountGrid(), PopcountGrid(overlap=1), PopcountGrid(4, segment_bits=16, tile_rows=8)], ids=repr
+)
 def test_the_grid_loses_no_link(spark, grid):
     rows = random_walks(900)
     found = group_fingerprints(small_frame(spark, rows, "doc_id long, fingerprint long"), grid)
     assert_same_rows(rows_of(found), grouped_by_all_pairs(rows, grid.max_distance))
 
 
+@pytest.mark.parametrize("overlap", range(3))
+@pytest.mark.parametrize("max_distance", range(5))
+def test_any_steps_within_the_distance_leave_neighbours_in_some_grid(max_distance, overlap):
+    grids = [set(axes) for axes in PopcountGrid(max_distance, overlap=overlap).grids]
+    for steps in combinations_with_replacement(range(0, 64, 2), max_distance):
+        assert any(sum(step in axes for step in steps) <= 1 for axes in grids)
+
+
+def test_the_meeting_chance_is_that_of_random_points():
+    join, size = PopcountGrid(segment_bits=8, overlap=1), 400_000
+    probes, residents = np.random.default_rng(0).binomial(8, 0.5, (2, size, 8))
+    offsets = [(residents - probes)[:, np.array(axes) // 8] for axes in join.grids]
+    meetings = sum(((offset.min(axis=1) >= 0) & (offset.sum(axis=1) <= 1)).sum() for offset in offsets)
+    assert meetings / size == pytest.approx(join.meeting_chance, rel=0.1)
+
+
+def test_grids_get_finer_only_for_a_corpus_that_would_crowd_them():
+    plain = PopcountGrid()
+    assert plain.sized_for(0) == plain.sized_for(10**8) == plain
+    # The counts of two random 2-bit segments are equal 3 times in 8, and the second is one higher 2 times in 8.
+    by_hand = 2 * sum((3 / 8) ** axes * (1 + axes * 2 / 3) for axes in (22, 21, 21))
+    assert plain.sized_for(5 * 10**10).meeting_chance == pytest.approx(by_hand)
+
+
 def test_a_hot_group_is_cut_into_tiles_and_gives_few_links_without_any_broadcast(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "0")
