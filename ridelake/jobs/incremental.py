@@ -16,6 +16,7 @@ from ridelake.jobs.quarantine import DAMAGE, quarantine_table
 from ridelake.jobs.silver import Counters, logged, ready_to_store, write_silver_day
 from ridelake.operators.frames import cached, union_all
 from ridelake.operators.joins import same_key
+from ridelake.operators.key_ranges import covering_ranges, in_ranges
 from ridelake.plans.core.cleaning import (
     arrival_order,
     first_copies,
@@ -178,11 +179,12 @@ def _firsts_over_history(records: DataFrame, feed: Feed, silver: Table, rejected
     if not (silver.exists() or rejected.exists()):
         return load.withColumns({"is_new": F.lit(True), "displaces_day": F.lit(None).cast("date")})
 
-    # Only stored keys that can match are read: those in the load's range, and of its dates if a key has one.
+    # Only stored keys that can match are read: those in the load's ranges, and of its dates if a key has one.
     key, place = stored_key(feed), F.struct(*arrival_order(records))
-    dates = F.collect_set(utc_date(parse_instant("timestamp"))) if "timestamp" in feed.key else F.lit(None)
-    days, lowest, highest = records.agg(dates.cast("array<string>"), F.min(feed.key[-1]), F.max(feed.key[-1])).first()
-    held, blocking = (table.read(days).where(F.col(key[-1]).between(lowest, highest)) for table in (silver, rejected))
+    dates = F.collect_set(utc_date(parse_instant("timestamp"))).cast("array<string>")
+    days = records.agg(dates).first()[0] if "timestamp" in feed.key else None
+    may_match = in_ranges(key[-1], covering_ranges(records, feed.key[-1]))
+    held, blocking = (table.read(days).where(may_match) for table in (silver, rejected))
     return (
         load.join(held.select(*key, place.alias("_held"), F.expr("data AS _held_day")), key, "left")
         .join(blocking.groupBy(*key).agg(F.min(place).alias("_blocking")), key, "left")

@@ -119,6 +119,7 @@ def bearing_on(records: DataFrame, feed: Feed, day: date) -> DataFrame:
     near = records.where(f"timestamp >= '{day - timedelta(days=1)}' AND timestamp < '{day + timedelta(days=2)}'")
     if "timestamp" not in feed.key:
         # A key's first copy may bear any date. Keys that grow with time still narrow down where it can be.
+        # The range must have no gaps, since the day's records with an unreadable time are known only by lying in it.
         lowest, highest = near.agg(F.min(feed.key[0]), F.max(feed.key[0])).first()
         near = records.where(F.col(feed.key[0]).between(lowest, highest))
     return near
