@@ -22,14 +22,14 @@ MAX_RIDE_MINUTES = 120
 # Added to the observed rides of every pair of stations, so that unseen pairs can take up flow too.
 PRIOR_RIDES = 0.1
 
-_CARD_TIMELINE = Timeline(("card_hash",), "timestamp", ties=("seq",), slice_seconds=600)
+CARD_TIMELINE = Timeline(("card_hash",), "timestamp", ties=("seq",), slice_seconds=600)
 
 
 def with_exit(taps: DataFrame, carry: Sequence[str] = ("station_id",)) -> DataFrame:
     """Add ``exit`` to each entry whose card's very next tap is an exit in time. It is null on all other taps."""
     in_time = minutes_between("timestamp", "next.timestamp") <= MAX_RIDE_MINUTES
     is_ride = F.expr("direction = 'ENTRY' AND next.direction = 'EXIT'") & in_time
-    linked = with_next(taps, _CARD_TIMELINE, ("direction", *carry))
+    linked = with_next(taps, CARD_TIMELINE, ("direction", *carry))
     return linked.withColumn("exit", F.when(is_ride, F.col("next"))).drop("next")
 
 

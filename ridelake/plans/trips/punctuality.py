@@ -115,12 +115,17 @@ def least_punctual_lines(punctuality: DataFrame, since: date, count: int) -> Dat
     return top_rows(means, [F.round("media_otp", 6), "line_id"], count)
 
 
+def departure_gaps(trips: DataFrame) -> DataFrame:
+    """For each distinct departure of a line, the microseconds to the next of its service day: ``gap``, or null."""
+    key = ("line_id", "trip_date")
+    departures = trips.select(*key, "departure_ts").dropna().distinct().withColumn("at", as_instant("departure_ts"))
+    return with_next(departures, Timeline(key, "at")).select(*key, micros_between("at", "next.at").alias("gap"))
+
+
 def headways(trips: DataFrame) -> DataFrame:
     """The gaps between successive distinct departures of each line within a service day."""
     key = ("line_id", "trip_date")
-    departures = trips.select(*key, "departure_ts").dropna().distinct().withColumn("at", as_instant("departure_ts"))
-    gap = micros_between("at", "next.at").alias("gap")
-    counts = materialize(with_next(departures, Timeline(key, "at")).groupBy(*key, gap).count())
+    counts = materialize(departure_gaps(trips).groupBy(*key, "gap").count())
     totals = counts.groupBy(*key).agg(
         F.expr("sum(count) AS departures"), F.expr("sum(gap * count) AS span"), F.expr("max(gap) AS longest")
     )
