@@ -6,17 +6,22 @@ folder and read again, so a lost executor never costs more than a part of one st
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridelake.llm.cli import main
 from ridelake.llm.corpus import read_table
 from ridelake.llm.packing import assemble, pack
 from ridelake.llm.quality_rules import drop_low_quality
 from ridelake.llm.queries import packing_plan, toxicity_model, training_pieces
 from ridelake.llm.simhash import drop_near_duplicates
 from ridelake.llm.toxicity import drop_toxic
-from ridelake.workspace import store
+from ridelake.workspace import store_and_measure
+
+log = logging.getLogger(__name__)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +65,10 @@ def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _apply(stages: Sequence[tuple[str, Callable[..., DataFrame]]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in stages:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs, (rows,) = store_and_measure(stage(spark, docs, sf_dir), name, F.count("*"))
+        log.info("%s gave %d rows", name, rows)
     return docs
+
+
+if __name__ == "__main__":
+    main([run, training_sequences])
