@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.frames import small_frame
 from ridelake.operators.joins import lookup
-from ridelake.session import task_count
 from ridelake.sources import files
 from ridelake.sources.tables import Table, draft_of, swap_in
 from ridelake.workspace import store
 
+# A task writes as many whole files as fit in this many rows, and at least one.
+_TASK_ROWS = 1_000_000
+
 
 def stored_table(spark: SparkSession, path: str) -> Table:
     """The table in a folder with one level of partitions, with all the columns that any of its files has."""
@@ -31,6 +37,7 @@ def compact(table: Table, max_rows: int = 1_000_000) -> list[str]:
 
     A partition that is like that already is left alone. The others are written beside the table and
     then swapped in one by one. If a run stops in the middle of a swap, the next one completes it.
+    A larger table gets more tasks, not larger ones.
     """
     if not table.exists():
         return []
@@ -39,18 +46,22 @@ def compact(table: Table, max_rows: int = 1_000_000) -> list[str]:
     sizes = store(table.read().groupBy(level, F.col("_metadata.file_path").alias("_file")).count(), "file-sizes")
     held = sizes.groupBy(level).agg(F.expr("sum(count) AS total"), F.expr("max(count) AS largest"))
     untidy = held.join(count_files(table), level).where(f"files > ceil(total / {max_rows}) OR largest > {max_rows}")
-    partitions = sorted(str(row[level]) for row in untidy.collect())
-    if not partitions:
+    totals = dict(untidy.select(level, "total").collect())
+    if not totals:
         return []
+    partitions, task_rows = sorted(map(str, totals)), max_rows * max(_TASK_ROWS // max_rows, 1)
+    *first_tasks, tasks = accumulate((math.ceil(total / task_rows) for total in totals.values()), initial=0)
+    shares = small_frame(table.spark, zip(totals, first_tasks), f"`{level}` {table.columns[level]}, _first_task int")
 
     # Numbering a partition's rows file after file tells each its new file, so many tasks can share a large one.
     rows_before = F.sum("count").over(Window.partitionBy(level).orderBy("_file")) - F.col("count")
+    starts = sizes.join(F.broadcast(shares), level).select("_file", "_first_task", rows_before.alias("_before"))
     rows = table.read(partitions).selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
-    numbered = lookup(rows, sizes.select("_file", rows_before.alias("_before")), ["_file"], ["_row"])
     arranged = (
-        numbered.withColumn("_target", F.expr(f"(_before + _row) DIV {max_rows}"))
-        .repartition(task_count(table.spark), level, "_target")
-        .sortWithinPartitions(level, "_target", "_before", "_row")
+        lookup(rows, store(starts, "file-starts"), ["_file"], ["_row"])
+        .select(*table.columns, F.expr(f"_first_task * {task_rows}L + _before + _row AS _place"))
+        .repartitionById(tasks, F.expr(f"int(_place DIV {task_rows})"))
+        .sortWithinPartitions(level, "_place")
     )
     draft = draft_of(table.path)
     writer = arranged.select(*table.columns).write.option("maxRecordsPerFile", max_rows)
