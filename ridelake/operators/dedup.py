@@ -5,15 +5,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import ColumnLike
 from ridelake.operators.joins import same_key
 
-_SALTS = 64
+# A key is hot if one row in so many still shows it this often. That decides only which task gets a row.
+_PROBE_STEP, _HOT_SIGHTINGS = 1_000, 20
+
+# The rows that are worth a task of their own while cores are idle, and about the most that a task gets.
+_FEWEST_ROWS, _MOST_ROWS = 10_000, 500_000
 
 
 def keep_first(
@@ -45,28 +50,54 @@ def keep_first_and_count(rows: DataFrame, key: Sequence[str], order: Sequence[st
     )
 
 
-def mark_repeats(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def mark_repeats(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    among: Column | bool = True,
+    notes: DataFrame | None = None,
+) -> DataFrame:
     """Keep every row and add ``repeat_of``: the ``order`` columns of its key's first row, null for that row.
 
-    Copies are salted before they meet their first row, which goes only to the salts that its key uses.
-    A hot key is thus split over many tasks, while an ordinary one is not replicated.
+    ``is_first`` holds for exactly one row of a key. A row that does not meet ``among`` is neither a first
+    nor a repeat. ``notes`` has the key and further columns, whose least values go to the key's first row.
+
+    Rows are shuffled once, into ranges of the key, and come out in its order. A first pass, which runs at
+    once, sizes the tasks and looks for hot keys. Their repeats learn their first row before the shuffle,
+    so that they can be spread over many tasks.
     """
-    place = F.struct(*order)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*order), F.lit(_SALTS)))
-    firsts = (
-        salted.groupBy(*key)
-        .agg(
-            F.min(place).alias("_first"),
-            F.count("*").alias("_copies"),
-            F.expr("bit_or(shiftleft(1L, _salt)) AS _salts_used"),
-        )
-        .where("_copies > 1")
-        .withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        .where("bit_get(_salts_used, _salt) = 1")
-    )
-    return (
-        salted.alias("copy")
-        .join(firsts.alias("first"), same_key("copy", "first", [*key, "_salt"]), "left")
-        .select("copy.*", F.when(place != F.col("_first"), F.col("_first")).alias("repeat_of"))
-        .drop("_salt")
-    )
+    place, noted = F.struct(*order), [name for name in notes.columns if name not in key] if notes else []
+    known, row_count = _with_first_of_hot_keys(rows.withColumn("_competes", F.lit(among)), key, order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    row_count += notes.count() if notes else 0
+    tasks = max(min(row_count // _FEWEST_ROWS + 1, cores), math.ceil(row_count / _MOST_ROWS))
+    salted = known.withColumn("_salt", F.when(~F.col("_competes") | (place != F.col("_first")), F.hash(*order)))
+    both = salted.unionByName(notes, allowMissingColumns=True) if notes else salted
+
+    # Notes have no value for _competes, and so come before the rows of their key.
+    copies = Window.partitionBy(*key, "_salt").orderBy("_competes", *order)
+    so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.coalesce("_first", F.first(F.when(F.col("_competes"), place), ignorenulls=True).over(so_far))
+    marks = {
+        "repeat_of": F.when(F.col("_competes") & (place != first), first),
+        "is_first": F.col("_salt").isNull() & (F.count("_competes").over(so_far) == 1),
+        **{name: F.min(name).over(so_far) for name in noted},
+    }
+    marked = both.repartitionByRange(tasks, *key, "_salt").withColumns(marks)
+    return marked.where("_competes IS NOT NULL").select(*rows.columns, *marks)
+
+
+def _with_first_of_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows, with the place of their key's ``_first`` if it has tens of thousands of copies, and their number."""
+    place, key_hash = F.struct(*order), F.xxhash64(*key)
+    is_probed = F.col("_competes") & (F.xxhash64(*order) % _PROBE_STEP == 0)
+    sightings = rows.groupBy(F.when(is_probed, key_hash).alias("_sighted")).count()
+    is_hot = F.col("_sighted").isNotNull() & (F.col("count") >= _HOT_SIGHTINGS)
+    row_count, any_hot = sightings.agg(F.sum("count"), F.bool_or(is_hot)).first()
+    if not any_hot:
+        return rows.withColumn("_first", F.when(F.lit(False), place)), row_count or 0
+    hot = F.broadcast(sightings.where(is_hot).select("_sighted"))
+    copies = rows.where("_competes").join(hot, key_hash == F.col("_sighted"), "left_semi")
+    firsts = F.broadcast(copies.groupBy(*key).agg(F.min(place).alias("_first")))
+    known = rows.alias("copy").join(firsts.alias("first"), same_key("copy", "first", key), "left")
+    return known.select("copy.*", "_first"), row_count

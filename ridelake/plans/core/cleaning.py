@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.time import parse_instant, utc_date
 from ridelake.operators.dedup import keep_first, keep_first_and_count, mark_repeats
 from ridelake.operators.frames import with_column_once
-from ridelake.operators.joins import lookup
+from ridelake.operators.joins import fits_broadcast, lookup
 from ridelake.sources.feeds import GPS, Feed
 from ridelake.sources.schemas import TRIP_FIELDS, read_input
 from ridelake.sources.tables import Table
@@ -146,15 +146,31 @@ def counters(feed: Feed) -> list[Column]:
     ]
 
 
-def verdicts(records: DataFrame, feed: Feed) -> DataFrame:
-    """Every record, validated, with its ``reason`` and, for a duplicate, the place it is a ``repeat_of``."""
-    complete = mark_repeats(records.where(is_complete(feed)), feed.key, arrival_order(records))
-    incomplete = records.where(~is_complete(feed)).withColumn("_incomplete", F.lit(True))
-    everything = validate(complete.unionByName(incomplete, allowMissingColumns=True), feed)
+def verdicts(records: DataFrame, feed: Feed, notes: DataFrame | None = None) -> DataFrame:
+    """Every record, validated, with its ``reason``, whether it ``is_first`` and the place it is a ``repeat_of``.
+
+    They come in the order of the key's last field, which keeps a day together if that is or follows the time.
+    A first copy also gets the columns that ``notes`` has for its key.
+    """
+    marked = mark_repeats(records, feed.key[::-1], arrival_order(records), is_complete(feed), notes)
+    everything = validate(marked.withColumn("_incomplete", ~is_complete(feed)), feed)
     reason = "CASE WHEN _incomplete THEN 'null_required' WHEN repeat_of IS NOT NULL THEN 'duplicate' ELSE reason END"
     return everything.withColumn("reason", F.expr(reason)).drop("_incomplete")
 
 
+def verdict_counters(feed: Feed) -> dict[str, Column]:
+    """The :func:`counters` by name, as aggregates over :func:`verdicts`."""
+    fates = {
+        "lidas": "true",
+        "rejeitadas_nulos": "reason = 'null_required'",
+        "rejeitadas_dedup": "NOT is_first AND reason IS DISTINCT FROM 'null_required'",
+        "rejeitadas_outras": "is_first AND reason IS NOT NULL",
+        "outliers": f"is_first AND ({feed.outlier or 'false'})",
+        "escritas": "is_first AND reason IS NULL",
+    }
+    return {name: F.count_if(F.expr(fate)) for name, fate in fates.items()}
+
+
 def with_register(rows: DataFrame, feed: Feed, vehicles: DataFrame | None) -> DataFrame:
     """Add what the feed takes from the fleet register. Rows of unknown vehicles stay, with nulls."""
     if not feed.register_columns:
@@ -163,6 +179,11 @@ def with_register(rows: DataFrame, feed: Feed, vehicles: DataFrame | None) -> Da
     return lookup(rows, register.select("vehicle_id", *feed.register_columns), ["vehicle_id"], salt_by=["timestamp"])
 
 
+def register_moves_rows(feed: Feed, vehicles: DataFrame | None) -> bool:
+    """Whether the register is so large that :func:`with_register` may have to shuffle."""
+    return bool(feed.register_columns) and vehicles is not None and not fits_broadcast(vehicles)
+
+
 def standard_fleet(spark: SparkSession, buses: int = 850, lines: int = 120) -> DataFrame:
     """The register for callers without one: numbered buses that cycle through three sizes and the lines."""
     return spark.range(0, buses, 1, 1).selectExpr(

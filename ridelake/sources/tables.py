@@ -22,6 +22,9 @@ from ridelake.sources.files import RunLog
 from ridelake.sources.schemas import Columns, ddl, no_rows
 from ridelake.workspace import materialize_and_measure, new_folder
 
+# Gathering leaves about a file per task or partition. Up to this many times as many are not worth a shuffle.
+_FILES_PER_GATHERED = 3
+
 
 def publish(rows: DataFrame, name: str, gold_dir: str | None = None) -> DataFrame:
     """Rebuild an unpartitioned table in ``gold_dir``, or in a new folder, and return its stored rows."""
@@ -47,6 +50,11 @@ def swap_in(spark: SparkSession, draft: str | None, table_path: str, part: str =
         files.move(spark, draft, place)
 
 
+def with_task(rows: DataFrame) -> DataFrame:
+    """Add ``_task``, the number of the task that holds each row."""
+    return rows.withColumn("_task", F.spark_partition_id())
+
+
 def _beside(table_path: str, folder: str) -> str:
     layer, _, name = table_path.rstrip("/").rpartition("/")
     return f"{layer or '.'}/{folder}/{name}"
@@ -104,6 +112,16 @@ class Table:
         """Aggregate: the partitions that some rows belong to."""
         return F.collect_set(self.partition_by[0]).cast("array<string>").alias("partitions")
 
+    def lie_gathered(self) -> Column:
+        """Aggregate over :func:`with_task`: whether the rows make few files even if each task writes its own."""
+        task, partition = F.col("_task"), F.xxhash64(*self.partition_by)
+        tasks, partitions, pairs = map(F.approx_count_distinct, (task, partition, F.xxhash64(task, partition)))
+        return pairs <= _FILES_PER_GATHERED * (tasks + partitions)
+
+    def taking(self, gathered: bool) -> Table:
+        """The same table, written without a shuffle if the rows :meth:`lie_gathered`."""
+        return replace(self, layout=Partitions.FEW) if gathered else self
+
     def overwrite(
         self,
         rows: DataFrame,
