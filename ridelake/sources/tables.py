@@ -12,7 +12,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import same_key
@@ -172,12 +172,23 @@ class Table:
         moves to another partition takes two changes, of which one retires it from the old partition.
         """
         changes, (touched,) = materialize_and_measure(changes, self.partitions_seen())
-        if touched:
+        if touched and self.layout is Partitions.MANY:
+            self.taking(gathered=True).replace_partitions(self._merged(self.read(touched), changes, key), touched)
+        elif touched:
             stored, outdated = self.read(touched).alias("stored"), changes.select(*key).alias("outdated")
             others = stored.join(outdated, same_key("stored", "outdated", key), "left_anti")
             inserted = changes.where("NOT is_retired") if "is_retired" in changes.columns else changes
             self.replace_partitions(others.unionByName(self._conformed(inserted)), touched)
 
+    def _merged(self, stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows after some changes. The one shuffle in which they meet also gathers the partitions."""
+        is_retired = "is_retired IS NOT FALSE" if "is_retired" in changes.columns else "false"
+        marked = replace(self, columns={**self.columns, "_retires": "boolean"})
+        both = marked._conformed(stored).union(marked._conformed(changes.withColumn("_retires", F.expr(is_retired))))
+        place = list(dict.fromkeys([self.partition_by[0], *key]))
+        is_kept = F.coalesce(~F.col("_retires"), F.count("_retires").over(Window.partitionBy(*place)) == 0)
+        return both.repartitionByRange(*place).withColumn("_is_kept", is_kept).where("_is_kept").select(*self.columns)
+
     @contextmanager
     def _noted(self, partitions: Iterable[object] | None, rewrites: bool) -> Iterator[None]:
         entry = {"partitions": partitions and sorted(map(str, partitions)), "rewrites": rewrites}
