@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from ridelake.functions.time import parse_instant, utc_date
 from ridelake.jobs import Lake
 from ridelake.jobs.gold import KPIS, MARTS, Mart
-from ridelake.jobs.quarantine import DAMAGE, quarantine_table
+from ridelake.jobs.quarantine import DAMAGE, quarantine_table, unreadable
 from ridelake.jobs.silver import Counters, logged, ready_to_store, write_silver_day
 from ridelake.operators.frames import cached, union_all
 from ridelake.operators.joins import same_key
 from ridelake.operators.key_ranges import covering_ranges, in_ranges
 from ridelake.plans.core.cleaning import (
     arrival_order,
-    is_complete,
     register_moves_rows,
     rejected_keys_table,
     silver_table,
@@ -105,7 +104,8 @@ def merge_decoded(
     """Merge the readable records of some decoded files into Silver, and quarantine all that does not get there."""
     with cached(decoded):
         merged = merge_load(readable(decoded), feed, silver_dir, load_no, vehicles)
-        rejected = _all_but(merged.firsts, decoded, feed).withColumn("load_no", F.lit(load_no))
+        dropped = merged.judged.where("reason IS NOT NULL").withColumn("timestamp", F.col("raw_timestamp"))
+        rejected = union_all([unreadable(decoded), dropped]).withColumn("load_no", F.lit(load_no)).hint("rebalance")
         quarantine_table(decoded.sparkSession, silver_dir, feed).replace_partitions(rejected)
     return merged
 
@@ -208,14 +208,3 @@ def _stored_rivals(records: DataFrame, feed: Feed, silver: Table, rejected: Tabl
     held, blocking = (table.read(days).where(may_match) for table in (silver, rejected))
     rivals = held.select(*key, place, "data").union(blocking.select(*key, place, F.lit(None)))
     return rivals.toDF(*feed.key, "_rival", "_held_day")
-
-
-def _all_but(firsts: DataFrame, decoded: DataFrame, feed: Feed) -> DataFrame:
-    """Whatever was decoded and is no valid first copy, with its ``reason``."""
-    place = ["file_path", "pos"]
-    not_first = F.when(is_complete(feed), "duplicate").otherwise("null_required")
-    return (
-        decoded.join(firsts.selectExpr(*place, "reason", "true AS is_first"), place, "left")
-        .where("is_first IS NULL OR reason IS NOT NULL")
-        .withColumn("reason", F.coalesce("error", "reason", not_first))
-    )

@@ -9,6 +9,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, compress
 from pathlib import PurePosixPath
 from typing import Any, BinaryIO
 
@@ -28,7 +29,7 @@ LISTING_COLUMNS = {"file_path": "string", "bytes": "bigint", "landed_at": "times
 _LISTING = pa.schema([("file_path", pa.string()), ("bytes", pa.int64()), ("landed_at", pa.timestamp("us"))])
 
 # Tasks pass content on in batches of about the first size, and share a file of lines in splits of the second.
-_BATCH_BYTES, _SPLIT_BYTES = 8 << 20, 64 << 20
+_BATCH_BYTES, _SPLIT_BYTES = 8 << 20, 4 << 20
 
 # A day's folder lies this deep in a layer: source, year, month, day.
 _DAY_DEPTH = 4
@@ -136,41 +137,56 @@ def read_listed(listing: DataFrame, root: str) -> DataFrame:
 def read_listed_lines(listing: DataFrame, root: str, has_quoted_breaks: Column | bool = False) -> DataFrame:
     """Like :func:`read_listed`, but a row for each non-empty line, without its ending and with its ``offset``.
 
-    Large files are split among tasks. One that ``has_quoted_breaks`` is not, and its lines go on until
-    their double quotes are closed.
+    Large files are split, and the splits dealt out to the tasks in turn. A file that ``has_quoted_breaks``
+    stays whole, and its lines go on until their double quotes are closed.
     """
     file_system, base = arrow_location(listing.sparkSession, root)
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
-            origin = {name: split[name] for name in ("file_path", "landed_at")}
+            origin = {name: pa.scalar(split[name], _LISTING.field(name).type) for name in ("file_path", "landed_at")}
             with file_system.open_input_file(f"{base}/{split['file_path']}") as file:
-                lines = _lines(io.BufferedReader(file, _BATCH_BYTES), split["start"], split["stop"], split["is_whole"])
-                yield from ({**origin, "offset": offset, "content": line} for offset, line in lines if line)
+                blocks = _blocks_of_lines(io.BufferedReader(file), split["start"], split["stop"], split["is_whole"])
+                for offsets, lines in blocks:
+                    columns = {"offset": pa.array(offsets, pa.int64()), "content": pa.array(lines, pa.binary())}
+                    yield pa.record_batch({name: pa.repeat(origin[name], len(lines)) for name in origin} | columns)
 
     splits = (
         listing.select("file_path", "landed_at", "bytes", F.lit(has_quoted_breaks).alias("is_whole"))
         .withColumn("step", F.expr(f"IF(is_whole, bytes + 1, {_SPLIT_BYTES})"))
         .withColumn("start", F.expr("explode(sequence(0L, bytes, step))"))
         .withColumn("stop", F.expr("start + step"))
-        .repartition(task_count(listing.sparkSession), "file_path", "start")
+        .repartition(task_count(listing.sparkSession))
     )
     schema = "file_path string, landed_at timestamp_ntz, offset bigint, content binary"
-    return splits.mapInArrow(lambda batches: _in_batches(contents(batches)), schema)
+    return splits.mapInArrow(contents, schema)
 
 
-def _lines(file: BinaryIO, start: int, stop: int, has_quoted_breaks: bool) -> Iterator[tuple[int, bytes]]:
-    """The lines that begin at an offset from ``start`` up to ``stop``."""
+def _blocks_of_lines(
+    file: BinaryIO, start: int, stop: int, has_quoted_breaks: bool
+) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The offsets and contents of the non-empty lines that begin from ``start`` up to ``stop``, many at a time."""
     if start:
         file.seek(start - 1)
         start += len(file.readline()) - 1
-    while start < stop and (line := file.readline()):
-        parts, quotes = [line], line.count(b'"') if has_quoted_breaks else 0
-        while quotes % 2 and (line := file.readline()):
+    while start < stop and (block := file.read(min(stop - start, _BATCH_BYTES))):
+        block += b"" if block.endswith(b"\n") else file.readline()
+        ended = io.BytesIO(block).readlines()
+        if has_quoted_breaks and b'"' in block:
+            ended = list(_with_quotes_closed(iter(ended), file))
+        *offsets, start = accumulate(map(len, ended), initial=start)
+        lines = [line.removesuffix(b"\n").removesuffix(b"\r") for line in ended]
+        yield list(compress(offsets, lines)), list(filter(None, lines))
+
+
+def _with_quotes_closed(lines: Iterator[bytes], rest: BinaryIO) -> Iterator[bytes]:
+    """Join lines until their double quotes are closed. The last may go on into the ``rest`` of the file."""
+    for line in lines:
+        parts, quotes = [line], line.count(b'"')
+        while quotes % 2 and (line := next(lines, None) or rest.readline()):
             parts.append(line)
             quotes += line.count(b'"')
-        yield start, b"".join(parts).removesuffix(b"\n").removesuffix(b"\r")
-        start += sum(map(len, parts))
+        yield b"".join(parts)
 
 
 def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
