@@ -11,11 +11,13 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -24,10 +26,10 @@ from ridelake.llm.batches import bounds_of, broadcast, cut, flatten, text_functi
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-# A space and Latin letters, and the printable stand-ins that a byte-level vocabulary has for other bytes.
-_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Latin letters after at most one space, and the printable stand-ins that a byte-level vocabulary has for other bytes.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _STAND_INS = {byte: 256 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
-_BYTE_SYMBOLS = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
+_BYTE_SYMBOLS = np.array([_STAND_INS.get(byte, byte) for byte in range(256)], "<u2")
 
 # The split pattern and the normalisers that are known to treat the chunks of a text independently.
 _WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
@@ -67,7 +69,8 @@ class Encoder:
         definition = json.loads(self.tokenizer.to_str())
         normalisers = _steps(definition["normalizer"], "normalizers")
         splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
-        self.stops_at_words = _stops_at_words(definition, normalisers, splitters)
+        self.reserved = "".join(token["content"] for token in definition["added_tokens"]).encode()
+        self.stops_at_words = _stops_at_words(definition, normalisers, splitters, self.reserved)
         self.lowers_case = _LOWER_CASE in normalisers
         self.drops_spaces = _WORD_SPLITTER in splitters
         self.memo: ChunkMemo | None = None
@@ -75,7 +78,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         data, text_bounds = flatten(texts)
-        is_bound = _word_ends(data) if self.stops_at_words else np.zeros(len(data) + 1, bool)
+        is_bound = _word_ends(data, self.reserved) if self.stops_at_words else np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
         chunk_bounds = np.flatnonzero(is_bound)
         self.memo = self.memo or ChunkMemo()
@@ -86,19 +89,29 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds_of(np.diff(bounds) + 1)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        texts = chunks.cast(pa.large_string())
+        plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.stops_at_words
+        strings, ids, bounds = texts.to_numpy(zero_copy_only=False), array("I"), [0]
+        for encoded in chain(self._encode_words(strings[plain]), self._encode_texts(strings[~plain])):
+            ids.fromlist(encoded)
+            bounds.append(len(ids))
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        return cut(np.array(ids, ID_TYPE).view(np.uint8), np.array(bounds) * ID_BYTES).take(places)
+
+    def _encode_words(self, words: np.ndarray) -> Iterator[list[int]]:
+        """A plain word reaches the model in one piece, so the steps before are done for all of them at once."""
+        lines = "\n".join([*words, ""])
+        lines = lines.lower() if self.lowers_case else lines
+        lines = lines.replace(" ", "") if self.drops_spaces else lines
+        symbols = _BYTE_SYMBOLS[np.frombuffer(lines.encode(), np.uint8)].tobytes().decode("utf-16-le")
+        for tokens in map(self.tokenizer.model.tokenize, symbols.split(chr(_STAND_INS[ord("\n")]))[:-1]):
+            yield [token.id for token in tokens]
+
+    def _encode_texts(self, texts: np.ndarray) -> Iterator[list[int]]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        model, ids, bounds = self.tokenizer.model, array("I"), [0]
-        for chunk in chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False):
-            if self.stops_at_words and _PLAIN_WORD.fullmatch(chunk):
-                # Such a word would reach the model in one piece, so it can skip the costlier steps before.
-                word = chunk.lower() if self.lowers_case else chunk
-                symbols = (word[1:] if self.drops_spaces else word).encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-                ids.fromlist([token.id for token in model.tokenize(symbols)])
-            else:
-                ids.fromlist(self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids)
-            bounds.append(len(ids) * ID_BYTES)
-        return cut(np.array(ids, ID_TYPE).view(np.uint8), np.array(bounds))
+        for text in texts:
+            yield self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class ChunkMemo:
@@ -109,6 +122,7 @@ class ChunkMemo:
     """
 
     _KEY_BYTES = 24
+    _KEYS_AT_ONCE = 1 << 13
     _FILLING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.int64)
     _MULTIPLIERS = np.array([0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x369DEA0F31A53F85])
 
@@ -120,40 +134,57 @@ class ChunkMemo:
         """The result for each chunk between ``bounds``. ``compute`` gets the distinct chunks that are new."""
         if self.results.nbytes > self.max_result_bytes:
             self._forget()
-        sizes = np.minimum(np.diff(bounds), self._KEY_BYTES)
+        starts, sizes = bounds[:-1], np.minimum(np.diff(bounds), self._KEY_BYTES)
         windows = np.ndarray(len(data), f"V{self._KEY_BYTES}", np.pad(data, (0, self._KEY_BYTES)), strides=1)
-        keys = windows[bounds[:-1], None].view(np.int64) | self._FILLING.take(sizes, axis=0)
-        slots = (keys @ self._MULTIPLIERS) >> (64 - self.slot_bits) & (len(self.table) - 1)
-        found = self.table.take(slots, axis=0)
-        numbers = found[:, -1].copy()
-        missed = np.flatnonzero(np.any([have != want for have, want in zip(found.T, keys.T)], axis=0))
+        numbers = np.empty(len(sizes), np.int64)
+        # A few keys at a time stay in the processor's cache.
+        for first in range(0, len(sizes), self._KEYS_AT_ONCE):
+            part = slice(first, first + self._KEYS_AT_ONCE)
+            keys, slots = self._keys_and_slots(windows[starts[part]], sizes[part])
+            found = self.table.take(slots, axis=0)
+            known = np.all([have == want for have, want in zip(found.T, keys.T)], axis=0)
+            numbers[part] = np.where(known, found[:, -1], -1)
+        missed = np.flatnonzero(numbers < 0)
 
         new = cut(data, bounds).take(missed).dictionary_encode()
         numbers[missed] = len(self.results) + new.indices.to_numpy()
         self.results = pa.concat_arrays([self.results, compute(new.dictionary)])
         short = missed[sizes[missed] < self._KEY_BYTES]
-        self.table[slots[short]] = np.column_stack([keys[short], numbers[short]])
+        keys, slots = self._keys_and_slots(windows[starts[short]], sizes[short])
+        self.table[slots] = np.column_stack([keys, numbers[short]])
         return self.results.take(numbers)
 
+    def _keys_and_slots(self, windows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = windows[:, None].view(np.int64) | self._FILLING.take(sizes, axis=0)
+        return keys, (keys @ self._MULTIPLIERS) >> (64 - self.slot_bits) & (len(self.table) - 1)
+
     def _forget(self) -> None:
         self.table = np.full((1 << self.slot_bits, len(self._MULTIPLIERS) + 1), -1)
         self.results = pa.array([], pa.large_binary())
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def _word_ends(data: np.ndarray, reserved: bytes) -> np.ndarray:
     """For each place between UTF-8 bytes, whether a word surely ends there.
 
-    It does where a space or line feed follows a character that is no white space, and where a full
-    stop or comma follows an ASCII letter. All white space beyond ASCII starts with C2, E1, E2 or E3.
+    It does where a space or line feed follows a character that is no white space, and where an ASCII mark
+    or digit follows a Latin letter, unless it is ``reserved`` for added tokens. A single line feed before
+    a letter is a word of its own. All white space beyond ASCII starts with C2, E1, E2 or E3.
     """
-    solid = (data > 0x20) & (data < 0x7F)
+    visible = (data > 0x20) & (data < 0x7F)
+    solid = visible.copy()
     solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     solid[2:] |= (data[:-2] == 0xE0) | ((data[:-2] >= 0xE4) & (data[:-2] <= 0xED))
-    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     after = data[1:]
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # All characters that start with C3 are letters, but for the signs of multiplication and division.
+    accented = (data[:-1] == 0xC3) & ((after | 0x20) != 0xB7)
+    letter[:-1] |= accented
+    letter[1:] |= accented
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = solid[:-1] & ((after == ord(" ")) | (after == ord("\n")))
-    ends[1:-1] |= letter[:-1] & ((after == ord(".")) | (after == ord(",")))
+    ends[2:-1] |= solid[:-2] & (after[:-1] == ord("\n")) & letter[2:]
+    marks = np.flatnonzero(letter[:-1] & visible[1:] & ~letter[1:]) + 1
+    ends[marks] = ~np.isin(data[marks], np.frombuffer(reserved, np.uint8))
     return ends
 
 
@@ -161,12 +192,13 @@ def _steps(component: dict | None, members: str) -> list[dict]:
     return component.get(members, [component]) if component else []
 
 
-def _stops_at_words(definition: dict, normalisers: list[dict], splitters: list[dict]) -> bool:
+def _stops_at_words(definition: dict, normalisers: list[dict], splitters: list[dict], reserved: bytes) -> bool:
     """Whether a tokenizer is byte-level and of a kind for which cutting at :func:`_word_ends` changes no id."""
 
     def is_plain(token: dict) -> bool:
-        is_cut = _word_ends(np.frombuffer(b"a" + token["content"].encode(), np.uint8)).any()
-        return not (is_cut or token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"])
+        is_cut = _word_ends(np.frombuffer(b"a" + token["content"].encode(), np.uint8), reserved).any()
+        is_altered = token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"]
+        return not (is_cut or is_altered or re.fullmatch(_PLAIN_WORD, token["content"]))
 
     if not splitters or splitters[-1]["type"] != "ByteLevel" or splitters[-1]["add_prefix_space"]:
         return False

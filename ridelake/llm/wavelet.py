@@ -7,6 +7,7 @@ time proportional to the number of planes. All methods take and return arrays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from ridelake.llm.batches import bounds_of
 BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * BLOCK_WORDS
 _SELECTS_AT_ONCE = 1 << 14
+_SORTED_AT_ONCE = 1 << 16
 
 
 def blocks_for(length: int) -> int:
@@ -69,6 +71,29 @@ class BitPlane:
         ones = self.rank(positions)
         return np.where(bits, self.zeros + ones, positions - ones)
 
+    def sort(self, ids: np.ndarray) -> np.ndarray:
+        """Bring ids from the order of this plane into that of the next."""
+        result = np.empty_like(ids)
+        for stretch, places, target in self._moves():
+            ids[stretch].take(places, out=result[target], mode="clip")
+        return result
+
+    def unsort(self, ids: np.ndarray) -> np.ndarray:
+        """The reverse of :meth:`sort`."""
+        result = np.empty_like(ids)
+        for stretch, places, target in self._moves():
+            result[stretch][places] = ids[target]
+        return result
+
+    def _moves(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """The sort in steps that fit the processor's cache: a stretch, one bit's places in it, and where they go."""
+        bits, filled = self.bits(), [0, self.zeros]
+        for start in range(0, self.length, _SORTED_AT_ONCE):
+            stretch = slice(start, start + _SORTED_AT_ONCE)
+            for bit, places in enumerate(map(np.flatnonzero, (~bits[stretch], bits[stretch]))):
+                yield stretch, places, slice(filled[bit], filled[bit] + len(places))
+                filled[bit] += len(places)
+
 
 @dataclass(frozen=True)
 class WaveletMatrix:
@@ -81,9 +106,8 @@ class WaveletMatrix:
         largest = int(ids.max(initial=1))
         ids, planes = ids.astype(np.min_scalar_type(largest)), []
         for shift in reversed(range(largest.bit_length())):
-            bits = ids & (1 << shift) != 0
-            planes.append(BitPlane.of(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            ids = planes[-1].sort(ids) if planes else ids
+            planes.append(BitPlane.of(ids & (1 << shift) != 0))
         return cls(planes)
 
     def __len__(self) -> int:
@@ -91,12 +115,11 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in their order, by undoing each plane's sort from the last to the first."""
-        ids = np.zeros(len(self), np.min_scalar_type((1 << len(self.planes)) - 1))
-        for shift, plane in enumerate(reversed(self.planes)):
-            bits, unsorted = plane.bits(), np.empty_like(ids)
-            unsorted[np.flatnonzero(~bits)] = ids[: plane.zeros]
-            unsorted[np.flatnonzero(bits)] = ids[plane.zeros :] | (1 << shift)
-            ids = unsorted
+        *upper, last = self.planes
+        ids = last.bits().astype(np.min_scalar_type((1 << len(self.planes)) - 1))
+        for shift, plane in enumerate(reversed(upper), 1):
+            ids[plane.zeros :] |= 1 << shift
+            ids = plane.unsort(ids)
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:

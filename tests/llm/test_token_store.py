@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,20 @@ def test_the_matrix_answers_as_an_array_does(length, largest):
         assert matrix.count(token, length // 3, length // 2) == (ids[length // 3 : length // 2] == token).sum()
 
 
+def test_a_long_matrix_is_built_and_decoded_without_an_index_of_all_its_ids():
+    ids = np.random.default_rng(0).zipf(1.2, 1_000_003) % 50_257
+    tracemalloc.start()
+    try:
+        matrix = WaveletMatrix.of(ids)
+        decoded = matrix.decode()
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 10 * len(ids)
+    assert np.array_equal(decoded, ids)
+    assert np.array_equal(matrix.access(np.arange(0, len(ids), 997)), ids[::997])
+
+
 def test_the_files_give_back_every_document_in_order(tokens, stored):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     expected = Counter((doc_id, (*tokenizer.encode(text or "").ids, 2)) for doc_id, text in ROWS)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import product
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -38,6 +41,37 @@ def test_any_mixture_of_awkward_fragments(encoder, texts):
     assert_same_ids(encoder, texts)
 
 
+def test_every_short_mixture_of_letters_marks_and_line_feeds(encoder):
+    assert_same_ids(encoder, ["".join(text) for text in product("sÉ÷×' \n1!|", repeat=4)])
+
+
+def test_a_known_word_is_not_encoded_again_before_a_mark(encoder, monkeypatch):
+    marks = [":", "?!", ")", "'s", ".", "42"]
+    monkeypatch.setattr(encoder, "memo", ChunkMemo())
+    encoder.encode(pa.array([" harbour", " café", *marks]))
+    texts = [f" harbour{mark} café{mark}" for mark in marks]
+    monkeypatch.setattr(encoder, "tokenizer", Mock(wraps=encoder.tokenizer))
+    encoder.encode(pa.array(texts))
+    assert encoder.tokenizer.mock_calls == []
+    assert_same_ids(encoder, texts)
+
+
+def test_words_that_start_a_line_go_straight_to_the_model(encoder, monkeypatch):
+    texts = ["\n".join(prose(5, 200).split())]
+    monkeypatch.setattr(encoder, "tokenizer", Mock(wraps=encoder.tokenizer))
+    encoder.encode(pa.array(texts))
+    assert {text for call in encoder.tokenizer.encode_batch_fast.mock_calls for text in call.args[0]} <= {".", "\n"}
+    assert_same_ids(encoder, texts)
+
+
+@pytest.mark.parametrize("added", ["[MASK]", "<extra_id_0>", "</s>", "a.b", "END"])
+def test_an_added_token_stays_whole(added, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_special_tokens([added])
+    tokenizer.save(str(tmp_path / "added.json"))
+    assert_same_ids(Encoder(str(tmp_path / "added.json")), [added, f"one{added}two {added}!\n{added}"])
+
+
 def test_a_memo_that_overflows_forgets_but_never_errs():
     encoder = Encoder(tokenizer_file("byte_bpe_50k.json"))
     encoder.memo = ChunkMemo(slot_bits=3, max_result_bytes=3000)
