@@ -27,13 +27,19 @@ def whole_text(name: str) -> Column:
 
 
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """Turn a function of Arrow arrays, the first of them non-null texts, into a function of columns."""
+    """Turn a function of Arrow arrays, the first of them non-null texts, into a function of columns.
+
+    Explode a call itself, and not a named column of its result. Spark tests such a column for emptiness by
+    computing it again in a second Python worker for each task, and those workers stay in the executor's memory.
+    """
 
     def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in text_slices(columns[0]):
                 yield compute(*(column[part] for column in columns))
+                # Arrow holds on to freed memory, and a worker would carry that into all later stages.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_slices, returns)
 

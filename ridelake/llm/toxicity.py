@@ -194,9 +194,9 @@ def _families(sample: DataFrame) -> DataFrame:
             signatures.append(shingles.view(np.int64).min(axis=1, initial=np.iinfo(np.int64).max))
         return pa.array(signatures)
 
-    signed = sample.select("doc_id", text_function(min_hashes, "array<long>")("text").alias("hashes"))
+    signature = text_function(min_hashes, "array<long>")("text")
     return (
-        signed.select("doc_id", F.posexplode("hashes").alias("place", "hash"))
+        sample.select("doc_id", F.posexplode(signature).alias("place", "hash"))
         .withColumn("sharing", F.count("*").over(Window.partitionBy("place", "hash")))
         .groupBy("doc_id")
         .agg((1 / F.median("sharing")).alias("weight"), F.pmod(F.xxhash64(F.min("hash")), F.lit(_FOLDS)).alias("fold"))
@@ -219,10 +219,10 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     votes = F.array(*(F.expr(f"nvl(sum(if({cell}, weight, 0)), 0)") for cell in cells))
     totals = np.reshape(examples.agg(votes).first()[0], (_FOLDS, 2))
     clean_texts, toxic_texts = totals.sum(axis=0).tolist()
+    text_terms = text_function(distinct_terms, "array<string>")("text")
     # Leaving a fold out may improve a term's odds, so the candidates need only a fraction of the full ratio.
     candidates = (
-        examples.withColumn("terms", text_function(distinct_terms, "array<string>")("text"))
-        .select("fold", "label", "weight", F.explode("terms").alias("term"))
+        examples.select("fold", "label", "weight", F.explode(text_terms).alias("term"))
         .groupBy("term")
         .agg(votes.alias("votes"), F.expr("sum(weight * label) AS toxic"), F.expr("sum(weight * (1 - label)) AS clean"))
         .where(f"toxic > 1 AND toxic * {clean_texts}D >= {_MIN_ODDS_RATIO / 4} * clean * {toxic_texts}D")

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ridelake.llm.batches import text_function
 from ridelake.llm.boosting import BoostedTrees, Isotonic
 from ridelake.llm.corpus import read_table
 from ridelake.llm.queries import toxicity_scores
@@ -103,3 +104,23 @@ def test_no_labels_and_no_documents(spark):
     model = fit_toxicity_model(docs, small_frame(spark, [], LABELS))
     assert rows_of(score_toxicity(docs, model), "score") == [(0.0,), (0.0,)]
     assert score_toxicity(documents(spark, []), model).collect() == []
+
+
+def test_each_step_of_learning_works_on_an_example_once(spark, monkeypatch):
+    counters = []
+
+    def counting_function(compute, returns):
+        counter = spark.sparkContext.accumulator(0)
+        counters.append(counter)
+
+        def counted(texts, *others):
+            counter.add(len(texts))
+            return compute(texts, *others)
+
+        return text_function(counted, returns)
+
+    monkeypatch.setattr("ridelake.llm.toxicity.text_function", counting_function)
+    texts = [None, "", *(prose(n, 60) for n in range(10)), *(with_abuse(n) for n in range(10, 18))]
+    labels = small_frame(spark, [(n, int(n >= 12)) for n in range(20)], LABELS)
+    fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert [counter.value for counter in counters] == [20, 20, 20]
